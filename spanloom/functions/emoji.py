@@ -22,7 +22,7 @@ EMOJI_CODE_POINTS = """
 1FAF0-1FAF8
 """.split()
 
-_EMOJI_CLASS = "".join(
+EMOJI_CLASS = "".join(
     "-".join(rf"\x{{{code}}}" for code in entry.split("-")) for entry in EMOJI_CODE_POINTS
 )
 
@@ -30,4 +30,4 @@ _EMOJI_CLASS = "".join(
 def has_emoji(text: Column | str) -> Column:
     """Tell whether a text holds a code point that is an emoji by itself."""
     beyond_ascii = F.octet_length(text) > F.length(text)
-    return beyond_ascii & F.regexp_like(text, F.lit(f"[{_EMOJI_CLASS}]"))
+    return beyond_ascii & F.regexp_like(text, F.lit(f"[{EMOJI_CLASS}]"))

@@ -1,13 +1,17 @@
 """Plain SQL statements of what the plans compute, in DuckDB's dialect.
 
 Each `<name>.sql` lies beside the code of the same name. It is written for clarity, not speed, and
-the tests compare the two. A first line `-- uses: a, b` names the statements it reads as tables.
+the tests compare the two. `{{other}}` stands for the text of `other.sql`, and `{{other(x)}}` for
+that text with `x` in the place of `$input`.
 """
 
+import re
 from functools import cache
 from pathlib import Path
 
-_USES = "-- uses:"
+from spanloom.functions.emoji import EMOJI_CLASS
+
+_INCLUSION = re.compile(r"\{\{(\w+)(?:\((.*?)\))?\}\}")
 
 
 @cache
@@ -16,20 +20,14 @@ def _statements() -> dict[str, str]:
     return {path.stem: path.read_text(encoding="utf-8") for path in package.rglob("*.sql")}
 
 
-def _needs(statement: str) -> list[str]:
-    """List the statements that one reads, directly or not, each after those it reads itself."""
-    first_line = statement.partition("\n")[0]
-    if not first_line.startswith(_USES):
-        return []
-    direct = first_line.removeprefix(_USES).replace(",", " ").split()
-    ordered = (need for name in direct for need in (*_needs(_statements()[name]), name))
-    return list(dict.fromkeys(ordered))
+def complete_sql(statement: str) -> str:
+    """Fill in everything that `statement` includes."""
 
+    def included(match: re.Match) -> str:
+        text = _statements()[match[1]].replace("$input", match[2] or "")
+        return f"(\n{complete_sql(text)})"
 
-def complete_sql(statement: str) -> str:
-    """Put the statements that `statement` uses in front of it."""
-    tables = [f"{name} AS MATERIALIZED (\n{_statements()[name]})" for name in _needs(statement)]
-    return "WITH " + ",\n".join(tables) + f"\nSELECT * FROM (\n{statement})" if tables else statement
+    return _INCLUSION.sub(included, statement.replace("$emoji", EMOJI_CLASS))
 
 
 def definition(name: str) -> str:
