@@ -1 +1 @@
-"""Column functions. All of them are built from Spark's own expressions and run in the JVM."""
+"""Expressions. All of them are built from Spark's own functions and run in the JVM."""

@@ -12,9 +12,9 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once and use it in `body`.
 
     Spark does not share subexpressions inside lambdas, so a costly value used there would be
-    recomputed for every array element.
+    recomputed for every array element. A fold over nothing hands its start value to `body`.
     """
-    return F.get(F.transform(F.array(value), body), 0)
+    return F.aggregate(F.array(), value, lambda held, _: held, body)
 
 
 def once(value: Column) -> Column:

@@ -1,70 +1,78 @@
-"""Cosine similarity of two texts' term counts, kept in integers until the last step."""
+"""Cosine similarity of two texts' term counts, kept in whole numbers until the last step.
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+These functions take and return Spark SQL text, so that they can be nested inside the lambdas of
+other SQL expressions. Wrap the result in `expr` to get a column.
+"""
 
-from spanloom.functions.arrays import bind
-from spanloom.functions.text import normalise, terms, words
+from spanloom.functions.text import PUNCTUATION_PATTERN, TERM_PATTERN, WORD_PATTERN
 
-_EXACT = "decimal(38,0)"
+# Up to this many comparisons, searching one array for each term of the other beats sorting both.
+_MAX_DIRECT_COMPARISONS = 1024
 
 
-def squared_norm(term_list: Column) -> Column:
-    """Sum the squared counts of an array's values, by sorting it only if some value repeats."""
+def let(name: str, value: str, body: str) -> str:
+    """Evaluate `value` once and call it `name` in `body`; the SQL form of `arrays.bind`."""
+    return f"aggregate(array(), {value}, ({name}, _) -> {name}, {name} -> {body})"
 
-    def count_on(seen: Column, term: Column) -> Column:
-        repeats = F.when(term == seen["term"], seen["repeats"] + 1).otherwise(0)
-        total = seen["total"] + repeats * 2 + 1
-        return F.struct(term.alias("term"), repeats.alias("repeats"), total.alias("total"))
 
-    nothing_seen = F.expr("named_struct('term', string(null), 'repeats', 0L, 'total', 0L)")
-    size = F.size(term_list)
-    return F.when(F.size(F.array_distinct(term_list)) == size, size).otherwise(
-        F.aggregate(F.sort_array(term_list), nothing_seen, count_on)["total"]
-    )
+def _equal_pairs(a: str, b: str) -> str:
+    """Count the pairs of equal values in two arrays, which is the dot product of their counts."""
+    direct = f"aggregate({a}, 0L, (n, term) -> n + size({b}) - size(array_remove({b}, term)))"
+    merged = f"""aggregate(
+        sort_array(concat(
+            transform({a}, term -> struct(term, 0 AS side)),
+            transform({b}, term -> struct(term, 1 AS side))
+        )),
+        struct(string(null) AS term, 0L AS in_a, 0L AS n),
+        (seen, next) -> struct(
+            next.term,
+            if(next.term = seen.term, seen.in_a, 0) + 1 - next.side AS in_a,
+            if(next.term = seen.term, seen.in_a, 0) * next.side + seen.n AS n
+        )
+    ).n"""
+    return f"if(bigint(size({a})) * size({b}) <= {_MAX_DIRECT_COMPARISONS}, {direct}, {merged})"
 
 
-def wording(text: Column | str) -> Column:
+def _normalised(text: str) -> str:
+    return f"lower(regexp_replace({text}, r'{PUNCTUATION_PATTERN}', ''))"
+
+
+def has_terms(text: str) -> str:
+    """A text without terms is not worded like any other, not even like itself."""
+    return f"regexp_like({_normalised(text)}, r'{TERM_PATTERN}')"
+
+
+def wording(text: str) -> str:
     """Prepare a text for comparison: struct(words, terms, squared_norm) of its normal form."""
-    return bind(
-        normalise(text),
-        lambda plain: bind(
-            terms(plain),
-            lambda found: F.struct(
-                words(plain).alias("words"),
-                found.alias("terms"),
-                squared_norm(found).alias("squared_norm"),
-            ),
-        ),
-    )
-
-
-def dot_product(a: Column, b: Column) -> Column:
-    """Multiply the term counts of two wordings.
-
-    Without repeated terms that is the number of shared terms. With them it follows from
-    |a + b|^2 = |a|^2 + |b|^2 + 2ab, which needs one sort instead of a search per term.
-    """
-    terms_a, terms_b = a["terms"], b["terms"]
-    norms = a["squared_norm"] + b["squared_norm"]
-    return F.when(
-        norms == F.size(terms_a) + F.size(terms_b), F.size(F.array_intersect(terms_a, terms_b))
-    ).otherwise(F.shiftright(squared_norm(F.concat(terms_a, terms_b)) - norms, 1))
-
-
-def cosine(a: Column, b: Column) -> Column:
+    words = f"regexp_extract_all(normal, r'{WORD_PATTERN}', 0)"
+    parts = f"""struct(
+        if(normal = array_join(terms, ' '), terms, {words}) AS words,
+        terms,
+        {_equal_pairs("terms", "terms")} AS squared_norm
+    )"""
+    terms = f"regexp_extract_all(normal, r'{TERM_PATTERN}', 0)"
+    return let("normal", _normalised(text), let("terms", terms, parts))
+
+
+def cosine(a: str, b: str) -> str:
     """Return the cosine of two wordings, 0 if either has no terms."""
-    norms = F.sqrt(a["squared_norm"].cast("double") * b["squared_norm"])
-    return F.coalesce(F.try_divide(dot_product(a, b), norms), F.lit(0.0))
+    dot = _equal_pairs(f"{a}.terms", f"{b}.terms")
+    return f"{dot} / sqrt(greatest(double({a}.squared_norm) * {b}.squared_norm, 1))"
 
 
-def cosine_exceeds(a: Column, b: Column, percent: Column | int) -> Column:
+def cosine_exceeds(a: str, b: str, percent: int | str) -> str:
     """Tell exactly whether the cosine of two wordings is strictly above `percent` / 100."""
-    scaled = dot_product(a, b).cast(_EXACT) * 100
-    bound = a["squared_norm"].cast(_EXACT) * b["squared_norm"] * (percent * percent)
-    return bind(scaled, lambda dot: dot * dot > bound)
+    dot = _equal_pairs(f"{a}.terms", f"{b}.terms")
+    bound = f"cast({a}.squared_norm AS decimal(38)) * {b}.squared_norm * ({percent} * {percent})"
+    return let("dot", f"cast(100 * {dot} AS decimal(38))", f"dot * dot > {bound}")
 
 
-def worded_alike(a: Column, b: Column, percent: int) -> Column:
+def worded_alike(a: str, b: str, percent: int) -> str:
     """Tell whether two wordings share a word and have a cosine above `percent` / 100."""
-    return F.arrays_overlap(a["words"], b["words"]) & cosine_exceeds(a, b, percent)
+    return f"(arrays_overlap({a}.words, {b}.words) AND {cosine_exceeds(a, b, percent)})"
+
+
+def texts_alike(a: str, b: str, percent: int) -> str:
+    """`worded_alike` for two plain texts; equal ones need not be taken apart."""
+    different = let("one", wording(a), let("other", wording(b), worded_alike("one", "other", percent)))
+    return f"if({a} = {b}, {percent} < 100 AND {has_terms(a)}, {different})"

@@ -1,8 +1,5 @@
 """Character classes, tokens and normal forms of text."""
 
-import re
-import string
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,9 +10,10 @@ WHITE_SPACE = (
 )
 
 _SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
-_TERM = r"[\p{L}\p{N}]{2,}"
-_ASCII_PUNCTUATION = f"[{re.escape(string.punctuation)}]+"
 
+PUNCTUATION_PATTERN = r"\p{Punct}+"
+WORD_PATTERN = f"[^{_SPACE}]+"
+TERM_PATTERN = r"[\p{L}\p{N}]{2,}"
 # A run of letters, numbers and underscores, or any other single character but white space.
 TOKEN_PATTERN = rf"[\p{{L}}\p{{N}}_]+|[^{_SPACE}]"
 
@@ -35,8 +33,10 @@ def strip(text: Column | str) -> Column:
 
 
 def strip_leading(text: Column | str) -> Column:
-    """Remove white space from the beginning."""
-    return F.ltrim(text, F.lit(WHITE_SPACE))
+    """Remove white space from the beginning. Spark is far quicker at plain blanks, so try those."""
+    quick = F.ltrim(text)
+    starts_visibly = F.ascii(quick).between(ord("!"), ord("~"))
+    return F.when(starts_visibly, quick).otherwise(F.ltrim(text, F.lit(WHITE_SPACE)))
 
 
 def is_blank(text: Column | str) -> Column:
@@ -66,21 +66,17 @@ def spaced_tokens(text: Column | str) -> Column:
 
 def normalise(text: Column | str) -> Column:
     """Delete ASCII punctuation, then lower-case."""
-    return F.lower(F.regexp_replace(text, _ASCII_PUNCTUATION, ""))
+    return F.lower(F.regexp_replace(text, PUNCTUATION_PATTERN, ""))
 
 
 def words(text: Column | str) -> Column:
     """Split at white space, without empty parts."""
-    return _matches(text, f"[^{_SPACE}]+")
+    return _matches(text, WORD_PATTERN)
 
 
 def terms(text: Column | str) -> Column:
     """List the runs of two or more letters and numbers, which similarity is counted over."""
-    return _matches(text, _TERM)
-
-
-def has_terms(text: Column | str) -> Column:
-    return F.regexp_like(text, F.lit(_TERM))
+    return _matches(text, TERM_PATTERN)
 
 
 def phrase(text: Column | str) -> Column:

@@ -8,78 +8,76 @@ from pyspark.sql import functions as F
 from spanloom.columns import END, END_TOKEN, START, START_TOKEN
 from spanloom.functions.text import strip_leading
 from spanloom.operators.hits import threshold_or_default
-from spanloom.operators.tokens import BLOCK_TOKENS, end_of_pieces, joined_pieces, token_blocks
+from spanloom.operators.tokens import BLOCK_TOKENS, end_of_pieces, token_blocks
 from spanloom.runtime.sizing import broadcast_if_small
 
 MAX_SPAN_TOKENS = 3
 
 
-def theme_weights(model_words: DataFrame) -> DataFrame:
-    """Flatten `model_words` into rows of `word`, `theme` and `weight`."""
-    return model_words.select("word", F.inline("theme_weights"))
-
-
-def _weight_at(offset: int) -> str:
-    return f"weight_{'before' if offset < 0 else 'after'}_{abs(offset)}" if offset else "weight"
+def _weights_at(offset: int) -> str:
+    return f"weights_{'before' if offset < 0 else 'after'}_{abs(offset)}"
 
 
 class WordAnnotator:
     """Scores every run of up to `max_tokens` tokens by its mean word weight, for every theme.
 
-    Thresholds are positive, so a run needs a weighted word to pass. Runs are therefore built only
-    around such *anchors*, each run around its first one. With the weights broadcast, all themes
-    are annotated in one pass over the texts and nothing is shuffled.
+    `words` has `word` and `theme_weights`. Thresholds are positive, so a run needs a weighted word
+    to pass. Runs are therefore built only around such *anchors*, each run around its first one.
+    With the words broadcast, all themes are annotated in one pass and nothing is shuffled.
     """
 
-    def __init__(self, weights: DataFrame, themes: DataFrame, max_tokens: int = MAX_SPAN_TOKENS):
-        settings = themes.select("theme", "theme_ord", threshold_or_default().alias("threshold"))
-        checked = "if(threshold > 0, threshold, raise_error('Thresholds must be above 0'))"
-        settings = settings.withColumn("threshold", F.expr(checked))
-        self._weights = broadcast_if_small(weights.where("weight != 0").join(settings, "theme"))
+    def __init__(self, words: DataFrame, themes: DataFrame, max_tokens: int = MAX_SPAN_TOKENS):
+        threshold = threshold_or_default()
+        positive = F.when(threshold > 0, threshold).otherwise(F.raise_error("Threshold not above 0"))
+        weighted = words.where("size(theme_weights) > 0")
+        self._themes = broadcast_if_small(
+            themes.select("theme", "theme_ord", positive.alias("threshold"))
+        )
+        self._words = broadcast_if_small(
+            weighted.selectExpr("word", "map_from_entries(theme_weights) AS weights")
+        )
         self._max_tokens = max_tokens
 
-    @classmethod
-    def from_model_words(cls, words: DataFrame, themes: DataFrame) -> "WordAnnotator":
-        return cls(theme_weights(words), themes)
-
     def _anchors(self, blocks: DataFrame) -> DataFrame:
-        """One row per weighted token and theme, with the theme's weights of the tokens near it."""
-        anchors = (
-            blocks.select("*", F.posexplode("pieces").alias("anchor", "piece"))
-            .withColumn("word", F.lower(strip_leading("piece")))
-            .join(self._weights, "word")
-        )
+        """One row per weighted token and theme, with the weights of the tokens near it."""
+        word = F.lower(strip_leading("piece"))
+        anchors = blocks.selectExpr("*", "posexplode(pieces) AS (anchor, piece)")
+        anchors = anchors.withColumn("word", word).join(self._words, "word")
         for offset in range(1 - self._max_tokens, self._max_tokens):
             if offset:
-                word = F.lower(strip_leading(F.expr(f"get(pieces, anchor + {offset})")))
-                weights = self._weights.selectExpr("word", "theme", f"weight {_weight_at(offset)}")
-                anchors = anchors.withColumn("word", word).join(weights, ["word", "theme"], "left")
-        return anchors
-
-    def _runs(self) -> Column:
+                anchors = (
+                    anchors.withColumn("piece", F.expr(f"get(pieces, anchor + {offset})"))
+                    .withColumn("word", word)
+                    .join(self._words.toDF("word", _weights_at(offset)), "word", "left")
+                )
+        anchors = anchors.selectExpr("*", "explode_outer(weights) AS (theme, weight)")
+        return anchors.join(self._themes, "theme")
+
+    def _runs(self) -> str:
         """Generate the runs around an anchor; those with an earlier anchor get a null score."""
+
+        def weight(offset: int) -> str:
+            return f"try_element_at({_weights_at(offset)}, theme)" if offset else "weight"
+
         runs = []
         for width in range(1, self._max_tokens + 1):
             for lead in range(width):
-                alone = [f"{_weight_at(offset)} IS NULL" for offset in range(-lead, 0)]
-                weights = [f"coalesce({_weight_at(offset)}, 0)" for offset in range(width - lead)]
-                score = f"if({' AND '.join(alone) or 'true'}, ({' + '.join(weights)}) / {width}, null)"
+                is_first = " AND ".join(f"{weight(-back - 1)} IS NULL" for back in range(lead))
+                total = " + ".join(f"coalesce({weight(on)}, 0)" for on in range(width - lead))
+                score = f"if({is_first or 'true'}, ({total}) / {width}, null)"
                 runs.append(f"struct(anchor - {lead} AS first, {width} AS width, {score} AS score)")
-        return F.expr(f"inline(array({', '.join(runs)}))")
+        return f"inline(array({', '.join(runs)}))"
 
     def annotate(self, rows: DataFrame, text: Column, keep: Sequence[str]) -> DataFrame:
-        first, width = F.col("first"), F.col("width")
+        run = F.expr("array_join(slice(pieces, first + 1, width), '')")
         return (
             self._anchors(token_blocks(rows, text, keep, lookahead=self._max_tokens))
-            .select("*", self._runs())
-            .where(f"score >= threshold AND first BETWEEN 0 AND {BLOCK_TOKENS - 1}")
-            .where("first + width <= size(pieces)")
-            .withColumns(
-                {
-                    "theme_text": strip_leading(joined_pieces("pieces", first, width)),
-                    END: end_of_pieces(first + width),
-                }
+            .selectExpr("*", self._runs())
+            .where(
+                f"score >= threshold AND first BETWEEN 0 AND {BLOCK_TOKENS - 1} "
+                "AND first + width <= size(pieces)"
             )
+            .withColumns({"theme_text": strip_leading(run), END: end_of_pieces("first + width")})
             .selectExpr(
                 *keep,
                 "theme",

@@ -77,7 +77,7 @@ def find_pairs(groups: SpanGroups, cutoff_pct: int = DEFAULT_CUTOFF_PCT) -> Data
         F.greatest("winner.place", "loser.place").alias("span_id_b"),
         *groups.scope,
         F.expr("winner.theme = loser.theme AS same_theme"),
-        cosine(F.col("winner.wording"), F.col("loser.wording")).alias("cosine"),
+        F.expr(cosine("winner.wording", "loser.wording")).alias("cosine"),
     )
 
 
@@ -102,10 +102,8 @@ def tally_pairs(
 
 def sweep_cutoffs(groups: SpanGroups, order: Column, cutoff_pcts: Sequence[int]) -> DataFrame:
     """Count same-theme `pairs` and `dropped` spans per `theme` and `cutoff_pct`, in one search."""
-    reached = F.filter(
-        F.lit(list(cutoff_pcts)),
-        lambda pct: cosine_exceeds(F.col("winner.wording"), F.col("loser.wording"), pct),
-    )
+    exceeded = cosine_exceeds("winner.wording", "loser.wording", "pct")
+    reached = F.expr(f"filter(array({', '.join(map(str, cutoff_pcts))}), pct -> {exceeded})")
     return (
         tally_pairs(groups, order, min(cutoff_pcts), same_theme_only=True)
         .withColumn("cutoff_pct", F.explode(reached))

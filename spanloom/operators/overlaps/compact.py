@@ -1,17 +1,17 @@
 """Overlaps in groups of checked, bounded size: one shuffle, then array expressions.
 
 A group becomes one row with two arrays. `spans` holds the profiles sorted by start offset.
-`duels` holds the overlapping pairs as indexes into it, found by a sweep that compares a span only
-with those that start inside it.
+`duels` holds the overlapping pairs as struct(winner, loser) of indexes into it. They are found by
+a sweep that compares a span only with those that start inside it.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spanloom.columns import END, START
-from spanloom.functions.arrays import bind
+from spanloom.columns import END, START, quoted
+from spanloom.functions.similarity import let, worded_alike, wording
 from spanloom.operators.overlaps.rules import (
     Relabelling,
     beats,
@@ -19,127 +19,120 @@ from spanloom.operators.overlaps.rules import (
     profile,
     rank,
     theme_against,
+    touch,
 )
 
-# For each span, the indexes of the later spans that start no later than it ends: a binary search.
-_REACHED = """
-    transform(spans, (span, i) -> array_remove(sequence(i, aggregate(
+_WINNER = "spans[duel.winner]"
+_LOSER = "spans[duel.loser]"
+_NO_INDEXES = "array_repeat(int(null), size(spans))"
+
+# Binary search for the last span that starts no later than span i ends.
+_LAST_REACHED = """if(
+    get(spans, i + 1).start <= span.end,
+    aggregate(
         sequence(int(log2(size(spans))), 0, -1),
         i,
         (j, bit) -> if(get(spans, j + (1 << bit)).start <= span.end, j + (1 << bit), j)
-    )), i))
-"""
-
-
-def _span(index: Column) -> Column:
-    return F.get("spans", index)
+    ),
+    i
+)"""
 
 
-def _sides(duel: Column) -> tuple[Column, Column]:
-    return _span(duel["winner"]), _span(duel["loser"])
+def _put(values: str, index: str, value: str) -> str:
+    after = f"slice({values}, {index} + 2, size({values}))"
+    return f"concat(slice({values}, 1, {index}), array({value}), {after})"
 
 
-def _no_indexes() -> Column:
-    return F.expr("array_repeat(int(null), size(spans))")
+def _sorted_by(duels: str, key: str) -> str:
+    return f"sort_array(transform({duels}, duel -> struct({key}, duel))).duel"
 
 
-def _put(values: Column, index: Column, value: Column) -> Column:
-    after = F.slice(values, index + 2, F.size(values))
-    return F.concat(F.slice(values, 1, index), F.array(value), after)
+def _sweep(rule: str, same_theme_only: bool) -> str:
+    """List the duels of each `span` with the later `spans[j]` inside it for which `rule` holds."""
+    same_theme = "span.theme = spans[j].theme" if same_theme_only else "true"
+    return f"""flatten(transform(spans, (span, i) -> transform(
+        filter(sequence(i, {_LAST_REACHED}), j -> j > i AND {same_theme} AND {rule}),
+        j -> if(
+            {beats("span", "spans[j]")},
+            struct(i AS winner, j AS loser),
+            struct(j AS winner, i AS loser)
+        )
+    )))"""
 
 
-def _sorted_by(duels: Column | str, key: Callable[[Column, Column], Column]) -> Column:
-    keyed = F.transform(duels, lambda duel: F.struct(key(*_sides(duel)), duel.alias("duel")))
-    return F.sort_array(keyed)["duel"]
+def _overlapping(cutoff_pct: int, same_theme_only: bool = False) -> str:
+    return _sweep(overlap("span", "spans[j]", cutoff_pct), same_theme_only)
 
 
-def _nest(
-    spans: DataFrame,
-    scope: Sequence[str],
-    cutoff_pct: int,
-    extra: Sequence[Column | str] = (),
-    same_theme_only: bool = False,
-) -> DataFrame:
+def _nest(spans: DataFrame, scope: Sequence[str], duels: str, *extra: str) -> DataFrame:
     """Return one row per group with `spans` and `duels`; the input is partitioned by `scope`."""
+    profiles = F.expr(f"sort_array(collect_list({profile(*extra)})) AS spans")
+    return spans.groupBy(*scope).agg(profiles).selectExpr("*", f"{duels} AS duels")
 
-    def duels_of(reached: Column, i: Column) -> Column:
-        span = _span(i)
-
-        def is_rival(j: Column) -> Column:
-            overlaps = overlap(span, _span(j), cutoff_pct)
-            return (span["theme"] == _span(j)["theme"]) & overlaps if same_theme_only else overlaps
 
-        def duel(j: Column) -> Column:
-            winner = F.when(beats(span, _span(j)), i).otherwise(j)
-            return F.struct(winner.alias("winner"), (i + j - winner).alias("loser"))
-
-        return F.transform(F.filter(reached, is_rival), duel)
-
-    return (
-        spans.groupBy(*scope)
-        .agg(F.sort_array(F.collect_list(profile(*extra))).alias("spans"))
-        .withColumn("duels", F.flatten(F.transform(F.expr(_REACHED), duels_of)))
-    )
-
-
-def _whole_row(spans: DataFrame) -> Column:
-    return F.struct(*spans.columns).alias("row")
+def _whole_row(spans: DataFrame) -> str:
+    return f"struct({', '.join(map(quoted, spans.columns))}) AS row"
 
 
 def pairs(
     spans: DataFrame, scope: Sequence[str], cutoff_pct: int, same_theme_only: bool = False
 ) -> DataFrame:
     """Return one row per overlapping pair, with the `winner` and `loser` profiles."""
-    single = [F.expr("1L AS copies"), F.expr("place AS last_place")]
-    nested = _nest(spans.repartition(*scope), scope, cutoff_pct, single, same_theme_only)
-
-    def spelled_out(duel: Column) -> Column:
-        winner, loser = _sides(duel)
-        return F.struct(winner.alias("winner"), loser.alias("loser"))
-
-    return nested.select(*scope, F.inline(F.transform("duels", spelled_out)))
+    touching = _sweep(touch("span", "spans[j]"), same_theme_only)
+    described = (
+        f"struct({side}.*, {wording(f'{side}.text')} AS wording, 1L AS copies, "
+        f"{side}.place AS last_place) AS {side}"
+        for side in ("winner", "loser")
+    )
+    sides = f"inline(transform(duels, duel -> struct({_WINNER} AS winner, {_LOSER} AS loser)))"
+    return (
+        _nest(spans.repartition(*scope), scope, touching)
+        .selectExpr(*scope, sides)
+        .selectExpr(*scope, f"inline(array(struct({', '.join(described)})))")
+        .where(worded_alike("winner.wording", "loser.wording", cutoff_pct))
+    )
 
 
 def _with_labels(spans: DataFrame, scope: Sequence[str], relabelling: Relabelling) -> DataFrame:
     """Add the predicted `label`, but spare the model the groups in which nothing can turn."""
     group = Window.partitionBy(*scope)
-    needed = F.min("theme").over(group) != F.max("theme").over(group)
     labels = relabelling.model.labels
     if relabelling.match == "text" and labels is not None:
-        needed &= F.bool_or(F.col("theme_text").isin(*labels)).over(group)
+        needed = F.bool_or(F.col("theme_text").isin(*labels)).over(group)
+    else:
+        needed = F.min("theme").over(group) != F.max("theme").over(group)
     return relabelling.model.predict(
         spans.withColumn("needs_label", needed), F.expr("if(needs_label, theme_text, null)")
     )
 
 
-def _turning_partners(relabelling: Relabelling) -> Column:
-    """For each span, the index of the loser that made it take its label, or null."""
+def _themes_in_duel() -> tuple[str, str]:
+    """The themes of a duel's winner and loser, given the `partners` at which spans turned."""
+    return (
+        theme_against(_WINNER, "spans[partners[duel.winner]].place", f"{_LOSER}.place"),
+        theme_against(_LOSER, "spans[partners[duel.loser]].place", f"{_WINNER}.place"),
+    )
 
-    def visiting_order(a: Column, b: Column) -> Column:
-        return F.sort_array(F.array(a["place"], b["place"]))
 
-    def visit(partners: Column, duel: Column) -> Column:
-        winner, loser = _sides(duel)
-        loser_turned_at = _span(F.get(partners, duel["loser"]))["place"]
-        turns = F.isnull(F.get(partners, duel["winner"])) & relabelling.turns(
-            winner, loser, theme_against(loser, loser_turned_at, winner["place"])
+def _turning_partners(relabelling: Relabelling) -> str:
+    """For each span, the index of the loser that made it take its label, or null."""
+    open_duels = f"filter(duels, duel -> {relabelling.may_turn(_WINNER, _LOSER)})"
+    _, loser_theme = _themes_in_duel()
+    return f"""aggregate(
+        {_sorted_by(open_duels, f"sort_array(array({_WINNER}.place, {_LOSER}.place))")},
+        {_NO_INDEXES},
+        (partners, duel) -> if(
+            partners[duel.winner] IS NULL AND {relabelling.turns(_WINNER, _LOSER, loser_theme)},
+            {_put("partners", "duel.winner", "duel.loser")},
+            partners
         )
-        return F.when(turns, _put(partners, duel["winner"], duel["loser"])).otherwise(partners)
+    )"""
 
-    open_duels = F.filter("duels", lambda duel: relabelling.may_turn(*_sides(duel)))
-    return F.aggregate(_sorted_by(open_duels, visiting_order), _no_indexes(), visit)
 
-
-def _with_verdicts(rows: Column, decisive_duels: Column) -> Column:
-    def judged(losers: Column) -> Column:
-        return F.transform(
-            rows,
-            lambda row, i: row.withField(
-                "relevant", F.when(F.array_contains(losers, i), 0).otherwise(row["relevant"])
-            ),
-        )
-
-    return bind(F.array_distinct(decisive_duels["loser"]), judged)
+def _verdicts(decisive_duels: str, theme: str) -> str:
+    verdict = f"struct(span.row, {theme} AS theme, array_contains(losers, i) AS lost)"
+    losers = f"{decisive_duels}.loser"
+    return let("losers", losers, f"transform(spans, (span, i) -> {verdict})")
 
 
 def settle(
@@ -150,115 +143,85 @@ def settle(
     relabelling: Relabelling | None,
 ) -> DataFrame:
     """Set `relevant` to 0 for the losers, and give relabelled winners their new `theme`."""
-    row = _whole_row(spans)
-    spans = spans.repartition(*scope)
+    grouped = spans.repartition(*scope)
     if relabelling is None:
-        nested = _nest(spans, scope, cutoff_pct, [row], same_theme_only=True)
-        return nested.select(F.inline(_with_verdicts(F.col("spans.row"), F.col("duels"))))
-
-    def outcome(partners: Column) -> Column:
-        def is_decisive(duel: Column) -> Column:
-            winner, loser = _sides(duel)
-            winner_turned_at = _span(F.get(partners, duel["winner"]))["place"]
-            loser_turned_at = _span(F.get(partners, duel["loser"]))["place"]
-            winner_theme = theme_against(winner, winner_turned_at, loser["place"])
-            differ = winner_theme != theme_against(loser, loser_turned_at, winner["place"])
-            return (winner["theme"] == loser["theme"]) | differ if within_themes else differ
-
-        def relabelled(span: Column, partner: Column) -> Column:
-            return span["row"].withField("theme", F.nvl2(partner, span["label"], span["theme"]))
-
-        rows = F.zip_with("spans", partners, relabelled)
-        return _with_verdicts(rows, F.filter("duels", is_decisive))
-
-    nested = _nest(_with_labels(spans, scope, relabelling), scope, cutoff_pct, ["label", row])
-    return nested.select(F.inline(bind(_turning_partners(relabelling), outcome)))
+        duels = _overlapping(cutoff_pct, same_theme_only=True)
+        nested = _nest(grouped, scope, duels, _whole_row(spans))
+        verdicts = _verdicts("duels", "span.theme")
+    else:
+        labelled = _with_labels(grouped, scope, relabelling)
+        nested = _nest(labelled, scope, _overlapping(cutoff_pct), "label", _whole_row(spans))
+        decisive = " != ".join(_themes_in_duel())
+        if within_themes:
+            decisive = f"{_WINNER}.theme = {_LOSER}.theme OR {decisive}"
+        final_theme = "nvl2(partners[i], span.label, span.theme)"
+        verdicts = _verdicts(f"filter(duels, duel -> {decisive})", final_theme)
+        verdicts = let("partners", _turning_partners(relabelling), verdicts)
+
+    settled = {"theme": "theme", "relevant": "if(lost, 0, row.relevant) AS relevant"}
+    columns = (settled.get(name, f"row.{quoted(name)}") for name in spans.columns)
+    return nested.selectExpr(f"inline({verdicts})").selectExpr(*columns)
 
 
 def clusters(spans: DataFrame, scope: Sequence[str], cutoff_pct: int) -> DataFrame:
     """Merge the clusters at the two ends of each duel, then describe each span's cluster."""
-
-    def merge(ids: Column, duel: Column) -> Column:
-        a, b = F.get(ids, duel["winner"]), F.get(ids, duel["loser"])
-        merged = F.transform(ids, lambda own: F.when(own.isin(a, b), F.least(a, b)).otherwise(own))
-        return F.when(a == b, ids).otherwise(merged)
-
-    rows = F.zip_with(
-        "spans.row",
-        F.aggregate("duels", F.col("spans.place"), merge),
-        lambda row, cluster_id: row.withField("cluster_id", cluster_id),
-    )
+    ends = "ids[duel.winner], ids[duel.loser]"
+    cluster_ids = f"""aggregate(duels, spans.place, (ids, duel) -> if(
+        equal_null({ends}), ids, transform(ids, id -> if(id IN ({ends}), least({ends}), id))
+    ))"""
+    members = f"zip_with(spans, {cluster_ids}, (span, cluster_id) -> struct(span.row, cluster_id))"
     cluster = Window.partitionBy(*scope, "cluster_id")
     return (
-        _nest(spans.repartition(*scope), scope, cutoff_pct, [_whole_row(spans)])
-        .select(*scope, F.explode(rows).alias("row"))
-        .select(*scope, *(f"row.{c}" for c in [*spans.columns, "cluster_id"] if c not in scope))
-        .withColumns(
-            {
-                "cluster_spans": F.count("*").over(cluster),
-                "cluster_themes": F.size(F.collect_set("theme").over(cluster)),
-                "cluster_start": F.min(START).over(cluster),
-                "cluster_end": F.max(END).over(cluster),
-            }
+        _nest(spans.repartition(*scope), scope, _overlapping(cutoff_pct), _whole_row(spans))
+        .selectExpr(*scope, f"inline({members})")
+        .select(
+            "row.*",
+            "cluster_id",
+            F.count("*").over(cluster).alias("cluster_spans"),
+            F.size(F.collect_set("row.theme").over(cluster)).alias("cluster_themes"),
+            F.min(f"row.{START}").over(cluster).alias("cluster_start"),
+            F.max(f"row.{END}").over(cluster).alias("cluster_end"),
         )
     )
 
 
-def _strongest_first() -> Column:
-    return _sorted_by("duels", lambda winner, _: rank(winner))
-
-
 def trace(spans: DataFrame, scope: Sequence[str], cutoff_pct: int) -> DataFrame:
     """Link each loser to its strongest defeater and follow the links by repeated doubling."""
-
-    def link(target: Column, hops: Column) -> Column:
-        return F.struct(target.alias("target"), hops.alias("hops"))
-
-    def first_links(duels: Column) -> Column:
-        def link_of(losers: Column, i: Column) -> Column:
-            defeat = F.get(duels, F.array_position(losers, i).cast("int") - 1)
-            return link(F.coalesce(defeat["winner"], i), F.isnotnull(defeat).cast("int"))
-
-        return bind(duels["loser"], lambda lost: F.transform("spans", lambda _, i: link_of(lost, i)))
-
-    def doubled(links: Column, _: Column) -> Column:
-        def onward(own: Column) -> Column:
-            ahead = F.get(links, own["target"])
-            return link(ahead["target"], own["hops"] + ahead["hops"])
-
-        return F.transform(links, onward)
-
-    def traces(links: Column) -> Column:
-        def trace_of(last: Column, i: Column) -> Column:
-            span, survivor = _span(i), _span(last["target"])
-            described = F.struct(
-                span["place"].alias("span_id"),
-                _span(F.get(links, i)["target"])["place"].alias("beaten_by"),
-                survivor["place"].alias("survivor_id"),
-                last["hops"].alias("hops"),
-                overlap(span, survivor, cutoff_pct).alias("overlaps_survivor"),
-            )
-            return F.when(last["hops"] > 0, described)
-
-        doublings = F.expr("sequence(0, int(log2(size(spans))))")
-        return F.array_compact(F.transform(F.aggregate(doublings, links, doubled), trace_of))
-
-    nested = _nest(spans.repartition(*scope), scope, cutoff_pct, same_theme_only=True)
-    return nested.select(F.inline(bind(bind(_strongest_first(), first_links), traces)))
+    defeater = "get(ranked, int(array_position(losers, i)) - 1).winner"
+    parents = let("losers", "ranked.loser", f"transform(spans, (span, i) -> {defeater})")
+    parents = let("ranked", _sorted_by("duels", rank(_WINNER)), parents)
+    ends = """aggregate(
+        sequence(1, int(log2(greatest(size(duels), 1))) + 1),
+        transform(parents, (parent, i) -> struct(nvl(parent, i) AS at, nvl2(parent, 1, 0) AS hops)),
+        (links, _) -> transform(
+            links, link -> struct(links[link.at].at, link.hops + links[link.at].hops AS hops)
+        )
+    )"""
+    traces = f"""transform({ends}, (link, i) -> struct(
+        spans[i].place AS span_id,
+        spans[parents[i]].place AS beaten_by,
+        spans[link.at].place AS survivor_id,
+        link.hops,
+        link.hops <= 1 OR {overlap("spans[i]", "spans[link.at]", cutoff_pct)} AS overlaps_survivor
+    ))"""
+    nested = _nest(spans.repartition(*scope), scope, _overlapping(cutoff_pct, same_theme_only=True))
+    return nested.selectExpr(f"inline({let('parents', parents, traces)})").where("hops > 0")
 
 
 def select_greedily(spans: DataFrame, scope: Sequence[str], cutoff_pct: int) -> DataFrame:
     """Go through the duels from the strongest winner down; only unblocked winners block."""
-
-    def block(blockers: Column, duel: Column) -> Column:
-        winner, loser = duel["winner"], duel["loser"]
-        both_free = F.isnull(F.get(blockers, winner)) & F.isnull(F.get(blockers, loser))
-        return F.when(both_free, _put(blockers, loser, winner)).otherwise(blockers)
-
-    rows = F.zip_with(
-        "spans.row",
-        F.aggregate(_strongest_first(), _no_indexes(), block),
-        lambda row, blocker: row.withField("blocked_by", _span(blocker)["place"]),
+    blockers = f"""aggregate(
+        {_sorted_by("duels", rank(_WINNER))},
+        {_NO_INDEXES},
+        (blockers, duel) -> if(
+            blockers[duel.winner] IS NULL AND blockers[duel.loser] IS NULL,
+            {_put("blockers", "duel.loser", "duel.winner")},
+            blockers
+        )
+    )"""
+    outcome = "(span, blocker) -> struct(span.row, spans[blocker].place AS blocked_by)"
+    return (
+        _nest(spans.repartition(*scope), scope, _overlapping(cutoff_pct), _whole_row(spans))
+        .selectExpr(f"inline(zip_with(spans, {blockers}, {outcome}))")
+        .select("row.*", "blocked_by")
     )
-    nested = _nest(spans.repartition(*scope), scope, cutoff_pct, [_whole_row(spans)])
-    return nested.select(F.inline(rows))

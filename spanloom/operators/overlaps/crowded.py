@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanloom.columns import END, START
+from spanloom.functions.similarity import has_terms
 from spanloom.operators.graphs import connected_components, follow_to_roots, greedy_independent_set
 from spanloom.operators.overlaps.relabel import settle_across_themes
 from spanloom.operators.overlaps.rules import Relabelling, overlap, rank
-from spanloom.operators.overlaps.shapes import Shapes, can_overlap
+from spanloom.operators.overlaps.shapes import Shapes
 from spanloom.operators.ranking import running_totals
 from spanloom.runtime.scratch import stage, stage_counted
 
@@ -92,10 +93,10 @@ def settle(
     """Set `relevant` to 0 for the losers, and give relabelled winners their new `theme`."""
     if within_themes:
         unbeaten = Shapes(spans, [*scope, "theme"], cutoff_pct).unbeaten()
-        lost = F.isnull("unbeaten") & can_overlap()
+        lost = f"unbeaten IS NULL AND {has_terms('theme_text')}"
         spans = (
             spans.join(unbeaten.withColumn("unbeaten", F.lit(True)), "place", "left")
-            .withColumn("relevant", F.when(lost, 0).otherwise(F.col("relevant")))
+            .withColumn("relevant", F.expr(f"if({lost}, 0, relevant)"))
             .drop("unbeaten")
         )
     if relabelling is not None:
@@ -123,7 +124,7 @@ def clusters(spans: DataFrame, scope: Sequence[str], cutoff_pct: int) -> DataFra
 
 
 def _strongest_winners(links: DataFrame) -> DataFrame:
-    strongest = F.min(rank(F.col("winner")))["place"]
+    strongest = F.expr(f"min({rank('winner')}).place")
     return links.groupBy(F.expr("loser.place AS node")).agg(strongest.alias("parent"))
 
 
@@ -131,7 +132,7 @@ def trace(spans: DataFrame, scope: Sequence[str], cutoff_pct: int) -> DataFrame:
     """Follow each beaten shape to its survivor; copies of a survivor point to its first copy."""
     shapes = Shapes(spans, [*scope, "theme"], cutoff_pct)
     parents = stage(_strongest_winners(shapes.links()), "defeats")
-    still_overlaps = overlap(F.col("span"), F.col("survivor"), cutoff_pct)
+    still_overlaps = F.expr(overlap("span", "survivor", cutoff_pct))
     traces = (
         follow_to_roots(parents)
         .join(parents, "node")
@@ -164,7 +165,7 @@ def select_greedily(spans: DataFrame, scope: Sequence[str], cutoff_pct: int) ->
     )
     kept = greedy_independent_set(
         shapes.table.select(
-            F.expr("span.place AS node"), F.struct(*scope, rank(F.col("span"))).alias("rank")
+            F.expr("span.place AS node"), F.struct(*scope, F.expr(rank("span"))).alias("rank")
         ),
         links.selectExpr("loser.place AS node", "winner.place AS blocker"),
     )

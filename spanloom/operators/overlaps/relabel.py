@@ -73,12 +73,11 @@ def _with_partner(meetings: DataFrame, members: DataFrame) -> DataFrame:
 
 def _turning_points(members: DataFrame, edges: DataFrame, relabelling: Relabelling) -> DataFrame:
     """Return `turns_at` for each place that turns, given when everything it beats turns."""
-    winner, loser = F.col("winner"), F.col("loser")
-    loser_theme = theme_against(loser, F.col("cohort.turned_at"), F.col("place"))
+    loser_theme = theme_against("loser", "cohort.turned_at", "place")
     # At equal length a span beats only later ones, which come too late if it has turned already.
     meetings = (
         _meetings(members, edges, "winner", "loser")
-        .where(relabelling.turns(winner, loser, loser_theme))
+        .where(relabelling.turns("winner", "loser", loser_theme))
         .where("NOT tie OR turned_at IS NULL OR turned_at > place")
         .withColumn("after", F.expr("if(tie, place, null)"))
     )
@@ -87,15 +86,14 @@ def _turning_points(members: DataFrame, edges: DataFrame, relabelling: Relabelli
 
 def _defeated(members: DataFrame, edges: DataFrame) -> DataFrame:
     """Return the `place` of each span that meets a stronger one while their themes differ."""
-    winner, loser = F.col("winner"), F.col("loser")
-    winner_theme = theme_against(winner, F.col("cohort.turned_at"), F.col("place"))
+    winner_theme = theme_against("winner", "cohort.turned_at", "place")
     # A winner with the span's own theme can defeat it only after the span has turned.
     meetings = _meetings(members, edges, "loser", "winner").withColumn(
-        "after", F.when(winner_theme == loser["theme"], F.col("turned_at"))
+        "after", F.expr(f"if({winner_theme} = loser.theme, turned_at, null)")
     )
     return (
         _with_partner(meetings, members)
-        .where(winner_theme != theme_against(loser, F.col("turned_at"), F.col("partner")))
+        .where(f"{winner_theme} != {theme_against('loser', 'turned_at', 'partner')}")
         .where("NOT tie OR partner < place")
         .select("place")
         .distinct()
@@ -109,7 +107,7 @@ def settle_across_themes(
     labelled = relabelling.model.predict(spans, F.col("theme_text"))
     labelled = stage(labelled.withColumn("label", F.coalesce("label", "theme")), "labelled-spans")
     shapes = Shapes(labelled, scope, cutoff_pct, alike=["theme", "label"])
-    may_turn = relabelling.may_turn(F.col("winner"), F.col("loser"))
+    may_turn = F.expr(relabelling.may_turn("winner", "loser"))
     edges, unsettled = stage_counted(_edges(shapes).withColumn("open", may_turn), "edges", "open")
     members = stage(
         shapes.members()

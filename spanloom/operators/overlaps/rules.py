@@ -1,66 +1,57 @@
 """When two spans overlap, which of them wins, and when the winner changes its theme.
 
-Each rule is stated once, on span profiles, and shared by the plans for compact and crowded groups.
+Each rule is stated once, as Spark SQL over span profiles, and shared by the plans for compact and
+for crowded groups.
 """
 
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from spanloom.columns import END, START
-from spanloom.functions.similarity import worded_alike, wording
+from spanloom.functions.similarity import texts_alike
 from spanloom.models.interfaces import ThemePredictor
 
 DEFAULT_CUTOFF_PCT = 70
 
 
-def profile(*extra: Column | str) -> Column:
+def profile(*extra: str) -> str:
     """Pack what the rules look at into a struct that sorts by `start`, then `place`.
 
     `place` is the span's position in span order, unique in the whole table.
     """
-    return F.struct(
-        F.expr(f"{START} AS start"),
-        "place",
-        F.expr(f"{END} AS end"),
-        "theme",
-        F.expr("theme_text AS text"),
-        F.length("theme_text").alias("length"),
-        wording("theme_text").alias("wording"),
-        *extra,
-    )
-
-
-def touch(a: Column, b: Column) -> Column:
+    position = [f"{START} AS start", "place", f"{END} AS end"]
+    content = ["theme", "theme_text AS text", "length(theme_text) AS length"]
+    return f"struct({', '.join([*position, *content, *extra])})"
+
+
+def touch(a: str, b: str) -> str:
     """Tell whether two spans' character ranges meet, if only at their ends."""
-    return (a["end"] >= b["start"]) & (b["end"] >= a["start"])
+    return f"({a}.end >= {b}.start AND {b}.end >= {a}.start)"
 
 
-def overlap(a: Column, b: Column, cutoff_pct: int) -> Column:
+def overlap(a: str, b: str, cutoff_pct: int) -> str:
     """Two spans overlap if their ranges meet and they are worded alike."""
-    return touch(a, b) & worded_alike(a["wording"], b["wording"], cutoff_pct)
+    return f"({touch(a, b)} AND {texts_alike(f'{a}.text', f'{b}.text', cutoff_pct)})"
 
 
-def rank(span: Column) -> Column:
-    """Sort key that puts the stronger span first: the longer text, then the earlier place."""
-    return F.struct((-span["length"]).alias("shortness"), span["place"].alias("place"))
+def beats(a: str, b: str) -> str:
+    """The longer text wins; at equal length the earlier place does."""
+    return f"({a}.length > {b}.length OR ({a}.length = {b}.length AND {a}.place < {b}.place))"
 
 
-def beats(a: Column, b: Column) -> Column:
-    longer = a["length"] - b["length"]
-    return (longer > 0) | ((longer == 0) & (a["place"] < b["place"]))
+def rank(span: str) -> str:
+    """Sort key that puts a span before those it beats."""
+    return f"struct(-{span}.length AS shortness, {span}.place AS place)"
 
 
-def theme_against(span: Column, turned_at: Column, partner_place: Column) -> Column:
+def theme_against(span: str, turned_at: str, partner_place: str) -> str:
     """Return the theme that a span has when it meets a partner.
 
     Pairs are visited by their earlier span, then their later one, so every span meets its
     partners in span order. It changes theme at most once, to its predicted label. The whole
     history of a span is therefore `turned_at`: the place of the partner that made it turn, or null.
     """
-    return F.when(turned_at < partner_place, span["label"]).otherwise(span["theme"])
+    return f"if({turned_at} < {partner_place}, {span}.label, {span}.theme)"
 
 
 @dataclass(frozen=True)
@@ -78,12 +69,13 @@ class Relabelling:
         if self.match not in ("text", "theme"):
             raise ValueError(f"match must be 'text' or 'theme', not {self.match!r}")
 
-    def turns(self, winner: Column, loser: Column, loser_theme: Column) -> Column:
+    def turns(self, winner: str, loser: str, loser_theme: str) -> str:
         """Tell whether a winner that still has its own theme turns in this meeting."""
-        label, own_theme = winner["label"], winner["theme"]
-        targets = [winner["text"], loser["text"]] if self.match == "text" else [loser_theme]
-        return (label != own_theme) & (loser_theme != own_theme) & label.isin(targets)
+        targets = f"{winner}.text, {loser}.text" if self.match == "text" else loser_theme
+        contested = f"{winner}.theme NOT IN ({winner}.label, {loser_theme})"
+        return f"({winner}.label IS NOT NULL AND {contested} AND {winner}.label IN ({targets}))"
 
-    def may_turn(self, winner: Column, loser: Column) -> Column:
+    def may_turn(self, winner: str, loser: str) -> str:
         """Tell whether the winner would turn under either theme that the loser can have."""
-        return self.turns(winner, loser, loser["theme"]) | self.turns(winner, loser, loser["label"])
+        before, after = (self.turns(winner, loser, f"{loser}.{f}") for f in ("theme", "label"))
+        return f"({before} OR {after})"

@@ -16,45 +16,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanloom.columns import END, START
+from spanloom.functions.arrays import once
 from spanloom.functions.cells import cell_of, cells_between
-from spanloom.functions.similarity import worded_alike
-from spanloom.functions.text import has_terms, normalise
+from spanloom.functions.similarity import has_terms, worded_alike, wording
 from spanloom.operators.overlaps.rules import beats, profile, touch
 from spanloom.runtime.scratch import stage
+from spanloom.runtime.session import shuffle_partitions
 
-# A longer text is not repeated under each of its terms; it meets everything in its cells instead.
+# A longer text is not repeated under each of its terms. It gets the empty term instead, under
+# which it meets everything in its cells.
 _MAX_KEYED_CHARS = 256
-_ANY_TERM = ""
-_LOSERS_PER_SALT = 256
+_SHAPES_PER_SALT = 256
 
 
-def can_overlap() -> Column:
-    """A span without terms overlaps nothing, not even its own copies."""
-    return has_terms(normalise("theme_text"))
-
-
-def _key_terms(span: Column, cutoff_pct: int) -> Column:
+def _key_terms(cutoff_pct: int) -> str:
     """Choose terms so that two spans that are worded alike share at least one of them.
 
     Terms are put in one order for all spans, long ones first as they tend to be rare. A tail that
     holds no more than cutoff^2 of the squared norm cannot lift a cosine over the cutoff.
     """
-    terms = span["wording"]["terms"]
-    by_length = F.transform(
-        F.array_distinct(terms), lambda term: F.struct(-F.length(term), term.alias("term"))
-    )
-    tail = F.when(
-        span["wording"]["squared_norm"] == F.size(terms), F.size(terms) * cutoff_pct**2 / 10_000
-    ).otherwise(0)
-    head = F.slice(F.sort_array(by_length)["term"], 1, F.size(terms) - tail.cast("int"))
-    return F.when(span["length"] <= _MAX_KEYED_CHARS, head).otherwise(F.array(F.lit(_ANY_TERM)))
+    terms = "span.wording.terms"
+    ordered = f"sort_array(transform(array_distinct({terms}), t -> struct(-length(t), t))).t"
+    no_repeats = f"span.wording.squared_norm = size({terms})"
+    tail = f"if({no_repeats}, int(size({terms}) * {cutoff_pct**2} div 10000), 0)"
+    head = f"slice({ordered}, 1, size({terms}) - {tail})"
+    return f"if(span.length <= {_MAX_KEYED_CHARS}, {head}, array(''))"
 
 
 class Shapes:
-    """The distinct spans of each group.
+    """The distinct spans of each group, without those that can overlap nothing.
 
     Spans are copies if they agree in `scope`, offsets, text and the `alike` columns. A shape's
-    profile has the `place` of its first copy, the `last_place` of its last, and `copies`.
+    profile has its `wording`, its number of `copies`, the `place` of the first of them and the
+    `last_place` of the last.
     """
 
     def __init__(
@@ -73,77 +67,79 @@ class Shapes:
         if "theme" not in self._identity:
             distinct = distinct.withColumn("theme", F.lit(None).cast("string"))
         extra = [name for name in alike if name != "theme"]
+        span = profile(f"{wording('theme_text')} AS wording", "copies", "last_place", *extra)
         self.table = stage(
-            distinct.where(can_overlap())
-            .select(*self._identity, profile("copies", "last_place", *extra).alias("span"))
-            .withColumn("key_terms", _key_terms(F.col("span"), cutoff_pct)),
+            distinct.where(has_terms("theme_text"))
+            .selectExpr(*self._identity, f"{span} AS span")
+            .selectExpr("*", f"{_key_terms(cutoff_pct)} AS key_terms"),
             "shapes",
         )
 
     def members(self) -> DataFrame:
         """Return the spans with the place of their `shape`, null for those that cannot overlap."""
-        names = self.table.select(*self._identity, F.col("span.place").alias("shape"))
+        names = self.table.selectExpr(*self._identity, "span.place AS shape")
         return self._spans.join(names, self._identity, "left")
 
     def links(self) -> DataFrame:
         """Return each pair of overlapping shapes once: `winner` and `loser` by their first copies."""
         later_start = F.greatest("winner.start", "loser.start")
-        in_first_cell = F.col("loser_block.cell") == cell_of(later_start)
-        under_first_term = F.expr("loser_block.term = array_intersect(winner_keys, loser_keys)[0]")
-        found = self._meet("inner", in_first_cell).where(under_first_term)
-        return found.select(*self._scope, "winner", "loser")
+        first_meeting = (F.col("loser_block.cell") == cell_of(later_start)) & F.expr(
+            "NOT arrays_overlap(winner_earlier_terms, loser_earlier_terms)"
+        )
+        return self._meet("inner", first_meeting).select(*self._scope, "winner", "loser")
 
     def self_links(self) -> DataFrame:
         """Return, like `links`, each shape with several copies paired with itself."""
         repeated = self.table.where("span.copies > 1")
-        return repeated.select(*self._scope, F.expr("span AS winner"), F.expr("span AS loser"))
+        return repeated.selectExpr(*self._scope, "span AS winner", "span AS loser")
 
     def unbeaten(self) -> DataFrame:
         """Return the `place` of each shape that no other beats; the search stops at one defeat."""
         beaten = self._meet("left_semi", F.lit(True)).select("loser.place")
         return self.table.select("span.place").join(beaten, "place", "left_anti")
 
-    def _entries(self, side: str, keys: Column) -> DataFrame:
-        cells = cells_between(F.col(START), F.col(END))
+    def _entries(self, key_terms: str) -> DataFrame:
+        """One row per shape and block. `reach` is the share of its squared norm from the term on."""
         return (
-            self.table.withColumns({"cell": F.explode(cells), "key_terms": keys})
-            .withColumn("term", F.explode("key_terms"))
+            self.table.withColumn("cell", F.explode(cells_between(F.col(START), F.col(END))))
+            .selectExpr("*", f"posexplode({key_terms}) AS (term_no, term)")
             .select(
                 *self._scope,
+                "span",
                 F.struct(*self._scope, "cell", "term").alias("block"),
-                F.col("span").alias(side),
-                F.col("key_terms").alias(f"{side}_keys"),
+                F.expr("slice(key_terms, 1, term_no) AS earlier_terms"),
+                F.expr("if(term = '', 1, 1 - term_no / span.wording.squared_norm) AS reach"),
             )
         )
 
     def _meet(self, how: str, precondition: Column) -> DataFrame:
-        winners = self._entries("winner", F.col("key_terms")).drop(*self._scope)
-        losers = self._entries("loser", F.array_union("key_terms", F.array(F.lit(_ANY_TERM))))
+        winners = self._entries("key_terms")
+        losers = self._entries("array_union(key_terms, array(''))")
         large_blocks = stage(
             winners.groupBy("block")
-            .agg(F.ceil(F.count("*") / _LOSERS_PER_SALT).alias("salts"))
+            .agg(F.expr(f"ceil(count(*) / {_SHAPES_PER_SALT}) AS salts"))
             .where("salts > 1"),
             "large-blocks",
         )
-        tasks = int(self.table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salts = F.least(F.coalesce("salts", F.lit(1)), F.lit(tasks))
+        salts = f"least(coalesce(salts, 1), {shuffle_partitions(self.table.sparkSession)})"
 
-        def salted(entries: DataFrame, side: str, salt: Column) -> DataFrame:
+        def salted(entries: DataFrame, side: str, salt: str, *kept: str) -> DataFrame:
+            own = (f"{name} AS {side}_{name}" for name in ("block", "earlier_terms", "reach"))
             return (
                 entries.join(large_blocks, "block", "left")
-                .withColumn(f"{side}_salt", salt)
-                .withColumnRenamed("block", f"{side}_block")
-                .drop("salts")
+                .selectExpr(*kept, "span", *own, f"{salt} AS {side}_salt")
+                .withColumn(side, once(F.col("span")))
+                .drop("span")
             )
 
-        winner, loser = F.col("winner"), F.col("loser")
-        defeats = (
-            F.expr("winner_block = loser_block AND winner_salt = loser_salt")
-            & touch(winner, loser)
-            & beats(winner, loser)
-            & precondition
-            & worded_alike(winner["wording"], loser["wording"], self._cutoff_pct)
+        # Under the first term that two shapes share, their squared cosine is at most the product
+        # of their reaches; the margin keeps that cheap test on the safe side of rounding.
+        within_reach = f"winner_reach * loser_reach > {(self._cutoff_pct / 100) ** 2 - 1e-9}D"
+        candidates = F.expr(
+            f"winner_block = loser_block AND winner_salt = loser_salt AND {within_reach} "
+            f"AND {touch('winner', 'loser')} AND {beats('winner', 'loser')}"
         )
-        losers = salted(losers, "loser", F.pmod(F.xxhash64("loser.place"), salts))
-        winners = salted(winners, "winner", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return losers.join(winners.hint("merge"), defeats, how)
+        alike = F.expr(worded_alike("winner.wording", "loser.wording", self._cutoff_pct))
+        losers = salted(losers, "loser", f"pmod(xxhash64(span.place), {salts})", *self._scope)
+        winners = salted(winners, "winner", f"explode(sequence(0, {salts} - 1))")
+        return losers.join(winners.hint("merge"), candidates & precondition & alike, how)

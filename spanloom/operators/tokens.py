@@ -10,40 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanloom.columns import END_TOKEN, KEY, START, START_TOKEN, TEXT
-from spanloom.functions.arrays import bind
 from spanloom.functions.text import spaced_tokens, strip_leading, tokens
 
 BLOCK_TOKENS = 64
 _CELL_CHARS = 1024
 
 
-def joined_pieces(pieces: Column | str, first: Column, count: Column | int) -> Column:
-    """Rebuild the text of `count` spaced tokens from index `first` (from 0) on."""
-    return F.array_join(F.slice(pieces, first + 1, count), "")
-
-
-def _blocks_of(pieces: Column, lookahead: int) -> Column:
-    firsts = F.sequence(F.lit(0), F.greatest(F.size(pieces) - 1, F.lit(0)), F.lit(BLOCK_TOKENS))
-    first_chars = F.aggregate(
-        F.array_remove(firsts, 0),
-        F.array(F.lit(0)),
-        lambda starts, first: F.array_append(
-            starts,
-            F.element_at(starts, -1)
-            + F.length(joined_pieces(pieces, first - BLOCK_TOKENS, BLOCK_TOKENS)),
-        ),
-    )
-    return F.zip_with(
-        firsts,
-        first_chars,
-        lambda first, first_char: F.struct(
-            first.alias("first_token"),
-            first_char.alias("first_char"),
-            F.slice(pieces, first + 1, BLOCK_TOKENS + lookahead).alias("pieces"),
-        ),
-    )
-
-
 def token_blocks(
     rows: DataFrame, text: Column | str, keep: Sequence[str], lookahead: int = 0
 ) -> DataFrame:
@@ -52,27 +24,40 @@ def token_blocks(
     `pieces` holds the block's tokens, each with the white space before it, followed by up to
     `lookahead` tokens of the next block.
     """
-    blocks = bind(spaced_tokens(text), lambda pieces: _blocks_of(pieces, lookahead))
-    return rows.select(*keep, F.inline(blocks))
-
-
-def end_of_pieces(count: Column) -> Column:
+    firsts = f"sequence(0, greatest(size(pieces) - 1, 0), {BLOCK_TOKENS})"
+    block_before = f"slice(pieces, first - {BLOCK_TOKENS - 1}, {BLOCK_TOKENS})"
+    first_chars = f"""aggregate(
+        array_remove({firsts}, 0),
+        array(0),
+        (starts, first) ->
+            array_append(starts, element_at(starts, -1) + length(array_join({block_before}, '')))
+    )"""
+    block = f"slice(pieces, first_token + 1, {BLOCK_TOKENS + lookahead})"
+    blocks = f"""zip_with(
+        {firsts},
+        {first_chars},
+        (first_token, first_char) -> struct(first_token, first_char, {block} AS pieces)
+    )"""
+    split = rows.select(*keep, spaced_tokens(text).alias("pieces"))
+    return split.selectExpr(*keep, f"inline({blocks})")
+
+
+def end_of_pieces(count: str) -> Column:
     """Return the offset in the whole text at which a block's first `count` pieces end."""
-    return F.col("first_char") + F.length(F.array_join(F.slice("pieces", 1, count), ""))
+    return F.expr(f"first_char + length(array_join(slice(pieces, 1, {count}), ''))")
 
 
 def tokenize(rows: DataFrame, text: Column | str = TEXT, keep: Sequence[str] = (KEY,)) -> DataFrame:
     """Return one row per token: `keep`, `token_no`, `token`, `start_char`, `end_char`, `piece`."""
-    index = F.col("index")
     return (
         token_blocks(rows, text, keep)
         .select("*", F.posexplode("pieces").alias("index", "piece"))
-        .withColumns({"token": strip_leading("piece"), "end_char": end_of_pieces(index + 1)})
-        .select(
+        .withColumns({"token": strip_leading("piece"), "end_char": end_of_pieces("index + 1")})
+        .selectExpr(
             *keep,
-            (F.col("first_token") + index).alias("token_no"),
+            "first_token + index AS token_no",
             "token",
-            (F.col("end_char") - F.length("token")).alias("start_char"),
+            "end_char - length(token) AS start_char",
             "end_char",
             "piece",
         )

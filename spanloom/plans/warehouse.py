@@ -42,7 +42,7 @@ class Warehouse:
     theme_points = _table("theme_neighbours")
 
     def annotator(self) -> WordAnnotator:
-        return WordAnnotator.from_model_words(self.model_words, self.themes)
+        return WordAnnotator(self.model_words, self.themes)
 
     def encoder(self) -> WordEncoder:
         return WordEncoder.from_model_words(self.model_words)
