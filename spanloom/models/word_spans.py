@@ -53,30 +53,34 @@ class WordAnnotator:
         anchors = anchors.selectExpr("*", "explode_outer(weights) AS (theme, weight)")
         return anchors.join(self._themes, "theme")
 
-    def _runs(self) -> str:
-        """Generate the runs around an anchor; those with an earlier anchor get a null score."""
-
-        def weight(offset: int) -> str:
-            return f"try_element_at({_weights_at(offset)}, theme)" if offset else "weight"
-
-        runs = []
-        for width in range(1, self._max_tokens + 1):
-            for lead in range(width):
-                is_first = " AND ".join(f"{weight(-back - 1)} IS NULL" for back in range(lead))
-                total = " + ".join(f"coalesce({weight(on)}, 0)" for on in range(width - lead))
-                score = f"if({is_first or 'true'}, ({total}) / {width}, null)"
-                runs.append(f"struct(anchor - {lead} AS first, {width} AS width, {score} AS score)")
-        return f"inline(array({', '.join(runs)}))"
+    def _passing_runs(self, anchors: DataFrame) -> DataFrame:
+        """One row per run that passes: `lead` unweighted tokens, the anchor, and `tail` more."""
+        reach = range(1, self._max_tokens)
+        before, after = (
+            [f"try_element_at({_weights_at(side * steps)}, theme)" for steps in reach]
+            for side in (-1, 1)
+        )
+        strong_enough = " OR ".join(f"{weight} >= threshold" for weight in ["weight", *after])
+        is_first = (f"(lead < {steps} OR {weight} IS NULL)" for steps, weight in zip(reach, before))
+        added = (f"if(tail < {steps}, 0, nvl({weight}, 0))" for steps, weight in zip(reach, after))
+        shapes = ", ".join(
+            f"struct({lead} AS lead, {tail} AS tail, {lead + 1 + tail} AS width)"
+            for lead in range(self._max_tokens)
+            for tail in range(self._max_tokens - lead)
+        )
+        in_block = [f"first BETWEEN 0 AND {BLOCK_TOKENS - 1}", "first + width <= size(pieces)"]
+        return (
+            anchors.where(strong_enough)
+            .selectExpr("*", f"inline(array({shapes}))")
+            .selectExpr("*", "anchor - lead AS first", f"({' + '.join(['weight', *added])}) / width score")
+            .where(" AND ".join([*in_block, *is_first, "score >= threshold"]))
+        )
 
     def annotate(self, rows: DataFrame, text: Column, keep: Sequence[str]) -> DataFrame:
+        blocks = token_blocks(rows, text, keep, lookahead=self._max_tokens)
         run = F.expr("array_join(slice(pieces, first + 1, width), '')")
         return (
-            self._anchors(token_blocks(rows, text, keep, lookahead=self._max_tokens))
-            .selectExpr("*", self._runs())
-            .where(
-                f"score >= threshold AND first BETWEEN 0 AND {BLOCK_TOKENS - 1} "
-                "AND first + width <= size(pieces)"
-            )
+            self._passing_runs(self._anchors(blocks))
             .withColumns({"theme_text": strip_leading(run), END: end_of_pieces("first + width")})
             .selectExpr(
                 *keep,

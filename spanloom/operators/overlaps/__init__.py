@@ -14,6 +14,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spanloom.columns import quoted
 from spanloom.functions.similarity import cosine, cosine_exceeds
 from spanloom.operators.groups import SpanGroups
 from spanloom.operators.overlaps import compact, crowded
@@ -53,7 +54,10 @@ def settle_overlaps(
     """
     if "relevant" not in groups.compact.columns:
         groups = groups.map(lambda spans: spans.withColumn("relevant", F.lit(1)))
-    if not within_themes and across_themes is None:
+    columns = groups.compact.columns
+    if across_themes is not None:
+        groups = groups.map(across_themes.with_labels)
+    elif not within_themes:
         return groups.rows()
     return _run(
         groups,
@@ -63,7 +67,7 @@ def settle_overlaps(
         cutoff_pct=cutoff_pct,
         within_themes=within_themes,
         relabelling=across_themes,
-    )
+    ).select(*map(quoted, columns))
 
 
 def find_pairs(groups: SpanGroups, cutoff_pct: int = DEFAULT_CUTOFF_PCT) -> DataFrame:

@@ -65,9 +65,13 @@ def _overlapping(cutoff_pct: int, same_theme_only: bool = False) -> str:
 
 
 def _nest(spans: DataFrame, scope: Sequence[str], duels: str, *extra: str) -> DataFrame:
-    """Return one row per group with `spans` and `duels`; the input is partitioned by `scope`."""
+    """Return one row per group with `spans` and `duels`.
+
+    Collecting before the shuffle would not make the data smaller, so the plain rows are shuffled.
+    """
     profiles = F.expr(f"sort_array(collect_list({profile(*extra)})) AS spans")
-    return spans.groupBy(*scope).agg(profiles).selectExpr("*", f"{duels} AS duels")
+    nested = spans.repartition(*scope).groupBy(*scope).agg(profiles)
+    return nested.selectExpr("*", f"{duels} AS duels")
 
 
 def _whole_row(spans: DataFrame) -> str:
@@ -86,31 +90,18 @@ def pairs(
     )
     sides = f"inline(transform(duels, duel -> struct({_WINNER} AS winner, {_LOSER} AS loser)))"
     return (
-        _nest(spans.repartition(*scope), scope, touching)
+        _nest(spans, scope, touching)
         .selectExpr(*scope, sides)
         .selectExpr(*scope, f"inline(array(struct({', '.join(described)})))")
         .where(worded_alike("winner.wording", "loser.wording", cutoff_pct))
     )
 
 
-def _with_labels(spans: DataFrame, scope: Sequence[str], relabelling: Relabelling) -> DataFrame:
-    """Add the predicted `label`, but spare the model the groups in which nothing can turn."""
-    group = Window.partitionBy(*scope)
-    labels = relabelling.model.labels
-    if relabelling.match == "text" and labels is not None:
-        needed = F.bool_or(F.col("theme_text").isin(*labels)).over(group)
-    else:
-        needed = F.min("theme").over(group) != F.max("theme").over(group)
-    return relabelling.model.predict(
-        spans.withColumn("needs_label", needed), F.expr("if(needs_label, theme_text, null)")
-    )
-
-
 def _themes_in_duel() -> tuple[str, str]:
     """The themes of a duel's winner and loser, given the `partners` at which spans turned."""
     return (
-        theme_against(_WINNER, "spans[partners[duel.winner]].place", f"{_LOSER}.place"),
-        theme_against(_LOSER, "spans[partners[duel.loser]].place", f"{_WINNER}.place"),
+        theme_against(_WINNER, "get(spans, partners[duel.winner]).place", f"{_LOSER}.place"),
+        theme_against(_LOSER, "get(spans, partners[duel.loser]).place", f"{_WINNER}.place"),
     )
 
 
@@ -142,15 +133,13 @@ def settle(
     within_themes: bool,
     relabelling: Relabelling | None,
 ) -> DataFrame:
-    """Set `relevant` to 0 for the losers, and give relabelled winners their new `theme`."""
-    grouped = spans.repartition(*scope)
+    """Set `relevant` to 0 for the losers, and give relabelled winners their `label` as `theme`."""
     if relabelling is None:
         duels = _overlapping(cutoff_pct, same_theme_only=True)
-        nested = _nest(grouped, scope, duels, _whole_row(spans))
+        nested = _nest(spans, scope, duels, _whole_row(spans))
         verdicts = _verdicts("duels", "span.theme")
     else:
-        labelled = _with_labels(grouped, scope, relabelling)
-        nested = _nest(labelled, scope, _overlapping(cutoff_pct), "label", _whole_row(spans))
+        nested = _nest(spans, scope, _overlapping(cutoff_pct), "label", _whole_row(spans))
         decisive = " != ".join(_themes_in_duel())
         if within_themes:
             decisive = f"{_WINNER}.theme = {_LOSER}.theme OR {decisive}"
@@ -172,7 +161,7 @@ def clusters(spans: DataFrame, scope: Sequence[str], cutoff_pct: int) -> DataFra
     members = f"zip_with(spans, {cluster_ids}, (span, cluster_id) -> struct(span.row, cluster_id))"
     cluster = Window.partitionBy(*scope, "cluster_id")
     return (
-        _nest(spans.repartition(*scope), scope, _overlapping(cutoff_pct), _whole_row(spans))
+        _nest(spans, scope, _overlapping(cutoff_pct), _whole_row(spans))
         .selectExpr(*scope, f"inline({members})")
         .select(
             "row.*",
@@ -199,12 +188,12 @@ def trace(spans: DataFrame, scope: Sequence[str], cutoff_pct: int) -> DataFrame:
     )"""
     traces = f"""transform({ends}, (link, i) -> struct(
         spans[i].place AS span_id,
-        spans[parents[i]].place AS beaten_by,
+        get(spans, parents[i]).place AS beaten_by,
         spans[link.at].place AS survivor_id,
         link.hops,
         link.hops <= 1 OR {overlap("spans[i]", "spans[link.at]", cutoff_pct)} AS overlaps_survivor
     ))"""
-    nested = _nest(spans.repartition(*scope), scope, _overlapping(cutoff_pct, same_theme_only=True))
+    nested = _nest(spans, scope, _overlapping(cutoff_pct, same_theme_only=True))
     return nested.selectExpr(f"inline({let('parents', parents, traces)})").where("hops > 0")
 
 
@@ -219,9 +208,9 @@ def select_greedily(spans: DataFrame, scope: Sequence[str], cutoff_pct: int) ->
             blockers
         )
     )"""
-    outcome = "(span, blocker) -> struct(span.row, spans[blocker].place AS blocked_by)"
+    outcome = "(span, blocker) -> struct(span.row, get(spans, blocker).place AS blocked_by)"
     return (
-        _nest(spans.repartition(*scope), scope, _overlapping(cutoff_pct), _whole_row(spans))
+        _nest(spans, scope, _overlapping(cutoff_pct), _whole_row(spans))
         .selectExpr(f"inline(zip_with(spans, {blockers}, {outcome}))")
         .select("row.*", "blocked_by")
     )

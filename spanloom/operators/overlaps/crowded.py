@@ -90,7 +90,7 @@ def settle(
     within_themes: bool,
     relabelling: Relabelling | None,
 ) -> DataFrame:
-    """Set `relevant` to 0 for the losers, and give relabelled winners their new `theme`."""
+    """Set `relevant` to 0 for the losers, and give relabelled winners their `label` as `theme`."""
     if within_themes:
         unbeaten = Shapes(spans, [*scope, "theme"], cutoff_pct).unbeaten()
         lost = f"unbeaten IS NULL AND {has_terms('theme_text')}"

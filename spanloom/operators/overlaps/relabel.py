@@ -103,9 +103,8 @@ def _defeated(members: DataFrame, edges: DataFrame) -> DataFrame:
 def settle_across_themes(
     spans: DataFrame, scope: Sequence[str], cutoff_pct: int, relabelling: Relabelling
 ) -> DataFrame:
-    """Set `relevant` to 0 for the losers, and give relabelled winners their new `theme`."""
-    labelled = relabelling.model.predict(spans, F.col("theme_text"))
-    labelled = stage(labelled.withColumn("label", F.coalesce("label", "theme")), "labelled-spans")
+    """Set `relevant` to 0 for the losers, and give relabelled winners their `label` as `theme`."""
+    labelled = stage(spans.withColumn("label", F.coalesce("label", "theme")), "labelled-spans")
     shapes = Shapes(labelled, scope, cutoff_pct, alike=["theme", "label"])
     may_turn = F.expr(relabelling.may_turn("winner", "loser"))
     edges, unsettled = stage_counted(_edges(shapes).withColumn("open", may_turn), "edges", "open")

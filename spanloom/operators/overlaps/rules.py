@@ -7,8 +7,13 @@ for crowded groups.
 from dataclasses import dataclass
 from typing import Literal
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from spanloom.columns import END, START
+from spanloom.functions.arrays import once
 from spanloom.functions.similarity import texts_alike
+from spanloom.functions.text import normalise, words
 from spanloom.models.interfaces import ThemePredictor
 
 DEFAULT_CUTOFF_PCT = 70
@@ -69,6 +74,20 @@ class Relabelling:
         if self.match not in ("text", "theme"):
             raise ValueError(f"match must be 'text' or 'theme', not {self.match!r}")
 
+    def with_labels(self, spans: DataFrame) -> DataFrame:
+        """Add the predicted `label`, but spare the model the spans that cannot turn.
+
+        A winner shares a word with its loser. So for a label to spell either text, the winner's
+        normalised text must contain a word of that label, which few spans do.
+        """
+        text = F.col("theme_text")
+        if self.match == "text" and self.model.labels is not None:
+            label_words = words(normalise(F.lit(" ".join(self.model.labels))))
+            mentions_label = F.regexp_like(normalise(text), F.array_join(label_words, "|"))
+            spans = spans.withColumn("label_text", once(F.when(mentions_label, text)))
+            return self.model.predict(spans, F.col("label_text")).drop("label_text")
+        return self.model.predict(spans, text)
+
     def turns(self, winner: str, loser: str, loser_theme: str) -> str:
         """Tell whether a winner that still has its own theme turns in this meeting."""
         targets = f"{winner}.text, {loser}.text" if self.match == "text" else loser_theme

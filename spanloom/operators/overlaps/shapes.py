@@ -26,7 +26,8 @@ from spanloom.runtime.session import shuffle_partitions
 # A longer text is not repeated under each of its terms. It gets the empty term instead, under
 # which it meets everything in its cells.
 _MAX_KEYED_CHARS = 256
-_SHAPES_PER_SALT = 256
+SHAPES_PER_SALT = 256
+_REVERSED = "span.end < span.start"
 
 
 def _key_terms(cutoff_pct: int) -> str:
@@ -43,23 +44,37 @@ def _key_terms(cutoff_pct: int) -> str:
     return f"if(span.length <= {_MAX_KEYED_CHARS}, {head}, array(''))"
 
 
+def _salts(tasks: int) -> tuple[str, str]:
+    """Give the salts of a block's winners and losers, so that each two meet under exactly one.
+
+    A loser draws one salt and winners go to all. Reversed spans cannot overlap each other; where
+    they abound, reversed winners draw one of the negative salts, which only the others visit.
+    """
+    count = f"least(coalesce(salts, 1), {tasks})"
+    drawn = f"pmod(xxhash64(span.place), {count})"
+    winners = f"if(many_reversed AND {_REVERSED}, array(~{drawn}), sequence(0, {count} - 1))"
+    visits = f"if(many_reversed AND NOT {_REVERSED}, sequence(-{count}, -1), array())"
+    return winners, f"array_append({visits}, {drawn})"
+
+
 class Shapes:
     """The distinct spans of each group, without those that can overlap nothing.
 
     Spans are copies if they agree in `scope`, offsets, text and the `alike` columns. A shape's
     profile has its `wording`, its number of `copies`, the `place` of the first of them and the
-    `last_place` of the last.
+    `last_place` of the last. Copies always overlap each other: a span whose end lies before its
+    start does not even meet itself, so each such span is a shape of its own.
     """
 
     def __init__(
         self, spans: DataFrame, scope: Sequence[str], cutoff_pct: int, alike: Sequence[str] = ()
     ):
-        self._spans = spans
+        self._spans = spans.selectExpr("*", f"struct(if({END} < {START}, place, null)) AS reversed")
         self._scope = list(scope)
         self._cutoff_pct = cutoff_pct
-        self._identity = [*scope, *alike, START, END, "theme_text"]
+        self._identity = [*scope, *alike, START, END, "theme_text", "reversed"]
 
-        distinct = spans.groupBy(*self._identity).agg(
+        distinct = self._spans.groupBy(*self._identity).agg(
             F.min("place").alias("place"),
             F.max("place").alias("last_place"),
             F.count("*").alias("copies"),
@@ -117,17 +132,20 @@ class Shapes:
         losers = self._entries("array_union(key_terms, array(''))")
         large_blocks = stage(
             winners.groupBy("block")
-            .agg(F.expr(f"ceil(count(*) / {_SHAPES_PER_SALT}) AS salts"))
+            .agg(
+                F.expr(f"ceil(count(*) / {SHAPES_PER_SALT}) AS salts"),
+                F.expr(f"count_if({_REVERSED}) > {SHAPES_PER_SALT} AS many_reversed"),
+            )
             .where("salts > 1"),
             "large-blocks",
         )
-        salts = f"least(coalesce(salts, 1), {shuffle_partitions(self.table.sparkSession)})"
+        winner_salts, loser_salts = _salts(shuffle_partitions(self.table.sparkSession))
 
-        def salted(entries: DataFrame, side: str, salt: str, *kept: str) -> DataFrame:
+        def salted(entries: DataFrame, side: str, salts: str, *kept: str) -> DataFrame:
             own = (f"{name} AS {side}_{name}" for name in ("block", "earlier_terms", "reach"))
             return (
                 entries.join(large_blocks, "block", "left")
-                .selectExpr(*kept, "span", *own, f"{salt} AS {side}_salt")
+                .selectExpr(*kept, "span", *own, f"explode({salts}) AS {side}_salt")
                 .withColumn(side, once(F.col("span")))
                 .drop("span")
             )
@@ -140,6 +158,6 @@ class Shapes:
             f"AND {touch('winner', 'loser')} AND {beats('winner', 'loser')}"
         )
         alike = F.expr(worded_alike("winner.wording", "loser.wording", self._cutoff_pct))
-        losers = salted(losers, "loser", f"pmod(xxhash64(span.place), {salts})", *self._scope)
-        winners = salted(winners, "winner", f"explode(sequence(0, {salts} - 1))")
+        losers = salted(losers, "loser", loser_salts, *self._scope)
+        winners = salted(winners, "winner", winner_salts)
         return losers.join(winners.hint("merge"), candidates & precondition & alike, how)

@@ -53,8 +53,8 @@ def post_process(
 ) -> DataFrame:
     """Finish stored model output: one row per hit, with the scored columns and `span_valid`.
 
-    Span order is the themes' running order, then `span_id`. Unless a comment is crowded, the hits
-    and the comments are each shuffled once, by comment key, for all the steps together.
+    Span order is the themes' running order, then `span_id`. Unless a comment is crowded, hits and
+    comments are shuffled once for all the steps; the pass across themes shuffles the hits again.
     """
     hits = SpanGroups.split(candidates).map(lambda spans: keep_hits(spans, themes, steps.exclusions))
     order = F.struct("theme_ord", "span_id") if steps.relabelling else F.col("span_id")

@@ -89,7 +89,7 @@ def org_recommend_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per organisation and theme the final spans for and against recommending it."""
     warehouse = Warehouse(spark, data_dir)
     return (
-        warehouse.finished_hits(warehouse.all_steps())
+        warehouse.finished_hits(warehouse.steps())
         .where("relevant = 1 AND theme_text != '' AND up_id IS NOT NULL")
         .groupBy("up_id", "theme")
         .agg(

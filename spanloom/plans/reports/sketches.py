@@ -74,6 +74,8 @@ def approx_frequent_phrases(spark: SparkSession, data_dir: str, one_in: int = 1_
         )
         .groupBy("part")
         .agg(F.expr(f"approx_top_k_accumulate(phrase, {counters}) sketch"), F.expr("count(*) spans"))
+        # One group rather than none, because Spark cannot combine the sketches of an empty table.
+        .groupBy(F.expr("part >= 0"))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"),
             F.expr("sum(spans) AS total_spans"),

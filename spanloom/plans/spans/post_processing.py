@@ -1,7 +1,6 @@
 """Turning the raw output of the span models into the final scored table."""
 
 import datetime
-import logging
 import time
 from dataclasses import replace
 
@@ -9,35 +8,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from spanloom.columns import KEY, SCORED_COLUMNS
-from spanloom.operators.overlaps import Relabelling
 from spanloom.operators.scoring import Steps
 from spanloom.plans.warehouse import DEFAULT_CHECK_DATE, Warehouse
 from spanloom.runtime.scratch import scratch_path
 from spanloom.sources.files import publish
 from spanloom.sources.reports import write_report
-from spanloom.sources.tables import table_exists
-
-logger = logging.getLogger(__name__)
-
-
-def available_steps(warehouse: Warehouse, skip_models: bool = False) -> Steps:
-    """Switch on every step whose list or model exists; a missing one is skipped with a warning.
-
-    `skip_models` switches off both the pass across themes and the classifier.
-    """
-
-    def can_run(step: str, *tables: str) -> bool:
-        missing = [t for t in tables if not table_exists(warehouse.spark, warehouse.data_dir, t)]
-        if missing:
-            logger.warning("Skipping %s: %s has no %s", step, warehouse.data_dir, missing[0])
-        return not missing
-
-    steps = Steps(warehouse.exclusions if can_run("exclusions", "exclusion_lines") else None)
-    if not skip_models and can_run("overlaps across themes", "model_words", "theme_neighbours"):
-        steps = replace(steps, relabelling=Relabelling(warehouse.neighbour_model()))
-    if not skip_models and can_run("classification", "model_words"):
-        steps = replace(steps, classifier=warehouse.classifier())
-    return steps
 
 
 def write_scored_spans(warehouse: Warehouse, steps: Steps, output_dir: str) -> DataFrame:
@@ -68,7 +43,7 @@ def post_process_spans(
 ) -> DataFrame:
     """Filter and clean the candidates, settle overlaps within and across themes, and classify."""
     warehouse = Warehouse(spark, data_dir)
-    steps = replace(available_steps(warehouse, skip_models), check_date=check_date)
+    steps = replace(warehouse.steps(skip_models), check_date=check_date)
     return write_scored_spans(warehouse, steps, output_dir or scratch_path(spark, "post-process"))
 
 

@@ -1,7 +1,7 @@
 """The tables in one folder, with the built-in models and the views that many plans start from."""
 
 import datetime
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +13,8 @@ from spanloom.operators.groups import SpanGroups
 from spanloom.operators.hits import keep_hits
 from spanloom.operators.overlaps import Relabelling
 from spanloom.operators.scoring import Steps, post_process
-from spanloom.sources.tables import read_table
+from spanloom.sources.settings import is_available
+from spanloom.sources.tables import read_table, table_path
 
 # The scoring day that plans stamp on their rows unless given another, so that results repeat.
 DEFAULT_CHECK_DATE = datetime.date(2024, 10, 1)
@@ -53,26 +54,40 @@ class Warehouse:
     def neighbour_model(self) -> NeighbourModel:
         return NeighbourModel(self.encoder(), self.theme_points)
 
-    def all_steps(self, check_date: datetime.date | None = DEFAULT_CHECK_DATE) -> Steps:
-        """Every optional scoring step, with the built-in models."""
-        relabelling = Relabelling(self.neighbour_model())
-        return Steps(self.exclusions, relabelling, self.classifier(), check_date)
+    def _has(self, step: str, *tables: str) -> bool:
+        return is_available(self.spark, step, *(table_path(self.data_dir, t) for t in tables))
+
+    def model_steps(self) -> Steps:
+        """The pass across themes and the classifier; a missing model's step is skipped."""
+        steps = Steps()
+        if self._has("overlaps across themes", "model_words", "theme_neighbours"):
+            steps = replace(steps, relabelling=Relabelling(self.neighbour_model()))
+        if self._has("classification", "model_words"):
+            steps = replace(steps, classifier=self.classifier())
+        return steps
+
+    def steps(self, skip_models: bool = False) -> Steps:
+        """The exclusion list, if there is one, and the `model_steps` unless they are skipped."""
+        exclusions = self.exclusions if self._has("exclusions", "exclusion_lines") else None
+        return replace(Steps() if skip_models else self.model_steps(), exclusions=exclusions)
 
     def texts(self) -> DataFrame:
         """Each comment that has a text, once."""
         return self.comments.dropna(subset=TEXT).distinct()
 
+    def _keep_hits(self, spans: DataFrame) -> DataFrame:
+        return keep_hits(spans, self.themes, self.steps(skip_models=True).exclusions)
+
     def hits(self) -> DataFrame:
         """The candidates that pass their threshold and are not excluded, uncleaned."""
-        return keep_hits(self.candidates.select(*HIT_COLUMNS), self.themes, self.exclusions)
+        return self._keep_hits(self.candidates.select(*HIT_COLUMNS))
 
     def hit_groups(self, *columns: str) -> SpanGroups:
         """Some columns of the hits, by comment. Groups are measured before the costlier filters."""
-        return SpanGroups.split(self.candidates).map(
-            lambda spans: keep_hits(spans, self.themes, self.exclusions).select(*columns)
-        )
+        groups = SpanGroups.split(self.candidates)
+        return groups.map(lambda spans: self._keep_hits(spans).select(*columns))
 
     def finished_hits(self, steps: Steps | None = None) -> DataFrame:
         """The hits after `steps`; by default cleaned and settled within their themes."""
-        steps = steps or Steps(exclusions=self.exclusions)
+        steps = steps or self.steps(skip_models=True)
         return post_process(self.candidates.select(*HIT_COLUMNS), self.comments, self.themes, steps)

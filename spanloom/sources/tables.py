@@ -2,8 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spanloom.runtime.filesystem import exists
-
 _SPAN_FIELDS = (
     "theme_text string, theme_start_char int, theme_end_char int, "
     "theme_start_token int, theme_end_token int"
@@ -45,10 +43,10 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the table `<data_dir>/<name>.parquet`, which may be a file or a folder."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
 
 
-def table_exists(spark: SparkSession, data_dir: str, name: str) -> bool:
-    return exists(spark, f"{data_dir}/{name}.parquet")
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read the table `<data_dir>/<name>.parquet`, which may be a file or a folder."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
