@@ -8,6 +8,8 @@ from spanloom.functions.text import PUNCTUATION_PATTERN, TERM_PATTERN, WORD_PATT
 
 # Up to this many comparisons, searching one array for each term of the other beats sorting both.
 _MAX_DIRECT_COMPARISONS = 1024
+# Up to this sum of two squared norms, comparing their cosine cannot overflow a bigint.
+_MAX_BIGINT_NORMS = 10_000_000
 
 
 def let(name: str, value: str, body: str) -> str:
@@ -63,16 +65,19 @@ def cosine(a: str, b: str) -> str:
 def cosine_exceeds(a: str, b: str, percent: int | str) -> str:
     """Tell exactly whether the cosine of two wordings is strictly above `percent` / 100."""
     dot = _equal_pairs(f"{a}.terms", f"{b}.terms")
-    bound = f"cast({a}.squared_norm AS decimal(38)) * {b}.squared_norm * ({percent} * {percent})"
-    return let("dot", f"cast(100 * {dot} AS decimal(38))", f"dot * dot > {bound}")
+    norm_a, norm_b = f"{a}.squared_norm", f"{b}.squared_norm"
+    in_bigint, in_decimal = (
+        f"{one} * dot * dot * 10000 > {one} * {norm_a} * {norm_b} * ({percent} * {percent})"
+        for one in ("1L", "cast(1 AS decimal(38))")
+    )
+    return let("dot", dot, f"if({norm_a} + {norm_b} <= {_MAX_BIGINT_NORMS}, {in_bigint}, {in_decimal})")
 
 
 def worded_alike(a: str, b: str, percent: int) -> str:
-    """Tell whether two wordings share a word and have a cosine above `percent` / 100."""
-    return f"(arrays_overlap({a}.words, {b}.words) AND {cosine_exceeds(a, b, percent)})"
+    """Tell whether two wordings have a cosine above `percent` / 100 and share a word."""
+    return f"({cosine_exceeds(a, b, percent)} AND arrays_overlap({a}.words, {b}.words))"
 
 
 def texts_alike(a: str, b: str, percent: int) -> str:
-    """`worded_alike` for two plain texts; equal ones need not be taken apart."""
-    different = let("one", wording(a), let("other", wording(b), worded_alike("one", "other", percent)))
-    return f"if({a} = {b}, {percent} < 100 AND {has_terms(a)}, {different})"
+    """`worded_alike` for two plain texts."""
+    return let("one", wording(a), let("other", wording(b), worded_alike("one", "other", percent)))

@@ -55,8 +55,9 @@ def tokens(text: Column | str) -> Column:
 
 
 def lowered_tokens(text: Column | str) -> Column:
-    """Split first and lower-case afterwards, since lower-casing can move token borders."""
-    return F.transform(tokens(text), F.lower)
+    """Lower-case each token. Only for a dotted I or a sigma does the order of the two matter."""
+    order_matters = F.contains(text, F.lit("İ")) | F.contains(text, F.lit("Σ"))
+    return F.when(order_matters, F.transform(tokens(text), F.lower)).otherwise(tokens(F.lower(text)))
 
 
 def spaced_tokens(text: Column | str) -> Column:

@@ -21,7 +21,7 @@ from pyspark.sql.types import DataType, StructType
 from spanloom.columns import SPAN_SCHEMA
 from spanloom.functions.arrays import once
 from spanloom.operators.hits import threshold_or_default
-from spanloom.runtime.sizing import collect_bounded
+from spanloom.runtime.sizing import collect_bounded, spread
 from spanloom.sources.settings import MAX_THEMES
 
 LoadMode = Literal["sequential", "all"]
@@ -168,7 +168,7 @@ class PluginAnnotator:
 
         schema = StructType(rows.select(*keep).schema.fields[:]).add("span", span_type)
         return (
-            rows.select(*keep, F.coalesce(text, F.lit("")).alias("model_input"))
+            spread(rows.select(*keep, F.coalesce(text, F.lit("")).alias("model_input")))
             .mapInArrow(lambda batches: self._passes(batches, apply), schema)
             .select(*keep, "span.*")
         )

@@ -40,16 +40,11 @@ class WordAnnotator:
 
     def _anchors(self, blocks: DataFrame) -> DataFrame:
         """One row per weighted token and theme, with the weights of the tokens near it."""
-        word = F.lower(strip_leading("piece"))
-        anchors = blocks.selectExpr("*", "posexplode(pieces) AS (anchor, piece)")
-        anchors = anchors.withColumn("word", word).join(self._words, "word")
-        for offset in range(1 - self._max_tokens, self._max_tokens):
-            if offset:
-                anchors = (
-                    anchors.withColumn("piece", F.expr(f"get(pieces, anchor + {offset})"))
-                    .withColumn("word", word)
-                    .join(self._words.toDF("word", _weights_at(offset)), "word", "left")
-                )
+        anchors = blocks.selectExpr("*", "posexplode(words) AS (anchor, word)")
+        anchors = anchors.join(self._words, "word")
+        for offset in filter(None, range(1 - self._max_tokens, self._max_tokens)):
+            anchors = anchors.withColumn("word", F.expr(f"get(words, anchor + {offset})"))
+            anchors = anchors.join(self._words.toDF("word", _weights_at(offset)), "word", "left")
         anchors = anchors.selectExpr("*", "explode_outer(weights) AS (theme, weight)")
         return anchors.join(self._themes, "theme")
 
@@ -77,7 +72,7 @@ class WordAnnotator:
         )
 
     def annotate(self, rows: DataFrame, text: Column, keep: Sequence[str]) -> DataFrame:
-        blocks = token_blocks(rows, text, keep, lookahead=self._max_tokens)
+        blocks = token_blocks(rows, text, keep, lookahead=self._max_tokens, words=True)
         run = F.expr("array_join(slice(pieces, first + 1, width), '')")
         return (
             self._passing_runs(self._anchors(blocks))

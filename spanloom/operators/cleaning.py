@@ -15,6 +15,7 @@ from spanloom.functions.emoji import has_emoji
 from spanloom.functions.text import WHITE_SPACE, char_slice
 from spanloom.operators.groups import SpanGroups
 from spanloom.runtime.scratch import stage
+from spanloom.runtime.sizing import spread
 
 # Marks that belong to a span's end; all other ASCII punctuation is trimmed from it.
 KEPT_MARKS = "!?"
@@ -80,10 +81,12 @@ def _locate_in_pages(spans: DataFrame, comments: DataFrame) -> DataFrame:
 def locate_spans(groups: SpanGroups, comments: DataFrame) -> SpanGroups:
     """Add `has_text`, `found_text` and `next_char` from a comment table whose rows may repeat."""
     texts = comments.where(F.isnotnull(TEXT)).select(KEY, TEXT)
-    return groups.map(
-        lambda spans: locate_in_text(spans.join(texts.dropDuplicates([KEY]), KEY, "left")).drop(TEXT),
-        lambda spans: _locate_in_pages(spans, texts),
-    )
+
+    def locate_in_whole_texts(spans: DataFrame) -> DataFrame:
+        joined = spread(spans, KEY).join(texts.dropDuplicates([KEY]), KEY, "left")
+        return locate_in_text(joined).drop(TEXT)
+
+    return groups.map(locate_in_whole_texts, lambda spans: _locate_in_pages(spans, texts))
 
 
 def span_verdict() -> Column:
@@ -105,10 +108,10 @@ def clean(spans: DataFrame) -> DataFrame:
     """
     start, _ = _offsets()
     text, next_char, valid = F.col("theme_text"), F.col("next_char"), F.col("span_valid")
-    untrimmed = (text == "") | ~F.contains(F.lit(_TRIMMED), F.right(text, F.lit(1)))
+    ends_loosely = F.expr(f"ascii(right(theme_text, 1)) IN {tuple(map(ord, _TRIMMED))}")
     tidied = (
         F.when(~valid, text)
-        .when(~untrimmed, F.rtrim(text, F.lit(_TRIMMED)))
+        .when(ends_loosely, F.rtrim(text, F.lit(_TRIMMED)))
         .when(next_char.isin(*KEPT_MARKS), F.concat(text, next_char))
         .otherwise(text)
     )

@@ -10,9 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spanloom.columns import END, START, quoted
+from spanloom.columns import quoted
 from spanloom.functions.similarity import let, worded_alike, wording
 from spanloom.operators.overlaps.rules import (
+    PROFILED,
     Relabelling,
     beats,
     overlap,
@@ -21,6 +22,7 @@ from spanloom.operators.overlaps.rules import (
     theme_against,
     touch,
 )
+from spanloom.runtime.sizing import spread
 
 _WINNER = "spans[duel.winner]"
 _LOSER = "spans[duel.loser]"
@@ -47,11 +49,12 @@ def _sorted_by(duels: str, key: str) -> str:
     return f"sort_array(transform({duels}, duel -> struct({key}, duel))).duel"
 
 
-def _sweep(rule: str, same_theme_only: bool) -> str:
-    """List the duels of each `span` with the later `spans[j]` inside it for which `rule` holds."""
+def _touching(same_theme_only: bool) -> str:
+    """Pair each `span` with the later `spans[j]` that start inside it, the stronger one first."""
     same_theme = "span.theme = spans[j].theme" if same_theme_only else "true"
+    meets = f"j > i AND {same_theme} AND {touch('span', 'spans[j]')}"
     return f"""flatten(transform(spans, (span, i) -> transform(
-        filter(sequence(i, {_LAST_REACHED}), j -> j > i AND {same_theme} AND {rule}),
+        filter(sequence(i, {_LAST_REACHED}), j -> {meets}),
         j -> if(
             {beats("span", "spans[j]")},
             struct(i AS winner, j AS loser),
@@ -60,41 +63,52 @@ def _sweep(rule: str, same_theme_only: bool) -> str:
     )))"""
 
 
-def _overlapping(cutoff_pct: int, same_theme_only: bool = False) -> str:
-    return _sweep(overlap("span", "spans[j]", cutoff_pct), same_theme_only)
-
-
-def _nest(spans: DataFrame, scope: Sequence[str], duels: str, *extra: str) -> DataFrame:
-    """Return one row per group with `spans` and `duels`.
+def _nest(
+    spans: DataFrame,
+    scope: Sequence[str],
+    cutoff_pct: int,
+    *extra: str,
+    same_theme_only: bool = False,
+) -> DataFrame:
+    """Return one row per group with `spans`, `duels`, and the `wordings` of the spans that touch.
 
     Collecting before the shuffle would not make the data smaller, so the plain rows are shuffled.
     """
     profiles = F.expr(f"sort_array(collect_list({profile(*extra)})) AS spans")
-    nested = spans.repartition(*scope).groupBy(*scope).agg(profiles)
-    return nested.selectExpr("*", f"{duels} AS duels")
+    if_touched = f"(span, i) -> if(array_contains(touched, i), {wording('span.text')}, null)"
+    wordings = let("touched", "touching.winner || touching.loser", f"transform(spans, {if_touched})")
+    alike = worded_alike("wordings[duel.winner]", "wordings[duel.loser]", cutoff_pct)
+    compared = f"struct(wordings, filter(touching, duel -> {alike}) AS duels)"
+    compared = let("touching", _touching(same_theme_only), let("wordings", wordings, compared))
+    nested = spread(spans, *scope).groupBy(*scope).agg(profiles)
+    return nested.selectExpr("*", f"{compared} AS compared").select(*scope, "spans", "compared.*")
+
 
+def _rest(spans: DataFrame, scope: Sequence[str]) -> str:
+    """Pack the columns that a profile lacks, so that `_unpacked` can rebuild the whole row."""
+    others = (quoted(name) for name in spans.columns if name not in (*PROFILED, *scope))
+    return f"struct({', '.join(others)}) AS rest"
 
-def _whole_row(spans: DataFrame) -> str:
-    return f"struct({', '.join(map(quoted, spans.columns))}) AS row"
+
+def _unpacked(spans: DataFrame, scope: Sequence[str], **replaced: str) -> list[str]:
+    values = {name: f"span.{field}" for name, field in PROFILED.items()}
+    values |= {name: quoted(name) for name in scope} | replaced
+    return [f"{values.get(c, f'span.rest.{quoted(c)}')} AS {quoted(c)}" for c in spans.columns]
 
 
 def pairs(
     spans: DataFrame, scope: Sequence[str], cutoff_pct: int, same_theme_only: bool = False
 ) -> DataFrame:
     """Return one row per overlapping pair, with the `winner` and `loser` profiles."""
-    touching = _sweep(touch("span", "spans[j]"), same_theme_only)
-    described = (
-        f"struct({side}.*, {wording(f'{side}.text')} AS wording, 1L AS copies, "
-        f"{side}.place AS last_place) AS {side}"
-        for side in ("winner", "loser")
-    )
-    sides = f"inline(transform(duels, duel -> struct({_WINNER} AS winner, {_LOSER} AS loser)))"
-    return (
-        _nest(spans, scope, touching)
-        .selectExpr(*scope, sides)
-        .selectExpr(*scope, f"inline(array(struct({', '.join(described)})))")
-        .where(worded_alike("winner.wording", "loser.wording", cutoff_pct))
-    )
+
+    def described(side: str) -> str:
+        fields = (f"spans[duel.{side}].{name}" for name in (*PROFILED.values(), "length"))
+        single = f"1L AS copies, spans[duel.{side}].place AS last_place"
+        return f"struct({', '.join(fields)}, wordings[duel.{side}] AS wording, {single}) AS {side}"
+
+    sides = f"transform(duels, duel -> struct({described('winner')}, {described('loser')}))"
+    nested = _nest(spans, scope, cutoff_pct, same_theme_only=same_theme_only)
+    return nested.selectExpr(*scope, f"inline({sides})")
 
 
 def _themes_in_duel() -> tuple[str, str]:
@@ -121,7 +135,7 @@ def _turning_partners(relabelling: Relabelling) -> str:
 
 
 def _verdicts(decisive_duels: str, theme: str) -> str:
-    verdict = f"struct(span.row, {theme} AS theme, array_contains(losers, i) AS lost)"
+    verdict = f"struct(span, {theme} AS final_theme, array_contains(losers, i) AS lost)"
     losers = f"{decisive_duels}.loser"
     return let("losers", losers, f"transform(spans, (span, i) -> {verdict})")
 
@@ -135,11 +149,10 @@ def settle(
 ) -> DataFrame:
     """Set `relevant` to 0 for the losers, and give relabelled winners their `label` as `theme`."""
     if relabelling is None:
-        duels = _overlapping(cutoff_pct, same_theme_only=True)
-        nested = _nest(spans, scope, duels, _whole_row(spans))
+        nested = _nest(spans, scope, cutoff_pct, _rest(spans, scope), same_theme_only=True)
         verdicts = _verdicts("duels", "span.theme")
     else:
-        nested = _nest(spans, scope, _overlapping(cutoff_pct), "label", _whole_row(spans))
+        nested = _nest(spans, scope, cutoff_pct, "label", _rest(spans, scope))
         decisive = " != ".join(_themes_in_duel())
         if within_themes:
             decisive = f"{_WINNER}.theme = {_LOSER}.theme OR {decisive}"
@@ -147,9 +160,8 @@ def settle(
         verdicts = _verdicts(f"filter(duels, duel -> {decisive})", final_theme)
         verdicts = let("partners", _turning_partners(relabelling), verdicts)
 
-    settled = {"theme": "theme", "relevant": "if(lost, 0, row.relevant) AS relevant"}
-    columns = (settled.get(name, f"row.{quoted(name)}") for name in spans.columns)
-    return nested.selectExpr(f"inline({verdicts})").selectExpr(*columns)
+    columns = _unpacked(spans, scope, theme="final_theme", relevant="if(lost, 0, span.rest.relevant)")
+    return nested.selectExpr(*scope, f"inline({verdicts})").selectExpr(*columns)
 
 
 def clusters(spans: DataFrame, scope: Sequence[str], cutoff_pct: int) -> DataFrame:
@@ -158,18 +170,18 @@ def clusters(spans: DataFrame, scope: Sequence[str], cutoff_pct: int) -> DataFra
     cluster_ids = f"""aggregate(duels, spans.place, (ids, duel) -> if(
         equal_null({ends}), ids, transform(ids, id -> if(id IN ({ends}), least({ends}), id))
     ))"""
-    members = f"zip_with(spans, {cluster_ids}, (span, cluster_id) -> struct(span.row, cluster_id))"
+    members = f"zip_with(spans, {cluster_ids}, (span, cluster_id) -> struct(span, cluster_id))"
     cluster = Window.partitionBy(*scope, "cluster_id")
     return (
-        _nest(spans, scope, _overlapping(cutoff_pct), _whole_row(spans))
+        _nest(spans, scope, cutoff_pct, _rest(spans, scope))
         .selectExpr(*scope, f"inline({members})")
         .select(
-            "row.*",
+            *map(F.expr, _unpacked(spans, scope)),
             "cluster_id",
             F.count("*").over(cluster).alias("cluster_spans"),
-            F.size(F.collect_set("row.theme").over(cluster)).alias("cluster_themes"),
-            F.min(f"row.{START}").over(cluster).alias("cluster_start"),
-            F.max(f"row.{END}").over(cluster).alias("cluster_end"),
+            F.size(F.collect_set("span.theme").over(cluster)).alias("cluster_themes"),
+            F.min("span.start").over(cluster).alias("cluster_start"),
+            F.max("span.end").over(cluster).alias("cluster_end"),
         )
     )
 
@@ -193,7 +205,7 @@ def trace(spans: DataFrame, scope: Sequence[str], cutoff_pct: int) -> DataFrame:
         link.hops,
         link.hops <= 1 OR {overlap("spans[i]", "spans[link.at]", cutoff_pct)} AS overlaps_survivor
     ))"""
-    nested = _nest(spans, scope, _overlapping(cutoff_pct, same_theme_only=True))
+    nested = _nest(spans, scope, cutoff_pct, same_theme_only=True)
     return nested.selectExpr(f"inline({let('parents', parents, traces)})").where("hops > 0")
 
 
@@ -208,9 +220,9 @@ def select_greedily(spans: DataFrame, scope: Sequence[str], cutoff_pct: int) ->
             blockers
         )
     )"""
-    outcome = "(span, blocker) -> struct(span.row, get(spans, blocker).place AS blocked_by)"
+    outcome = "(span, blocker) -> struct(span, get(spans, blocker).place AS blocked_by)"
     return (
-        _nest(spans, scope, _overlapping(cutoff_pct), _whole_row(spans))
-        .selectExpr(f"inline(zip_with(spans, {blockers}, {outcome}))")
-        .select("row.*", "blocked_by")
+        _nest(spans, scope, cutoff_pct, _rest(spans, scope))
+        .selectExpr(*scope, f"inline(zip_with(spans, {blockers}, {outcome}))")
+        .selectExpr(*_unpacked(spans, scope), "blocked_by")
     )

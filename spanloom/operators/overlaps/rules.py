@@ -18,15 +18,17 @@ from spanloom.models.interfaces import ThemePredictor
 
 DEFAULT_CUTOFF_PCT = 70
 
+# The columns that a span's profile holds, with their names there.
+PROFILED = {START: "start", "place": "place", END: "end", "theme": "theme", "theme_text": "text"}
+
 
 def profile(*extra: str) -> str:
     """Pack what the rules look at into a struct that sorts by `start`, then `place`.
 
     `place` is the span's position in span order, unique in the whole table.
     """
-    position = [f"{START} AS start", "place", f"{END} AS end"]
-    content = ["theme", "theme_text AS text", "length(theme_text) AS length"]
-    return f"struct({', '.join([*position, *content, *extra])})"
+    fields = (f"{column} AS {field}" for column, field in PROFILED.items())
+    return f"struct({', '.join([*fields, 'length(theme_text) AS length', *extra])})"
 
 
 def touch(a: str, b: str) -> str:

@@ -10,19 +10,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanloom.columns import END_TOKEN, KEY, START, START_TOKEN, TEXT
-from spanloom.functions.text import spaced_tokens, strip_leading, tokens
+from spanloom.functions.text import lowered_tokens, spaced_tokens, strip_leading, tokens
+from spanloom.runtime.sizing import spread
 
 BLOCK_TOKENS = 64
 _CELL_CHARS = 1024
 
 
 def token_blocks(
-    rows: DataFrame, text: Column | str, keep: Sequence[str], lookahead: int = 0
+    rows: DataFrame, text: Column, keep: Sequence[str], lookahead: int = 0, words: bool = False
 ) -> DataFrame:
     """Cut each text into blocks: the `keep` columns, `first_token`, `first_char` and `pieces`.
 
     `pieces` holds the block's tokens, each with the white space before it, followed by up to
-    `lookahead` tokens of the next block.
+    `lookahead` tokens of the next block. `words` adds the same tokens bare and in lower case.
     """
     firsts = f"sequence(0, greatest(size(pieces) - 1, 0), {BLOCK_TOKENS})"
     block_before = f"slice(pieces, first - {BLOCK_TOKENS - 1}, {BLOCK_TOKENS})"
@@ -32,13 +33,14 @@ def token_blocks(
         (starts, first) ->
             array_append(starts, element_at(starts, -1) + length(array_join({block_before}, '')))
     )"""
-    block = f"slice(pieces, first_token + 1, {BLOCK_TOKENS + lookahead})"
+    lists = {"pieces": spaced_tokens("text"), **({"words": lowered_tokens("text")} if words else {})}
+    block = (f"slice({name}, first_token + 1, {BLOCK_TOKENS + lookahead}) AS {name}" for name in lists)
     blocks = f"""zip_with(
         {firsts},
         {first_chars},
-        (first_token, first_char) -> struct(first_token, first_char, {block} AS pieces)
+        (first_token, first_char) -> struct(first_token, first_char, {", ".join(block)})
     )"""
-    split = rows.select(*keep, spaced_tokens(text).alias("pieces"))
+    split = spread(rows.select(*keep, text.alias("text"))).withColumns(lists)
     return split.selectExpr(*keep, f"inline({blocks})")
 
 
@@ -47,10 +49,10 @@ def end_of_pieces(count: str) -> Column:
     return F.expr(f"first_char + length(array_join(slice(pieces, 1, {count}), ''))")
 
 
-def tokenize(rows: DataFrame, text: Column | str = TEXT, keep: Sequence[str] = (KEY,)) -> DataFrame:
+def tokenize(rows: DataFrame, text_col: str = TEXT, keep: Sequence[str] = (KEY,)) -> DataFrame:
     """Return one row per token: `keep`, `token_no`, `token`, `start_char`, `end_char`, `piece`."""
     return (
-        token_blocks(rows, text, keep)
+        token_blocks(rows, F.col(text_col), keep)
         .select("*", F.posexplode("pieces").alias("index", "piece"))
         .withColumns({"token": strip_leading("piece"), "end_char": end_of_pieces("index + 1")})
         .selectExpr(
@@ -72,7 +74,7 @@ def realign_tokens(spans: DataFrame, comments: DataFrame) -> DataFrame:
     spreads a long comment over many tasks. `comments` has one row per key.
     """
     blocks = (
-        token_blocks(comments, TEXT, [KEY])
+        token_blocks(comments, F.col(TEXT), [KEY])
         .selectExpr(
             f"{KEY} AS block_key", "first_token", "first_char", "array_join(pieces, '') AS block"
         )

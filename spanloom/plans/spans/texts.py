@@ -7,10 +7,11 @@ from spanloom.models.interfaces import Classifier, Encoder
 from spanloom.models.search import search_approximately
 from spanloom.operators.recommend import classify_spans
 from spanloom.plans.warehouse import Warehouse
+from spanloom.runtime.sizing import spread
 
 
 def _span_texts(warehouse: Warehouse) -> DataFrame:
-    return warehouse.candidates.select("theme_text").distinct()
+    return spread(warehouse.candidates.select("theme_text").distinct())
 
 
 def embed_span_texts(

@@ -1,10 +1,13 @@
-"""Size checks that come before anything is collected or broadcast."""
+"""Size checks that come before anything is collected, broadcast or reshuffled."""
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 500_000
 
+# Spark does not cut files into smaller pieces than this.
+_MIN_SPLIT_BYTES = 4 << 20
+
 
 def collect_if_small(rows: DataFrame, max_rows: int) -> list[Row] | None:
     """Return all rows if there are at most `max_rows`, else None."""
@@ -24,3 +27,20 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     """Mark a narrow lookup table for broadcast if it is small; else it joins by shuffle."""
     size = len(rows.select().take(max_rows + 1))
     return F.broadcast(rows) if size <= max_rows else rows
+
+
+def _fills_all_cores(rows: DataFrame) -> bool:
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
+    return max(sizes) >= rows.sparkSession.sparkContext.defaultParallelism * _MIN_SPLIT_BYTES
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition `rows` by `keys`, if any are given, ahead of work that is costly per row.
+
+    Spark sizes partitions by their bytes, which leaves most cores idle on a small input. Such an
+    input gets one partition per core. A large one is not shuffled unless there are keys.
+    """
+    if rows.isStreaming or _fills_all_cores(rows):
+        return rows.repartition(*keys) if keys else rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)

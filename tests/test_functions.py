@@ -60,6 +60,12 @@ def test_cosine_of_short_and_long_texts(spark):
     assert_same_rows(found, [(a, b, math.sqrt(brute_force.squared_cosine(a, b))) for a, b in pairs])
 
 
+def test_the_cutoff_is_exact_for_huge_counts(spark):
+    half = spark.range(1).selectExpr("repeat('so ', 40000) a", "repeat('so aa bb cc ', 40000) b")
+    verdicts = half.selectExpr(*(similarity.texts_alike("a", "b", percent) for percent in (49, 50)))
+    assert verdicts.first() == (True, False)
+
+
 def test_thresholds_compare_with_the_widened_score(spark):
     on_grid = np.float32(np.arange(0, 105, 5) / 100)
     scores = np.concatenate([on_grid, np.nextafter(on_grid, 0), np.nextafter(on_grid, 1)]).tolist()
