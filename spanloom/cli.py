@@ -60,6 +60,7 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
         na_values=NA_VALUES if args.na_as_null else (),
         recursive=args.recursive,
         row_major=args.load_mode == "all",
+        replace=args.replace,
     )
     print(f"Wrote {written} rows to {args.output}")
 
@@ -91,6 +92,7 @@ def _add_score(parser: argparse.ArgumentParser) -> None:
     source.add_argument("--file", help="one Parquet or CSV file")
     source.add_argument("--folder", help="a folder of Parquet and CSV files")
     parser.add_argument("--output", required=True, help="folder to write; CSV if it ends in .csv")
+    parser.add_argument("--replace", action="store_true", help="write over earlier output")
 
     reading = parser.add_argument_group("reading")
     reading.add_argument("--text-col", default=TEXT)

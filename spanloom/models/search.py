@@ -32,10 +32,14 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def nearest_rows(queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Return the row numbers of each query's `k` nearest points, and their distances.
 
-    A matrix product shortlists the points, with a margin for its rounding errors. The shortlist is
-    then measured directly, so that equal distances compare as equal and the earlier row wins.
+    Equal queries are searched once. A matrix product shortlists the points, with a margin for its
+    rounding errors. The shortlist is then measured directly, so that equal distances compare as
+    equal and the earlier row wins.
     """
     k = min(k, len(points))
+    row_bytes = np.ascontiguousarray(queries).view(f"V{queries.itemsize * queries.shape[1]}")
+    _, distinct, copies = np.unique(row_bytes.ravel(), return_index=True, return_inverse=True)
+    queries = queries[distinct]
     half_norms = (points**2).sum(axis=1) / 2
     found, distances = [], []
     step = max(1, _DISTANCES_IN_MEMORY // len(points))
@@ -49,7 +53,7 @@ def nearest_rows(queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.nd
         best = np.lexsort((exact, query))[firsts[:, None] + np.arange(k)]
         found.append(point[best])
         distances.append(exact[best])
-    return np.concatenate(found), np.concatenate(distances)
+    return np.concatenate(found)[copies], np.concatenate(distances)[copies]
 
 
 def search_cells(queries: DataFrame, points: DataFrame, k: int) -> DataFrame:

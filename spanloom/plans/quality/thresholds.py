@@ -6,7 +6,7 @@ for the thresholds below it.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanloom.columns import END, KEY, OVERLAP_COLUMNS, START
@@ -16,6 +16,7 @@ from spanloom.operators.labels import (
     in_labelled_comments,
     intersect_ranges,
     marked_ranges,
+    widest_ranges,
 )
 from spanloom.operators.overlaps import sweep_cutoffs
 from spanloom.plans.warehouse import Warehouse
@@ -25,6 +26,9 @@ from spanloom.sources.settings import MAX_THEMES, write_thresholds
 
 CUTOFF_PERCENTS = (50, 60, 70, 80, 90)
 
+# Marks the rows that count at every threshold.
+_ALWAYS = "100 AS passed"
+
 
 def _cumulate(*tables: DataFrame) -> DataFrame:
     """Sum every count column per `theme` over the rows whose `passed` reaches `threshold_pct`."""
@@ -53,52 +57,57 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     comments = graded.groupBy("theme", KEY).agg(F.max("passed").alias("passed"))
     return _cumulate(
         spans,
-        spans.selectExpr("theme", "100 AS passed", "spans AS all_spans"),
+        spans.selectExpr("theme", _ALWAYS, "spans AS all_spans"),
         comments.selectExpr("theme", "passed", "1L AS comments"),
     ).selectExpr("theme", "threshold_pct", "spans", "comments", "spans / all_spans AS kept_share")
 
 
-def tune_theme_thresholds(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Choose for each theme the threshold with the best F1 against the training labels.
-
-    F1 is compared as a fraction of whole numbers, and ties go to the highest threshold. The choice
-    is also written to `thresholds.json`, ready for the next scoring run.
-    """
-    warehouse = Warehouse(spark, data_dir)
+def _agreement(warehouse: Warehouse) -> DataFrame:
+    """Count `kept_spans`, the `confirmed` ones, `labels` and the `found` ones at each threshold."""
     on = [KEY, "theme"]
     labels = warehouse.labels.where("fold = 'train'")
     ranges = marked_ranges(labels, on)
     graded = in_labelled_comments(_graded_candidates(warehouse), labels)
     spans = stage(graded.groupBy(*on, START, END, "passed").count(), "graded-spans")
-    found = intersect_ranges(spans, ranges, on).groupBy(*ranges.columns)
-    grid = _cumulate(
+    found = intersect_ranges(widest_ranges(spans, *on, "passed"), ranges, on)
+    found = found.groupBy(*ranges.columns).agg(F.max("passed").alias("passed"))
+    return _cumulate(
         confirm_spans(spans, labels, on).selectExpr(
             "theme", "passed", "count AS kept_spans", "if(confirmed, count, 0) AS confirmed"
         ),
-        found.agg(F.max("passed").alias("passed")).selectExpr("theme", "passed", "1L AS found"),
-        ranges.selectExpr("theme", "100 AS passed", "1L AS labels"),
-        warehouse.themes.selectExpr("theme", "100 AS passed", "1L AS configured"),
+        found.selectExpr("theme", "passed", "1L AS found"),
+        ranges.selectExpr("theme", _ALWAYS, "1L AS labels"),
+        warehouse.themes.selectExpr("theme", _ALWAYS, "1L AS configured"),
+    ).where("configured > 0")
+
+
+def tune_theme_thresholds(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Choose for each theme the threshold with the best F1 against the training labels.
+
+    F1 is compared as a fraction of whole numbers, and ties go to the highest threshold. The choice
+    is also written to `thresholds.json`, ready for the next scoring run.
+    """
+    confirmed, found = (F.col(name).cast("decimal(38)") for name in ("confirmed", "found"))
+    divisor = confirmed * F.col("labels") + found * F.col("kept_spans")
+    choice = F.struct(
+        "threshold_pct",
+        "kept_spans",
+        (confirmed * found * 2).alias("above"),
+        F.greatest(divisor, F.lit(1)).alias("below"),
     )
-    choice = """struct(
-        threshold_pct,
-        kept_spans,
-        2 * cast(confirmed AS decimal(38)) * found AS above,
-        greatest(cast(confirmed AS decimal(38)) * labels + cast(found AS decimal(38)) * kept_spans, 1)
-            AS below
-    )"""
-    best_first = """(a, b) -> coalesce(
-        nullif(int(signum(b.above * a.below - a.above * b.below)), 0),
-        b.threshold_pct - a.threshold_pct
-    )"""
+
+    def best_first(a: Column, b: Column) -> Column:
+        by_f1 = F.signum(b["above"] * a["below"] - a["above"] * b["below"]).cast("int")
+        return F.when(by_f1 != 0, by_f1).otherwise(b["threshold_pct"] - a["threshold_pct"])
+
+    f1 = "double(best.above) / best.below AS f1"
     chosen = stage(
-        grid.where("configured > 0")
+        _agreement(Warehouse(spark, data_dir))
         .groupBy("theme")
-        .agg(F.expr(f"array_sort(collect_list({choice}), {best_first})[0] AS best"))
-        .selectExpr(
-            "theme", "best.threshold_pct", "best.kept_spans", "double(best.above) / best.below AS f1"
-        ),
+        .agg(F.array_sort(F.collect_list(choice), best_first)[0].alias("best"))
+        .selectExpr("theme", "best.threshold_pct", "best.kept_spans", f1),
         "thresholds",
     )
     rows = sorted(collect_bounded(chosen, MAX_THEMES, "themes"))

@@ -9,10 +9,12 @@ from spanloom.columns import KEY, SPAN_COLUMNS, SPAN_SCHEMA
 from spanloom.operators.hits import passing_spans
 from spanloom.operators.retrained import flatten_outputs, latest_outputs, replace_spans
 from spanloom.plans.warehouse import Warehouse
-from spanloom.runtime.scratch import scratch_path
+from spanloom.runtime.scratch import scratch_path, stage
+from spanloom.runtime.sizing import collect_bounded
 from spanloom.runtime.skew import join_skewed
 from spanloom.sources.files import publish
-from spanloom.sources.stores import SnapshotTable
+from spanloom.sources.settings import MAX_THEMES
+from spanloom.sources.stores import SnapshotTable, ThemedTable
 
 _STORED_SPANS = f"origin string, source_id bigint, position int, {KEY} bigint, {SPAN_SCHEMA}"
 _SCORED_KEYS = (
@@ -25,13 +27,16 @@ _RUN_RESULTS = (
 )
 
 
-def merge_outputs(table: SnapshotTable, outputs: DataFrame, themes: DataFrame) -> None:
-    """Write the next version of a span table, in which each rescored comment and theme is new."""
-    latest = latest_outputs(outputs)
+def merge_outputs(table: ThemedTable, outputs: DataFrame, themes: DataFrame) -> None:
+    """Replace the spans of each rescored comment and theme, rewriting only the retrained themes."""
+    latest = stage(latest_outputs(outputs), "latest-outputs")
+    retrained = collect_bounded(latest.select("theme").distinct(), MAX_THEMES, "themes")
+    retrained = [row.theme for row in retrained]
+    stored = table.read().where(F.col("theme").isin(retrained))
     new_spans = passing_spans(flatten_outputs(latest), themes).selectExpr(
         "'retrained' AS origin", "output_id AS source_id", "position", KEY, *SPAN_COLUMNS
     )
-    table.write(replace_spans(table.read(), latest, new_spans))
+    table.replace_themes(retrained, replace_spans(stored, latest, new_spans))
 
 
 def merge_retrained_spans(
@@ -43,10 +48,11 @@ def merge_retrained_spans(
     middle leaves the earlier one in force, and merging the same output again changes no row.
     """
     warehouse = Warehouse(spark, data_dir)
-    table = SnapshotTable(spark, output_dir or scratch_path(spark, "stored-spans"), _STORED_SPANS)
+    table = ThemedTable(spark, output_dir or scratch_path(spark, "stored-spans"), _STORED_SPANS)
     if not table.committed():
         originals = passing_spans(warehouse.candidates, warehouse.themes)
-        table.write(originals.selectExpr("*", "'original' origin", "span_id source_id", "0 position"))
+        provenance = ["'original' AS origin", "span_id AS source_id", "0 AS position"]
+        table.write(originals.selectExpr("*", *provenance).sortWithinPartitions("theme"))
     merge_outputs(table, warehouse.retrained, warehouse.themes)
     return table.read()
 
@@ -80,6 +86,7 @@ def consolidate_runs(spark: SparkSession, scored_dir: str, output: str) -> DataF
     """
     spans = spark.read.schema(_RUN_RESULTS).parquet(scored_dir).fillna({"relevant": 1})
     latest = spans.groupBy(KEY).agg(F.max(F.struct("logged_at", "run_id")).alias("run"))
-    current = join_skewed(spans, latest.select(KEY, "run.*"), [KEY, "logged_at", "run_id"], "left_semi")
+    latest = latest.select(KEY, "run.*")
+    current = join_skewed(spans, latest, latest.columns, "left_semi")
     columns = ("span_id", KEY, "run_id", "logged_at", "theme", "theme_text", "score", "relevant")
     return publish(current.select(*columns), output)

@@ -7,18 +7,21 @@ an empty field is null, a quoted empty field is the empty text, and nothing is t
 import csv
 import uuid
 from collections.abc import Sequence
-from functools import reduce
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from spanloom.columns import ROW_ID, quoted
+from spanloom.columns import ROW_ID
 from spanloom.functions.paths import UNSUPPORTED, kind_of_path
 from spanloom.runtime import filesystem
 from spanloom.runtime.scratch import stage
 from spanloom.runtime.sizing import collect_bounded
 
+PARQUET_ROW_ID = "struct(_metadata.file_path AS file, _metadata.row_index AS row)"
+NO_ROW_ID = "cast(null AS struct<file string, row bigint>)"
+
 _PARQUET_NAMES = "*.{[pP][aA][rR][qQ][uU][eE][tT],[pP][qQ]}"
 _CSV_NAMES = "*.[cC][sS][vV]"
 _MAX_CSV_LAYOUTS = 100
@@ -34,9 +37,8 @@ _CSV_DIALECT = {
 def _csv_reader(reader: DataFrameReader, line_end: str = "\n") -> DataFrameReader:
     # Spark reads a quoted empty field as null unless `nullValue` is a text that never occurs, and
     # rewrites line breaks inside fields unless it is told the line end.
-    return reader.options(
-        **_CSV_DIALECT, multiLine=True, lineSep=line_end, nullValue=uuid.uuid4().hex, mode="FAILFAST"
-    )
+    lossless = {"multiLine": True, "lineSep": line_end, "nullValue": uuid.uuid4().hex}
+    return reader.options(**_CSV_DIALECT, **lossless, mode="FAILFAST")
 
 
 def output_format(path: str) -> str:
@@ -79,77 +81,72 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     return read_written(rows.sparkSession, path, rows.schema)
 
 
-class _InputFiles:
-    """Reads the Parquet or the CSV files at a path, each row with its `ROW_ID`."""
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """Return a table without rows that the optimiser knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
 
-    def __init__(self, spark: SparkSession, path: str, recursive: bool = False):
-        self._spark = spark
-        self._path = path
-        self._recursive = recursive
+@dataclass(frozen=True)
+class _InputFiles:
+    """Reads the files at a path whose names match a pattern, each row with its `ROW_ID`."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType | str | None
+    na_values: Sequence[str]
+    recursive: bool = False
+
+    def read(self, parquet_names: str | None = None, csv_names: str | None = None) -> DataFrame:
+        rows = empty_table(self.spark, self.schema or StructType())
+        rows = rows.withColumn(ROW_ID, F.expr(NO_ROW_ID))
+        if parquet_names and self._exist(parquet_names):
+            rows = rows.unionByName(self._parquet(parquet_names), allowMissingColumns=True)
+        if csv_names and self._exist(csv_names):
+            for header, files in self._csv_layouts(csv_names):
+                more = self._csv(csv_names, header, files, types=rows.schema)
+                rows = rows.unionByName(more, allowMissingColumns=True)
+        return rows
 
     def _reader(self, names: str) -> DataFrameReader:
-        return self._spark.read.options(pathGlobFilter=names, recursiveFileLookup=self._recursive)
+        return self.spark.read.options(pathGlobFilter=names, recursiveFileLookup=self.recursive)
+
+    def _exist(self, names: str) -> bool:
+        if not filesystem.exists(self.spark, self.path):
+            return False
+        return not self._reader(names).format("binaryFile").load(self.path).isEmpty()
 
-    def parquet(self, names: str, schema: StructType | None) -> list[DataFrame]:
-        if not self._reader(names).text(self._path).inputFiles():
-            return []
+    def _parquet(self, names: str) -> DataFrame:
         reader = self._reader(names)
-        reader = reader.schema(schema) if schema else reader.option("mergeSchema", True)
-        row_id = F.expr("struct(_metadata.file_path AS file, _metadata.row_index AS row)")
-        return [reader.parquet(self._path).withColumn(ROW_ID, row_id)]
+        reader = reader.schema(self.schema) if self.schema else reader.option("mergeSchema", True)
+        return reader.parquet(self.path).withColumn(ROW_ID, F.expr(PARQUET_ROW_ID))
 
-    def csv(self, names: str, types: StructType, na_values: Sequence[str]) -> list[DataFrame]:
-        """Read the files of each distinct header line, since Spark maps columns by position."""
-        first_lines = (
+    def _csv_layouts(self, names: str) -> list[Row]:
+        """Group the CSV files by their header line, since Spark maps columns by position."""
+        layouts = (
             self._reader(names)
-            .text(self._path, lineSep="\n")
+            .text(self.path, lineSep="\n")
             .selectExpr("value", "_metadata AS file", "monotonically_increasing_id() AS line_no")
             .where(r"file.file_block_start = 0 AND value NOT IN ('', '\r')")
             .groupBy("file.file_path")
             .agg(F.min_by("value", "line_no").alias("header"))
+            .groupBy("header")
+            .agg(F.collect_list("file_path"))
         )
-        layouts = first_lines.groupBy("header").agg(F.collect_list("file_path"))
-        tables = []
-        for header, files in collect_bounded(layouts, _MAX_CSV_LAYOUTS, "different CSV headers"):
-            fields = [
-                types[name] if name in types.names else StructField(name, StringType())
-                for name in next(csv.reader([header]))
-            ]
-            reader = _csv_reader(self._reader(names), "\r\n" if header.endswith("\r") else "\n")
-            rows = reader.csv(self._path, StructType(fields))
-            row_id = F.expr("struct(_metadata.file_path AS file, monotonically_increasing_id() AS row)")
-            rows = rows.where(F.col("_metadata.file_path").isin(files)).withColumn(ROW_ID, row_id)
-            tables.append(stage(rows.replace(list(na_values), None) if na_values else rows, "csv"))
-        return tables
-
-
-def _read(
-    files: _InputFiles,
-    parquet_names: str | None,
-    csv_names: str | None,
-    schema: StructType | str | None,
-    na_values: Sequence[str],
-) -> list[DataFrame]:
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    tables = files.parquet(parquet_names, schema) if parquet_names else []
-    if csv_names:
-        types = schema or (tables[0].schema if tables else StructType())
-        tables += files.csv(csv_names, types, na_values)
-    return tables
-
-
-def _combined(
-    spark: SparkSession, tables: list[DataFrame], schema: StructType | str | None
-) -> DataFrame:
-    declared = empty_table(spark, schema or StructType())
-    declared = declared.withColumn(ROW_ID, F.lit(None).cast("struct<file string, row bigint>"))
-    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables, declared)
-    return rows.select(*map(quoted, rows.drop(ROW_ID).columns), ROW_ID)
-
-
-def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """Return a table without rows that the optimiser knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
+        return sorted(collect_bounded(layouts, _MAX_CSV_LAYOUTS, "different CSV headers"))
+
+    def _csv(self, names: str, header: str, files: list[str], types: StructType) -> DataFrame:
+        fields = [
+            types[name] if name in types.names else StructField(name, StringType())
+            for name in next(csv.reader([header]))
+        ]
+        row_id = "struct(_metadata.file_path AS file, monotonically_increasing_id() AS row)"
+        rows = (
+            _csv_reader(self._reader(names), "\r\n" if header.endswith("\r") else "\n")
+            .csv(self.path, StructType(fields))
+            .where(F.col("_metadata.file_path").isin(files))
+            .withColumn(ROW_ID, F.expr(row_id))
+        )
+        return stage(rows.replace(list(self.na_values), None) if self.na_values else rows, "csv")
 
 
 def read_file(
@@ -164,8 +161,10 @@ def read_file(
         raise ValueError(f"{path} names a folder, but one file was expected")
     if kind == UNSUPPORTED:
         raise ValueError(f"Cannot read {path}: the ending must be .parquet, .pq, .csv or .txt")
-    names = ("*", None) if kind == "parquet" else (None, "*")
-    return _combined(spark, _read(_InputFiles(spark, path), *names, schema, na_values), schema)
+    if not filesystem.exists(spark, path):
+        raise FileNotFoundError(path)
+    files = _InputFiles(spark, path, schema, na_values)
+    return files.read(parquet_names="*") if kind == "parquet" else files.read(csv_names="*")
 
 
 def read_folder(
@@ -182,8 +181,4 @@ def read_folder(
     type they have there, or stay text. CSV texts listed in `na_values` become null. `ROW_ID` sorts
     by file path, then by the row's position in its file.
     """
-    tables = []
-    if filesystem.exists(spark, path):
-        files = _InputFiles(spark, path, recursive)
-        tables = _read(files, _PARQUET_NAMES, _CSV_NAMES, schema, na_values)
-    return _combined(spark, tables, schema)
+    return _InputFiles(spark, path, schema, na_values, recursive).read(_PARQUET_NAMES, _CSV_NAMES)

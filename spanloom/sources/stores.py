@@ -5,10 +5,12 @@ writing a number again replaces what an interrupted attempt left there. One job
 at a time.
 """
 
+import json
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spanloom.runtime import filesystem
@@ -59,6 +61,32 @@ class SnapshotTable(NumberedFolders):
         return self.read_folders(self.committed()[-1:])
 
 
+class ThemedTable(NumberedFolders):
+    """A table whose first folder is whole and whose later ones each replace some themes' rows."""
+
+    def _themes_file(self, number: int) -> str:
+        return f"{self._root}/_themes/{number}.json"
+
+    def replace_themes(self, themes: Sequence[str], rows: DataFrame) -> None:
+        """Make `rows` all the rows of `themes`. The other themes' files are not rewritten."""
+        number = self.next_number()
+        filesystem.write_text(self._spark, self._themes_file(number), json.dumps(list(themes)))
+        self.write(rows, number)
+
+    def read(self) -> DataFrame:
+        numbers = self.committed()
+        latest_folder = {
+            theme: number
+            for number in numbers[1:]
+            for theme in json.loads(filesystem.read_text(self._spark, self._themes_file(number)))
+        }
+        rows = self.read_folders(numbers[:1]).where(~F.col("theme").isin(*latest_folder))
+        for number in set(latest_folder.values()):
+            themes = [theme for theme, latest in latest_folder.items() if latest == number]
+            rows = rows.union(self.read_folders([number]).where(F.col("theme").isin(themes)))
+        return rows
+
+
 class ScoringLedger:
     """Scored spans together with the record of which comments they cover.
 

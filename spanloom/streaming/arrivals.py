@@ -1,7 +1,10 @@
 """Reading arriving files and starting a query on them."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -9,12 +12,13 @@ from spanloom.runtime.session import overridden
 from spanloom.sources.tables import SCHEMAS
 
 # A repeat or a partner may come however late, so state grows with the data. RocksDB keeps it on
-# disk and copies only each batch's changes to the checkpoint.
+# disk and copies only each batch's changes to the checkpoint; a join needs only one such store.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -26,6 +30,27 @@ def read_arrivals(
     return reader.option("maxFilesPerTrigger", max_files_per_batch).parquet(folder)
 
 
+def thin_repeats(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """Drop the rows whose `keys` repeat within one Arrow batch, before anything is shuffled.
+
+    A stream's deduplication has no map-side step of its own, so it would send every copy of a much
+    repeated key to the one task that holds its state.
+    """
+
+    def first_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("row", [np.arange(len(batch))])
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].to_numpy())
+
+    return stream.mapInArrow(first_rows, stream.schema)
+
+
+def first_sightings(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """Pass on one row for each value of `keys`, however late it or its repeats come."""
+    return thin_repeats(stream, keys).dropDuplicates(keys)
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """Where a streaming job keeps its progress and output, and how it is triggered.

@@ -19,7 +19,7 @@ from spanloom.operators.scoring import Steps, score_comments
 from spanloom.runtime.scratch import stage, transient_scratch
 from spanloom.runtime.skew import join_skewed
 from spanloom.sources.stores import AppendTable, SnapshotTable
-from spanloom.streaming.arrivals import StreamJob
+from spanloom.streaming.arrivals import StreamJob, first_sightings
 
 
 class CommentScoring(StreamJob):
@@ -32,7 +32,7 @@ class CommentScoring(StreamJob):
 
     def start(self, comments: DataFrame, annotator: Annotator, steps: Steps) -> StreamingQuery:
         score = partial(self.write_batch, annotator=annotator, steps=steps)
-        return self.launch(comments.dropDuplicates([KEY]).writeStream.foreachBatch(score))
+        return self.launch(first_sightings(comments, [KEY]).writeStream.foreachBatch(score))
 
     def write_batch(
         self, comments: DataFrame, batch_no: int, annotator: Annotator, steps: Steps
@@ -110,7 +110,8 @@ class DailyMetrics(StreamJob):
                 F.expr("avg(if(is_hit, score, null)) AS mean_hit_score"),
             )
         )
-        return self.launch(metrics.writeStream.outputMode("complete").foreachBatch(self._table.write))
+        writer = metrics.writeStream.outputMode("complete")
+        return self.launch(writer.foreachBatch(self._table.write))
 
     def result(self) -> DataFrame:
         return self._table.read()

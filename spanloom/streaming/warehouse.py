@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spanloom.columns import KEY, TEXT
 from spanloom.sources.tables import SCHEMAS
-from spanloom.streaming.arrivals import StreamJob
+from spanloom.streaming.arrivals import StreamJob, first_sightings, thin_repeats
 
 
 class FactDeduplication(StreamJob):
@@ -19,10 +19,11 @@ class FactDeduplication(StreamJob):
         to deliver no row and no repeat later than that.
         """
         if horizon is None:
-            firsts = facts.dropDuplicates([KEY, "up_id"])
+            firsts = first_sightings(facts, [KEY, "up_id"])
         else:
             firsts = (
-                facts.withColumn("event_time", F.col("loaded_at").cast("timestamp"))
+                thin_repeats(facts, [KEY, "up_id"])
+                .withColumn("event_time", F.col("loaded_at").cast("timestamp"))
                 .withWatermark("event_time", horizon)
                 .dropDuplicatesWithinWatermark([KEY, "up_id"])
                 .drop("event_time")
@@ -38,9 +39,9 @@ class CommentExport(StreamJob):
 
     def start(self, comments: DataFrame, facts: DataFrame) -> StreamingQuery:
         """Start the job. Repeats are dropped before the join, where they would multiply."""
-        texts = comments.dropna(subset=TEXT).dropDuplicates([KEY])
-        days = facts.selectExpr(KEY, "up_id", "date(posted_date) AS posted_date").dropDuplicates()
-        pairs = days.join(texts, KEY)
+        texts = first_sightings(comments.dropna(subset=TEXT), [KEY])
+        days = facts.selectExpr(KEY, "up_id", "date(posted_date) AS posted_date")
+        pairs = first_sightings(days, days.columns).join(texts, KEY)
         return self.launch(pairs.writeStream.format("parquet").option("path", self.output))
 
     def result(self) -> DataFrame:
