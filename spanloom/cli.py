@@ -6,6 +6,7 @@ import json
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -67,9 +68,12 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run_plan(spark: SparkSession, args: argparse.Namespace) -> None:
     plan = all_plans()[args.name]
-    options = {"output_dir": args.output_dir} if args.output_dir else {}
-    if not options.keys() <= inspect.signature(plan).parameters.keys():
+    accepted = inspect.signature(plan).parameters
+    if args.output_dir and "output_dir" not in accepted:
         raise SystemExit(f"{args.name} keeps no files of its own; use --result to save its rows")
+    options = {
+        name: getattr(args, name) for name in ("output_dir", "check_date") if name in accepted
+    }
     result = plan(spark, args.data_dir, **options)
     if args.result:
         print(f"Wrote {write_file(result, args.result)} rows to {args.result}")
@@ -120,6 +124,7 @@ def _add_plan(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("name", choices=list(all_plans()), metavar="NAME", help="%(choices)s")
     parser.add_argument("--data-dir", required=True, help="folder with the tables")
     parser.add_argument("--output-dir", help="where a job keeps the files it writes")
+    parser.add_argument("--check-date", type=date.fromisoformat, help="scoring day; default today")
     parser.add_argument("--result", help="write the returned rows here instead of showing some")
 
 

@@ -70,7 +70,8 @@ def cosine_exceeds(a: str, b: str, percent: int | str) -> str:
         f"{one} * dot * dot * 10000 > {one} * {norm_a} * {norm_b} * ({percent} * {percent})"
         for one in ("1L", "cast(1 AS decimal(38))")
     )
-    return let("dot", dot, f"if({norm_a} + {norm_b} <= {_MAX_BIGINT_NORMS}, {in_bigint}, {in_decimal})")
+    fits = f"{norm_a} + {norm_b} <= {_MAX_BIGINT_NORMS}"
+    return let("dot", dot, f"if({fits}, {in_bigint}, {in_decimal})")
 
 
 def worded_alike(a: str, b: str, percent: int) -> str:

@@ -55,9 +55,10 @@ def tokens(text: Column | str) -> Column:
 
 
 def lowered_tokens(text: Column | str) -> Column:
-    """Lower-case each token. Only for a dotted I or a sigma does the order of the two matter."""
+    """Split into tokens and lower-case each. Mostly it is the same, and quicker, to lower first."""
     order_matters = F.contains(text, F.lit("İ")) | F.contains(text, F.lit("Σ"))
-    return F.when(order_matters, F.transform(tokens(text), F.lower)).otherwise(tokens(F.lower(text)))
+    one_by_one = F.transform(tokens(text), F.lower)
+    return F.when(order_matters, one_by_one).otherwise(tokens(F.lower(text)))
 
 
 def spaced_tokens(text: Column | str) -> Column:

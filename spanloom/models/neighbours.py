@@ -67,20 +67,20 @@ class NeighbourModel:
 
     def _search_broadcast(self, rows: DataFrame, k: int) -> DataFrame:
         table = self._few_points
-        shared = rows.sparkSession.sparkContext.broadcast(
-            (as_matrix(table["embedding"]), table["ref_id"].to_numpy(), table["label"].combine_chunks())
-        )
+        shared = rows.sparkSession.sparkContext.broadcast(table)
         k = min(k, table.num_rows)
 
         @F.arrow_udf("array<struct<distance double, ref_id bigint, label string>>")
         def nearest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            points, ref_ids, labels = shared.value
+            ref_ids, embeddings, labels = (c.combine_chunks() for c in shared.value.columns)
+            points = as_matrix(embeddings)
             for vectors in batches:
                 asked = vectors.drop_null()
                 queries = as_matrix(asked) if len(asked) else points[:0]
                 found, distances = (part.ravel() for part in nearest_rows(queries, points, k))
                 entries = pa.StructArray.from_arrays(
-                    [distances, ref_ids[found], labels.take(found)], ["distance", "ref_id", "label"]
+                    [distances, ref_ids.take(found), labels.take(found)],
+                    ["distance", "ref_id", "label"],
                 )
                 sizes = vectors.is_valid().to_numpy(zero_copy_only=False) * k
                 offsets = np.append(0, sizes.cumsum()).astype(np.int32)

@@ -148,7 +148,10 @@ class PluginAnnotator:
             return
         for chunk in _chunks(batches, _SEQUENTIAL_CHUNK_BYTES):
             for theme in self._themes:
-                yield from map(partial(apply, theme=theme, model=self._load(theme.find_folder())), chunk)
+                model = self._load(theme.find_folder())
+                for batch in chunk:
+                    yield apply(batch, theme, model)
+                del model
 
     def annotate(self, rows: DataFrame, text: Column, keep: Sequence[str]) -> DataFrame:
         span_type = StructType.fromDDL(_FOUND_SPAN)

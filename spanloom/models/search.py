@@ -63,15 +63,10 @@ def search_cells(queries: DataFrame, points: DataFrame, k: int) -> DataFrame:
     blocks of queries and blocks of points, so no task's share grows with the data. The result has
     `query_id`, `position` from 1, `ref_id` and `distance`.
     """
-    blocks = stage(
-        queries.groupBy("cell")
-        .agg(F.ceil(F.count("*") / QUERIES_PER_BLOCK).alias("query_blocks"))
-        .join(
-            points.groupBy("cell").agg(F.ceil(F.count("*") / POINTS_PER_BLOCK).alias("point_blocks")),
-            "cell",
-        ),
-        "search-blocks",
-    )
+    query_blocks = F.ceil(F.count("*") / QUERIES_PER_BLOCK).alias("query_blocks")
+    point_blocks = F.ceil(F.count("*") / POINTS_PER_BLOCK).alias("point_blocks")
+    blocks = queries.groupBy("cell").agg(query_blocks)
+    blocks = stage(blocks.join(points.groupBy("cell").agg(point_blocks), "cell"), "search-blocks")
 
     def blocked(rows: DataFrame, id_column: str, own: str, other: str):
         return (
@@ -113,10 +108,9 @@ def search_cells(queries: DataFrame, points: DataFrame, k: int) -> DataFrame:
 
 def search_exactly(queries: DataFrame, points: DataFrame, k: int) -> DataFrame:
     """Like `search_cells`, with all points in one cell."""
-    one_cell = F.lit(0).alias("cell")
-    return search_cells(
-        stage(queries.select("*", one_cell), "queries"), stage(points.select("*", one_cell), "points"), k
-    )
+    queries = stage(queries.withColumn("cell", F.lit(0)), "queries")
+    points = stage(points.withColumn("cell", F.lit(0)), "points")
+    return search_cells(queries, points, k)
 
 
 def _nearest_centres(rows: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
@@ -127,7 +121,8 @@ def _nearest_centres(rows: DataFrame, centres: np.ndarray, count: int) -> DataFr
     def cells(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for vectors in batches:
             found, _ = nearest_rows(as_matrix(vectors), shared.value, count)
-            yield pa.ListArray.from_arrays(np.arange(len(found) + 1) * found.shape[1], found.ravel())
+            offsets = np.arange(len(found) + 1) * found.shape[1]
+            yield pa.ListArray.from_arrays(offsets, found.ravel())
 
     return rows.withColumn("cell", F.explode_outer(cells("embedding")))
 

@@ -12,28 +12,45 @@ WEIGHTS_FILE = "weights.json"
 _TOKEN = re.compile(r"\w+|\S")
 _SENTENCE_END = re.compile(r"[.!?]")
 
+# The models of a task see the same texts in turn, so the latest ones are kept split.
+_MAX_KEPT_TEXTS = 20_000
+_split_texts: dict[str, list] = {}
+
+
+def _split(text: str) -> Iterator[tuple[set[str], tuple[int, int, int, int]]]:
+    """Yield each sentence's lower-cased words and its character and token offsets."""
+    offset = token_no = 0
+    for part in _SENTENCE_END.split(text):
+        tokens = _TOKEN.findall(part)
+        if tokens:
+            start, end = offset + len(part) - len(part.lstrip()), offset + len(part.rstrip())
+            yield set(map(str.lower, tokens)), (start, end, token_no, token_no + len(tokens))
+        offset += len(part) + 1
+        token_no += len(tokens) + 1
+
 
 class SentenceModel:
-    """Proposes every sentence, scored by the greatest weight among its words."""
+    """Proposes each sentence that has one of its words, scored by the greatest weight there."""
 
     def __init__(self, weights: Mapping[str, float]):
         self._weights = weights
+        self._words = set(weights)
 
     @classmethod
     def load(cls, folder: Path) -> "SentenceModel":
         """Read a JSON object from lower-cased word to weight."""
         return cls(json.loads((folder / WEIGHTS_FILE).read_text(encoding="utf-8")))
 
-    def __call__(self, texts: list[str]) -> Iterator[Iterator[Span]]:
-        return map(self._sentences, texts)
-
-    def _sentences(self, text: str) -> Iterator[Span]:
-        offset = token_no = 0
-        for part in _SENTENCE_END.split(text):
-            tokens = _TOKEN.findall(part)
-            if tokens:
-                start, end = offset + len(part) - len(part.lstrip()), offset + len(part.rstrip())
-                known = filter(None, map(self._weights.get, map(str.lower, tokens)))
-                yield Span(start, end, token_no, token_no + len(tokens), max(known, default=0.0))
-            offset += len(part) + 1
-            token_no += len(tokens) + 1
+    def __call__(self, texts: list[str]) -> list[list[Span]]:
+        if len(_split_texts) > _MAX_KEPT_TEXTS:
+            _split_texts.clear()
+        return [self._spans(text) for text in texts]
+
+    def _spans(self, text: str) -> list[Span]:
+        if text not in _split_texts:
+            _split_texts[text] = list(_split(text))
+        return [
+            Span(*offsets, max(map(self._weights.get, known)))
+            for words, offsets in _split_texts[text]
+            if (known := words & self._words)
+        ]

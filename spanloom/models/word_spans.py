@@ -28,7 +28,8 @@ class WordAnnotator:
 
     def __init__(self, words: DataFrame, themes: DataFrame, max_tokens: int = MAX_SPAN_TOKENS):
         threshold = threshold_or_default()
-        positive = F.when(threshold > 0, threshold).otherwise(F.raise_error("Threshold not above 0"))
+        refusal = F.raise_error("The word-weight model needs thresholds above 0")
+        positive = F.when(threshold > 0, threshold).otherwise(refusal)
         weighted = words.where("size(theme_weights) > 0")
         self._themes = broadcast_if_small(
             themes.select("theme", "theme_ord", positive.alias("threshold"))
@@ -58,6 +59,7 @@ class WordAnnotator:
         strong_enough = " OR ".join(f"{weight} >= threshold" for weight in ["weight", *after])
         is_first = (f"(lead < {steps} OR {weight} IS NULL)" for steps, weight in zip(reach, before))
         added = (f"if(tail < {steps}, 0, nvl({weight}, 0))" for steps, weight in zip(reach, after))
+        total = " + ".join(["weight", *added])
         shapes = ", ".join(
             f"struct({lead} AS lead, {tail} AS tail, {lead + 1 + tail} AS width)"
             for lead in range(self._max_tokens)
@@ -67,7 +69,7 @@ class WordAnnotator:
         return (
             anchors.where(strong_enough)
             .selectExpr("*", f"inline(array({shapes}))")
-            .selectExpr("*", "anchor - lead AS first", f"({' + '.join(['weight', *added])}) / width score")
+            .selectExpr("*", "anchor - lead AS first", f"({total}) / width AS score")
             .where(" AND ".join([*in_block, *is_first, "score >= threshold"]))
         )
 

@@ -107,10 +107,11 @@ class WordEncoder:
         """Like `embed`, and add `known_tokens`, the number of words behind each vector."""
 
         def both(total: Column, known: Column) -> Column:
-            return F.struct(known.alias("known_tokens"), self._scaled(total, known).alias("embedding"))
+            embedding = self._scaled(total, known)
+            return F.struct(known.alias("known_tokens"), embedding.alias("embedding"))
 
         encoded = self._vectors.with_sum(rows, text, "encoded", both)
-        return encoded.select("*", "encoded.*").drop("encoded")
+        return encoded.select("*", F.inline(F.array("encoded"))).drop("encoded")
 
 
 class WordClassifier:

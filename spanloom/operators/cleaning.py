@@ -116,10 +116,11 @@ def clean(spans: DataFrame) -> DataFrame:
         .otherwise(text)
     )
     so_far = F.coalesce("relevant", F.lit(1)) if "relevant" in spans.columns else F.lit(1)
+    relevant = F.when(has_emoji(text), 0).otherwise(so_far)
     new_end = (start + F.length(text)).cast(spans.schema[END].dataType)
     return (
         spans.withColumn("span_valid", F.col("found_text").eqNullSafe(text))
-        .withColumns({"relevant": F.when(has_emoji(text), 0).otherwise(so_far), "theme_text": tidied})
+        .withColumns({"relevant": relevant, "theme_text": tidied})
         .withColumn(END, F.when(valid, new_end).otherwise(F.col(END)))
         .drop("has_text", "found_text", "next_char")
     )

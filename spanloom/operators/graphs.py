@@ -37,7 +37,7 @@ def follow_to_roots(parents: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Turn edges (`a`, `b`) into (`node`, `root`), the smallest id connected to each other node.
 
-    Each pass hooks every node to its smallest neighbour and contracts the resulting trees.
+    Each pass hooks every node to its smallest neighbour and shrinks each resulting tree to a node.
     """
     hooks = [edges.selectExpr("a AS node", "b AS parent").limit(0)]
     while True:

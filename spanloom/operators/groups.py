@@ -16,10 +16,13 @@ from spanloom.columns import END, KEY, START
 from spanloom.runtime.scratch import stage_counted
 from spanloom.runtime.sizing import MAX_BROADCAST_ROWS
 
-# A group is crowded if it has more spans than this ...
-MAX_COMPACT_SPANS = 2048
-# ... or if, on average, more spans than this lie on top of each other.
-MAX_COMPACT_DEPTH = 64
+# A group is crowded if it has more spans than this, a long span counting as several ...
+MAX_COMPACT_SPANS = 5_000
+# ... or if more spans than this start in one stretch of its text. Together the two limits bound
+# the number of pairs whose ranges meet.
+MAX_COMPACT_STARTS = 256
+_STRETCH_CHARS = 32
+_MAX_SPAN_WEIGHT = 20
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -38,13 +41,20 @@ class SpanGroups:
     ) -> "SpanGroups":
         """Measure the groups and set the crowded ones apart. This reads `spans` once more."""
         scope = tuple(scope)
-        start = F.col(START).cast("bigint")
-        stop = F.greatest(start, END) + 1
-        size = F.count("*")
-        depth = F.sum((stop - start).cast("double")) / (F.max(stop) - F.min(start))
+        start, end = (f"try_cast({offset} AS bigint)" for offset in (START, END))
+        stretches = f"greatest({end} - {start}, 0) div {_STRETCH_CHARS}"
         crowds, found = stage_counted(
-            spans.groupBy(*scope)
-            .agg(((size > max_spans) | (depth > MAX_COMPACT_DEPTH)).alias("is_crowded"))
+            spans.selectExpr(
+                *scope,
+                f"{start} div {_STRETCH_CHARS} AS stretch",
+                f"least(1 + {stretches}, {_MAX_SPAN_WEIGHT}) AS weight",
+            )
+            .groupingSets([scope, (*scope, "stretch")], *scope, "stretch")
+            .agg(
+                F.when(F.grouping("stretch") == 1, F.sum("weight") > max_spans)
+                .otherwise(F.count("*") > MAX_COMPACT_STARTS)
+                .alias("is_crowded")
+            )
             .where("is_crowded")
             .select(*scope),
             "crowded-groups",

@@ -35,7 +35,8 @@ __all__ = [
 
 def _run(groups: SpanGroups, order: Column, compact_plan, crowded_plan, **options) -> DataFrame:
     plans = (partial(plan, scope=groups.scope, **options) for plan in (compact_plan, crowded_plan))
-    return groups.map(lambda spans: spans.withColumn("place", order)).map(*plans).rows().drop("place")
+    placed = groups.map(lambda spans: spans.withColumn("place", order))
+    return placed.map(*plans).rows().drop("place")
 
 
 def settle_overlaps(

@@ -45,6 +45,11 @@ def _put(values: str, index: str, value: str) -> str:
     return f"concat(slice({values}, 1, {index}), array({value}), {after})"
 
 
+def _to_search(indexes: str) -> str:
+    """Shorten a long list of indexes before it is searched once for every span."""
+    return let("listed", indexes, "if(size(listed) > 64, array_distinct(listed), listed)")
+
+
 def _sorted_by(duels: str, key: str) -> str:
     return f"sort_array(transform({duels}, duel -> struct({key}, duel))).duel"
 
@@ -76,7 +81,8 @@ def _nest(
     """
     profiles = F.expr(f"sort_array(collect_list({profile(*extra)})) AS spans")
     if_touched = f"(span, i) -> if(array_contains(touched, i), {wording('span.text')}, null)"
-    wordings = let("touched", "touching.winner || touching.loser", f"transform(spans, {if_touched})")
+    touched = _to_search("concat(touching.winner, touching.loser)")
+    wordings = let("touched", touched, f"transform(spans, {if_touched})")
     alike = worded_alike("wordings[duel.winner]", "wordings[duel.loser]", cutoff_pct)
     compared = f"struct(wordings, filter(touching, duel -> {alike}) AS duels)"
     compared = let("touching", _touching(same_theme_only), let("wordings", wordings, compared))
@@ -136,7 +142,7 @@ def _turning_partners(relabelling: Relabelling) -> str:
 
 def _verdicts(decisive_duels: str, theme: str) -> str:
     verdict = f"struct(span, {theme} AS final_theme, array_contains(losers, i) AS lost)"
-    losers = f"{decisive_duels}.loser"
+    losers = _to_search(f"{decisive_duels}.loser")
     return let("losers", losers, f"transform(spans, (span, i) -> {verdict})")
 
 
@@ -160,7 +166,8 @@ def settle(
         verdicts = _verdicts(f"filter(duels, duel -> {decisive})", final_theme)
         verdicts = let("partners", _turning_partners(relabelling), verdicts)
 
-    columns = _unpacked(spans, scope, theme="final_theme", relevant="if(lost, 0, span.rest.relevant)")
+    relevant = "if(lost, 0, span.rest.relevant)"
+    columns = _unpacked(spans, scope, theme="final_theme", relevant=relevant)
     return nested.selectExpr(*scope, f"inline({verdicts})").selectExpr(*columns)
 
 

@@ -48,7 +48,8 @@ def _split_interleaved(links: DataFrame, members: DataFrame) -> DataFrame:
     """Count both directions for shapes of equal length whose copies alternate in span order."""
     link = F.expr("struct(winner.place AS a, loser.place AS b)")
     lined_up = (
-        links.select(link.alias("link"), F.expr("explode(array(winner.place, loser.place)) AS shape"))
+        links.select(link.alias("link"))
+        .withColumn("shape", F.explode(F.array("link.a", "link.b")))
         .join(members, "shape")
         .selectExpr("link", "place", "int(shape = link.a) AS winners")
     )
@@ -72,7 +73,9 @@ def tally(
     """Count the pairs between linked shapes without spelling them out."""
     shapes = _themed_shapes(spans, scope, cutoff_pct, same_theme_only)
     links, interleaved = stage_counted(shapes.links(), "links", _INTERLEAVED)
-    links = links.selectExpr("*", "winner.copies * loser.copies AS pairs", "true AS first_copy_loses")
+    links = links.selectExpr(
+        "*", "winner.copies * loser.copies AS pairs", "true AS first_copy_loses"
+    )
     among_copies = shapes.self_links().selectExpr(
         "*", "loser.copies * (loser.copies - 1) div 2 AS pairs", "false AS first_copy_loses"
     )

@@ -96,7 +96,7 @@ class Shapes:
         return self._spans.join(names, self._identity, "left")
 
     def links(self) -> DataFrame:
-        """Return each pair of overlapping shapes once: `winner` and `loser` by their first copies."""
+        """Return each pair of overlapping shapes once, as `winner` and `loser` by first copy."""
         later_start = F.greatest("winner.start", "loser.start")
         first_meeting = (F.col("loser_block.cell") == cell_of(later_start)) & F.expr(
             "NOT arrays_overlap(winner_earlier_terms, loser_earlier_terms)"
@@ -114,7 +114,7 @@ class Shapes:
         return self.table.select("span.place").join(beaten, "place", "left_anti")
 
     def _entries(self, key_terms: str) -> DataFrame:
-        """One row per shape and block. `reach` is the share of its squared norm from the term on."""
+        """One row per shape and block; `reach` is its squared norm's share from that term on."""
         return (
             self.table.withColumn("cell", F.explode(cells_between(F.col(START), F.col(END))))
             .selectExpr("*", f"posexplode({key_terms}) AS (term_no, term)")

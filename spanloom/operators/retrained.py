@@ -17,7 +17,8 @@ def flatten_outputs(outputs: DataFrame) -> DataFrame:
 
 def latest_outputs(outputs: DataFrame) -> DataFrame:
     """Keep the latest call with both lists for each comment and theme."""
-    latest_first = Window.partitionBy(KEY, "theme").orderBy(F.desc("scored_at"), F.desc("output_id"))
+    calls = Window.partitionBy(KEY, "theme")
+    latest_first = calls.orderBy(F.desc("scored_at"), F.desc("output_id"))
     return (
         outputs.dropna(subset=["spans", "scores"])
         .withColumn("age", F.row_number().over(latest_first))

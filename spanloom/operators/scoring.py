@@ -56,7 +56,8 @@ def post_process(
     Span order is the themes' running order, then `span_id`. Unless a comment is crowded, hits and
     comments are shuffled once for all the steps; the pass across themes shuffles the hits again.
     """
-    hits = SpanGroups.split(candidates).map(lambda spans: keep_hits(spans, themes, steps.exclusions))
+    groups = SpanGroups.split(candidates)
+    hits = groups.map(lambda spans: keep_hits(spans, themes, steps.exclusions))
     order = F.struct("theme_ord", "span_id") if steps.relabelling else F.col("span_id")
     return _finish(locate_spans(hits, comments).map(clean), order, steps).drop("theme_ord")
 
@@ -113,5 +114,6 @@ def score_rows(
         group.alias("span_group"), order.alias("span_order"), *SPAN_COLUMNS, "relevant"
     )
     groups = SpanGroups.split(stage(spans, "spans"), ["span_group"])
-    scored = _finish(groups, F.col("span_order"), steps).select(f"span_order.{ROW_ID}", *SCORED_COLUMNS)
+    scored = _finish(groups, F.col("span_order"), steps)
+    scored = scored.select(f"span_order.{ROW_ID}", *SCORED_COLUMNS)
     return rows.drop(*SCORED_COLUMNS).join(scored, ROW_ID).drop(ROW_ID)

@@ -33,12 +33,15 @@ def token_blocks(
         (starts, first) ->
             array_append(starts, element_at(starts, -1) + length(array_join({block_before}, '')))
     )"""
-    lists = {"pieces": spaced_tokens("text"), **({"words": lowered_tokens("text")} if words else {})}
-    block = (f"slice({name}, first_token + 1, {BLOCK_TOKENS + lookahead}) AS {name}" for name in lists)
+    lists = {"pieces": spaced_tokens("text")}
+    if words:
+        lists["words"] = lowered_tokens("text")
+    width = BLOCK_TOKENS + lookahead
+    parts = ", ".join(f"slice({name}, first_token + 1, {width}) AS {name}" for name in lists)
     blocks = f"""zip_with(
         {firsts},
         {first_chars},
-        (first_token, first_char) -> struct(first_token, first_char, {", ".join(block)})
+        (first_token, first_char) -> struct(first_token, first_char, {parts})
     )"""
     split = spread(rows.select(*keep, text.alias("text"))).withColumns(lists)
     return split.selectExpr(*keep, f"inline({blocks})")
@@ -91,20 +94,15 @@ def realign_tokens(spans: DataFrame, comments: DataFrame) -> DataFrame:
         & anchor.between(F.col("first_char"), F.col("last_char"))
     )
     up_to_anchor = F.left("block", anchor - F.col("first_char") + 1)
+    token_at_anchor = F.col("first_token") + F.size(tokens(up_to_anchor)) - 1
+    leading_space = F.length("theme_text") - F.length(strip_leading("theme_text"))
     width, start_token = F.col("width"), F.col("start_token")
     unchanged = (start_token == F.col(START_TOKEN)) & (start_token + width == F.col(END_TOKEN))
     return (
-        spans.select(
-            "*",
-            F.size(tokens("theme_text")).alias("width"),
-            (F.col(START) + F.length("theme_text") - F.length(strip_leading("theme_text"))).alias(
-                "anchor"
-            ),
-        )
+        spans.withColumn("width", F.size(tokens("theme_text")))
+        .withColumn("anchor", F.col(START) + leading_space)
         .join(blocks, covers_anchor, "left")
-        .withColumn(
-            "start_token", F.when(width > 0, F.col("first_token") + F.size(tokens(up_to_anchor)) - 1)
-        )
+        .withColumn("start_token", F.when(width > 0, token_at_anchor))
         .select(
             *spans.columns,
             start_token,

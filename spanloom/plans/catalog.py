@@ -14,7 +14,8 @@ def all_plans() -> dict[str, Callable[..., DataFrame]]:
     """Return every public function under `spanloom.plans` that needs only `(spark, data_dir)`."""
     found = {}
     for info in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
-        for name, function in inspect.getmembers(importlib.import_module(info.name), inspect.isfunction):
+        module = importlib.import_module(info.name)
+        for name, function in inspect.getmembers(module, inspect.isfunction):
             parameters = inspect.signature(function).parameters.values()
             required = [p.name for p in parameters if p.default is p.empty]
             if required == ["spark", "data_dir"] and not name.startswith("_"):

@@ -116,9 +116,8 @@ def run_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = (
         Warehouse(spark, data_dir)
         .requests.where("status != 'QUEUED'")
-        .withColumns(
-            {"day": F.to_date("requested_at"), "seconds": _seconds_between("requested_at", "finished_at")}
-        )
+        .withColumn("day", F.to_date("requested_at"))
+        .withColumn("seconds", _seconds_between("requested_at", "finished_at"))
     )
     counts = runs.groupBy("day").agg(
         F.expr("count(*) AS runs"),

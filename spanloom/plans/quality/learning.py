@@ -9,6 +9,7 @@ from spanloom.operators.labels import confirm_spans, in_labelled_comments
 from spanloom.operators.recommend import classify_spans
 from spanloom.plans.warehouse import Warehouse
 from spanloom.runtime.scratch import scratch_path, stage
+from spanloom.runtime.sizing import spread
 from spanloom.sources.files import publish, write_file
 from spanloom.sources.reports import write_report
 from spanloom.training.calibration import apply_curves, fit_curves
@@ -22,7 +23,9 @@ def _publish_predictions(predictions: DataFrame, output_dir: str) -> DataFrame:
     """Write `predictions`, and their accuracy over the rows with an `actual` to `report.json`."""
     figures = Observation()
     observed = predictions.observe(
-        figures, F.expr("count(actual) AS examples"), F.expr("avg(int(predicted = actual)) accuracy")
+        figures,
+        F.expr("count(actual) AS examples"),
+        F.expr("avg(int(predicted = actual)) AS accuracy"),
     )
     published = publish(observed, f"{output_dir}/predictions")
     write_report(predictions.sparkSession, output_dir, **figures.get)
@@ -32,13 +35,13 @@ def _publish_predictions(predictions: DataFrame, output_dir: str) -> DataFrame:
 def train_recommend_classifier(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Learn the recommend classifier, save it as `model` and apply the saved one to the test fold."""
+    """Learn the recommend classifier, save it as `model` and apply that to the test fold."""
     output_dir = output_dir or scratch_path(spark, "classifier")
     labels = Warehouse(spark, data_dir).labels.where("theme_text != ''")
     examples = labels.where("fold = 'train'").selectExpr("theme_text text", "recommend category")
     train_classifier(examples.dropna(), f"{output_dir}/model")
 
-    held_out = labels.where("fold = 'test'").selectExpr("label_id", "recommend actual", "theme_text")
+    held_out = labels.where("fold = 'test'").withColumnRenamed("recommend", "actual")
     predicted = classify_spans(held_out, load_classifier(spark, f"{output_dir}/model"))
     predicted = predicted.selectExpr("label_id", "actual", "recommend AS predicted", "confidence")
     return _publish_predictions(predicted, output_dir)
@@ -53,7 +56,8 @@ def train_span_models(
     """
     warehouse = Warehouse(spark, data_dir)
     output_dir = output_dir or scratch_path(spark, "span-models")
-    training, held_out = (warehouse.labels.where(F.col("fold") == fold) for fold in ("train", "test"))
+    training = warehouse.labels.where("fold = 'train'")
+    held_out = warehouse.labels.where("fold = 'test'")
 
     model = train_tagger(in_labelled_comments(warehouse.texts(), training), training)
     model = publish(model, f"{output_dir}/model")
@@ -72,17 +76,14 @@ def train_theme_neighbours(
     labels = warehouse.labels.dropna(subset=["theme", "theme_text"])
     train_neighbour_model(warehouse.texts(), labels.where("fold = 'train'"), f"{output_dir}/model")
 
-    held_out = labels.where("fold = 'test'").select("label_id", "theme", "theme_text")
+    held_out = spread(labels.where("fold = 'test'").select("label_id", "theme", "theme_text"))
     voted = load_neighbour_model(spark, f"{output_dir}/model").vote(held_out, F.col("theme_text"))
     predicted = voted.selectExpr("label_id", "theme AS actual", "label AS predicted", "votes")
     return _publish_predictions(predicted, output_dir)
 
 
-def calibrate_span_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Learn what each theme's scores mean as a chance of a matching label; saves the `curves`."""
-    warehouse = Warehouse(spark, data_dir)
+def _calibrate(warehouse: Warehouse, output_dir: str | None) -> tuple[DataFrame, DataFrame]:
+    """Return the training outcomes per theme and score, and the curves saved for them."""
     labels = warehouse.labels.where("fold = 'train'")
     outcomes = stage(
         confirm_spans(in_labelled_comments(warehouse.candidates, labels), labels, [KEY, "theme"])
@@ -90,8 +91,31 @@ def calibrate_span_scores(
         .agg(F.expr("count(*) AS spans"), F.expr("count_if(confirmed) AS confirmed")),
         "outcomes",
     )
-    output_dir = output_dir or scratch_path(spark, "calibration")
-    return apply_curves(outcomes, publish(fit_curves(outcomes), f"{output_dir}/curves"))
+    output_dir = output_dir or scratch_path(warehouse.spark, "calibration")
+    return outcomes, publish(fit_curves(outcomes), f"{output_dir}/curves")
+
+
+def calibrate_span_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Learn what each theme's scores mean as a chance of a matching label; saves the `curves`."""
+    return apply_curves(*_calibrate(Warehouse(spark, data_dir), output_dir))
+
+
+def expected_true_hits(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Estimate per organisation and theme how many hits people would confirm, by calibration.
+
+    Plain hit counts flatter the themes with lenient thresholds; these compare across themes.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    _, curves = _calibrate(warehouse, output_dir)
+    return (
+        apply_curves(warehouse.hits().dropna(subset="up_id"), curves)
+        .groupBy("up_id", "theme")
+        .agg(F.count("*").alias("hits"), F.sum("probability").alias("expected_true_hits"))
+    )
 
 
 def cluster_unthemed_comments(
@@ -107,7 +131,7 @@ def cluster_unthemed_comments(
     """
     warehouse = Warehouse(spark, data_dir)
     unthemed = warehouse.texts().join(warehouse.hits().select(KEY).distinct(), KEY, "left_anti")
-    embedded = stage(warehouse.encoder().embed_counted(unthemed, F.col(TEXT)), "unthemed")
+    embedded = stage(warehouse.encoder().embed_counted(spread(unthemed), F.col(TEXT)), "unthemed")
     assigned, clusters = cluster_embeddings(embedded.where("known_tokens > 0"), k)
 
     most_frequent = Window.partitionBy("cluster").orderBy(F.desc("count"), "word")

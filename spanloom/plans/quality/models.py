@@ -65,7 +65,13 @@ def theme_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     conflicts = (
         tally_pairs(groups, F.struct("theme_ord", "span_id"))
         .where("winner.theme != loser.theme")
-        .selectExpr(KEY, "winner.theme winner_theme", "loser.theme loser_theme", "winner.text", "pairs")
+        .selectExpr(
+            KEY,
+            "winner.theme AS winner_theme",
+            "loser.theme AS loser_theme",
+            "winner.text",
+            "pairs",
+        )
     )
     return (
         warehouse.neighbour_model()

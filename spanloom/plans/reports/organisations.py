@@ -21,16 +21,15 @@ def _count_themes(members: DataFrame, hits: DataFrame) -> DataFrame:
     `members` has the comment key and the columns that name its group.
     """
     group = members.drop(KEY).columns
+    each_theme_and_any = F.expr("array_append(coalesce(themes, array()), string(null))")
+    entries = F.expr("collect_list(struct(theme, count)) FILTER (WHERE theme IS NOT NULL)")
     return (
         join_skewed(members.distinct(), themes_per_comment(hits), KEY, "left")
-        .withColumn("theme", F.expr("explode(array_append(coalesce(themes, array()), string(null)))"))
+        .withColumn("theme", F.explode(each_theme_and_any))
         .groupBy(*group, "theme")
         .count()
         .groupBy(*group)
-        .agg(
-            F.expr("max(count) AS comments"),
-            F.expr("map_from_entries(collect_list(nvl2(theme, struct(theme, count), null))) themed"),
-        )
+        .agg(F.max("count").alias("comments"), F.map_from_entries(entries).alias("themed"))
     )
 
 
@@ -71,7 +70,9 @@ def org_theme_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("share", F.expr("themed_comments / comments"))
     )
     levels = shares.groupBy("theme", "share").agg(
-        F.expr("count(*) AS orgs"), F.expr("sum(themed_comments) AS hit"), F.expr("sum(comments) AS seen")
+        F.expr("count(*) AS orgs"),
+        F.expr("sum(themed_comments) AS hit"),
+        F.expr("sum(comments) AS seen"),
     )
     ranks = running_totals(levels, ["theme"], [F.desc("share")], "orgs", "hit", "seen")
     return shares.join(ranks, ["theme", "share"]).selectExpr(
@@ -98,7 +99,7 @@ def org_recommend_rates(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("count_if(recommend = 'yes') AS yes_spans"),
             F.expr("count_if(recommend = 'no') AS no_spans"),
             F.expr("count_if(recommend = 'unsure') AS unsure_spans"),
-            F.expr("(count_if(recommend = 'yes') - count_if(recommend = 'no')) / count(*) net_rate"),
+            F.expr("avg(int(recommend = 'yes') - int(recommend = 'no')) AS net_rate"),
             F.expr("avg(confidence) AS mean_confidence"),
         )
     )
@@ -120,7 +121,7 @@ def top_quotes_per_org(
     )
     quotes = strongest(strongest(usable, 1, KEY, "up_id", "theme"), top, "up_id", "theme")
     first = F.greatest(F.col(START) - context_chars, F.lit(0))
-    context = char_slice(TEXT, first, F.col(END) + context_chars)
+    context = char_slice(TEXT, first, F.col(END) + context_chars).alias("context")
     return with_text(quotes, warehouse.comments).select(
-        "up_id", "theme", "position", "span_id", KEY, "theme_text", "score", context.alias("context")
+        "up_id", "theme", "position", "span_id", KEY, "theme_text", "score", context
     )

@@ -34,12 +34,13 @@ def approx_theme_reach(
         .agg(F.count("*").alias("hits"), F.theta_sketch_agg(KEY, _REACH_LG_ENTRIES).alias("sketch"))
     )
     stored = publish(sketches, f"{output_dir or scratch_path(spark, 'reach')}/reach_sketches")
+    merged = F.theta_union_agg("sketch", _REACH_LG_ENTRIES)
     return (
         stored.cube("up_id", "theme")
         .agg(
             F.expr("elt(int(grouping_id()) + 1, 'org_theme', 'org', 'theme', 'all') AS level"),
             F.sum("hits").alias("hits"),
-            F.theta_sketch_estimate(F.theta_union_agg("sketch", _REACH_LG_ENTRIES)).alias("comments"),
+            F.theta_sketch_estimate(merged).alias("comments"),
         )
         .select("level", "up_id", "theme", "hits", "comments")
     )
@@ -73,7 +74,10 @@ def approx_frequent_phrases(spark: SparkSession, data_dir: str, one_in: int = 1_
             "lower(theme_text) AS phrase", f"pmod(spark_partition_id(), {_MERGE_GROUPS}) AS part"
         )
         .groupBy("part")
-        .agg(F.expr(f"approx_top_k_accumulate(phrase, {counters}) sketch"), F.expr("count(*) spans"))
+        .agg(
+            F.expr(f"approx_top_k_accumulate(phrase, {counters}) AS sketch"),
+            F.expr("count(*) AS spans"),
+        )
         # One group rather than none, because Spark cannot combine the sketches of an empty table.
         .groupBy(F.expr("part >= 0"))
         .agg(

@@ -106,9 +106,8 @@ def theme_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Comments with the same set of themes are counted first, so pairs are formed once per set.
     """
-    theme_sets = stage(
-        themes_per_comment(Warehouse(spark, data_dir).hits()).groupBy("themes").count(), "theme-sets"
-    )
+    hits = Warehouse(spark, data_dir).hits()
+    theme_sets = stage(themes_per_comment(hits).groupBy("themes").count(), "theme-sets")
     members = theme_sets.select("*", F.posexplode("themes").alias("index", "theme_a"))
     singles = members.groupBy("theme_a").agg(F.sum("count").alias("comments_a"))
     all_comments = theme_sets.agg(F.sum("count").cast("double")).scalar()
@@ -119,7 +118,9 @@ def theme_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.sum("count").alias("comments_both"))
         .join(singles, "theme_a")
         .join(singles.toDF("theme_b", "comments_b"), "theme_b")
-        .select("theme_a", "theme_b", "comments_both", "comments_a", "comments_b", lift.alias("lift"))
+        .select(
+            "theme_a", "theme_b", "comments_both", "comments_a", "comments_b", lift.alias("lift")
+        )
     )
 
 

@@ -19,11 +19,19 @@ from spanloom.sources.tables import SCHEMAS
 COMMENTS_PER_COMMIT = 50_000_000
 
 
-def _report_progress(runs: DataFrame, requested: DataFrame, path: str) -> None:
+def _report_progress(runs: DataFrame, requested: DataFrame, due: DataFrame, path: str) -> None:
+    """Store per request its `already_scored` and `new_comments`, and how many fall to it."""
     per_org = requested.groupBy("up_id").agg(
         F.expr("count_if(logged) AS already_scored"), F.expr("count_if(NOT logged) AS new_comments")
     )
-    report = runs.select("request_id", "run_id", "up_id").join(per_org, "up_id", "left").fillna(0)
+    report = (
+        runs.select("request_id", "run_id", "up_id")
+        .join(per_org, "up_id", "left")
+        .join(
+            due.groupBy("request_id").agg(F.expr("count(*) AS scored_here")), "request_id", "left"
+        )
+        .fillna(0)
+    )
     SnapshotTable(runs.sparkSession, path, report.schema).write(report)
 
 
@@ -55,10 +63,10 @@ def score_new_comments(
     requested, waiting = stage_counted(
         join_skewed(wanted.distinct(), status, KEY), "requested", "NOT logged"
     )
-    _report_progress(runs, requested, f"{output_dir}/report")
+    due = requested.where("NOT logged").groupBy(KEY).agg(F.min("request_id").alias("request_id"))
+    _report_progress(runs, requested, due, f"{output_dir}/report")
 
     if waiting:
-        due = requested.where("NOT logged").groupBy(KEY).agg(F.min("request_id").alias("request_id"))
         texts = with_text(due, warehouse.comments)
         now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
         ledger.commit(

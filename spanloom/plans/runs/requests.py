@@ -40,7 +40,8 @@ def run_notifications(
         unusable = set_aside.read().drop("final_state")
         return recorded.read().unionByName(unusable, allowMissingColumns=True)
 
-    new, count = stage_counted(summaries.join(both_tables(), "request_id", "left_anti"), "summaries")
+    unrecorded = summaries.join(both_tables(), "request_id", "left_anti")
+    new, count = stage_counted(unrecorded, "summaries")
     if count:
         recorded.write(new.where("ok"))
         set_aside.write(new.where("NOT ok").join(requests, "request_id"))

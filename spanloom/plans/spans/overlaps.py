@@ -15,6 +15,7 @@ from spanloom.operators.overlaps import (
     trace_losers,
 )
 from spanloom.plans.warehouse import Warehouse
+from spanloom.runtime.sizing import spread
 
 
 def _candidate_groups(spark: SparkSession, data_dir: str) -> SpanGroups:
@@ -23,7 +24,7 @@ def _candidate_groups(spark: SparkSession, data_dir: str) -> SpanGroups:
 
 def _settle_across_themes(warehouse: Warehouse, match: str) -> DataFrame:
     def in_model_order(spans: DataFrame) -> DataFrame:
-        ordered = with_theme_settings(spans, warehouse.themes)
+        ordered = with_theme_settings(spread(spans), warehouse.themes)
         return ordered.selectExpr(*OVERLAP_COLUMNS, "theme_ord", "theme AS original_theme")
 
     return settle_overlaps(
@@ -68,6 +69,6 @@ def trace_dropped_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_spans_greedily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Settle overlaps so that only kept hits drop others and no chain of losers hides a statement."""
+    """Settle overlaps so that only kept hits drop others, and chains of losers lose nothing."""
     groups = Warehouse(spark, data_dir).hit_groups(*OVERLAP_COLUMNS)
     return select_greedily(groups).select("span_id", KEY, "kept", "blocked_by")

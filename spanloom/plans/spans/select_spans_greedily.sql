@@ -14,7 +14,8 @@ turns AS MATERIALIZED (
     SELECT span_id, comment_unique_key, step, blocker,
            if(blocker IS NULL, list_append(chosen, span_id), chosen)
     FROM (
-        SELECT t.*, chosen, list_filter(chosen, lambda id: list_contains(stronger, id))[1] AS blocker
+        SELECT t.*, chosen,
+               list_filter(chosen, lambda id: list_contains(stronger, id))[1] AS blocker
         FROM history h JOIN turns t
           ON t.comment_unique_key = h.comment_unique_key AND t.step = h.step + 1
     )

@@ -47,13 +47,13 @@ def classify_span_texts(
 
 
 def approx_nearest_examples(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Find `k` similar hand-labelled texts for every span text, without comparing it to them all."""
+    """Find `k` similar hand-labelled texts for every span text, without trying them all."""
     warehouse = Warehouse(spark, data_dir)
     encoder = warehouse.encoder()
 
     def embedded(texts: DataFrame, id_column: str) -> DataFrame:
         counted = encoder.embed_counted(texts, F.col("theme_text"))
-        return counted.selectExpr(id_column, "explode(if(known_tokens > 0, array(embedding), null)) embedding")
+        return counted.where("known_tokens > 0").selectExpr(id_column, "embedding")
 
     examples = warehouse.labels.groupBy("theme_text").agg(F.min("label_id").alias("ref_id"))
     found = search_approximately(

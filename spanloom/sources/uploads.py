@@ -73,7 +73,8 @@ def _split_records(stored_files: DataFrame) -> DataFrame:
         .repartition("file_path", F.expr("i div 1000"))
         .selectExpr("*", "bigint(i) + 1 AS record_no")
         .withColumn("fields", _fields(F.col("line")))
-        .select("file_path", "record_no", "header", "fields", F.coalesce("reason", ragged).alias("reason"))
+        .withColumn("reason", F.coalesce("reason", ragged))
+        .select("file_path", "record_no", "header", "fields", "reason")
     )
 
 

@@ -61,7 +61,8 @@ def apply_curves(spans: DataFrame, curves: DataFrame) -> DataFrame:
         f"lead(low, 1, double('infinity')) {in_theme} AS until_score",
         "probability",
     )
-    first, last = (f"floor(least({end}, 1) * {_SCORE_CELLS})" for end in ("from_score", "until_score"))
+    first = f"floor(from_score * {_SCORE_CELLS})"
+    last = f"floor(least(until_score, 1) * {_SCORE_CELLS})"
     steps = steps.withColumn("cell", F.expr(f"explode(sequence({first}, {last}))"))
     on_step = F.expr(
         f"theme = curve AND floor(double(score) * {_SCORE_CELLS}) = cell "

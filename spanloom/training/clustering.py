@@ -12,10 +12,14 @@ _ATTEMPTS = 5
 
 
 def _nearest(centres: list[list[float]]) -> Column:
-    def candidate(centre: Column, number: Column) -> Column:
-        return F.struct(euclidean_distance("embedding", centre), number.alias("number"))
+    """Number the centre nearest to `embedding`, in plain sums that Spark compiles."""
 
-    return F.array_min(F.transform(constant(centres, "array<array<double>>"), candidate))["number"]
+    def closeness(centre: list[float]) -> str:
+        dot = " + ".join(f"embedding[{i}] * {value!r}D" for i, value in enumerate(centre))
+        return f"{dot} - {sum(value * value for value in centre) / 2!r}D"
+
+    ranked = (f"struct({closeness(centre)}, {n} AS cluster)" for n, centre in enumerate(centres))
+    return F.expr(f"array_max(array({', '.join(ranked)})).cluster" if centres else "int(null)")
 
 
 def _describe(points: DataFrame, centres: list[list[float]]) -> list:

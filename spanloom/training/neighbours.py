@@ -16,7 +16,7 @@ from spanloom.models.search import search_approximately
 from spanloom.models.word_vectors import WordEncoder, WordVectors
 from spanloom.runtime import filesystem
 from spanloom.runtime.scratch import stage
-from spanloom.runtime.sizing import collect_bounded
+from spanloom.runtime.sizing import collect_bounded, spread
 from spanloom.sources.files import write_file
 from spanloom.sources.settings import MAX_THEMES
 
@@ -30,7 +30,7 @@ def learn_word_vectors(comments: DataFrame, min_comments: int = 2) -> DataFrame:
     """Return `word` and `vector` for the words of at least `min_comments` comments."""
     # No token is empty, so counting the empty word along counts the comments themselves.
     words = F.array_union(lowered_tokens(TEXT), F.array(F.lit("")))
-    counts = comments.select(F.explode(words).alias("word")).groupBy("word").count()
+    counts = spread(comments).select(F.explode(words).alias("word")).groupBy("word").count()
     counts = stage(counts, "word-counts")
     share = F.col("count") / counts.where("word = ''").select(F.max("count")).scalar()
     vector = f"transform(sequence(0, {DIMENSIONS - 1}), i -> (2 * getbit(bits, i) - 1) * rarity)"

@@ -51,7 +51,9 @@ def train_tagger(comments: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def tag_spans(comments: DataFrame, model: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+def tag_spans(
+    comments: DataFrame, model: DataFrame, threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
     """Annotate comments that have one row each with a learnt model."""
     page = [KEY, "page"]
     position = F.row_number().over(Window.partitionBy(*page).orderBy("token_no"))

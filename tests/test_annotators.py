@@ -73,7 +73,9 @@ def test_a_sloppy_user_model_is_cleaned_up_after(spark, sentence_themes):
 
     comments = table(spark, [(1, "kind! yes"), (2, "")], "cleaned_comments")
     scored = score_comments(comments, PluginAnnotator(sentence_themes, load), Steps())
-    assert_same_rows(scored.select("theme_text", "relevant"), [("kind!", 1), ("kind!", 0), ("off.", 1)])
+    assert_same_rows(
+        scored.select("theme_text", "relevant"), [("kind!", 1), ("kind!", 0), ("off.", 1)]
+    )
 
 
 def test_model_folder_falls_back_to_its_configuration_file(tmp_path):

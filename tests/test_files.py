@@ -15,8 +15,33 @@ from tests.support import arrow_table, assert_same_rows, table
 
 # Deliberately troublesome field values, made up for the test.
 HARD_TEXTS = [
-    *(None, "", " ", "NA", "null", '"', '""', 'a"b', '"a",b', "\\", '\\"', "a\\", "#x", "\0", "a\0b"),
-    *("\r", "\n", "\r\n", "a\r\nb\rc\n\nd", " both ", "\t", "\N{ZERO WIDTH NO-BREAK SPACE}x", "😀\x85"),
+    *(
+        None,
+        "",
+        " ",
+        "NA",
+        "null",
+        '"',
+        '""',
+        'a"b',
+        '"a",b',
+        "\\",
+        '\\"',
+        "a\\",
+        "#x",
+        "\0",
+        "a\0b",
+    ),
+    *(
+        "\r",
+        "\n",
+        "\r\n",
+        "a\r\nb\rc\n\nd",
+        " both ",
+        "\t",
+        "\N{ZERO WIDTH NO-BREAK SPACE}x",
+        "😀\x85",
+    ),
 ]
 
 
@@ -48,7 +73,9 @@ def test_writing_again_replaces_output_but_nothing_else(spark, tmp_path):
 
 
 def test_a_mixed_folder_is_read_by_column_name_in_file_order(spark, tmp_path):
-    pq.write_table(arrow_table([(1, "one"), (2, None)], "id bigint, body string"), tmp_path / "a.PQ")
+    pq.write_table(
+        arrow_table([(1, "one"), (2, None)], "id bigint, body string"), tmp_path / "a.PQ"
+    )
     (tmp_path / "b.Csv").write_bytes(b'\xef\xbb\xbfbody,id,ward\r\n"x\r\ny",3,A\r\nNA,4,\r\n')
     (tmp_path / "c d.csv").write_text('\nid,body\n5,""\n')
     (tmp_path / "empty.csv").touch()
@@ -62,7 +89,9 @@ def test_a_mixed_folder_is_read_by_column_name_in_file_order(spark, tmp_path):
 
     flat = [(1, "one", None), (2, None, None), (3, "x\r\ny", "A"), (4, "NA", None), (5, "", None)]
     assert read(read_folder, tmp_path) == flat
-    deep = read(read_folder, tmp_path, schema="id bigint, body string", recursive=True, na_values=["NA"])
+    deep = read(
+        read_folder, tmp_path, schema="id bigint, body string", recursive=True, na_values=["NA"]
+    )
     assert deep == [*flat[:3], (4, None, None), flat[4], (7, "nested", None)]
     assert read(read_file, tmp_path / "listed.txt") == [("6", "named only")]
 
@@ -85,7 +114,9 @@ def test_unusable_inputs_are_refused(spark, tmp_path, annotator, inputs):
 
 def test_an_empty_folder_gives_the_usual_columns(spark, tmp_path, annotator):
     (tmp_path / "in").mkdir()
-    _, written = score_files(spark, f"{tmp_path}/out", annotator, Steps(), input_folder=f"{tmp_path}/in")
+    _, written = score_files(
+        spark, f"{tmp_path}/out", annotator, Steps(), input_folder=f"{tmp_path}/in"
+    )
     assert written == 0
     assert spark.read.parquet(f"{tmp_path}/out").columns == ["cleaned_comment", *SCORED_COLUMNS]
 
@@ -93,7 +124,12 @@ def test_an_empty_folder_gives_the_usual_columns(spark, tmp_path, annotator):
 def test_input_columns_are_carried_unless_a_span_column_has_their_name(spark, tmp_path, annotator):
     (tmp_path / "in.csv").write_text("comment_id,score,the.text,place,label\nc1,old,rude,here,x\n")
     scored, written = score_files(
-        spark, f"{tmp_path}/out", annotator, Steps(), input_file=f"{tmp_path}/in.csv", text_col="the.text"
+        spark,
+        f"{tmp_path}/out",
+        annotator,
+        Steps(),
+        input_file=f"{tmp_path}/in.csv",
+        text_col="the.text",
     )
     assert scored.columns == ["comment_id", "the.text", "place", "label", *SCORED_COLUMNS]
     assert written == 1
@@ -110,7 +146,9 @@ def test_input_columns_are_carried_unless_a_span_column_has_their_name(spark, tm
 )
 def test_the_key_column_decides_which_spans_meet(spark, annotator, columns, relevant):
     rows = [(0, "a", 1, "rude"), (1, "a", 2, "rude"), (2, None, 2, "rude"), (3, None, 2, "rude")]
-    rows = table(spark, rows, "n int, comment_id string, comment_unique_key int, cleaned_comment string")
+    rows = table(
+        spark, rows, "n int, comment_id string, comment_unique_key int, cleaned_comment string"
+    )
     scored = score_rows(rows.select("n", "cleaned_comment", *columns), annotator, Steps())
     assert_same_rows(scored.select("n", "relevant"), enumerate(relevant))
 
@@ -124,7 +162,9 @@ def test_ties_follow_the_load_order(spark, awkward_dir, annotator, row_major, su
     two_themes = type(annotator)(warehouse.model_words, warehouse.themes.where("theme != 'Warmth'"))
     steps = Steps(relabelling=Relabelling(warehouse.neighbour_model()), cutoff_pct=60)
     scored = score_rows(rows, two_themes, steps, row_major=row_major)
-    assert_same_rows(scored.where("relevant = 1 AND length(theme_text) = 14").select("n", "theme"), [survivor])
+    assert_same_rows(
+        scored.where("relevant = 1 AND length(theme_text) = 14").select("n", "theme"), [survivor]
+    )
 
 
 def test_a_missing_text_column_is_an_error(spark, annotator):

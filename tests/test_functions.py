@@ -16,7 +16,8 @@ from tests import brute_force
 from tests.awkward import TEXTS
 from tests.support import assert_same_rows, table
 
-ALPHABET = "aAbİΣé候𝓀_1²!.,'“😀\N{COMBINING ACUTE ACCENT}\N{ZERO WIDTH SPACE}   " + text.WHITE_SPACE[::4]
+ALPHABET = "aAbİΣé候𝓀_1²!.,'“😀\N{COMBINING ACUTE ACCENT}\N{ZERO WIDTH SPACE}   "
+ALPHABET += text.WHITE_SPACE[::4]
 
 
 def test_white_space_is_that_of_unicode():
@@ -50,7 +51,9 @@ def test_a_very_long_text_is_tokenised_to_its_end(spark):
 
 
 def test_cosine_of_short_and_long_texts(spark):
-    samples = ["so so kind", "So, kind!", "a", "", "don’t", "so kind calm " * 40, "calm so so " * 50]
+    samples = [
+        "so so kind", "So, kind!", "a", "", "don’t", "so kind calm " * 40, "calm so so " * 50
+    ]
     pairs = [(a, b) for a in samples for b in samples]
     found = (
         table(spark, pairs, "a string, b string")
@@ -71,7 +74,9 @@ def test_thresholds_compare_with_the_widened_score(spark):
     scores = np.concatenate([on_grid, np.nextafter(on_grid, 0), np.nextafter(on_grid, 1)]).tolist()
     found = table(spark, zip(scores), "score float")
     found = found.select("score", highest_threshold_passed(F.col("score")))
-    expected = [(s, max((p for p in THRESHOLD_PERCENTS if s >= p / 100), default=0)) for s in scores]
+    expected = [
+        (s, max((p for p in THRESHOLD_PERCENTS if s >= p / 100), default=0)) for s in scores
+    ]
     assert_same_rows(found, expected)
 
 

@@ -1,4 +1,4 @@
-"""Learnt models are judged on held-out labels; fitted curves and clusters against their definition."""
+"""Learnt models against held-out labels; fitted curves and clusters against their definition."""
 
 import json
 import random
@@ -62,15 +62,14 @@ def isotonic(outcomes):
     """Fit sorted (spans, confirmed) by the max-min formula over all ranges."""
     spans, confirmed = (np.cumsum([0, *column]).tolist() for column in zip(*outcomes))
     size = len(outcomes)
-    return [
-        float(
-            max(
-                min(Fraction(confirmed[b] - confirmed[a], spans[b] - spans[a]) for b in range(i + 1, size + 1))
-                for a in range(i + 1)
-            )
+
+    def least_share(first, last):
+        stops = range(last + 1, size + 1)
+        return min(
+            Fraction(confirmed[b] - confirmed[first], spans[b] - spans[first]) for b in stops
         )
-        for i in range(size)
-    ]
+
+    return [float(max(least_share(first, i) for first in range(i + 1))) for i in range(size)]
 
 
 def with_fit(outcomes):
@@ -96,10 +95,28 @@ def test_curves_are_exact_when_a_theme_spans_many_tasks(spark):
 
 def test_calibration_of_the_training_candidates(spark, tiny_dir, tmp_path):
     outcomes = rows_of(run_sql(tiny_dir, complete_sql("FROM {{score_outcomes}}")))
-    assert_same_rows(learning.calibrate_span_scores(spark, tiny_dir, str(tmp_path)), with_fit(outcomes))
+    assert_same_rows(
+        learning.calibrate_span_scores(spark, tiny_dir, str(tmp_path)), with_fit(outcomes)
+    )
     assert not spark.read.parquet(f"{tmp_path}/curves").isEmpty()
 
 
+def test_unseen_scores_take_the_step_below_them(spark, tiny_dir):
+    fitted = with_fit(rows_of(run_sql(tiny_dir, complete_sql("FROM {{score_outcomes}}"))))
+    sql = "SELECT up_id, theme, list(score) FROM {{filter_span_hits}} WHERE up_id > 0 GROUP BY ALL"
+
+    def expected_hits(theme, scores):
+        curve = [(row[1], row[-1]) for row in fitted if row[0] == theme]
+        chances = (max((p for low, p in curve if low <= s), default=curve[0][1]) for s in scores)
+        return sum(chances) if curve else None
+
+    expected = [
+        (up_id, theme, len(scores), expected_hits(theme, scores))
+        for up_id, theme, scores in rows_of(run_sql(tiny_dir, complete_sql(sql)))
+    ]
+    assert_same_rows(learning.expected_true_hits(spark, tiny_dir), expected)
+
+
 def test_unthemed_comments_lie_nearest_their_own_cluster(spark, small_dir, tmp_path):
     expected = run_sql(small_dir, complete_sql("FROM {{unthemed_vectors}} ORDER BY 1"))
     found = learning.cluster_unthemed_comments(spark, small_dir, str(tmp_path))

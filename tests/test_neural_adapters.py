@@ -20,7 +20,8 @@ class Group(list):
 
 def analyse(text):
     whole = Thing(text=text, start_char=0, end_char=len(text), start=0, end=len(text.split()))
-    return Thing(spans={"sc": Group([whole, whole])} if text else {}, cats={"no": 0.25, "yes": 0.75})
+    spans = {"sc": Group([whole, whole])} if text else {}
+    return Thing(spans=spans, cats={"no": 0.25, "yes": 0.75})
 
 def load(folder):
     assert folder.name == "model-last"

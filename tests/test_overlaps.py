@@ -170,13 +170,15 @@ def test_worked_examples(spark):
     assert_same_rows(settled, enumerate(verdict for pair in cases.values() for verdict in pair))
 
 
-def test_large_and_deep_groups_are_set_apart(spark):
-    copies = [Span(n, 1, "kind", "kind", 0, 4) for n in range(80)]
-    ordinary = [Span(100 + n, 2, "kind", "kind", 9 * n, 9 * n + 4) for n in range(80)]
-    spans = table(spark, copies + ordinary + chain(101), SPAN_SCHEMA)
-    groups = SpanGroups.split(spans, max_spans=100)
+def test_large_and_dense_groups_are_set_apart(spark):
+    copies = [Span(n, 1, "kind", "kind", 0, 4) for n in range(300)]
+    far_reaching = [Span(1000 + n, 2, "kind", "kind", 9 * n, 10**9) for n in range(30)]
+    ordinary = [Span(2000 + n, 3, "kind", "kind", 9 * n, 9 * n + 4) for n in range(400)]
+    crowded = copies + far_reaching + chain(401)
+    spans = table(spark, crowded + ordinary, SPAN_SCHEMA)
+    groups = SpanGroups.split(spans, max_spans=400)
     assert_same_rows(groups.compact.select(*spans.columns), ordinary)
-    assert_same_rows(groups.crowded.select(*spans.columns), copies + chain(101))
+    assert_same_rows(groups.crowded.select(*spans.columns), crowded)
 
 
 def test_a_flood_of_copies_is_settled_without_pairing_them(spark):
@@ -189,10 +191,13 @@ def test_a_flood_of_copies_is_settled_without_pairing_them(spark):
         "4 AS theme_end_char",
     )
     assert ChecksumModel.label_of("kind") == "kind"
+    relabelling = overlaps.Relabelling(ChecksumModel())
     settled = overlaps.settle_overlaps(
-        SpanGroups.split(flood), F.col("span_id"), across_themes=overlaps.Relabelling(ChecksumModel())
+        SpanGroups.split(flood), F.col("span_id"), across_themes=relabelling
+    )
+    assert_same_rows(
+        settled.groupBy("theme", "relevant").count(), [("kind", 0, 199_999), ("kind", 1, 1)]
     )
-    assert_same_rows(settled.groupBy("theme", "relevant").count(), [("kind", 0, 199_999), ("kind", 1, 1)])
 
 
 def test_unknown_match_mode_is_refused():

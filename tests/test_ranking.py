@@ -84,7 +84,9 @@ def test_the_cap_cuts_exactly(spark, warehouse, cap):
         table(spark, runs, "request_id bigint, up_id bigint"),
         cap,
     )
-    expected = [(run, *row, "text") for run, up_id in runs for row in newest(*warehouse, up_id, cap)]
+    expected = [
+        (run, *row, "text") for run, up_id in runs for row in newest(*warehouse, up_id, cap)
+    ]
     assert_same_rows(found, expected)
 
 

@@ -14,7 +14,11 @@ STATES = [
     {"export": PAYLOAD, "Payload": {}, "email": "a@example.invalid", "Ecs": {"Tasks": TASKS}},
     {"export": None, "Export": {"Payload": PAYLOAD}, "email": None, "Email": "b@example.invalid"},
     {"Export": 3, "Payload": PAYLOAD, "email": "", "Email": "c@example.invalid", "ecs": []},
-    {"export": PAYLOAD, "email": 5, "ecs": {"tasks": [{"containers": [{"ExitCode": "1", "Reason": "é"}]}]}},
+    {
+        "export": PAYLOAD,
+        "email": 5,
+        "ecs": {"tasks": [{"containers": [{"ExitCode": "1", "Reason": "é"}]}]},
+    },
     {"export": PAYLOAD, "ecs": {"Tasks": [], "tasks": TASKS}},
     {"export": PAYLOAD, "ecs": {}, "Ecs": {"Tasks": TASKS}},
     {"export": {}, "Payload": PAYLOAD},
@@ -64,7 +68,9 @@ def summary_by_python(text):
 
 @pytest.fixture(scope="module")
 def states_dir(spark, tmp_path_factory):
-    rows = [(n, at("2024-01-01"), "r", None, 7, "FAILED", None, s) for n, s in enumerate(STATE_TEXTS)]
+    rows = [
+        (n, at("2024-01-01"), "r", None, 7, "FAILED", None, s) for n, s in enumerate(STATE_TEXTS)
+    ]
     return write_tables(tmp_path_factory.mktemp("states"), run_requests=rows)
 
 
@@ -101,8 +107,10 @@ def test_a_single_request_gets_its_defaults(spark):
 
 def test_default_dates_follow_london_and_generated_ids_stay_unique(spark):
     def checked(*rows):
-        requests = [(n, at(time), run_id, None, 1, "QUEUED", None, None) for n, time, run_id in rows]
-        return check_requests(table(spark, requests, "run_requests")).orderBy("request_id").collect()
+        requests = [
+            (n, at(time), run_id, None, 1, "QUEUED", None, None) for n, time, run_id in rows
+        ]
+        return sorted(check_requests(table(spark, requests, "run_requests")).collect())
 
     late_evenings = [(1, "2024-06-30T23:30", None), (2, "2024-12-30T23:30", "")]
     summer, winter = checked(*late_evenings)

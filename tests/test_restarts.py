@@ -92,12 +92,18 @@ def test_runs_with_different_columns_are_consolidated(spark, tmp_path):
     common = "span_id bigint, comment_unique_key bigint, logged_at timestamp_ntz"
     runs = {
         "old": table(spark, [(1, 1, early), (2, 2, early), (3, 3, late)], common),
-        "new": table(spark, [(4, 1, late, 0, "x"), (5, 3, late, 0, "x")], f"{common}, relevant int, extra string"),
+        "new": table(
+            spark,
+            [(4, 1, late, 0, "x"), (5, 3, late, 0, "x")],
+            f"{common}, relevant int, extra string",
+        ),
     }
     for run_id, spans in runs.items():
         spans.write.parquet(f"{tmp_path}/scored/run_id={run_id}")
     latest = consolidate_runs(spark, f"{tmp_path}/scored", f"{tmp_path}/all")
     assert "extra" not in latest.columns
     assert_same_rows(
-        latest.select("span_id", "run_id", "relevant"), [(2, "old", 1), (3, "old", 1), (4, "new", 0)]
+        latest.select("span_id", "run_id", "relevant"), [
+            (2, "old", 1), (3, "old", 1), (4, "new", 0)
+        ]
     )

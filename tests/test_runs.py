@@ -46,7 +46,8 @@ def test_runs_keep_to_their_own_folders(spark, awkward_dir, tmp_path):
 def test_a_source_query_of_ones_own_gets_typed_parameters(spark, awkward_dir, tmp_path):
     Warehouse(spark, awkward_dir).facts.createOrReplaceTempView("own_facts")
     source = sql_source(
-        """SELECT comment_unique_key, :run_date - 1 AS posted_date, typeof(:run_date) cleaned_comment
+        """SELECT comment_unique_key, :run_date - 1 AS posted_date,
+                  typeof(:run_date) AS cleaned_comment
            FROM own_facts WHERE up_id = :up_id ORDER BY comment_unique_key LIMIT :cap"""
     )
     exported = export_comments(spark, awkward_dir, str(tmp_path), source, cap=2).collect()

@@ -19,7 +19,7 @@ def write_spans(spark, folder, copies=1):
         "n div 2 AS comment_unique_key",
         "nullif(if(n % 3 = 0, 1, pmod(xxhash64(n), 20)), 0) AS up_id",
         "if(n % 5 = 0, 'Speed', 'Warmth') AS theme",
-        "if(n % 7 = 0, '', concat(if(n % 2 = 0, 'A', 'a'), floor(pow(3e6, n / 150000)))) theme_text",
+        "if(n % 7 = 0, '', if(n % 2 = 0, 'A', 'a') || floor(pow(3e6, n / 150000))) AS theme_text",
         "float(if(n % 3 = 1, 0.75, 0.5 + pmod(xxhash64(n, 1), 100000) / 200000)) AS score",
     ).write.parquet(f"{folder}/span_candidates.parquet")
     return write_tables(folder, **model_tables())
@@ -38,7 +38,9 @@ def test_reach_is_close_and_ignores_repeated_hits(spark, spans_dir, tmp_path):
     assert found.count() == len(exact)
     for level, up_id, theme, hits, comments in found.collect():
         assert level == ("_".join(["org"] * bool(up_id) + ["theme"] * bool(theme)) or "all")
-        assert (hits, comments) == (exact[up_id, theme][0], pytest.approx(exact[up_id, theme][1], 0.04))
+        assert (hits, comments) == (
+            exact[up_id, theme][0], pytest.approx(exact[up_id, theme][1], 0.04)
+        )
 
     sizes = spark.read.parquet(f"{tmp_path}/reach_sketches").selectExpr("max(length(sketch))")
     assert sizes.first()[0] < 70_000
@@ -47,7 +49,9 @@ def test_reach_is_close_and_ignores_repeated_hits(spark, spans_dir, tmp_path):
 
 
 def test_quantiles_are_within_half_a_percent_of_their_rank(spark, spans_dir):
-    scores = run_sql(spans_dir, "SELECT theme, score::DOUBLE AS score FROM span_candidates").to_pandas()
+    scores = run_sql(
+        spans_dir, "SELECT theme, score::DOUBLE AS score FROM span_candidates"
+    ).to_pandas()
     found = approx_score_quantiles(spark, spans_dir).collect()
     assert len(found) == 14
     for theme, pct, spans, score in found:

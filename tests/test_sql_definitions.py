@@ -29,7 +29,9 @@ def results(spark, folders, request):
         result = PLANS[name](spark, folders[tables])
         return result.columns, result.collect()
 
-    chosen = [item.callspec.params for item in request.session.items if item.module is request.module]
+    chosen = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     jobs = {(case["name"], case["tables"]): partial(run, **case) for case in chosen}
     with computed_ahead(jobs) as futures:
         yield futures

@@ -74,7 +74,9 @@ def test_texts_and_facts_pair_in_either_order(spark, land, tmp_path):
     ).awaitTermination()
     job.start(
         land("cleaned_comments", (2, ""), (1, "text first")),
-        land("comment_facts", (1, 5, NOW, LONG_AGO), (1, 5, at("2024-06-01"), NOW), (2, 5, None, NOW)),
+        land(
+            "comment_facts", (1, 5, NOW, LONG_AGO), (1, 5, at("2024-06-01"), NOW), (2, 5, None, NOW)
+        ),
     ).awaitTermination()
     assert_same_rows(job.result(), [(1, 5, NOW.date(), "text first"), (2, 5, None, "")])
 
@@ -83,11 +85,17 @@ def test_comments_are_scored_once_even_if_a_batch_is_replayed(spark, land, awkwa
     warehouse = Warehouse(spark, awkward_dir)
     models = warehouse.annotator(), Steps(warehouse.exclusions, classifier=warehouse.classifier())
     job = CommentScoring(spark, f"{tmp_path}/job")
-    job.start(land("cleaned_comments", (1, "rude"), (1, "rude"), (2, None)), *models).awaitTermination()
+    job.start(
+        land("cleaned_comments", (1, "rude"), (1, "rude"), (2, None)), *models
+    ).awaitTermination()
     forget_last_commit(job)
-    job.start(land("cleaned_comments", (1, "rude"), (3, "slow?"), (4, "Fine")), *models).awaitTermination()
+    job.start(
+        land("cleaned_comments", (1, "rude"), (3, "slow?"), (4, "Fine")), *models
+    ).awaitTermination()
     assert_same_rows(
-        job.result().selectExpr("comment_unique_key", "theme_text", "relevant", "recommend IS NULL"),
+        job.result().selectExpr(
+            "comment_unique_key", "theme_text", "relevant", "recommend IS NULL"
+        ),
         [(1, "rude", 1, False), (3, "slow?", 1, False), (3, "slow?", 0, True)],
     )
 

@@ -38,7 +38,9 @@ def test_neighbour_votes_with_many_ties(spark, monkeypatch, max_broadcast, k):
         return [float(text.count("a")), float(text.count("b"))]
 
     def vote(text):
-        ranked = sorted(points, key=lambda p: (np.linalg.norm(np.subtract(p[1], vector(text))), p[0]))
+        ranked = sorted(
+            points, key=lambda p: (np.linalg.norm(np.subtract(p[1], vector(text))), p[0])
+        )
         counts = Counter(label for *_, label in ranked[:k])
         return text, *max(sorted(counts.items()), key=lambda entry: entry[1]), ranked[0][0]
 
