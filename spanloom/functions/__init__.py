@@ -1 +1,5 @@
-"""Expressions. All of them are built from Spark's own functions and run in the JVM."""
+"""Expressions, all built from Spark's own functions and run in the JVM.
+
+Most modules work on columns. `arrays` and `similarity` take and return Spark SQL text instead,
+because they nest inside each other's lambdas; wrap their results in `expr` to get a column.
+"""

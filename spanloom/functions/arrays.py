@@ -1,102 +1,48 @@
-"""Expressions over arrays, maps and vectors."""
+"""Spark SQL over arrays, maps and vectors."""
 
-import json
-import zlib
-from collections.abc import Callable, Mapping
+from spanloom.functions.evaluation import let
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once and use it in `body`.
-
-    Spark does not share subexpressions inside lambdas, so a costly value used there would be
-    recomputed for every array element. A fold over nothing hands its start value to `body`.
-    """
-    return F.aggregate(F.array(), value, lambda held, _: held, body)
-
-
-def once(value: Column) -> Column:
-    """Use as a whole column to have `value` computed exactly there.
-
-    The optimiser copies a column's expression into later filters, and a Python function into every
-    place that uses its result. It moves nothing through a generator, even one of a single row.
-    """
-    return F.explode(F.array(value))
-
-
-def constant(value: object, data_type: str) -> Column:
-    """Make a literal of nested lists and dicts; Spark parses it once, while it plans."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
-
-
-def lookup(table: Mapping[str, object], value_type: str) -> Callable[[Column], Column]:
-    """Turn a small table into a function of a key column that also works inside lambdas.
-
-    Spark searches a map from its first entry on, so the table is split into many tiny maps and
-    the key's checksum picks the one to search. Unknown keys give null.
-    """
-    buckets: list[dict] = [{} for _ in range(len(table) // 4 + 1)]
-    for key, value in table.items():
-        buckets[zlib.crc32(key.encode()) % len(buckets)][key] = value
-    maps = constant(buckets, f"array<map<string,{value_type}>>")
-    return lambda key: F.try_element_at(F.get(maps, (F.crc32(key) % len(buckets)).cast("int")), key)
-
-
-def vector_sum(vectors: Column, length: int) -> Column:
+def vector_sum(vectors: str, length: int) -> str:
     """Add up an array of vectors in double precision; no vectors give zeros."""
-    zeros = F.array_repeat(F.lit(0.0), length)
-    return F.aggregate(vectors, zeros, lambda total, v: F.zip_with(total, v, lambda a, b: a + b))
+    add = "(so_far, next) -> zip_with(so_far, next, (a, b) -> a + b)"
+    return f"aggregate({vectors}, array_repeat(0D, {length}), {add})"
 
 
-def squared_length(vector: Column | str) -> Column:
-    return F.aggregate(vector, F.lit(0.0), lambda total, value: total + value * value)
+def vector_length(vector: str) -> str:
+    return f"sqrt(aggregate({vector}, 0D, (so_far, x) -> so_far + x * x))"
 
 
-def euclidean_distance(a: Column | str, b: Column | str) -> Column:
-    return F.sqrt(squared_length(F.zip_with(a, b, lambda x, y: x - y)))
+def euclidean_distance(one: str, other: str) -> str:
+    return vector_length(f"zip_with({one}, {other}, (a, b) -> a - b)")
 
 
-def divide_vector(vector: Column, divisor: Column) -> Column:
-    return bind(divisor, lambda by: F.transform(vector, lambda value: value / by))
+def divide_vector(vector: str, divisor: str) -> str:
+    return let("divisor", divisor, f"transform({vector}, x -> x / divisor)")
 
 
-def unit_vector(vector: Column) -> Column:
+def unit_vector(vector: str) -> str:
     """Scale to length 1; the zero vector stays as it is."""
-    tiny = F.lit(1e-300)
-    return bind(vector, lambda v: divide_vector(v, F.greatest(F.sqrt(squared_length(v)), tiny)))
+    scaled = divide_vector("unscaled", f"greatest({vector_length('unscaled')}, 1e-300)")
+    return let("unscaled", vector, scaled)
 
 
-def softmax(values: Column) -> Column:
+def softmax(values: str) -> str:
     """Turn values into shares that add up to 1, without overflow however large they are."""
-    powers = bind(values, lambda v: F.transform(v, lambda value: F.exp(value - F.array_max(v))))
-    return bind(
-        powers, lambda p: divide_vector(p, F.aggregate(p, F.lit(0.0), lambda a, b: a + b))
-    )
+    shares = divide_vector("powers", "aggregate(powers, 0D, (a, b) -> a + b)")
+    powers = "transform(logits, x -> exp(x - array_max(logits)))"
+    return let("logits", values, let("powers", powers, shares))
 
 
-def top_entry(scores: Column | str) -> Column:
+def top_entry(scores: str) -> str:
     """Return struct(key, value) of a map's greatest value, the first on a tie, else null."""
-    return bind(
-        scores,
-        lambda m: F.get(
-            F.map_entries(m),
-            F.array_position(F.map_values(m), F.array_max(F.map_values(m))).cast("int") - 1,
-        ),
-    )
+    position = "int(array_position(entries.value, array_max(entries.value)))"
+    return let("entries", f"map_entries({scores})", f"get(entries, {position} - 1)")
 
 
-def majority(labels: Column) -> Column:
+def majority(labels: str) -> str:
     """Return struct(label, votes) of an array's most frequent value, the smallest on a tie."""
-
-    def standing(label: Column) -> Column:
-        against = F.size(F.array_remove(labels, label))
-        return F.struct(against.alias("against"), label.alias("label"))
-
-    return bind(
-        F.array_min(F.transform(F.array_distinct(labels), standing)),
-        lambda best: F.struct(
-            best["label"].alias("label"), (F.size(labels) - best["against"]).alias("votes")
-        ),
-    )
+    standing = "choice -> struct(size(array_remove(ballots, choice)) AS against, choice)"
+    best = f"array_min(transform(array_distinct(ballots), {standing}))"
+    result = "struct(best.choice AS label, size(ballots) - best.against AS votes)"
+    return let("ballots", labels, let("best", best, result))

@@ -1,9 +1,6 @@
-"""Cosine similarity of two texts' term counts, kept in whole numbers until the last step.
-
-These functions take and return Spark SQL text, so that they can be nested inside the lambdas of
-other SQL expressions. Wrap the result in `expr` to get a column.
-"""
+"""Cosine similarity of two texts' term counts, kept in whole numbers until the last step."""
 
+from spanloom.functions.evaluation import let
 from spanloom.functions.text import PUNCTUATION_PATTERN, TERM_PATTERN, WORD_PATTERN
 
 # Up to this many comparisons, searching one array for each term of the other beats sorting both.
@@ -12,11 +9,6 @@ _MAX_DIRECT_COMPARISONS = 1024
 _MAX_BIGINT_NORMS = 10_000_000
 
 
-def let(name: str, value: str, body: str) -> str:
-    """Evaluate `value` once and call it `name` in `body`; the SQL form of `arrays.bind`."""
-    return f"aggregate(array(), {value}, ({name}, _) -> {name}, {name} -> {body})"
-
-
 def _equal_pairs(a: str, b: str) -> str:
     """Count the pairs of equal values in two arrays, which is the dot product of their counts."""
     direct = f"aggregate({a}, 0L, (n, term) -> n + size({b}) - size(array_remove({b}, term)))"

@@ -8,7 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanloom.functions.arrays import majority, once
+from spanloom.functions.arrays import majority
+from spanloom.functions.evaluation import once
 from spanloom.models.interfaces import Encoder
 from spanloom.models.search import as_matrix, nearest_rows, search_exactly
 from spanloom.runtime.scratch import stage
@@ -59,7 +60,7 @@ class NeighbourModel:
 
     def vote(self, rows: DataFrame, text: Column) -> DataFrame:
         """Add `neighbours`, the winning `label` (the smallest on a tie) and its `votes`."""
-        voted = self.neighbours(rows, text).withColumn("vote", majority(F.col("neighbours.label")))
+        voted = self.neighbours(rows, text).withColumn("vote", F.expr(majority("neighbours.label")))
         return voted.select("*", "vote.*").drop("vote")
 
     def predict(self, rows: DataFrame, text: Column) -> DataFrame:

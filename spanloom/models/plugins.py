@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 from spanloom.columns import SPAN_SCHEMA
-from spanloom.functions.arrays import once
+from spanloom.functions.evaluation import once
 from spanloom.operators.hits import threshold_or_default
 from spanloom.runtime.sizing import collect_bounded, spread
 from spanloom.sources.settings import MAX_THEMES

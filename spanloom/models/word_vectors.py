@@ -1,14 +1,17 @@
 """Models that add up one vector per word: the built-in encoder and classifier."""
 
+import zlib
 from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanloom.functions.arrays import bind, divide_vector, lookup, softmax, unit_vector, vector_sum
+from spanloom.functions.arrays import divide_vector, softmax, unit_vector, vector_sum
+from spanloom.functions.evaluation import constant, let
 from spanloom.functions.text import lowered_tokens
 from spanloom.runtime.scratch import stage
+from spanloom.runtime.skew import join_skewed
 
 # The categories of `model_words.category_weights`, in the order that also settles ties.
 RECOMMEND_CATEGORIES = ("unsure", "yes", "no")
@@ -27,13 +30,13 @@ class WordVectors:
         split: Callable[[Column], Column] = lowered_tokens,
         max_inline_words: int = MAX_INLINE_WORDS,
     ):
-        self._table = table.select("word", F.col("vector").cast("array<double>"))
+        self._table = table.selectExpr("word", "cast(vector AS array<double>) AS vector")
         self._split = split
         self._max_inline_words = max_inline_words
 
     @classmethod
     def from_column(cls, words: DataFrame, column: str) -> "WordVectors":
-        return cls(words.select("word", F.col(column).alias("vector")))
+        return cls(words.withColumnRenamed(column, "vector"))
 
     @classmethod
     def read(
@@ -49,39 +52,53 @@ class WordVectors:
     def length(self) -> int:
         return len(next(iter(self._head.values()), ()))
 
-    def with_sum(
-        self, rows: DataFrame, text: Column, name: str, finish: Callable[[Column, Column], Column]
-    ) -> DataFrame:
-        """Add the column `name`: `finish(sum of vectors, number of known words)` of each text."""
+    def with_sums(self, rows: DataFrame, text: Column) -> DataFrame:
+        """Add each text's number of `known_tokens` and the `vector_total` of their vectors."""
         size = len(self._head)
-        if size > self._max_inline_words or size * self.length > MAX_INLINE_NUMBERS:
-            return self._with_sum_by_join(rows, text, name, finish)
-        vectors = F.transform(self._split(text), lookup(self._head, "array<double>"))
-        result = bind(
-            F.array_compact(vectors),
-            lambda known: finish(vector_sum(known, self.length), F.size(known)),
+        is_small = size <= self._max_inline_words and size * self.length <= MAX_INLINE_NUMBERS
+        return self._look_up(rows, text) if is_small else self._join(rows, text)
+
+    def _look_up(self, rows: DataFrame, text: Column) -> DataFrame:
+        # Spark searches a map from its first entry on, so a checksum picks one of many tiny maps.
+        maps: list[dict] = [{} for _ in range(len(self._head) // 2 + 1)]
+        for word, vector in self._head.items():
+            maps[zlib.crc32(word.encode()) % len(maps)][word] = vector
+        vector_of = f"word -> try_element_at(vocabulary[int(crc32(word) % {len(maps)})], word)"
+        sums = let(
+            "known",
+            f"array_compact(transform(text_words, {vector_of}))",
+            f"struct(array_size(known), {vector_sum('known', self.length)})",
+        )
+        inputs = {
+            "vocabulary": constant(maps, "array<map<string, array<double>>>"),
+            "text_words": self._split(text),
+        }
+        return (
+            rows.withColumns(inputs)
+            .selectExpr("*", f"{sums} AS sums")
+            .selectExpr("*", "inline(array(sums)) AS (known_tokens, vector_total)")
+            .drop("sums", *inputs)
         )
-        return rows.withColumn(name, F.when(F.isnotnull(text), result))
 
-    def _with_sum_by_join(
-        self, rows: DataFrame, text: Column, name: str, finish: Callable[[Column, Column], Column]
-    ) -> DataFrame:
+    def _join(self, rows: DataFrame, text: Column) -> DataFrame:
         rows = stage(rows.withColumn("summed_text", text), "texts")
-        sums = ", ".join(f"coalesce(sum(vector[{i}] * count), 0D)" for i in range(self.length))
-        results = (
-            rows.select("summed_text")
-            .dropna()
+        rows = rows.withColumn("digest", F.sha2("summed_text", 256))
+        totals = ", ".join(f"coalesce(sum(vector[{i}] * count), 0D)" for i in range(self.length))
+        sums = (
+            rows.select("digest", "summed_text")
             .distinct()
             .withColumn("word", F.explode_outer(self._split(F.col("summed_text"))))
-            .groupBy(F.sha2("summed_text", 256).alias("digest"), "word")
+            .groupBy("digest", "word")
             .count()
             .join(self._table, "word", "left")
             .groupBy("digest")
-            .agg(F.expr(f"array({sums}) total"), F.expr("int(sum(nvl2(vector, count, 0))) known"))
-            .select("digest", finish(F.col("total"), F.col("known")).alias(name))
+            .agg(
+                F.expr("int(sum(nvl2(vector, count, 0))) AS known_tokens"),
+                F.expr(f"array({totals}) AS vector_total"),
+            )
         )
-        same_text = F.sha2("summed_text", 256) == F.col("digest")
-        return rows.join(stage(results, "sums"), same_text, "left").drop("summed_text", "digest")
+        joined = join_skewed(rows, sums, "digest", "left")
+        return joined.drop("summed_text", "digest")
 
 
 class WordEncoder:
@@ -95,23 +112,17 @@ class WordEncoder:
     def from_model_words(cls, words: DataFrame) -> "WordEncoder":
         return cls(WordVectors.from_column(words, "embedding"))
 
-    def _scaled(self, total: Column, known: Column) -> Column:
-        if self._unit_length:
-            return unit_vector(total)
-        return divide_vector(total, F.greatest(known, F.lit(1)))
-
     def embed(self, rows: DataFrame, text: Column) -> DataFrame:
-        return self._vectors.with_sum(rows, text, "embedding", self._scaled)
+        return self.embed_counted(rows, text).drop("known_tokens")
 
     def embed_counted(self, rows: DataFrame, text: Column) -> DataFrame:
         """Like `embed`, and add `known_tokens`, the number of words behind each vector."""
-
-        def both(total: Column, known: Column) -> Column:
-            embedding = self._scaled(total, known)
-            return F.struct(known.alias("known_tokens"), embedding.alias("embedding"))
-
-        encoded = self._vectors.with_sum(rows, text, "encoded", both)
-        return encoded.select("*", F.inline(F.array("encoded"))).drop("encoded")
+        if self._unit_length:
+            embedding = unit_vector("vector_total")
+        else:
+            embedding = divide_vector("vector_total", "greatest(known_tokens, 1)")
+        summed = self._vectors.with_sums(rows, text)
+        return summed.withColumn("embedding", F.expr(embedding)).drop("vector_total")
 
 
 class WordClassifier:
@@ -126,10 +137,9 @@ class WordClassifier:
         return cls(WordVectors.from_column(words, "category_weights"))
 
     def categorise(self, rows: DataFrame, text: Column) -> DataFrame:
-        names = F.lit(self._categories).cast("array<string>")
-
-        def scores(total: Column, _: Column) -> Column:
-            sums = F.zip_with(names, total, lambda _, value: F.coalesce(value, F.lit(0.0)))
-            return F.map_from_arrays(names, softmax(sums))
-
-        return self._weights.with_sum(rows, text, "categories", scores)
+        no_weights = f"array_repeat(0D, {len(self._categories)})"
+        shares = F.expr(softmax("vector_total" if self._weights.length else no_weights))
+        scores = F.map_from_arrays(constant(self._categories, "array<string>"), shares)
+        summed = self._weights.with_sums(rows, text)
+        scored = summed.withColumn("categories", F.when(F.isnotnull("vector_total"), scores))
+        return scored.drop("known_tokens", "vector_total")

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanloom.columns import quoted
-from spanloom.functions.similarity import let, worded_alike, wording
+from spanloom.functions.evaluation import let
+from spanloom.functions.similarity import worded_alike, wording
 from spanloom.operators.overlaps.rules import (
     PROFILED,
     Relabelling,

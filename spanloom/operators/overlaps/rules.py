@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanloom.columns import END, START
-from spanloom.functions.arrays import once
+from spanloom.functions.evaluation import once
 from spanloom.functions.similarity import texts_alike
 from spanloom.functions.text import normalise, words
 from spanloom.models.interfaces import ThemePredictor

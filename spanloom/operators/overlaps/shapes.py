@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanloom.columns import END, START
-from spanloom.functions.arrays import once
 from spanloom.functions.cells import cell_of, cells_between
+from spanloom.functions.evaluation import once
 from spanloom.functions.similarity import has_terms, worded_alike, wording
 from spanloom.operators.overlaps.rules import beats, profile, touch
 from spanloom.runtime.scratch import stage

@@ -18,6 +18,7 @@ def classify_spans(spans: DataFrame, classifier: Classifier | None) -> DataFrame
     wanted = "theme_text != ''" + (" AND relevant = 1" if "relevant" in spans.columns else "")
     return (
         classifier.categorise(spans, F.expr(f"if({wanted}, theme_text, null)"))
-        .select(*spans.columns, top_entry("categories").alias("best"))
-        .select(*spans.columns, F.expr("best.key AS recommend"), F.expr("best.value AS confidence"))
+        .selectExpr("*", f"{top_entry('categories')} AS best")
+        .selectExpr("*", "best.key AS recommend", "best.value AS confidence")
+        .drop("categories", "best")
     )

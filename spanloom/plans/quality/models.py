@@ -161,8 +161,8 @@ def evaluate_neighbour_k(
         warehouse.neighbour_model()
         .neighbours(examples, F.col("theme_text"), max(counts))
         .withColumn("k", F.explode(F.lit(list(counts))))
-        .withColumn("voters", F.expr("slice(neighbours.label, 1, k)"))
-        .groupBy("k", "theme", majority(F.col("voters"))["label"].alias("predicted"))
+        .withColumn("predicted", F.expr(majority("slice(neighbours.label, 1, k)"))["label"])
+        .groupBy("k", "theme", "predicted")
         .agg(F.sum("count").alias("count"))
         .groupBy("k", "theme")
         .agg(

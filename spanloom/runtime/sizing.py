@@ -7,6 +7,8 @@ MAX_BROADCAST_ROWS = 500_000
 
 # Spark does not cut files into smaller pieces than this.
 _MIN_SPLIT_BYTES = 4 << 20
+# Less compressed input than this is not worth a task of its own.
+_MIN_TASK_BYTES = 64 << 10
 
 
 def collect_if_small(rows: DataFrame, max_rows: int) -> list[Row] | None:
@@ -29,18 +31,20 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(rows) if size <= max_rows else rows
 
 
-def _fills_all_cores(rows: DataFrame) -> bool:
+def _input_bytes(rows: DataFrame) -> int:
+    """Return Spark's own figure for the largest source of `rows`, without reading anything."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
-    return max(sizes) >= rows.sparkSession.sparkContext.defaultParallelism * _MIN_SPLIT_BYTES
+    return max(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition `rows` by `keys`, if any are given, ahead of work that is costly per row.
 
     Spark sizes partitions by their bytes, which leaves most cores idle on a small input. Such an
-    input gets one partition per core. A large one is not shuffled unless there are keys.
+    input gets up to one partition per core. A large one is not shuffled unless there are keys.
     """
-    if rows.isStreaming or _fills_all_cores(rows):
-        return rows.repartition(*keys) if keys else rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = 0 if rows.isStreaming else _input_bytes(rows)
+    if _MIN_TASK_BYTES < size < cores * _MIN_SPLIT_BYTES:
+        return rows.repartition(min(cores, size // _MIN_TASK_BYTES + 1), *keys)
+    return rows.repartition(*keys) if keys else rows

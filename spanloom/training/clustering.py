@@ -5,7 +5,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanloom.functions.arrays import constant, euclidean_distance
+from spanloom.functions.arrays import euclidean_distance
+from spanloom.functions.evaluation import constant
 from spanloom.runtime.scratch import stage_counted
 
 _ATTEMPTS = 5
@@ -54,7 +55,10 @@ def cluster_embeddings(rows: DataFrame, k: int, seed: int = 0) -> tuple[DataFram
         [cluster.asDict() for cluster in clusters],
         "array<struct<cluster int, size bigint, mean array<double>>>",
     )
-    own_mean = F.get(described, F.col("cluster"))["mean"]
-    assigned = rows.withColumn("cluster", _nearest(centres))
-    assigned = assigned.withColumn("distance", euclidean_distance("embedding", own_mean))
+    assigned = (
+        rows.withColumn("cluster", _nearest(centres))
+        .withColumn("own_mean", F.get(described, F.col("cluster"))["mean"])
+        .withColumn("distance", F.expr(euclidean_distance("embedding", "own_mean")))
+        .drop("own_mean")
+    )
     return assigned, rows.sparkSession.range(1, numPartitions=1).select(F.inline(described))

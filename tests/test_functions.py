@@ -81,16 +81,14 @@ def test_thresholds_compare_with_the_widened_score(spark):
 
 
 def test_ties_and_extremes_in_array_functions(spark):
-    row = spark.range(1).select(
-        arrays.top_entry(F.expr("map('z', 2D, 'a', 2D, 'b', 1D)")),
-        arrays.top_entry(F.expr("cast(map() AS map<string, double>)")),
-        arrays.majority(F.lit(["z", "z", "b", "b", "a"])),
-        arrays.softmax(F.lit([5000.0, 5000.0, -5000.0])),
-        arrays.unit_vector(F.lit([0.0, 0.0])),
-        arrays.lookup({"é": 1, "b": 2}, "int")(F.lit("é")),
-        arrays.lookup({}, "int")(F.lit("x")),
+    row = spark.range(1).selectExpr(
+        arrays.top_entry("map('z', 2D, 'a', 2D, 'b', 1D)"),
+        arrays.top_entry("cast(map() AS map<string, double>)"),
+        arrays.majority("array('z', 'z', 'b', 'b', 'a')"),
+        arrays.softmax("array(5000D, 5000D, -5000D)"),
+        arrays.unit_vector("array(0D, 0D)"),
     )
-    assert_same_rows(row, [(("z", 2.0), None, ("b", 2), [0.5, 0.5, 0.0], [0.0, 0.0], 1, None)])
+    assert_same_rows(row, [(("z", 2.0), None, ("b", 2), [0.5, 0.5, 0.0], [0.0, 0.0])])
 
 
 def test_path_kinds_agree_for_arguments_and_columns(spark):
