@@ -94,17 +94,15 @@ def settle(
     relabelling: Relabelling | None,
 ) -> DataFrame:
     """Set `relevant` to 0 for the losers, and give relabelled winners their `label` as `theme`."""
-    if within_themes:
-        unbeaten = Shapes(spans, [*scope, "theme"], cutoff_pct).unbeaten()
-        lost = f"unbeaten IS NULL AND {has_terms('theme_text')}"
-        spans = (
-            spans.join(unbeaten.withColumn("unbeaten", F.lit(True)), "place", "left")
-            .withColumn("relevant", F.expr(f"if({lost}, 0, relevant)"))
-            .drop("unbeaten")
-        )
     if relabelling is not None:
-        spans = settle_across_themes(spans, scope, cutoff_pct, relabelling)
-    return spans
+        return settle_across_themes(spans, scope, cutoff_pct, within_themes, relabelling)
+    unbeaten = Shapes(spans, [*scope, "theme"], cutoff_pct).unbeaten()
+    lost = f"unbeaten IS NULL AND {has_terms('theme_text')}"
+    return (
+        spans.join(unbeaten.withColumn("unbeaten", F.lit(True)), "place", "left")
+        .withColumn("relevant", F.expr(f"if({lost}, 0, relevant)"))
+        .drop("unbeaten")
+    )
 
 
 def clusters(spans: DataFrame, scope: Sequence[str], cutoff_pct: int) -> DataFrame:

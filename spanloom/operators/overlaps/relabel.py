@@ -38,70 +38,93 @@ def _edges(shapes: Shapes) -> DataFrame:
 
 
 def _meetings(members: DataFrame, edges: DataFrame, own_side: str, other_side: str) -> DataFrame:
-    """Pair each member on `own_side` of an edge with each cohort on its other side."""
+    """Pair each member on `own_side` of an edge with each cohort on its other side.
+
+    `cohort_theme` is the theme that all of the cohort have when they meet this member.
+    """
     cohorts = members.groupBy(F.struct("shape", "turned_at").alias("cohort")).agg(
         F.min("place").alias("cohort_first"), F.max("place").alias("cohort_last")
     )
     facing = edges.join(cohorts, F.expr(f"{other_side}.place = cohort.shape"))
-    return members.join(facing, F.expr(f"{own_side}.place = shape"))
-
+    met = members.join(facing, F.expr(f"{own_side}.place = shape"))
+    cohort_theme = theme_against(other_side, "cohort.turned_at", "place")
+    return met.withColumn("cohort_theme", F.expr(cohort_theme))
 
-def _with_partner(meetings: DataFrame, members: DataFrame) -> DataFrame:
-    """Add `partner`: the cohort's first member past the place `after`, which may be null."""
-    meetings = meetings.where("after IS NULL OR after < cohort_last")
-    plain = meetings.where("after IS NULL OR after < cohort_first")
-    plain = plain.withColumn("partner", F.col("cohort_first"))
-    amid = meetings.where("after >= cohort_first")
-    wanted, count = stage_counted(amid.select("cohort", "after").distinct(), "partner-lookups")
-    if not count:
-        return plain
 
+def _next_members(wanted: DataFrame, members: DataFrame) -> DataFrame:
+    """Add to each `cohort` and place `after` the `partner` that follows: a sliced as-of join."""
     lined_up = members.selectExpr("struct(shape, turned_at) AS cohort", "place", "1 AS member")
     lined_up = lined_up.unionByName(wanted.selectExpr("cohort", "after AS place", "0 AS member"))
     numbered = running_totals(lined_up, ["cohort"], ["place", F.desc("member")], "member")
-    partners = (
-        numbered.where("member = 0")
-        .selectExpr("cohort", "member_before", "place AS after")
-        .join(
-            numbered.where("member = 1").selectExpr("cohort", "member_before", "place AS partner"),
-            ["cohort", "member_before"],
-        )
-        .drop("member_before")
+    number = ["cohort", "member_before"]
+    asked = numbered.where("member = 0").selectExpr(*number, "place AS after")
+    answers = numbered.where("member = 1").selectExpr(*number, "place AS partner")
+    return asked.join(answers, number).drop("member_before")
+
+
+def _with_partner(meetings: DataFrame, members: DataFrame, *kept: str) -> DataFrame:
+    """Return `place`, `kept` and `partner`: the cohort's first member past `after`, if any."""
+    meetings, amid_cohort = stage_counted(
+        meetings.where("after IS NULL OR after < cohort_last")
+        .withColumn("partner", F.expr("if(after >= cohort_first, null, cohort_first)"))
+        .select("place", *kept, "cohort", "after", "partner"),
+        "meetings",
+        "partner IS NULL",
     )
-    return plain.unionByName(amid.join(partners, ["cohort", "after"]))
+    if not amid_cohort:
+        return meetings
+    unanswered = meetings.where("partner IS NULL").drop("partner")
+    partners = _next_members(unanswered.select("cohort", "after").distinct(), members)
+    answered = unanswered.join(partners, ["cohort", "after"])
+    return meetings.where("partner IS NOT NULL").unionByName(answered)
 
 
 def _turning_points(members: DataFrame, edges: DataFrame, relabelling: Relabelling) -> DataFrame:
     """Return `turns_at` for each place that turns, given when everything it beats turns."""
-    loser_theme = theme_against("loser", "cohort.turned_at", "place")
     # At equal length a span beats only later ones, which come too late if it has turned already.
     meetings = (
         _meetings(members, edges, "winner", "loser")
-        .where(relabelling.turns("winner", "loser", loser_theme))
+        .where(relabelling.turns("winner", "loser", "cohort_theme"))
         .where("NOT tie OR turned_at IS NULL OR turned_at > place")
         .withColumn("after", F.expr("if(tie, place, null)"))
     )
     return _with_partner(meetings, members).groupBy("place").agg(F.min("partner").alias("turns_at"))
 
 
-def _defeated(members: DataFrame, edges: DataFrame) -> DataFrame:
-    """Return the `place` of each span that meets a stronger one while their themes differ."""
-    winner_theme = theme_against("winner", "cohort.turned_at", "place")
-    # A winner with the span's own theme can defeat it only after the span has turned.
-    meetings = _meetings(members, edges, "loser", "winner").withColumn(
-        "after", F.expr(f"if({winner_theme} = loser.theme, turned_at, null)")
+def _defeated(members: DataFrame, edges: DataFrame, within_themes: bool) -> DataFrame:
+    """Return the `place` of each span that meets a stronger one while their themes differ.
+
+    With `within_themes`, also of each that meets a stronger one of the theme it started with. All
+    later copies do, so then only first copies need to meet anything.
+    """
+    later_copy = F.expr("place != shape" if within_themes else "false")
+    loses_anyway = "winner.theme = loser.theme" if within_themes else "false"
+    meetings = (
+        _meetings(members, edges, "loser", "winner")
+        .where(~later_copy)
+        .selectExpr(
+            "*",
+            f"{loses_anyway} OR cohort_theme != loser.theme AS loses_unturned",
+            f"{loses_anyway} OR cohort_theme != loser.label AS loses_turned",
+        )
+        .where("loses_unturned OR (loses_turned AND turned_at IS NOT NULL)")
+        .withColumn("after", F.expr("if(loses_unturned, null, turned_at)"))
     )
     return (
-        _with_partner(meetings, members)
-        .where(f"{winner_theme} != {theme_against('loser', 'turned_at', 'partner')}")
-        .where("NOT tie OR partner < place")
+        _with_partner(meetings, members, "turned_at", "tie", "loses_turned")
+        .where("if(turned_at < partner, loses_turned, true) AND (NOT tie OR partner < place)")
         .select("place")
         .distinct()
+        .union(members.where(later_copy).select("place"))
     )
 
 
 def settle_across_themes(
-    spans: DataFrame, scope: Sequence[str], cutoff_pct: int, relabelling: Relabelling
+    spans: DataFrame,
+    scope: Sequence[str],
+    cutoff_pct: int,
+    within_themes: bool,
+    relabelling: Relabelling,
 ) -> DataFrame:
     """Set `relevant` to 0 for the losers, and give relabelled winners their `label` as `theme`."""
     labelled = stage(spans.withColumn("label", F.coalesce("label", "theme")), "labelled-spans")
@@ -124,14 +147,11 @@ def settle_across_themes(
             "changed",
         )
 
+    defeated = _defeated(members, edges, within_themes).withColumn("lost", F.lit(True))
     return (
         labelled.join(members.select("place", "turned_at"), "place", "left")
-        .join(_defeated(members, edges).withColumn("lost", F.lit(True)), "place", "left")
-        .withColumns(
-            {
-                "theme": F.nvl2("turned_at", "label", "theme"),
-                "relevant": F.expr("if(lost, 0, relevant)"),
-            }
-        )
+        .join(defeated, "place", "left")
+        .withColumn("theme", F.nvl2("turned_at", "label", "theme"))
+        .withColumn("relevant", F.expr("if(lost, 0, relevant)"))
         .select(*spans.columns)
     )

@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from spanloom.columns import END, START
 from spanloom.functions.cells import cell_of, cells_between
 from spanloom.functions.evaluation import once
-from spanloom.functions.similarity import has_terms, worded_alike, wording
+from spanloom.functions.similarity import worded_alike, wording
 from spanloom.operators.overlaps.rules import beats, profile, touch
 from spanloom.runtime.scratch import stage
 from spanloom.runtime.session import shuffle_partitions
+from spanloom.runtime.sizing import spread
 
 # A longer text is not repeated under each of its terms. It gets the empty term instead, under
 # which it meets everything in its cells.
@@ -84,8 +85,9 @@ class Shapes:
         extra = [name for name in alike if name != "theme"]
         span = profile(f"{wording('theme_text')} AS wording", "copies", "last_place", *extra)
         self.table = stage(
-            distinct.where(has_terms("theme_text"))
-            .selectExpr(*self._identity, f"{span} AS span")
+            spread(distinct)
+            .select(*self._identity, once(F.expr(span)).alias("span"))
+            .where("span.wording.squared_norm > 0")
             .selectExpr("*", f"{_key_terms(cutoff_pct)} AS key_terms"),
             "shapes",
         )

@@ -10,7 +10,7 @@ from spanloom.operators.requests import accepted_runs
 from spanloom.operators.scoring import Steps, score_comments
 from spanloom.operators.selection import EXPORT_CAP, select_as_requested, with_text
 from spanloom.plans.warehouse import Warehouse
-from spanloom.runtime.scratch import scratch_path, stage, stage_counted
+from spanloom.runtime.scratch import scratch_path, stage, stage_counted, transient_scratch
 from spanloom.runtime.skew import join_skewed
 from spanloom.sources.stores import ScoringLedger, SnapshotTable
 from spanloom.sources.tables import SCHEMAS
@@ -86,7 +86,8 @@ def resume_stopped_runs(
     """Finish the runs that timed out or were aborted, and count what each still needed.
 
     A run's export is rebuilt as of its request, less the comments logged under its id. The new
-    spans go to `spans` with their `run_id`; progress goes to `done` after every portion.
+    spans go to `spans` with their `run_id`; progress goes to `done` after every portion. A comment
+    that several runs lack is annotated once for all of them.
     """
     warehouse = Warehouse(spark, data_dir)
     task = ["request_id", "run_id", KEY]
@@ -117,9 +118,11 @@ def resume_stopped_runs(
 
     portions = math.ceil(waiting / comments_per_commit)
     for portion in range(portions):
-        batch = due.where(F.col("waiting") & (F.pmod(F.xxhash64(*task), portions) == portion))
-        texts = with_text(batch, warehouse.comments)
-        ledger.commit(score_comments(texts, warehouse.annotator(), Steps(), task), done=batch)
+        batch = due.where(F.col("waiting") & (F.pmod(F.xxhash64(KEY), portions) == portion))
+        texts = with_text(batch.select(KEY).distinct(), warehouse.comments)
+        with transient_scratch(spark):
+            spans = score_comments(texts, warehouse.annotator(), Steps())
+            ledger.commit(join_skewed(batch, spans, KEY), done=batch)
 
     comment_counts = due.groupBy("request_id").agg(
         F.expr("count(*) AS due_comments"),

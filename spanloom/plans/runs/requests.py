@@ -5,12 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from spanloom.operators.notifications import summarise_states
 from spanloom.operators.requests import RUN_COLUMNS, check_requests
 from spanloom.plans.warehouse import Warehouse
-from spanloom.runtime.scratch import scratch_path, stage_counted
+from spanloom.runtime.scratch import scratch_path, stage
+from spanloom.runtime.session import overridden
+from spanloom.runtime.sizing import spread
 from spanloom.sources.stores import AppendTable
 
 # Stands for the root of the data lake until the caller names the real one.
 PLACEHOLDER_LAKE = "s3://lake.invalid"
 
+# JSON allows an object to repeat a name; by default Spark's parser takes that for an error.
+_LAST_OF_REPEATED_NAMES = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 
 def accept_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the waiting requests and fill in their defaults; refused ones keep their verdict."""
@@ -30,7 +35,8 @@ def run_notifications(
     """
     output_dir = output_dir or scratch_path(spark, "notifications")
     requests = Warehouse(spark, data_dir).requests
-    summaries = summarise_states(requests, lake_root)
+    with overridden(spark, _LAST_OF_REPEATED_NAMES):
+        summaries = stage(summarise_states(spread(requests), lake_root), "summaries")
     recorded = AppendTable(spark, f"{output_dir}/run_summaries", summaries.schema)
     set_aside = AppendTable(
         spark, f"{output_dir}/unusable_states", "request_id bigint, ok boolean, final_state string"
@@ -40,9 +46,8 @@ def run_notifications(
         unusable = set_aside.read().drop("final_state")
         return recorded.read().unionByName(unusable, allowMissingColumns=True)
 
-    unrecorded = summaries.join(both_tables(), "request_id", "left_anti")
-    new, count = stage_counted(unrecorded, "summaries")
-    if count:
+    new = summaries.join(both_tables(), "request_id", "left_anti")
+    if not new.isEmpty():
         recorded.write(new.where("ok"))
         set_aside.write(new.where("NOT ok").join(requests, "request_id"))
     return both_tables()

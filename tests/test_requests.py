@@ -29,6 +29,7 @@ STATES = [
 ]
 GOOD = json.dumps(STATES[0])
 STATE_TEXTS = [*map(json.dumps, STATES), GOOD[:-2], f"{GOOD} x", f"{GOOD}]", f"{GOOD},1", "", None]
+STATE_TEXTS.append(GOOD.replace('"Payload"', '"email"'))
 
 
 def first_present(node, *paths):
