@@ -12,24 +12,24 @@ from pyspark.sql import SparkSession
 
 from spanloom.columns import TEXT
 from spanloom.models import neural
+from spanloom.models.interfaces import Annotator
 from spanloom.models.word_spans import WordAnnotator
 from spanloom.operators.overlaps import Relabelling
 from spanloom.operators.scoring import Steps
+from spanloom.operators.selection import EXPORT_CAP
 from spanloom.plans.catalog import all_plans
 from spanloom.plans.runs.files import score_files
 from spanloom.plans.runs.scoring import serve_request
 from spanloom.plans.warehouse import Warehouse
+from spanloom.runtime.filesystem import read_text
 from spanloom.runtime.session import get_session
 from spanloom.sources.files import write_file
 from spanloom.sources.settings import is_available, read_exclusions, read_themes
+from spanloom.sources.source_queries import sql_source
+from spanloom.sources.tables import register_views
 from spanloom.sources.uploads import NA_VALUES
 
 
-def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
-    summary = serve_request(spark, args.data_dir, args.lake, args.up_id, args.run_date, args.run_id)
-    print(json.dumps(summary.asDict(), default=str, indent=2))
-
-
 def _trained_steps(spark: SparkSession, args: argparse.Namespace) -> Steps:
     steps = Steps()
     if is_available(spark, "classification", args.classifier):
@@ -40,7 +40,7 @@ def _trained_steps(spark: SparkSession, args: argparse.Namespace) -> Steps:
     return steps
 
 
-def _score(spark: SparkSession, args: argparse.Namespace) -> None:
+def _models(spark: SparkSession, args: argparse.Namespace) -> tuple[Annotator, Steps]:
     themes = read_themes(spark, args.models, args.thresholds)
     if args.word_models:
         warehouse = Warehouse(spark, args.word_models)
@@ -49,11 +49,26 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     else:
         annotator = neural.spacy_annotator(themes, args.load_mode)
         steps = Steps() if args.skip_models else _trained_steps(spark, args)
+    return annotator, replace(steps, exclusions=read_exclusions(spark, args.exclusions))
+
+
+def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
+    annotator, steps = _models(spark, args) if args.models else (None, None)
+    source = None
+    if args.source_sql:
+        register_views(spark, args.data_dir)
+        source = sql_source(read_text(spark, args.source_sql))
+    request = {"up_id": args.up_id, "run_date": args.run_date, "run_id": args.run_id}
+    options = {"source": source, "annotator": annotator, "steps": steps, "cap": args.cap}
+    summary = serve_request(spark, args.data_dir, args.lake, **request, **options)
+    print(json.dumps(summary.asDict(), default=str, indent=2))
+
+
+def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     _, written = score_files(
         spark,
         args.output,
-        annotator,
-        replace(steps, exclusions=read_exclusions(spark, args.exclusions)),
+        *_models(spark, args),
         input_file=args.file,
         input_folder=args.folder,
         schema=args.schema,
@@ -68,19 +83,31 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run_plan(spark: SparkSession, args: argparse.Namespace) -> None:
     plan = all_plans()[args.name]
-    accepted = inspect.signature(plan).parameters
+    accepted = inspect.signature(plan).parameters.keys() & {"output_dir", "check_date"}
     if args.output_dir and "output_dir" not in accepted:
         raise SystemExit(f"{args.name} keeps no files of its own; use --result to save its rows")
-    options = {
-        name: getattr(args, name) for name in ("output_dir", "check_date") if name in accepted
-    }
-    result = plan(spark, args.data_dir, **options)
+    result = plan(spark, args.data_dir, **{name: getattr(args, name) for name in accepted})
     if args.result:
         print(f"Wrote {write_file(result, args.result)} rows to {args.result}")
     else:
         result.show()
 
 
+def _add_model_options(parser: argparse.ArgumentParser, required: bool) -> None:
+    note = None if required else "These apply only with --models; else the tables' models are used."
+    models = parser.add_argument_group("models", note)
+    models.add_argument("--models", required=required, help="JSON object from theme to model")
+    models.add_argument("--thresholds", help="JSON object from theme to threshold")
+    models.add_argument("--exclusions", help="text file of span texts to ignore")
+    models.add_argument("--load-mode", choices=["sequential", "all"], default="sequential")
+    models.add_argument("--word-models", help="use the built-in models from this folder's tables")
+    models.add_argument("--classifier", help="spaCy text categoriser, as folder or archive")
+    models.add_argument("--neighbours", help="saved scikit-learn neighbour model")
+    models.add_argument("--label-encoder", help="its saved label encoder")
+    models.add_argument("--encoder", default=neural.DEFAULT_SENTENCE_ENCODER)
+    models.add_argument("--skip-models", action="store_true", help="no classifier, no neighbours")
+
+
 def _add_run(parser: argparse.ArgumentParser) -> None:
     parser.set_defaults(action=_serve)
     parser.add_argument("--data-dir", required=True, help="folder with the tables")
@@ -88,6 +115,9 @@ def _add_run(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--up-id", required=True, help="the organisation")
     parser.add_argument("--run-date", help="yyyy-mm-dd; today by default")
     parser.add_argument("--run-id", help="generated by default")
+    parser.add_argument("--cap", type=int, default=EXPORT_CAP, help="most comments to export")
+    parser.add_argument("--source-sql", help="file with a query using :up_id, :run_date and :cap")
+    _add_model_options(parser, required=False)
 
 
 def _add_score(parser: argparse.ArgumentParser) -> None:
@@ -97,26 +127,11 @@ def _add_score(parser: argparse.ArgumentParser) -> None:
     source.add_argument("--folder", help="a folder of Parquet and CSV files")
     parser.add_argument("--output", required=True, help="folder to write; CSV if it ends in .csv")
     parser.add_argument("--replace", action="store_true", help="write over earlier output")
-
-    reading = parser.add_argument_group("reading")
-    reading.add_argument("--text-col", default=TEXT)
-    reading.add_argument("--schema", help="column types, as in 'id bigint, text string'")
-    reading.add_argument("--recursive", action="store_true", help="read subfolders too")
-    reading.add_argument("--na-as-null", action="store_true", help="read 'NA' and its like as null")
-
-    spans = parser.add_argument_group("span models")
-    spans.add_argument("--models", required=True, help="JSON object from theme to model")
-    spans.add_argument("--thresholds", help="JSON object from theme to threshold")
-    spans.add_argument("--exclusions", help="text file of span texts to ignore")
-    spans.add_argument("--load-mode", choices=["sequential", "all"], default="sequential")
-    spans.add_argument("--word-models", help="use the built-in models from this folder's tables")
-
-    finishing = parser.add_argument_group("optional models")
-    finishing.add_argument("--classifier", help="spaCy text categoriser, as folder or archive")
-    finishing.add_argument("--neighbours", help="saved scikit-learn classifier")
-    finishing.add_argument("--label-encoder", help="its saved label encoder")
-    finishing.add_argument("--encoder", default=neural.DEFAULT_SENTENCE_ENCODER)
-    finishing.add_argument("--skip-models", action="store_true", help="use none of these")
+    parser.add_argument("--text-col", default=TEXT)
+    parser.add_argument("--schema", help="column types, as in 'id bigint, text string'")
+    parser.add_argument("--recursive", action="store_true", help="read subfolders too")
+    parser.add_argument("--na-as-null", action="store_true", help="read 'NA' and its like as null")
+    _add_model_options(parser, required=True)
 
 
 def _add_plan(parser: argparse.ArgumentParser) -> None:

@@ -18,31 +18,35 @@ def euclidean_distance(one: str, other: str) -> str:
 
 
 def divide_vector(vector: str, divisor: str) -> str:
-    return let("divisor", divisor, f"transform({vector}, x -> x / divisor)")
+    return let(divisor=divisor, result=f"transform({vector}, x -> x / divisor)")
 
 
 def unit_vector(vector: str) -> str:
     """Scale to length 1; the zero vector stays as it is."""
     scaled = divide_vector("unscaled", f"greatest({vector_length('unscaled')}, 1e-300)")
-    return let("unscaled", vector, scaled)
+    return let(unscaled=vector, result=scaled)
 
 
 def softmax(values: str) -> str:
     """Turn values into shares that add up to 1, without overflow however large they are."""
-    shares = divide_vector("powers", "aggregate(powers, 0D, (a, b) -> a + b)")
-    powers = "transform(logits, x -> exp(x - array_max(logits)))"
-    return let("logits", values, let("powers", powers, shares))
+    return let(
+        logits=values,
+        powers="transform(logits, x -> exp(x - array_max(logits)))",
+        result=divide_vector("powers", "aggregate(powers, 0D, (a, b) -> a + b)"),
+    )
 
 
 def top_entry(scores: str) -> str:
     """Return struct(key, value) of a map's greatest value, the first on a tie, else null."""
     position = "int(array_position(entries.value, array_max(entries.value)))"
-    return let("entries", f"map_entries({scores})", f"get(entries, {position} - 1)")
+    return let(entries=f"map_entries({scores})", result=f"get(entries, {position} - 1)")
 
 
 def majority(labels: str) -> str:
     """Return struct(label, votes) of an array's most frequent value, the smallest on a tie."""
     standing = "choice -> struct(size(array_remove(ballots, choice)) AS against, choice)"
-    best = f"array_min(transform(array_distinct(ballots), {standing}))"
-    result = "struct(best.choice AS label, size(ballots) - best.against AS votes)"
-    return let("ballots", labels, let("best", best, result))
+    return let(
+        ballots=labels,
+        best=f"array_min(transform(array_distinct(ballots), {standing}))",
+        result="struct(best.choice AS label, size(ballots) - best.against AS votes)",
+    )

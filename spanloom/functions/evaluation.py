@@ -6,13 +6,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def let(name: str, value: str, body: str) -> str:
-    """In SQL, evaluate `value` once and call it `name` in `body`.
+def let(*, result: str, **values: str) -> str:
+    """In SQL, evaluate each of `values` once, under its name; later ones may use earlier ones.
 
     Spark does not share subexpressions inside lambdas, so a costly value used there would be
-    recomputed for every array element. A fold over nothing hands its start value to `body`.
+    recomputed for every array element. A fold over nothing just hands on its start value.
     """
-    return f"aggregate(array(), {value}, ({name}, _) -> {name}, {name} -> {body})"
+    for name, value in reversed(values.items()):
+        result = f"aggregate(array(), {value}, ({name}, _) -> {name}, {name} -> {result})"
+    return result
 
 
 def once(value: Column) -> Column:

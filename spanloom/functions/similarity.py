@@ -39,13 +39,15 @@ def has_terms(text: str) -> str:
 def wording(text: str) -> str:
     """Prepare a text for comparison: struct(words, terms, squared_norm) of its normal form."""
     words = f"regexp_extract_all(normal, r'{WORD_PATTERN}', 0)"
-    parts = f"""struct(
-        if(normal = array_join(terms, ' '), terms, {words}) AS words,
-        terms,
-        {_equal_pairs("terms", "terms")} AS squared_norm
-    )"""
-    terms = f"regexp_extract_all(normal, r'{TERM_PATTERN}', 0)"
-    return let("normal", _normalised(text), let("terms", terms, parts))
+    return let(
+        normal=_normalised(text),
+        terms=f"regexp_extract_all(normal, r'{TERM_PATTERN}', 0)",
+        result=f"""struct(
+            if(normal = array_join(terms, ' '), terms, {words}) AS words,
+            terms,
+            {_equal_pairs("terms", "terms")} AS squared_norm
+        )""",
+    )
 
 
 def cosine(a: str, b: str) -> str:
@@ -63,7 +65,7 @@ def cosine_exceeds(a: str, b: str, percent: int | str) -> str:
         for one in ("1L", "cast(1 AS decimal(38))")
     )
     fits = f"{norm_a} + {norm_b} <= {_MAX_BIGINT_NORMS}"
-    return let("dot", dot, f"if({fits}, {in_bigint}, {in_decimal})")
+    return let(dot=dot, result=f"if({fits}, {in_bigint}, {in_decimal})")
 
 
 def worded_alike(a: str, b: str, percent: int) -> str:
@@ -73,4 +75,4 @@ def worded_alike(a: str, b: str, percent: int) -> str:
 
 def texts_alike(a: str, b: str, percent: int) -> str:
     """`worded_alike` for two plain texts."""
-    return let("one", wording(a), let("other", wording(b), worded_alike("one", "other", percent)))
+    return let(one=wording(a), other=wording(b), result=worded_alike("one", "other", percent))

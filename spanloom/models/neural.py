@@ -22,6 +22,7 @@ from spanloom.models.plugins import (
 
 # The span group that spaCy's span categoriser writes to by default.
 SPANS_KEY = "sc"
+# The pretrained encoder that a saved neighbour model is assumed to have been trained with.
 DEFAULT_SENTENCE_ENCODER = "paraphrase-MiniLM-L6-v2"
 
 

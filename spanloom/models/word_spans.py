@@ -51,26 +51,25 @@ class WordAnnotator:
 
     def _passing_runs(self, anchors: DataFrame) -> DataFrame:
         """One row per run that passes: `lead` unweighted tokens, the anchor, and `tail` more."""
-        reach = range(1, self._max_tokens)
-        before, after = (
-            [f"try_element_at({_weights_at(side * steps)}, theme)" for steps in reach]
-            for side in (-1, 1)
-        )
-        strong_enough = " OR ".join(f"{weight} >= threshold" for weight in ["weight", *after])
-        is_first = (f"(lead < {steps} OR {weight} IS NULL)" for steps, weight in zip(reach, before))
-        added = (f"if(tail < {steps}, 0, nvl({weight}, 0))" for steps, weight in zip(reach, after))
-        total = " + ".join(["weight", *added])
         shapes = ", ".join(
             f"struct({lead} AS lead, {tail} AS tail, {lead + 1 + tail} AS width)"
             for lead in range(self._max_tokens)
             for tail in range(self._max_tokens - lead)
         )
-        in_block = [f"first BETWEEN 0 AND {BLOCK_TOKENS - 1}", "first + width <= size(pieces)"]
+        may_pass = "weight >= threshold"
+        total = "weight"
+        is_own_run = f"first BETWEEN 0 AND {BLOCK_TOKENS - 1} AND first + width <= size(pieces)"
+        for steps in range(1, self._max_tokens):
+            before = f"try_element_at({_weights_at(-steps)}, theme)"
+            after = f"try_element_at({_weights_at(steps)}, theme)"
+            may_pass += f" OR {after} >= threshold"
+            total += f" + if(tail >= {steps}, coalesce({after}, 0), 0)"
+            is_own_run += f" AND (lead < {steps} OR {before} IS NULL)"
         return (
-            anchors.where(strong_enough)
+            anchors.where(may_pass)
             .selectExpr("*", f"inline(array({shapes}))")
             .selectExpr("*", "anchor - lead AS first", f"({total}) / width AS score")
-            .where(" AND ".join([*in_block, *is_first, "score >= threshold"]))
+            .where(f"{is_own_run} AND score >= threshold")
         )
 
     def annotate(self, rows: DataFrame, text: Column, keep: Sequence[str]) -> DataFrame:

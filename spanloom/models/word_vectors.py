@@ -65,9 +65,8 @@ class WordVectors:
             maps[zlib.crc32(word.encode()) % len(maps)][word] = vector
         vector_of = f"word -> try_element_at(vocabulary[int(crc32(word) % {len(maps)})], word)"
         sums = let(
-            "known",
-            f"array_compact(transform(text_words, {vector_of}))",
-            f"struct(array_size(known), {vector_sum('known', self.length)})",
+            known=f"array_compact(transform(text_words, {vector_of}))",
+            result=f"struct(array_size(known), {vector_sum('known', self.length)})",
         )
         inputs = {
             "vocabulary": constant(maps, "array<map<string, array<double>>>"),

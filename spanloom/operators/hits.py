@@ -7,6 +7,7 @@ from spanloom.columns import KEY
 from spanloom.functions.text import strip
 from spanloom.runtime.sizing import broadcast_if_small
 
+# The threshold of a theme for which none is configured.
 DEFAULT_THRESHOLD = 0.5
 
 # Themes that the configuration does not list share the last place in the running order.

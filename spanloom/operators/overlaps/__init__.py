@@ -97,12 +97,8 @@ def tally_pairs(
     Each side is a struct with `theme`, `text`, `wording`, the number of `copies` it stands for and
     `last_place`, which identifies it. `first_copy_loses` is false where only later copies lose.
     """
-
-    def single_pairs(spans: DataFrame, **options) -> DataFrame:
-        return compact.pairs(spans, **options).selectExpr("*", "1L pairs", "true first_copy_loses")
-
     options = {"cutoff_pct": cutoff_pct, "same_theme_only": same_theme_only}
-    return _run(groups, order, single_pairs, crowded.tally, **options)
+    return _run(groups, order, compact.tally, crowded.tally, **options)
 
 
 def sweep_cutoffs(groups: SpanGroups, order: Column, cutoff_pcts: Sequence[int]) -> DataFrame:

@@ -1,8 +1,6 @@
-"""Overlaps in groups of checked, bounded size: one shuffle, then array expressions.
+"""Overlaps in groups of checked, bounded size, as folds over each group's `duels`.
 
-A group becomes one row with two arrays. `spans` holds the profiles sorted by start offset.
-`duels` holds the overlapping pairs as struct(winner, loser) of indexes into it. They are found by
-a sweep that compares a span only with those that start inside it.
+See `nesting` for the arrays `spans` and `duels` that every expression here works on.
 """
 
 from collections.abc import Sequence
@@ -10,99 +8,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spanloom.columns import quoted
 from spanloom.functions.evaluation import let
-from spanloom.functions.similarity import worded_alike, wording
-from spanloom.operators.overlaps.rules import (
-    PROFILED,
-    Relabelling,
-    beats,
-    overlap,
-    profile,
-    rank,
-    theme_against,
-    touch,
-)
-from spanloom.runtime.sizing import spread
+from spanloom.operators.overlaps.nesting import nest, searchable, unnested_columns
+from spanloom.operators.overlaps.rules import PROFILED, Relabelling, overlap, rank, theme_against
 
 _WINNER = "spans[duel.winner]"
 _LOSER = "spans[duel.loser]"
 _NO_INDEXES = "array_repeat(int(null), size(spans))"
 
-# Binary search for the last span that starts no later than span i ends.
-_LAST_REACHED = """if(
-    get(spans, i + 1).start <= span.end,
-    aggregate(
-        sequence(int(log2(size(spans))), 0, -1),
-        i,
-        (j, bit) -> if(get(spans, j + (1 << bit)).start <= span.end, j + (1 << bit), j)
-    ),
-    i
-)"""
+# The themes with which two spans meet. `turned_by` has, for each span, the index of the loser
+# that made it take its label, or null.
+_WINNER_THEME = theme_against(
+    _WINNER, "get(spans, turned_by[duel.winner]).place", f"{_LOSER}.place"
+)
+_LOSER_THEME = theme_against(_LOSER, "get(spans, turned_by[duel.loser]).place", f"{_WINNER}.place")
 
 
-def _put(values: str, index: str, value: str) -> str:
+def _with_element(values: str, index: str, value: str) -> str:
     after = f"slice({values}, {index} + 2, size({values}))"
     return f"concat(slice({values}, 1, {index}), array({value}), {after})"
 
 
-def _to_search(indexes: str) -> str:
-    """Shorten a long list of indexes before it is searched once for every span."""
-    return let("listed", indexes, "if(size(listed) > 64, array_distinct(listed), listed)")
-
-
 def _sorted_by(duels: str, key: str) -> str:
     return f"sort_array(transform({duels}, duel -> struct({key}, duel))).duel"
 
 
-def _touching(same_theme_only: bool) -> str:
-    """Pair each `span` with the later `spans[j]` that start inside it, the stronger one first."""
-    same_theme = "span.theme = spans[j].theme" if same_theme_only else "true"
-    meets = f"j > i AND {same_theme} AND {touch('span', 'spans[j]')}"
-    return f"""flatten(transform(spans, (span, i) -> transform(
-        filter(sequence(i, {_LAST_REACHED}), j -> {meets}),
-        j -> if(
-            {beats("span", "spans[j]")},
-            struct(i AS winner, j AS loser),
-            struct(j AS winner, i AS loser)
-        )
-    )))"""
-
-
-def _nest(
-    spans: DataFrame,
-    scope: Sequence[str],
-    cutoff_pct: int,
-    *extra: str,
-    same_theme_only: bool = False,
-) -> DataFrame:
-    """Return one row per group with `spans`, `duels`, and the `wordings` of the spans that touch.
-
-    Collecting before the shuffle would not make the data smaller, so the plain rows are shuffled.
-    """
-    profiles = F.expr(f"sort_array(collect_list({profile(*extra)})) AS spans")
-    if_touched = f"(span, i) -> if(array_contains(touched, i), {wording('span.text')}, null)"
-    touched = _to_search("concat(touching.winner, touching.loser)")
-    wordings = let("touched", touched, f"transform(spans, {if_touched})")
-    alike = worded_alike("wordings[duel.winner]", "wordings[duel.loser]", cutoff_pct)
-    compared = f"struct(wordings, filter(touching, duel -> {alike}) AS duels)"
-    compared = let("touching", _touching(same_theme_only), let("wordings", wordings, compared))
-    nested = spread(spans, *scope).groupBy(*scope).agg(profiles)
-    return nested.selectExpr("*", f"{compared} AS compared").select(*scope, "spans", "compared.*")
-
-
-def _rest(spans: DataFrame, scope: Sequence[str]) -> str:
-    """Pack the columns that a profile lacks, so that `_unpacked` can rebuild the whole row."""
-    others = (quoted(name) for name in spans.columns if name not in (*PROFILED, *scope))
-    return f"struct({', '.join(others)}) AS rest"
-
-
-def _unpacked(spans: DataFrame, scope: Sequence[str], **replaced: str) -> list[str]:
-    values = {name: f"span.{field}" for name, field in PROFILED.items()}
-    values |= {name: quoted(name) for name in scope} | replaced
-    return [f"{values.get(c, f'span.rest.{quoted(c)}')} AS {quoted(c)}" for c in spans.columns]
-
-
 def pairs(
     spans: DataFrame, scope: Sequence[str], cutoff_pct: int, same_theme_only: bool = False
 ) -> DataFrame:
@@ -114,37 +44,34 @@ def pairs(
         return f"struct({', '.join(fields)}, wordings[duel.{side}] AS wording, {single}) AS {side}"
 
     sides = f"transform(duels, duel -> struct({described('winner')}, {described('loser')}))"
-    nested = _nest(spans, scope, cutoff_pct, same_theme_only=same_theme_only)
-    return nested.selectExpr(*scope, f"inline({sides})")
+    return nest(spans, scope, cutoff_pct, same_theme_only).selectExpr(*scope, f"inline({sides})")
 
 
-def _themes_in_duel() -> tuple[str, str]:
-    """The themes of a duel's winner and loser, given the `partners` at which spans turned."""
-    return (
-        theme_against(_WINNER, "get(spans, partners[duel.winner]).place", f"{_LOSER}.place"),
-        theme_against(_LOSER, "get(spans, partners[duel.loser]).place", f"{_WINNER}.place"),
-    )
+def tally(
+    spans: DataFrame, scope: Sequence[str], cutoff_pct: int, same_theme_only: bool
+) -> DataFrame:
+    """Count the pairs; without collapsed copies, each row stands for one."""
+    found = pairs(spans, scope, cutoff_pct, same_theme_only)
+    return found.selectExpr("*", "1L AS pairs", "true AS first_copy_loses")
 
 
-def _turning_partners(relabelling: Relabelling) -> str:
-    """For each span, the index of the loser that made it take its label, or null."""
+def _turned_by(relabelling: Relabelling) -> str:
+    """Fill in `turned_by`, visiting in span order the few duels whose winner might turn."""
     open_duels = f"filter(duels, duel -> {relabelling.may_turn(_WINNER, _LOSER)})"
-    _, loser_theme = _themes_in_duel()
-    return f"""aggregate(
-        {_sorted_by(open_duels, f"sort_array(array({_WINNER}.place, {_LOSER}.place))")},
-        {_NO_INDEXES},
-        (partners, duel) -> if(
-            partners[duel.winner] IS NULL AND {relabelling.turns(_WINNER, _LOSER, loser_theme)},
-            {_put("partners", "duel.winner", "duel.loser")},
-            partners
-        )
-    )"""
+    in_span_order = _sorted_by(open_duels, f"sort_array(array({_WINNER}.place, {_LOSER}.place))")
+    return f"""aggregate({in_span_order}, {_NO_INDEXES}, (turned_by, duel) -> if(
+        turned_by[duel.winner] IS NULL AND {relabelling.turns(_WINNER, _LOSER, _LOSER_THEME)},
+        {_with_element("turned_by", "duel.winner", "duel.loser")},
+        turned_by
+    ))"""
 
 
-def _verdicts(decisive_duels: str, theme: str) -> str:
-    verdict = f"struct(span, {theme} AS final_theme, array_contains(losers, i) AS lost)"
-    losers = _to_search(f"{decisive_duels}.loser")
-    return let("losers", losers, f"transform(spans, (span, i) -> {verdict})")
+def _verdicts(decisive_duels: str, final_theme: str) -> str:
+    verdict = f"struct(span, {final_theme} AS final_theme, array_contains(losers, i) AS lost)"
+    return let(
+        losers=searchable(f"{decisive_duels}.loser"),
+        result=f"transform(spans, (span, i) -> {verdict})",
+    )
 
 
 def settle(
@@ -156,20 +83,20 @@ def settle(
 ) -> DataFrame:
     """Set `relevant` to 0 for the losers, and give relabelled winners their `label` as `theme`."""
     if relabelling is None:
-        nested = _nest(spans, scope, cutoff_pct, _rest(spans, scope), same_theme_only=True)
-        verdicts = _verdicts("duels", "span.theme")
+        verdicts = _verdicts("duels", final_theme="span.theme")
     else:
-        nested = _nest(spans, scope, cutoff_pct, "label", _rest(spans, scope))
-        decisive = " != ".join(_themes_in_duel())
-        if within_themes:
-            decisive = f"{_WINNER}.theme = {_LOSER}.theme OR {decisive}"
-        final_theme = "nvl2(partners[i], span.label, span.theme)"
-        verdicts = _verdicts(f"filter(duels, duel -> {decisive})", final_theme)
-        verdicts = let("partners", _turning_partners(relabelling), verdicts)
-
+        loses_anyway = f"{_WINNER}.theme = {_LOSER}.theme" if within_themes else "false"
+        decisive = f"filter(duels, duel -> {loses_anyway} OR {_WINNER_THEME} != {_LOSER_THEME})"
+        verdicts = let(
+            turned_by=_turned_by(relabelling),
+            result=_verdicts(decisive, final_theme="nvl2(turned_by[i], span.label, span.theme)"),
+        )
     relevant = "if(lost, 0, span.rest.relevant)"
-    columns = _unpacked(spans, scope, theme="final_theme", relevant=relevant)
-    return nested.selectExpr(*scope, f"inline({verdicts})").selectExpr(*columns)
+    return (
+        nest(spans, scope, cutoff_pct, same_theme_only=relabelling is None)
+        .selectExpr(*scope, f"inline({verdicts})")
+        .selectExpr(*unnested_columns(spans, scope, theme="final_theme", relevant=relevant))
+    )
 
 
 def clusters(spans: DataFrame, scope: Sequence[str], cutoff_pct: int) -> DataFrame:
@@ -181,10 +108,10 @@ def clusters(spans: DataFrame, scope: Sequence[str], cutoff_pct: int) -> DataFra
     members = f"zip_with(spans, {cluster_ids}, (span, cluster_id) -> struct(span, cluster_id))"
     cluster = Window.partitionBy(*scope, "cluster_id")
     return (
-        _nest(spans, scope, cutoff_pct, _rest(spans, scope))
+        nest(spans, scope, cutoff_pct)
         .selectExpr(*scope, f"inline({members})")
         .select(
-            *map(F.expr, _unpacked(spans, scope)),
+            *map(F.expr, unnested_columns(spans, scope)),
             "cluster_id",
             F.count("*").over(cluster).alias("cluster_spans"),
             F.size(F.collect_set("span.theme").over(cluster)).alias("cluster_themes"),
@@ -196,41 +123,42 @@ def clusters(spans: DataFrame, scope: Sequence[str], cutoff_pct: int) -> DataFra
 
 def trace(spans: DataFrame, scope: Sequence[str], cutoff_pct: int) -> DataFrame:
     """Link each loser to its strongest defeater and follow the links by repeated doubling."""
-    defeater = "get(ranked, int(array_position(losers, i)) - 1).winner"
-    parents = let("losers", "ranked.loser", f"transform(spans, (span, i) -> {defeater})")
-    parents = let("ranked", _sorted_by("duels", rank(_WINNER)), parents)
-    ends = """aggregate(
-        sequence(1, int(log2(greatest(size(duels), 1))) + 1),
-        transform(parents, (parent, i) -> struct(nvl(parent, i) AS at, nvl2(parent, 1, 0) AS hops)),
-        (links, _) -> transform(
-            links, link -> struct(links[link.at].at, link.hops + links[link.at].hops AS hops)
-        )
-    )"""
-    traces = f"""transform({ends}, (link, i) -> struct(
-        spans[i].place AS span_id,
-        get(spans, parents[i]).place AS beaten_by,
-        spans[link.at].place AS survivor_id,
-        link.hops,
-        link.hops <= 1 OR {overlap("spans[i]", "spans[link.at]", cutoff_pct)} AS overlaps_survivor
-    ))"""
-    nested = _nest(spans, scope, cutoff_pct, same_theme_only=True)
-    return nested.selectExpr(f"inline({let('parents', parents, traces)})").where("hops > 0")
+    still_overlaps = overlap("spans[i]", "spans[link.at]", cutoff_pct)
+    traces = let(
+        ranked=_sorted_by("duels", rank(_WINNER)),
+        losers="ranked.loser",
+        parents="""transform(spans, (span, i) ->
+            get(ranked, int(array_position(losers, i)) - 1).winner
+        )""",
+        first_links="""transform(parents, (parent, i) ->
+            struct(nvl(parent, i) AS at, nvl2(parent, 1, 0) AS hops)
+        )""",
+        last_links="""aggregate(sequence(0, int(log2(size(duels) + 1))), first_links, (links, _) ->
+            transform(links, l -> struct(links[l.at].at, l.hops + links[l.at].hops AS hops))
+        )""",
+        result=f"""transform(last_links, (link, i) -> struct(
+            spans[i].place AS span_id,
+            get(spans, parents[i]).place AS beaten_by,
+            spans[link.at].place AS survivor_id,
+            link.hops,
+            link.hops <= 1 OR {still_overlaps} AS overlaps_survivor
+        ))""",
+    )
+    nested = nest(spans, scope, cutoff_pct, same_theme_only=True)
+    return nested.selectExpr(f"inline({traces})").where("hops > 0")
 
 
 def select_greedily(spans: DataFrame, scope: Sequence[str], cutoff_pct: int) -> DataFrame:
     """Go through the duels from the strongest winner down; only unblocked winners block."""
-    blockers = f"""aggregate(
-        {_sorted_by("duels", rank(_WINNER))},
-        {_NO_INDEXES},
-        (blockers, duel) -> if(
-            blockers[duel.winner] IS NULL AND blockers[duel.loser] IS NULL,
-            {_put("blockers", "duel.loser", "duel.winner")},
-            blockers
-        )
-    )"""
+    ranked = _sorted_by("duels", rank(_WINNER))
+    blockers = f"""aggregate({ranked}, {_NO_INDEXES}, (blockers, duel) -> if(
+        blockers[duel.winner] IS NULL AND blockers[duel.loser] IS NULL,
+        {_with_element("blockers", "duel.loser", "duel.winner")},
+        blockers
+    ))"""
     outcome = "(span, blocker) -> struct(span, get(spans, blocker).place AS blocked_by)"
     return (
-        _nest(spans, scope, cutoff_pct, _rest(spans, scope))
+        nest(spans, scope, cutoff_pct)
         .selectExpr(*scope, f"inline(zip_with(spans, {blockers}, {outcome}))")
-        .selectExpr(*_unpacked(spans, scope), "blocked_by")
+        .selectExpr(*unnested_columns(spans, scope), "blocked_by")
     )

@@ -16,6 +16,7 @@ from spanloom.functions.similarity import texts_alike
 from spanloom.functions.text import normalise, words
 from spanloom.models.interfaces import ThemePredictor
 
+# Two texts are worded alike if their cosine is strictly above this percentage.
 DEFAULT_CUTOFF_PCT = 70
 
 # The columns that a span's profile holds, with their names there.

@@ -58,6 +58,28 @@ def _salts(tasks: int) -> tuple[str, str]:
     return winners, f"array_append({visits}, {drawn})"
 
 
+def _large_blocks(entries: DataFrame) -> DataFrame:
+    """Return the blocks that need several `salts`, and whether they hold `many_reversed` spans."""
+    sizes = entries.groupBy("block").agg(
+        F.expr(f"ceil(count(*) / {SHAPES_PER_SALT}) AS salts"),
+        F.expr(f"count_if({_REVERSED}) > {SHAPES_PER_SALT} AS many_reversed"),
+    )
+    return stage(sizes.where("salts > 1"), "large-blocks")
+
+
+def _as_side(side: str, entries: DataFrame, large_blocks: DataFrame, salts: str) -> DataFrame:
+    """Repeat block entries under their salts, with columns named for one side of the join."""
+    own_names = {name: f"{side}_{name}" for name in ("block", "earlier_terms", "reach")}
+    # `once` keeps the profile whole: Spark 4.1 loses fields that it prunes below a semi join.
+    return (
+        entries.join(large_blocks, "block", "left")
+        .withColumn(f"{side}_salt", F.explode(F.expr(salts)))
+        .withColumn(side, once(F.col("span")))
+        .drop("span", "salts", "many_reversed")
+        .withColumnsRenamed(own_names)
+    )
+
+
 class Shapes:
     """The distinct spans of each group, without those that can overlap nothing.
 
@@ -130,27 +152,13 @@ class Shapes:
         )
 
     def _meet(self, how: str, precondition: Column) -> DataFrame:
+        """Join each shape, as `loser`, to the shapes of its blocks that overlap and beat it."""
         winners = self._entries("key_terms")
         losers = self._entries("array_union(key_terms, array(''))")
-        large_blocks = stage(
-            winners.groupBy("block")
-            .agg(
-                F.expr(f"ceil(count(*) / {SHAPES_PER_SALT}) AS salts"),
-                F.expr(f"count_if({_REVERSED}) > {SHAPES_PER_SALT} AS many_reversed"),
-            )
-            .where("salts > 1"),
-            "large-blocks",
-        )
+        large_blocks = _large_blocks(winners)
         winner_salts, loser_salts = _salts(shuffle_partitions(self.table.sparkSession))
-
-        def salted(entries: DataFrame, side: str, salts: str, *kept: str) -> DataFrame:
-            own = (f"{name} AS {side}_{name}" for name in ("block", "earlier_terms", "reach"))
-            return (
-                entries.join(large_blocks, "block", "left")
-                .selectExpr(*kept, "span", *own, f"explode({salts}) AS {side}_salt")
-                .withColumn(side, once(F.col("span")))
-                .drop("span")
-            )
+        winners = _as_side("winner", winners.drop(*self._scope), large_blocks, winner_salts)
+        losers = _as_side("loser", losers, large_blocks, loser_salts)
 
         # Under the first term that two shapes share, their squared cosine is at most the product
         # of their reaches; the margin keeps that cheap test on the safe side of rounding.
@@ -160,6 +168,5 @@ class Shapes:
             f"AND {touch('winner', 'loser')} AND {beats('winner', 'loser')}"
         )
         alike = F.expr(worded_alike("winner.wording", "loser.wording", self._cutoff_pct))
-        losers = salted(losers, "loser", loser_salts, *self._scope)
-        winners = salted(winners, "winner", winner_salts)
+        # A broadcast join would leave the losers where they are, and so undo the salting.
         return losers.join(winners.hint("merge"), candidates & precondition & alike, how)

@@ -57,25 +57,28 @@ def merge_retrained_spans(
     return table.read()
 
 
+def _fold_keys(entries: DataFrame) -> DataFrame:
+    latest = F.max(F.struct("last_scored_at", "last_run_id", "last_up_id"))
+    return (
+        entries.groupBy(KEY)
+        .agg(F.min("first_scored_at").alias("first_scored_at"), latest.alias("latest"))
+        .select(KEY, "first_scored_at", "latest.*")
+    )
+
+
 def upsert_log_batches(spark: SparkSession, batches: Sequence[DataFrame], path: str) -> DataFrame:
     """Fold batches of the scored log into a table with one row per comment and its latest run.
 
     Version n of the table holds batches 0 to n, so a restart goes on with the next batch. Merging
-    takes minima and maxima only; order, late rows and replays cannot change the outcome.
+    takes minima and maxima only; order, late rows and replays cannot change the outcome. Rows
+    that a batch does not touch are copied as they are.
     """
     table = SnapshotTable(spark, path, _SCORED_KEYS)
     for batch in batches[table.next_number() :]:
+        stored, keys = table.read(), batch.select(KEY).distinct()
         arrivals = batch.select(KEY, "scored_at", "scored_at", "run_id", "up_id")
-        table.write(
-            table.read()
-            .union(arrivals)
-            .groupBy(KEY)
-            .agg(
-                F.min("first_scored_at").alias("first_scored_at"),
-                F.max(F.struct("last_scored_at", "last_run_id", "last_up_id")).alias("latest"),
-            )
-            .select(KEY, "first_scored_at", "latest.*")
-        )
+        changed = _fold_keys(stored.join(keys, KEY, "left_semi").union(arrivals))
+        table.write(stored.join(keys, KEY, "left_anti").union(changed))
     return table.read()
 
 

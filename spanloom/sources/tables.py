@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spanloom.runtime.filesystem import exists
+
 _SPAN_FIELDS = (
     "theme_text string, theme_start_char int, theme_end_char int, "
     "theme_start_token int, theme_end_token int"
@@ -50,3 +52,10 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the table `<data_dir>/<name>.parquet`, which may be a file or a folder."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def register_views(spark: SparkSession, data_dir: str) -> None:
+    """Make the tables that exist in `data_dir` available to SQL under their names."""
+    for name in SCHEMAS:
+        if exists(spark, table_path(data_dir, name)):
+            read_table(spark, data_dir, name).createOrReplaceTempView(name)

@@ -10,9 +10,9 @@ TEXTS = [
     "So kind!! Very kind staff, thanks.",
     "kind kind kind kind staff... so so kind?",
     "Warmth everywhere, real Warmth",
-    "  \tRude and slow\r\nvery slow\x1f ",
-    "Love it 😀. kind 👩‍⚕️ staff ★ #1 🇬🇧",
-    "İYİ ΉΡΕΜΟΣ café 𝓀𝒾𝓃𝒹 候诊室 kind_staff don’t",
+    "  \tRude\xa0and\u2003slow\r\nvery slow\x1f ",
+    "Love it 😀. kind 👩\u200d⚕\ufe0f staff ★ #1 🇬🇧",
+    "İYİ ΉΡΕΜΟΣ cafe\u0301 𝓀𝒾𝓃𝒹 候诊室 kind_staff don’t",
     'He said "kind", then \\ left',
     "very kind staff and slow, rude desk. " * 70,
     "NA",
@@ -53,7 +53,7 @@ def model_tables() -> dict[str, list[tuple]]:
     points += [(warmth, "Warmth")] * 3 + [(points[0][0], "Speed"), (points[0][0], "Manners")]
     return {
         "theme_models": THEMES,
-        "exclusion_lines": [("FINE",), (" fine\t",), ("",), (" İYİ",), ("unused",)],
+        "exclusion_lines": [("FINE",), (" fine\t",), ("",), ("\xa0İYİ",), ("unused",)],
         "model_words": words,
         "theme_neighbours": [(100 - number, *point) for number, point in enumerate(points)],
     }

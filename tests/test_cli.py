@@ -25,6 +25,24 @@ def test_a_run_without_comments_succeeds(spark, awkward_dir, tmp_path, capsys):
     assert (summary["up_id"], summary["input_files"], summary["rows_written"]) == (12345, 0, 0)
 
 
+def test_a_run_with_its_own_query_and_themes(spark, awkward_dir, tmp_path, capsys):
+    (tmp_path / "models.json").write_text('{"Manners": "built-in"}')
+    (tmp_path / "source.sql").write_text(
+        "SELECT * FROM cleaned_comments WHERE comment_unique_key = :up_id LIMIT :cap"
+    )
+    main(
+        ["run", "--data-dir", awkward_dir, "--lake", f"{tmp_path}/lake", "--up-id", "3"]
+        + ["--source-sql", f"{tmp_path}/source.sql", "--models", f"{tmp_path}/models.json"]
+        + ["--word-models", awkward_dir, "--skip-models"]
+    )
+    scored = spark.read.parquet(json.loads(capsys.readouterr().out)["scored_folder"])
+    assert sorted(scored.select("theme_text", "score", "relevant", "recommend").collect()) == [
+        ("Rude", 1.0, 0, None),
+        ("Rude\xa0and", 0.5, 1, None),
+        ("very", 0.875, 1, None),
+    ]
+
+
 def test_running_a_report(spark, awkward_dir, tmp_path):
     report = ["plan", "source_quality_report", "--data-dir", awkward_dir]
     main([*report, "--result", f"{tmp_path}/report"])
