@@ -3,6 +3,25 @@
 from spanloom.functions.evaluation import let
 
 
+def sums_before(numbers: str, stride: int = 256) -> str:
+    """For each element of an integer array, add up those before it.
+
+    A fold that appends would copy its list at every step. This adds whole strides, then the rest.
+    """
+
+    def total(part: str) -> str:
+        return f"aggregate({part}, 0, (a, b) -> a + b)"
+
+    stride_sum = total(f"slice(numbers, s * {stride} + 1, {stride})")
+    whole_strides = total(f"slice(strides, 1, int(i div {stride}))")
+    remainder = total(f"slice(numbers, i - i % {stride} + 1, i % {stride})")
+    return let(
+        numbers=numbers,
+        strides=f"transform(sequence(0, int(size(numbers) div {stride})), s -> {stride_sum})",
+        result=f"transform(numbers, (number, i) -> {whole_strides} + {remainder})",
+    )
+
+
 def vector_sum(vectors: str, length: int) -> str:
     """Add up an array of vectors in double precision; no vectors give zeros."""
     add = "(so_far, next) -> zip_with(so_far, next, (a, b) -> a + b)"

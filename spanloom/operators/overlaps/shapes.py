@@ -93,9 +93,9 @@ class Shapes:
         self, spans: DataFrame, scope: Sequence[str], cutoff_pct: int, alike: Sequence[str] = ()
     ):
         self._spans = spans.selectExpr("*", f"struct(if({END} < {START}, place, null)) AS reversed")
-        self._scope = list(scope)
+        self._scope = list(dict.fromkeys(scope))
         self._cutoff_pct = cutoff_pct
-        self._identity = [*scope, *alike, START, END, "theme_text", "reversed"]
+        self._identity = list(dict.fromkeys([*scope, *alike, START, END, "theme_text", "reversed"]))
 
         distinct = self._spans.groupBy(*self._identity).agg(
             F.min("place").alias("place"),

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanloom.columns import END_TOKEN, KEY, START, START_TOKEN, TEXT
+from spanloom.functions.arrays import sums_before
 from spanloom.functions.text import lowered_tokens, spaced_tokens, strip_leading, tokens
 from spanloom.runtime.sizing import spread
 
@@ -26,13 +27,9 @@ def token_blocks(
     `lookahead` tokens of the next block. `words` adds the same tokens bare and in lower case.
     """
     firsts = f"sequence(0, greatest(size(pieces) - 1, 0), {BLOCK_TOKENS})"
-    block_before = f"slice(pieces, first - {BLOCK_TOKENS - 1}, {BLOCK_TOKENS})"
-    first_chars = f"""aggregate(
-        array_remove({firsts}, 0),
-        array(0),
-        (starts, first) ->
-            array_append(starts, element_at(starts, -1) + length(array_join({block_before}, '')))
-    )"""
+    block_chars = f"first -> length(array_join(slice(pieces, first + 1, {BLOCK_TOKENS}), ''))"
+    first_chars = sums_before(f"transform({firsts}, {block_chars})")
+    first_chars = f"if(size(pieces) <= {BLOCK_TOKENS}, array(0), {first_chars})"
     lists = {"pieces": spaced_tokens("text")}
     if words:
         lists["words"] = lowered_tokens("text")

@@ -115,6 +115,14 @@ def test_late_spans_change_verdicts_and_lose_to_old_losers(spark, land, awkward_
     assert verdicts_after(*late) == {1: 1, 2: 0, 3: 0, 4: 1}
 
 
+def test_a_comment_that_floods_the_stream_is_settled_too(spark, land, awkward_dir, tmp_path):
+    job = OverlapResolution(spark, f"{tmp_path}/job")
+    flood = land("span_candidates", *(candidate(number, "so kind", 0) for number in range(400)))
+    job.start(flood, Warehouse(spark, awkward_dir).themes).awaitTermination()
+    verdicts = job.result().select("span_id", "relevant")
+    assert_same_rows(verdicts, [(number, int(number == 0)) for number in range(400)])
+
+
 def test_late_rows_count_for_their_own_day(spark, land, awkward_dir, tmp_path):
     warehouse = Warehouse(spark, awkward_dir)
     settings = warehouse.themes, warehouse.exclusions
