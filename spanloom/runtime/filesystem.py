@@ -20,6 +20,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return filesystem.isDirectory(hadoop_path)
 
 
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """Return a path from the root of its file system, without scheme or host."""
+    filesystem, hadoop_path = _locate(spark, path)
+    return filesystem.makeQualified(hadoop_path).toUri().getPath()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """List the paths that match a glob pattern."""
     filesystem, hadoop_path = _locate(spark, pattern)

@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -19,12 +19,9 @@ from spanloom.runtime import filesystem
 from spanloom.runtime.scratch import stage
 from spanloom.runtime.sizing import collect_bounded
 
-PARQUET_ROW_ID = "struct(_metadata.file_path AS file, _metadata.row_index AS row)"
-NO_ROW_ID = "cast(null AS struct<file string, row bigint>)"
-
 _PARQUET_NAMES = "*.{[pP][aA][rR][qQ][uU][eE][tT],[pP][qQ]}"
 _CSV_NAMES = "*.[cC][sS][vV]"
-_MAX_CSV_LAYOUTS = 100
+_MAX_UNUSUAL_FILES = 100_000
 
 _CSV_DIALECT = {
     "header": True,
@@ -98,11 +95,11 @@ class _InputFiles:
 
     def read(self, parquet_names: str | None = None, csv_names: str | None = None) -> DataFrame:
         rows = empty_table(self.spark, self.schema or StructType())
-        rows = rows.withColumn(ROW_ID, F.expr(NO_ROW_ID))
+        rows = rows.withColumn(ROW_ID, F.lit(None).cast("struct<file string, row bigint>"))
         if parquet_names and self._exist(parquet_names):
             rows = rows.unionByName(self._parquet(parquet_names), allowMissingColumns=True)
         if csv_names and self._exist(csv_names):
-            for header, files in self._csv_layouts(csv_names):
+            for header, files in self._csv_layouts(csv_names).items():
                 more = self._csv(csv_names, header, files, types=rows.schema)
                 rows = rows.unionByName(more, allowMissingColumns=True)
         return rows
@@ -110,6 +107,11 @@ class _InputFiles:
     def _reader(self, names: str) -> DataFrameReader:
         return self.spark.read.options(pathGlobFilter=names, recursiveFileLookup=self.recursive)
 
+    def _row_id(self, row_no: str) -> Column:
+        """Every span will carry its row's id, so leave out the part that all paths share."""
+        shared = len(filesystem.absolute_path(self.spark, self.path))
+        return F.expr(f"struct(substr(_metadata.file_path, {shared + 1}) AS file, {row_no} AS row)")
+
     def _exist(self, names: str) -> bool:
         if not filesystem.exists(self.spark, self.path):
             return False
@@ -118,33 +120,44 @@ class _InputFiles:
     def _parquet(self, names: str) -> DataFrame:
         reader = self._reader(names)
         reader = reader.schema(self.schema) if self.schema else reader.option("mergeSchema", True)
-        return reader.parquet(self.path).withColumn(ROW_ID, F.expr(PARQUET_ROW_ID))
+        return reader.parquet(self.path).withColumn(ROW_ID, self._row_id("_metadata.row_index"))
 
-    def _csv_layouts(self, names: str) -> list[Row]:
-        """Group the CSV files by their header line, since Spark maps columns by position."""
-        layouts = (
+    def _csv_layouts(self, names: str) -> dict[str, Column]:
+        """Map each distinct header line to a filter for its files, as Spark reads by position.
+
+        Only the files that differ from the most common layout are named one by one.
+        """
+        headers = stage(
             self._reader(names)
             .text(self.path, lineSep="\n")
             .selectExpr("value", "_metadata AS file", "monotonically_increasing_id() AS line_no")
             .where(r"file.file_block_start = 0 AND value NOT IN ('', '\r')")
             .groupBy("file.file_path")
-            .agg(F.min_by("value", "line_no").alias("header"))
-            .groupBy("header")
-            .agg(F.collect_list("file_path"))
+            .agg(F.min_by("value", "line_no").alias("header")),
+            "csv-headers",
         )
-        return sorted(collect_bounded(layouts, _MAX_CSV_LAYOUTS, "different CSV headers"))
-
-    def _csv(self, names: str, header: str, files: list[str], types: StructType) -> DataFrame:
+        (usual,) = headers.agg(F.mode("header", deterministic=True)).first()
+        if usual is None:
+            return {}
+        unusual = headers.where(F.col("header") != usual)
+        unusual = dict(collect_bounded(unusual, _MAX_UNUSUAL_FILES, "files with another header"))
+        path = F.col("_metadata.file_path")
+        layouts = {usual: ~path.isin(*unusual)}
+        for header in sorted(set(unusual.values())):
+            layouts[header] = path.isin([file for file, own in unusual.items() if own == header])
+        return layouts
+
+    def _csv(self, names: str, header: str, files: Column, types: StructType) -> DataFrame:
+        """Read the files of one layout. The rows are staged, which fixes their numbers."""
         fields = [
             types[name] if name in types.names else StructField(name, StringType())
             for name in next(csv.reader([header]))
         ]
-        row_id = "struct(_metadata.file_path AS file, monotonically_increasing_id() AS row)"
         rows = (
             _csv_reader(self._reader(names), "\r\n" if header.endswith("\r") else "\n")
             .csv(self.path, StructType(fields))
-            .where(F.col("_metadata.file_path").isin(files))
-            .withColumn(ROW_ID, F.expr(row_id))
+            .where(files)
+            .withColumn(ROW_ID, self._row_id("monotonically_increasing_id()"))
         )
         return stage(rows.replace(list(self.na_values), None) if self.na_values else rows, "csv")
 
