@@ -9,12 +9,18 @@ from pyspark.sql import functions as F
 
 from spanloom.llm.bpe import round_trip
 from spanloom.llm.corpus import ID, TEXT, read_corpus, text_of, tokenizer_file
+from spanloom.llm.embedding_dedup import dedup_embeddings
 from spanloom.llm.jaccard import jaccard_components
+from spanloom.llm.licences import scan_licences, train_licence_model
 from spanloom.llm.packing import pack_pieces
 from spanloom.llm.repeats import remove_repeats
+from spanloom.llm.sharding import shard_documents
+from spanloom.llm.simhash import close_fingerprints, with_fingerprints
 from spanloom.llm.token_pieces import cut_into_pieces
 from spanloom.llm.toxicity import ToxicityModel, score_toxicity
 from spanloom.llm.toxicity_training import train_toxicity
+from spanloom.runtime.scratch import stage
+from spanloom.runtime.skew import join_skewed
 
 SEQUENCE_TOKENS = 2048
 TOXIC_SCORE = 0.5
@@ -67,6 +73,24 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the licence families that each document mentions, and the paragraphs that do."""
+    docs = _texts(spark, data_dir)
+    return scan_licences(docs, train_licence_model(docs)).select(ID, "licence", "licences", "notices")
+
+
+def fingerprint_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count for each document the others whose fingerprints lie within the Hamming radius."""
+    prints = stage(with_fingerprints(_texts(spark, data_dir)).drop(TEXT), "document-prints")
+    classes = prints.groupBy("fingerprint").agg(F.count("*").alias("n"), F.min(ID).alias("first"))
+    pairs = close_fingerprints(prints).selectExpr("stack(2, a, b, b, a) AS (own, fingerprint)")
+    near = pairs.join(classes, "fingerprint").selectExpr("own AS fingerprint", "n", "first")
+    totals = near.union(classes).groupBy("fingerprint").agg(
+        (F.sum("n") - 1).alias("n_near"), F.min("first").alias("first_near_id")
+    )
+    return join_skewed(prints, totals, "fingerprint").select(ID, *totals.columns)
+
+
 def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose sets of three-word shingles agree to 90%."""
     return jaccard_components(_texts(spark, data_dir), width=3, threshold=0.9)
@@ -82,3 +106,15 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "bigint(size(removed_spans)) AS n_spans",
         "sha2(kept_bytes, 256) AS kept_sha256",
     )
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link the vectors whose cosine is at least 0.95, and keep the first of each group."""
+    return dedup_embeddings(read_corpus(spark, data_dir, "embeddings"), threshold=0.95)
+
+
+def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread the documents over eight shards of equal bytes, with equal texts together."""
+    return shard_documents(_texts(spark, data_dir), n_shards=8).selectExpr(
+        ID, "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
