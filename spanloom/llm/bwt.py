@@ -109,6 +109,6 @@ def repeated_ranges(
     interval[places] = np.cumsum(common < length)[block]
     sizes = np.diff(offsets)
     fits = np.repeat(offsets[1:], sizes) - np.arange(len(symbols)) > length
-    occurrences = np.bincount(interval, np.repeat(copies, sizes))
+    occurrences = np.bincount(interval, np.repeat(copies[dealt], sizes))
     starts, ends, owners = runs(fits & (occurrences > 1)[interval], offsets)
     return dealt[owners], starts - offsets[owners], ends - offsets[owners] + length - 1
