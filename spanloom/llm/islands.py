@@ -33,8 +33,7 @@ class Island:
         """Start with best-fit decreasing, and add best fits in ever more disturbed orders."""
         population = []
         while len(population) < size and not any(map(self.is_optimal, population)):
-            noise = self._random.normal(1, 0.03 * len(population), len(self._sizes))
-            order = np.argsort(-self._sizes * noise, kind="stable")
+            order = self._largest_first(np.arange(len(self._sizes)), 0.03 * len(population))
             population.append(self._best_fit(np.full(len(order), -1), order))
         return population
 
@@ -53,19 +52,24 @@ class Island:
     def cross(self, receiver: np.ndarray, donor: np.ndarray) -> np.ndarray:
         """Inject well-filled bins of `donor`, drop the bins that they duplicate, and repair.
 
-        Bins are preferred whose items lie in badly filled bins of `receiver`. As a mutation, the
-        receiver's emptiest bins are dissolved too.
+        Bins are preferred whose items lie in badly filled bins of `receiver`. As a mutation, a few
+        wasteful bins are dissolved too, and the displaced items return in a disturbed order.
         """
         own_loads, donor_loads = self.loads(receiver), self.loads(donor)
         gain = np.bincount(donor, donor_loads[donor] - own_loads[receiver]).clip(0) + 1
         merit = gain * self._random.random(len(gain)) * (donor_loads >= np.median(donor_loads))
         injected = np.isin(donor, np.argsort(-merit)[: min(_INJECTED_BINS, len(merit) // 2)])
-        dissolved = np.r_[receiver[injected], np.argsort(own_loads)[:_EMPTIED_BINS]]
+        waste = (self._capacity - own_loads) * self._random.exponential(size=len(own_loads))
+        dissolved = np.r_[receiver[injected], np.argsort(-waste)[:_EMPTIED_BINS]]
         child = np.where(np.isin(receiver, dissolved), -1, receiver)
         child[injected] = len(own_loads) + donor[injected]
         self._trade_up(child)
         displaced = np.flatnonzero(child < 0)
-        return self._best_fit(child, displaced[np.argsort(-self._sizes[displaced])])
+        return self._best_fit(child, self._largest_first(displaced, self._random.random()))
+
+    def _largest_first(self, items: np.ndarray, disturbance: float) -> np.ndarray:
+        noise = self._random.normal(1, disturbance, len(items))
+        return items[np.argsort(-self._sizes[items] * noise, kind="stable")]
 
     def _room(self, packing: np.ndarray) -> np.ndarray:
         """Return the free space of each bin; items in bin -1 are displaced and take none."""
@@ -76,13 +80,16 @@ class Island:
         room = np.append(self._room(packing), 0)
         nearby = np.flatnonzero(room[packing] > 0)
         bins, sizes = packing[nearby], self._sizes[nearby]
-        for item in np.flatnonzero(packing < 0) if len(nearby) else ():
+        displaced = np.flatnonzero(packing < 0).tolist()
+        while displaced and len(nearby):
+            item = displaced.pop()
             gains = self._sizes[item] - sizes
             gains[gains > room[bins]] = 0
             best = gains.argmax()
             if gains[best] > 0:
                 packing[item], packing[nearby[best]] = bins[best], -1
                 room[bins[best]] -= gains[best]
+                displaced.append(nearby[best])
                 nearby[best], sizes[best] = item, self._sizes[item]
 
     def _best_fit(self, packing: np.ndarray, items: np.ndarray) -> np.ndarray:
