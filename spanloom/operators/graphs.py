@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanloom.runtime.scratch import stage, stage_counted
+from spanloom.runtime.scratch import LoopState, stage
 
 
 def follow_to_roots(parents: DataFrame) -> DataFrame:
@@ -17,18 +17,18 @@ def follow_to_roots(parents: DataFrame) -> DataFrame:
 
     Each pass doubles the length of the links, so a chain of n nodes takes about log n passes.
     """
-    links = stage(parents.selectExpr("node", "parent AS root", "1 AS hops"), "links")
+    state = LoopState("links")
+    links, _ = state.advance(parents.selectExpr("node", "parent AS root", "1 AS hops"))
     moved = True
     while moved:
         ahead = links.selectExpr("node AS root", "root AS next_root", "hops AS next_hops")
-        links, moved = stage_counted(
+        links, moved = state.advance(
             links.join(ahead, "root", "left").selectExpr(
                 "node",
                 "coalesce(next_root, root) AS root",
                 "hops + coalesce(next_hops, 0) AS hops",
                 "next_root IS NOT NULL AS moved",
             ),
-            "links",
             "moved",
         )
     return links.drop("moved")
@@ -40,9 +40,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each pass hooks every node to its smallest neighbour and shrinks each resulting tree to a node.
     """
     hooks = [edges.selectExpr("a AS node", "b AS parent").limit(0)]
+    state = LoopState("edges")
     while True:
         ordered = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        edges, remaining = stage_counted(ordered.distinct(), "edges")
+        edges, remaining = state.advance(ordered.distinct())
         if not remaining:
             return follow_to_roots(reduce(DataFrame.union, hooks)).drop("hops")
         roots = follow_to_roots(edges.groupBy(F.expr("b AS node")).agg(F.min("a").alias("parent")))
@@ -75,6 +76,7 @@ def greedy_independent_set(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     cuts the undecided nodes into even slices by rank and decides all that a slice can see, which
     includes every node without blockers and the whole first slice, however long its chains are.
     """
+    open_nodes, open_edges = LoopState("open-nodes"), LoopState("open-edges")
     kept = []
     undecided = True
     while undecided:
@@ -89,9 +91,9 @@ def greedy_independent_set(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         kept.append(newly_kept)
         blocked = edges.join(newly_kept.toDF("blocker"), "blocker", "left_semi").select("node")
         decided = newly_kept.union(blocked).distinct()
-        nodes, undecided = stage_counted(nodes.join(decided, "node", "left_anti"), "open-nodes")
+        nodes, undecided = open_nodes.advance(nodes.join(decided, "node", "left_anti"))
         if undecided:
             edges = edges.join(nodes.select("node"), "node", "left_semi")
             edges = edges.join(nodes.selectExpr("node AS blocker"), "blocker", "left_semi")
-            edges = stage(edges, "open-edges")
+            edges, _ = open_edges.advance(edges)
     return reduce(DataFrame.union, kept)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from spanloom.operators.overlaps.rules import Relabelling, theme_against
 from spanloom.operators.overlaps.shapes import Shapes
 from spanloom.operators.ranking import running_totals
-from spanloom.runtime.scratch import stage, stage_counted
+from spanloom.runtime.scratch import LoopState, stage, stage_counted
 
 
 def _edges(shapes: Shapes) -> DataFrame:
@@ -131,19 +131,18 @@ def settle_across_themes(
     shapes = Shapes(labelled, scope, cutoff_pct, alike=["theme", "label"])
     may_turn = F.expr(relabelling.may_turn("winner", "loser"))
     edges, unsettled = stage_counted(_edges(shapes).withColumn("open", may_turn), "edges", "open")
-    members = stage(
+    state = LoopState("members")
+    members, _ = state.advance(
         shapes.members()
         .where("shape IS NOT NULL")
-        .selectExpr("shape", "place", "if(false, place, null) AS turned_at"),
-        "members",
+        .selectExpr("shape", "place", "if(false, place, null) AS turned_at")
     )
     while unsettled:
         turns = _turning_points(members, edges.where("open"), relabelling)
-        members, unsettled = stage_counted(
+        members, unsettled = state.advance(
             members.join(turns, "place", "left").selectExpr(
                 "shape", "place", "turns_at AS turned_at", "NOT turns_at <=> turned_at AS changed"
             ),
-            "members",
             "changed",
         )
 

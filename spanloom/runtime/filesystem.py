@@ -32,6 +32,21 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(hadoop_path) or []]
 
 
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    filesystem, hadoop_path = _locate(spark, pattern)
+    return bool(filesystem.globStatus(hadoop_path))
+
+
+def copy(spark: SparkSession, source: str, target: str) -> str:
+    """Copy a file or folder to a new path, on any file system, and return that path as a URI."""
+    filesystem, hadoop_path = _locate(spark, target)
+    delete_source, settings = False, spark._jsc.hadoopConfiguration()
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
+        *_locate(spark, source), filesystem, hadoop_path, delete_source, settings
+    )
+    return filesystem.makeQualified(hadoop_path).toString()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small UTF-8 file, such as a settings file, without its byte-order mark."""
     filesystem, hadoop_path = _locate(spark, path)

@@ -5,6 +5,7 @@ blocks it outlives any executor, later readers fetch only the columns they need,
 its true size before it plans the next join.
 """
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -22,8 +23,10 @@ _transient_folder: ContextVar[OwnFolder | None] = ContextVar("transient_folder",
 
 
 @cache
-def _local_mode_folder() -> str:
-    return tempfile.mkdtemp(prefix="spanloom-")
+def _local_mode_folder() -> tempfile.TemporaryDirectory:
+    folder = tempfile.TemporaryDirectory(prefix="spanloom-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,10 +37,11 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    return _local_mode_folder()
+    return _local_mode_folder().name
 
 
-def _application_folder(spark: SparkSession) -> OwnFolder:
+def application_folder(spark: SparkSession) -> OwnFolder:
+    """Return this application's part of the shared folder, which goes when it ends."""
     shared = shared_folder(spark)
     owner = (spark.sparkContext.applicationId, shared)
     if owner not in _application_folders:
@@ -46,21 +50,32 @@ def _application_folder(spark: SparkSession) -> OwnFolder:
     return _application_folders[owner]
 
 
+def _current_folder(spark: SparkSession) -> OwnFolder:
+    return _transient_folder.get() or application_folder(spark)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """Return an unused path that lasts until the application or a `transient_scratch` ends."""
-    folder = _transient_folder.get() or _application_folder(spark)
-    return f"{folder.path}/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{_current_folder(spark).path}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 @contextmanager
-def transient_scratch(spark: SparkSession) -> Iterator[None]:
-    """Discard what is staged inside a `with` block at its end, so that long jobs do not pile up."""
-    folder = OwnFolder(spark, _application_folder(spark).path, "step")
+def _staging_in(folder: OwnFolder) -> Iterator[None]:
     token = _transient_folder.set(folder)
     try:
         yield
     finally:
         _transient_folder.reset(token)
+
+
+@contextmanager
+def transient_scratch(spark: SparkSession) -> Iterator[None]:
+    """Discard what is staged inside a `with` block at its end, so that long jobs do not pile up."""
+    folder = OwnFolder(spark, application_folder(spark).path, "step")
+    try:
+        with _staging_in(folder):
+            yield
+    finally:
         folder.remove()
 
 
@@ -77,3 +92,21 @@ def stage_counted(rows: DataFrame, name: str, condition: str = "true") -> tuple[
     written = Observation()
     staged = stage(rows.observe(written, F.count_if(F.expr(condition)).alias("rows")), name)
     return staged, written.get["rows"]
+
+
+class LoopState:
+    """A table that a loop computes again and again, of which only the last version is kept."""
+
+    def __init__(self, name: str):
+        self._name = name
+        self._folder: OwnFolder | None = None
+
+    def advance(self, rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+        """Like `stage_counted`. `rows` may read the version before, which is gone afterwards."""
+        spark, before = rows.sparkSession, self._folder
+        self._folder = OwnFolder(spark, _current_folder(spark).path, "pass")
+        with _staging_in(self._folder):
+            staged = stage_counted(rows, self._name, condition)
+        if before:
+            before.remove()
+        return staged

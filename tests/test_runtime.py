@@ -3,7 +3,13 @@ from types import SimpleNamespace
 
 import pytest
 
-from spanloom.runtime.scratch import shared_folder, stage, stage_counted, transient_scratch
+from spanloom.runtime.scratch import (
+    LoopState,
+    shared_folder,
+    stage,
+    stage_counted,
+    transient_scratch,
+)
 from spanloom.runtime.sizing import broadcast_if_small, collect_bounded
 
 
@@ -30,6 +36,14 @@ def test_only_what_a_transient_block_staged_goes_away(spark):
     assert passing and not any(path.exists() for path in passing)
 
 
+def test_a_loop_keeps_only_its_last_pass(spark):
+    state = LoopState("numbers")
+    first, _ = state.advance(spark.range(4))
+    files = [Path(name.removeprefix("file:")) for name in first.inputFiles()]
+    second, count = state.advance(first.where("id > 0"))
+    assert count == second.count() == 3 and not any(path.exists() for path in files)
+
+
 def test_sizes_are_checked_before_collecting_or_broadcasting(spark):
     numbers = spark.range(10)
     assert broadcast_if_small(numbers, 9) is numbers
