@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanloom.columns import KEY, SPAN_SCHEMA, TEXT
+from spanloom.models.interfaces import Annotator
 from spanloom.operators.requests import accepted_runs
 from spanloom.operators.scoring import Steps, score_comments
-from spanloom.operators.selection import EXPORT_CAP, select_as_requested, with_text
+from spanloom.operators.selection import EXPORT_CAP, Wanted, select_as_requested, with_text
 from spanloom.plans.warehouse import Warehouse
 from spanloom.runtime.scratch import scratch_path, stage, stage_counted, transient_scratch
 from spanloom.runtime.skew import join_skewed
@@ -19,6 +20,11 @@ from spanloom.sources.tables import SCHEMAS
 COMMENTS_PER_COMMIT = 50_000_000
 
 
+def _stored_fields(steps: Steps | None) -> str:
+    verdict = ", pattern_check_date string, recommend string, confidence double"
+    return f"{SPAN_SCHEMA}, relevant int{verdict if steps else ''}"
+
+
 def _report_progress(runs: DataFrame, requested: DataFrame, due: DataFrame, path: str) -> None:
     """Store per request its `already_scored` and `new_comments`, and how many fall to it."""
     per_org = requested.groupBy("up_id").agg(
@@ -35,44 +41,53 @@ def _report_progress(runs: DataFrame, requested: DataFrame, due: DataFrame, path
     SnapshotTable(runs.sparkSession, path, report.schema).write(report)
 
 
+def _requested(warehouse: Warehouse, runs: DataFrame, log: DataFrame) -> DataFrame:
+    """List the runs' comments that have a text, with the earliest request and whether `logged`."""
+    earliest = runs.groupBy("up_id").agg(F.min("request_id").alias("request_id"))
+    facts = join_skewed(warehouse.facts, earliest, "up_id")
+    wanted = Wanted.of(facts.select(KEY, "up_id", "request_id"))
+    texts = warehouse.comments.dropna(subset=TEXT).selectExpr(KEY, "false AS logged")
+    status = (
+        wanted.narrow(texts.union(log.selectExpr(KEY, "true")))
+        .groupBy(KEY)
+        .agg(F.expr("bool_or(logged) AS logged"), F.expr("bool_or(NOT logged) AS has_text"))
+    )
+    return join_skewed(wanted.rows.distinct(), status.where("has_text"), KEY)
+
+
 def score_new_comments(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    annotator: Annotator | None = None,
+    steps: Steps | None = None,
 ) -> DataFrame:
     """Score the requested organisations' comments that no run has scored; return all kept spans.
 
     A comment is scored once, for the earliest request that asks for it. Its spans are appended to
     `spans` and its key to `done`, which extends the warehouse's log, so a second start finds
     nothing to do. `report` tells for each request how many comments were already scored or new.
+    Without `steps`, spans are only cleaned and settled within themes, and carry no verdict.
     """
     warehouse = Warehouse(spark, data_dir)
     output_dir = output_dir or scratch_path(spark, "new-comments")
-    spans_schema = f"request_id bigint, {KEY} bigint, {SPAN_SCHEMA}, relevant int"
+    spans_schema = f"request_id bigint, {KEY} bigint, {_stored_fields(steps)}"
     ledger = ScoringLedger(spark, output_dir, spans_schema, SCHEMAS["scored_log"])
 
-    runs = stage(accepted_runs(warehouse.requests), "runs")
-    earliest = runs.groupBy("up_id").agg(F.min("request_id").alias("request_id"))
-    logged = warehouse.scored_log.select(KEY).union(ledger.done().select(KEY))
-    status = (
-        warehouse.comments.dropna(subset=TEXT)
-        .select(KEY)
-        .distinct()
-        .join(logged.distinct().withColumn("logged", F.lit(True)), KEY, "left")
-        .fillna(False)
-    )
-    wanted = join_skewed(warehouse.facts, earliest, "up_id").select(KEY, "up_id", "request_id")
-    requested, waiting = stage_counted(
-        join_skewed(wanted.distinct(), status, KEY), "requested", "NOT logged"
-    )
-    due = requested.where("NOT logged").groupBy(KEY).agg(F.min("request_id").alias("request_id"))
-    _report_progress(runs, requested, due, f"{output_dir}/report")
-
-    if waiting:
-        texts = with_text(due, warehouse.comments)
-        now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
-        ledger.commit(
-            spans=score_comments(texts, warehouse.annotator(), Steps(), ["request_id", KEY]),
-            done=due.join(runs, "request_id").withColumn("scored_at", now),
-        )
+    with transient_scratch(spark):
+        runs = stage(accepted_runs(warehouse.requests), "runs")
+        log = warehouse.scored_log.select(KEY).union(ledger.done().select(KEY))
+        requested, waiting = stage_counted(_requested(warehouse, runs, log), "asked", "NOT logged")
+        due = requested.where("NOT logged").groupBy(KEY).agg(F.expr("min(request_id) request_id"))
+        _report_progress(runs, requested, due, f"{output_dir}/report")
+        if waiting:
+            texts = with_text(due, warehouse.comments)
+            models = annotator or warehouse.annotator(), steps or Steps()
+            now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
+            ledger.commit(
+                spans=score_comments(texts, *models, ["request_id", KEY]),
+                done=due.join(runs, "request_id").withColumn("scored_at", now),
+            )
     return ledger.spans()
 
 
@@ -82,12 +97,14 @@ def resume_stopped_runs(
     output_dir: str | None = None,
     cap: int = EXPORT_CAP,
     comments_per_commit: int = COMMENTS_PER_COMMIT,
+    annotator: Annotator | None = None,
+    steps: Steps | None = None,
 ) -> DataFrame:
     """Finish the runs that timed out or were aborted, and count what each still needed.
 
     A run's export is rebuilt as of its request, less the comments logged under its id. The new
     spans go to `spans` with their `run_id`; progress goes to `done` after every portion. A comment
-    that several runs lack is annotated once for all of them.
+    that several runs lack is annotated once for all of them. For `steps`, see `score_new_comments`.
     """
     warehouse = Warehouse(spark, data_dir)
     task = ["request_id", "run_id", KEY]
@@ -95,7 +112,7 @@ def resume_stopped_runs(
     ledger = ScoringLedger(
         spark,
         output_dir or scratch_path(spark, "resumed-runs"),
-        spans_schema=f"{task_schema}, {SPAN_SCHEMA}, relevant int",
+        spans_schema=f"{task_schema}, {_stored_fields(steps)}",
         done_schema=task_schema,
     )
 
@@ -119,9 +136,9 @@ def resume_stopped_runs(
     portions = math.ceil(waiting / comments_per_commit)
     for portion in range(portions):
         batch = due.where(F.col("waiting") & (F.pmod(F.xxhash64(KEY), portions) == portion))
-        texts = with_text(batch.select(KEY).distinct(), warehouse.comments)
         with transient_scratch(spark):
-            spans = score_comments(texts, warehouse.annotator(), Steps())
+            texts = with_text(batch.select(KEY).distinct(), warehouse.comments)
+            spans = score_comments(texts, annotator or warehouse.annotator(), steps or Steps())
             ledger.commit(join_skewed(batch, spans, KEY), done=batch)
 
     comment_counts = due.groupBy("request_id").agg(

@@ -6,11 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from spanloom.columns import KEY, TEXT
-from spanloom.plans.runs.exports import newest_comments_per_org, rank_comments_newest_first
+from spanloom.operators import selection
+from spanloom.operators.requests import single_run
+from spanloom.plans.runs.exports import SMOKE_RUN_CAP, rank_comments_newest_first
 from spanloom.plans.spans.overlaps import resolve_cross_theme
 from spanloom.plans.warehouse import Warehouse
 from spanloom.runtime.session import overridden
 from spanloom.runtime.skew import join_skewed
+from tests.support import assert_same_rows
 
 
 @pytest.fixture
@@ -49,7 +52,29 @@ def test_the_neighbour_model_runs_once_before_the_only_shuffle(spark, tiny_dir,
 
 def test_rankings_put_no_table_into_one_task(spark, tiny_dir, plan_of):
     assert "SinglePartition" not in plan_of(rank_comments_newest_first(spark, tiny_dir))
-    assert re.search("WindowGroupLimit.*Partial", plan_of(newest_comments_per_org(spark, tiny_dir)))
+    warehouse = Warehouse(spark, tiny_dir)
+    pairs = selection.comment_pairs(warehouse.comments, warehouse.facts)
+    newest = selection.newest_rows(pairs, ["up_id"], SMOKE_RUN_CAP)
+    assert re.search("WindowGroupLimit.*Partial", plan_of(newest))
+
+
+def test_a_run_shuffles_only_its_own_comments(spark, awkward_dir, plan_of, monkeypatch):
+    def select():
+        warehouse = Warehouse(spark, awkward_dir)
+        return selection.select_newest(warehouse.comments, warehouse.facts, single_run(spark, 1), 5)
+
+    def steps_over_comment_scans(plan):
+        """Name the first join or shuffle above each scan of the comments."""
+        above = re.split(r"FileScan.*cleaned_comments", plan)[:-1]
+        return [re.findall(r"Exchange hash|BroadcastHashJoin", part)[-1] for part in above]
+
+    narrowed = select()
+    assert steps_over_comment_scans(plan_of(narrowed)) == ["BroadcastHashJoin"] * 2
+    monkeypatch.setattr(selection, "MAX_BROADCAST_ROWS", 0)
+    shuffled = select()
+    assert steps_over_comment_scans(plan_of(shuffled)) == ["Exchange hash"]
+    assert len(re.findall(f"Exchange hashpartitioning.{KEY}", plan_of(shuffled))) == 2
+    assert_same_rows(narrowed, shuffled)
 
 
 def test_a_hot_key_is_split_even_when_joined_to_an_aggregate(spark, plan_of):
