@@ -14,7 +14,7 @@ from spanloom.runtime.sizing import collect_bounded
 from spanloom.runtime.skew import join_skewed
 from spanloom.sources.files import publish
 from spanloom.sources.settings import MAX_THEMES
-from spanloom.sources.stores import SnapshotTable, ThemedTable
+from spanloom.sources.stores import LayeredTable, ThemedTable
 
 _STORED_SPANS = f"origin string, source_id bigint, position int, {KEY} bigint, {SPAN_SCHEMA}"
 _SCORED_KEYS = (
@@ -69,16 +69,14 @@ def _fold_keys(entries: DataFrame) -> DataFrame:
 def upsert_log_batches(spark: SparkSession, batches: Sequence[DataFrame], path: str) -> DataFrame:
     """Fold batches of the scored log into a table with one row per comment and its latest run.
 
-    Version n of the table holds batches 0 to n, so a restart goes on with the next batch. Merging
-    takes minima and maxima only; order, late rows and replays cannot change the outcome. Rows
-    that a batch does not touch are copied as they are.
+    A restart goes on with the next batch. Merging takes minima and maxima only; order, late rows
+    and replays cannot change the outcome. A small batch neither reads nor rewrites a large table.
     """
-    table = SnapshotTable(spark, path, _SCORED_KEYS)
-    for batch in batches[table.next_number() :]:
-        stored, keys = table.read(), batch.select(KEY).distinct()
-        arrivals = batch.select(KEY, "scored_at", "scored_at", "run_id", "up_id")
-        changed = _fold_keys(stored.join(keys, KEY, "left_semi").union(arrivals))
-        table.write(stored.join(keys, KEY, "left_anti").union(changed))
+    table = LayeredTable(spark, path, _SCORED_KEYS, KEY, _fold_keys)
+    times = ("scored_at AS first_scored_at", "scored_at AS last_scored_at")
+    for number in range(table.next_number(), len(batches)):
+        entries = batches[number].selectExpr(KEY, *times, "run_id last_run_id", "up_id last_up_id")
+        table.upsert(entries, number)
     return table.read()
 
 

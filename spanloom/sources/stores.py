@@ -1,20 +1,26 @@
 """Stored tables that survive a stopped job, as numbered Parquet folders.
 
 A folder counts only once Spark has marked it `_SUCCESS`, so readers never see half a write, and
-writing a number again replaces what an interrupted attempt left there. One job writes to a table
-at a time.
+writing a number again replaces what an interrupted attempt left there. One job writes to such a
+table at a time; a `Journal` takes any number of writers.
 """
 
 import json
 import re
-from collections.abc import Iterable, Sequence
+import time
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spanloom.runtime import filesystem
-from spanloom.sources.files import empty_table, write_file
+from spanloom.runtime.scratch import stage_counted, transient_scratch
+from spanloom.sources.files import empty_table, publish, write_file
+
+# A lookup covers its keys with at most this many ranges, chosen from a histogram of so many cells.
+_LOOKUP_RANGES, _LOOKUP_CELLS = 32, 4096
 
 
 class NumberedFolders:
@@ -87,6 +93,104 @@ class ThemedTable(NumberedFolders):
         return rows
 
 
+class LayeredTable(NumberedFolders):
+    """A table that takes upserts at a cost that follows the batch, not the table.
+
+    Each batch becomes a layer, sorted by the whole-number column `key`. `fold` reduces all rows
+    that were written for one entry to its current row. A new layer absorbs the latest layers while
+    they are not much larger than itself, so there are about log n layers and each row is rewritten
+    about log n times. The folders of absorbed layers are no longer read.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType | str,
+        key: str,
+        fold: Callable[[DataFrame], DataFrame],
+    ):
+        super().__init__(spark, root, schema)
+        self._key = key
+        self._fold = fold
+
+    def _layers_file(self, number: int) -> str:
+        return f"{self._root}/_layers/{number}.json"
+
+    def _layers(self, before: int) -> list[list[int]]:
+        """Return number and rows of the layers in force before batch `before`, the oldest first."""
+        for number in reversed(range(before)):
+            if filesystem.exists(self._spark, f"{self._folder(number)}/_SUCCESS"):
+                return json.loads(filesystem.read_text(self._spark, self._layers_file(number)))
+        return []
+
+    def upsert(self, rows: DataFrame, number: int) -> None:
+        """Take in batch `number`. Doing so again replaces the earlier attempt."""
+        with transient_scratch(self._spark):
+            rows, size = stage_counted(rows.select(*self._schema.names), "arrivals")
+            layers, absorbed = self._layers(number), []
+            while layers and layers[-1][1] <= 2 * size:
+                older, older_size = layers.pop()
+                absorbed.append(older)
+                size += older_size
+            layers.append([number, size])
+            filesystem.write_text(self._spark, self._layers_file(number), json.dumps(layers))
+            self.write(self._fold(rows.union(self.read_folders(absorbed))).sort(self._key), number)
+
+    def read(self) -> DataFrame:
+        return self._fold(self._unfolded(self.next_number()))
+
+    def around(self, keys: DataFrame, before: int) -> DataFrame:
+        """Return the unfolded rows before batch `before` in a few ranges that cover all of `keys`.
+
+        The ranges reach the scan, which skips the parts of the sorted layers that lie outside.
+        """
+        low, high = keys.agg(F.min(self._key), F.max(self._key)).first()
+        if low is None:
+            return self.read_folders([])
+        cells = keys.groupBy(F.expr(f"{self._key} div {(high - low) // _LOOKUP_CELLS + 1}"))
+        _, lows, highs = zip(*sorted(cells.agg(F.min(self._key), F.max(self._key)).collect()))
+        widest_gaps = sorted(range(1, len(lows)), key=lambda cell: highs[cell - 1] - lows[cell])
+        cuts = [0, *sorted(widest_gaps[: _LOOKUP_RANGES - 1]), len(lows)]
+        ranges = (
+            f"{self._key} >= {lows[first]}L AND {self._key} <= {highs[stop - 1]}L"
+            for first, stop in zip(cuts, cuts[1:])
+        )
+        return self._unfolded(before).where(" OR ".join(ranges))
+
+    def _unfolded(self, before: int) -> DataFrame:
+        return self.read_folders(number for number, _ in self._layers(before))
+
+
+class Journal:
+    """Records that any number of jobs append at once, each to a folder `entry=<time>-<random>`."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, key: str):
+        self._spark = spark
+        self._root = root
+        self._schema = schema
+        self._key = key
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add records, whose missing columns become null, and return them as read back."""
+        blank = empty_table(self._spark, self._schema)
+        records = rows.unionByName(blank, allowMissingColumns=True).to(blank.schema)
+        return publish(records, f"{self._root}/entry={time.time_ns():020}-{uuid.uuid4().hex}")
+
+    def history(self) -> DataFrame:
+        """Return all records, each with its `entry`."""
+        schema = f"{self._schema}, entry string"
+        if not filesystem.exists(self._spark, self._root):
+            return empty_table(self._spark, schema)
+        return self._spark.read.schema(schema).parquet(self._root)
+
+    def read(self) -> DataFrame:
+        """Return the latest record for each value of the key column."""
+        history = self.history()
+        latest = F.max_by(F.struct(*history.drop("entry").columns), "entry")
+        return history.groupBy(self._key).agg(latest.alias("latest")).select("latest.*")
+
+
 class ScoringLedger:
     """Scored spans together with the record of which comments they cover.
 

@@ -18,7 +18,7 @@ from spanloom.operators.overlaps import settle_overlaps
 from spanloom.operators.scoring import Steps, score_comments
 from spanloom.runtime.scratch import stage, transient_scratch
 from spanloom.runtime.skew import join_skewed
-from spanloom.sources.stores import AppendTable, SnapshotTable
+from spanloom.sources.stores import AppendTable, LayeredTable, SnapshotTable
 from spanloom.streaming.arrivals import StreamJob, first_sightings
 
 
@@ -45,21 +45,26 @@ class CommentScoring(StreamJob):
         return self._table.read()
 
 
+def _least_verdicts(spans: DataFrame) -> DataFrame:
+    return spans.groupBy(*OVERLAP_COLUMNS).agg(F.min("relevant").alias("relevant"))
+
+
 class OverlapResolution(StreamJob):
     """Keeps same-theme verdicts right while a comment's spans arrive at different times.
 
     A batch is settled together with the stored spans of the comments and themes it touches, and
     writes only new spans and changed verdicts. A verdict can only fall, so the current one of a
-    span is the least that was written for it.
+    span is the least that was written for it. Spans are stored in the order of their comments, and
+    a batch reads only the ranges in which its own comments lie.
     """
 
     @property
-    def _table(self) -> AppendTable:
+    def _table(self) -> LayeredTable:
         schema = (
             f"span_id bigint, {KEY} bigint, theme string, theme_text string, {START} int, "
             f"{END} int, relevant int"
         )
-        return AppendTable(self.spark, self.output, schema)
+        return LayeredTable(self.spark, self.output, schema, KEY, _least_verdicts)
 
     def start(
         self, candidates: DataFrame, themes: DataFrame, exclusions: DataFrame | None = None
@@ -70,21 +75,17 @@ class OverlapResolution(StreamJob):
     def write_batch(self, hits: DataFrame, batch_no: int) -> None:
         """Upsert the verdicts that one batch of hits brings or changes."""
         table, group = self._table, [KEY, "theme"]
-        earlier = table.read_folders(number for number in table.committed() if number < batch_no)
-        touched = join_skewed(earlier, hits.select(*group).distinct(), group, "left_semi")
         with transient_scratch(self.spark):
-            spans = stage(
-                touched.unionByName(hits, allowMissingColumns=True)
-                .groupBy(*OVERLAP_COLUMNS)
-                .agg(F.min("relevant").alias("stored_verdict")),
-                "touched-spans",
-            )
+            hits = stage(hits, "arrived-hits")
+            earlier = table.around(hits, before=batch_no)
+            touched = join_skewed(earlier, hits.select(*group).distinct(), group, "left_semi")
+            spans = _least_verdicts(touched.unionByName(hits, allowMissingColumns=True))
+            spans = stage(spans.withColumnRenamed("relevant", "stored_verdict"), "touched-spans")
             settled = settle_overlaps(SpanGroups.split(spans, group), F.col("span_id"))
-            table.write(settled.where("NOT relevant <=> stored_verdict"), batch_no)
+            table.upsert(settled.where("NOT relevant <=> stored_verdict"), batch_no)
 
     def result(self) -> DataFrame:
-        verdicts = self._table.read().groupBy("span_id", KEY, "theme")
-        return verdicts.agg(F.min("relevant").alias("relevant"))
+        return self._table.read().select("span_id", KEY, "theme", "relevant")
 
 
 class DailyMetrics(StreamJob):

@@ -87,6 +87,20 @@ def test_upserts_go_on_with_the_next_batch(spark, tmp_path):
     )
 
 
+def test_a_small_batch_touches_little_of_a_large_table(spark, tmp_path):
+    def keys(*values):
+        return table(spark, zip(values), "id bigint")
+
+    layered = stores.LayeredTable(spark, str(tmp_path), "id bigint", "id", lambda r: r.distinct())
+    layered.upsert(spark.range(10_000), 0)
+    for number in (1, 2, 3):
+        layered.upsert(keys(5, 10_000 + number), number)
+        assert layered.read_folders([number]).count() <= 4
+    assert layered.read().count() == 10_003
+    assert len({name.rpartition("/")[0] for name in layered.read().inputFiles()}) == 2
+    assert_same_rows(layered.around(keys(7, 9_000, 10_002), before=2), [(7,), (9_000,)])
+
+
 def test_runs_with_different_columns_are_consolidated(spark, tmp_path):
     early, late = at("2024-01-01"), at("2024-02-01")
     common = "span_id bigint, comment_unique_key bigint, logged_at timestamp_ntz"
