@@ -5,7 +5,7 @@ themes, classification. Steps that are switched off leave the schema as it is.
 """
 
 import datetime
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -90,6 +90,7 @@ def score_rows(
     key_col: str | None = None,
     within: Sequence[str] = (),
     row_major: bool = False,
+    on_annotated: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
     """Score any table: one output row per input row and span, with all input columns.
 
@@ -100,6 +101,7 @@ def score_rows(
     Ties between spans go by theme, then row, as if the models ran one after another; with
     `row_major` by row, then theme. Rows are ordered by their `ROW_ID` column, which the readers
     supply, or else as they come. Only ids travel with the spans; the input is joined back last.
+    `on_annotated` is handed a stored table with the `ROW_ID` behind each output row.
     """
     if ROW_ID not in rows.columns:
         rows = stage(rows.withColumn(ROW_ID, F.monotonically_increasing_id()), "numbered-rows")
@@ -113,7 +115,10 @@ def score_rows(
     spans = _cleaned_hits(grouped, annotator, steps, text_col, [ROW_ID, "span_group"]).select(
         group.alias("span_group"), order.alias("span_order"), *SPAN_COLUMNS, "relevant"
     )
-    groups = SpanGroups.split(stage(spans, "spans"), ["span_group"])
+    spans = stage(spans, "spans")
+    if on_annotated:
+        on_annotated(spans.select(f"span_order.{ROW_ID}"))
+    groups = SpanGroups.split(spans, ["span_group"])
     scored = _finish(groups, F.col("span_order"), steps)
     scored = scored.select(f"span_order.{ROW_ID}", *SCORED_COLUMNS)
     return rows.drop(*SCORED_COLUMNS).join(scored, ROW_ID).drop(ROW_ID)

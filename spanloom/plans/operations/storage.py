@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from spanloom.functions import paths
 from spanloom.operators.ranking import running_totals
 from spanloom.plans.warehouse import Warehouse
+from spanloom.runtime import filesystem
+from spanloom.sources.files import empty_table
 
 _RAW_FOLDER = r"^s3://[^/]+/raw/run_date=[^/]+/run_id=([^/]+)/"
 _SHARD_FOLDER = r"^s3://[^/]+/scored/run_id=[^/]+/shard=[^/]+/"
@@ -55,6 +57,21 @@ def list_run_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_inputs(Warehouse(spark, data_dir).stored_files).drop("input_bytes")
 
 
+def list_folder_inputs(spark: SparkSession, folder: str) -> DataFrame:
+    """Number the input files that lie under a real folder now, at any depth, as shards.
+
+    Like every Spark read, this passes over empty files and names that start with '_' or '.'.
+    """
+    files = empty_table(spark, "path string, length bigint")
+    if filesystem.exists(spark, folder):
+        files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    inputs = files.where(paths.ends_with_any(F.col("path"), paths.LISTED_EXTENSIONS))
+    inputs = inputs.selectExpr("path AS file_path", "length AS size_bytes", "1 AS inputs")
+    return running_totals(inputs, [], ["file_path"], "inputs").selectExpr(
+        "file_path", "size_bytes", "int(inputs_before) AS shard", "inputs_total AS input_count"
+    )
+
+
 def unfinished_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the inputs whose scored output is missing or empty, so that only those run again."""
     stored_files = Warehouse(spark, data_dir).stored_files

@@ -4,24 +4,23 @@ CSV is UTF-8 with a header and quoted as in RFC 4180. What `write_file` writes r
 an empty field is null, a quoted empty field is the empty text, and nothing is trimmed.
 """
 
-import csv
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from spanloom.columns import ROW_ID
 from spanloom.functions.paths import UNSUPPORTED, kind_of_path
 from spanloom.runtime import filesystem
-from spanloom.runtime.scratch import stage
-from spanloom.runtime.sizing import collect_bounded
+from spanloom.sources.csv_records import parse_csv
 
 _PARQUET_NAMES = "*.{[pP][aA][rR][qQ][uU][eE][tT],[pP][qQ]}"
 _CSV_NAMES = "*.[cC][sS][vV]"
-_MAX_UNUSUAL_FILES = 100_000
+# Spark passes over files and folders whose names start with one of these.
+_HIDING_MARKS = "_."
 
 _CSV_DIALECT = {
     "header": True,
@@ -31,10 +30,10 @@ _CSV_DIALECT = {
 }
 
 
-def _csv_reader(reader: DataFrameReader, line_end: str = "\n") -> DataFrameReader:
+def _csv_reader(reader: DataFrameReader) -> DataFrameReader:
     # Spark reads a quoted empty field as null unless `nullValue` is a text that never occurs, and
     # rewrites line breaks inside fields unless it is told the line end.
-    lossless = {"multiLine": True, "lineSep": line_end, "nullValue": uuid.uuid4().hex}
+    lossless = {"multiLine": True, "lineSep": "\n", "nullValue": uuid.uuid4().hex}
     return reader.options(**_CSV_DIALECT, **lossless, mode="FAILFAST")
 
 
@@ -83,6 +82,11 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def _unreadable(paths: Sequence[str]) -> ValueError:
+    names = ", ".join(sorted(paths)[:20])
+    return ValueError(f"Spark cannot read files that start with '_' or '.'; rename {names}")
+
+
 @dataclass(frozen=True)
 class _InputFiles:
     """Reads the files at a path whose names match a pattern, each row with its `ROW_ID`."""
@@ -96,70 +100,55 @@ class _InputFiles:
     def read(self, parquet_names: str | None = None, csv_names: str | None = None) -> DataFrame:
         rows = empty_table(self.spark, self.schema or StructType())
         rows = rows.withColumn(ROW_ID, F.lit(None).cast("struct<file string, row bigint>"))
+        if not filesystem.exists(self.spark, self.path):
+            return rows
+        for names in filter(None, (parquet_names, csv_names)):
+            self._refuse_hidden(names)
         if parquet_names and self._exist(parquet_names):
             rows = rows.unionByName(self._parquet(parquet_names), allowMissingColumns=True)
-        if csv_names and self._exist(csv_names):
-            for header, files in self._csv_layouts(csv_names).items():
-                more = self._csv(csv_names, header, files, types=rows.schema)
-                rows = rows.unionByName(more, allowMissingColumns=True)
+        if csv_names:
+            rows = rows.unionByName(self._csv(csv_names, rows.schema), allowMissingColumns=True)
         return rows
 
+    def _refuse_hidden(self, names: str) -> None:
+        folders = self.path
+        while filesystem.has_match(self.spark, folders):
+            hidden = filesystem.matching_paths(self.spark, f"{folders}/[{_HIDING_MARKS}]{names}")
+            if hidden:
+                raise _unreadable(hidden)
+            if not self.recursive:
+                return
+            folders += f"/[^{_HIDING_MARKS}]*"
+
     def _reader(self, names: str) -> DataFrameReader:
         return self.spark.read.options(pathGlobFilter=names, recursiveFileLookup=self.recursive)
 
-    def _row_id(self, row_no: str) -> Column:
+    def _file(self) -> Column:
         """Every span will carry its row's id, so leave out the part that all paths share."""
-        shared = len(filesystem.absolute_path(self.spark, self.path))
-        return F.expr(f"struct(substr(_metadata.file_path, {shared + 1}) AS file, {row_no} AS row)")
+        if not self.recursive:
+            return F.col("_metadata.file_name")
+        depth = filesystem.absolute_path(self.spark, self.path).rstrip("/").count("/")
+        shared = f"^[^/]*(?://[^/]*)?+(?:/[^/]+){{{depth}}}/"
+        return F.regexp_replace("_metadata.file_path", shared, "")
 
     def _exist(self, names: str) -> bool:
-        if not filesystem.exists(self.spark, self.path):
-            return False
         return not self._reader(names).format("binaryFile").load(self.path).isEmpty()
 
     def _parquet(self, names: str) -> DataFrame:
         reader = self._reader(names)
         reader = reader.schema(self.schema) if self.schema else reader.option("mergeSchema", True)
-        return reader.parquet(self.path).withColumn(ROW_ID, self._row_id("_metadata.row_index"))
-
-    def _csv_layouts(self, names: str) -> dict[str, Column]:
-        """Map each distinct header line to a filter for its files, as Spark reads by position.
-
-        Only the files that differ from the most common layout are named one by one.
-        """
-        headers = stage(
-            self._reader(names)
-            .text(self.path, lineSep="\n")
-            .selectExpr("value", "_metadata AS file", "monotonically_increasing_id() AS line_no")
-            .where(r"file.file_block_start = 0 AND value NOT IN ('', '\r')")
-            .groupBy("file.file_path")
-            .agg(F.min_by("value", "line_no").alias("header")),
-            "csv-headers",
-        )
-        (usual,) = headers.agg(F.mode("header", deterministic=True)).first()
-        if usual is None:
-            return {}
-        unusual = headers.where(F.col("header") != usual)
-        unusual = dict(collect_bounded(unusual, _MAX_UNUSUAL_FILES, "files with another header"))
-        path = F.col("_metadata.file_path")
-        layouts = {usual: ~path.isin(*unusual)}
-        for header in sorted(set(unusual.values())):
-            layouts[header] = path.isin([file for file, own in unusual.items() if own == header])
-        return layouts
-
-    def _csv(self, names: str, header: str, files: Column, types: StructType) -> DataFrame:
-        """Read the files of one layout. The rows are staged, which fixes their numbers."""
-        fields = [
-            types[name] if name in types.names else StructField(name, StringType())
-            for name in next(csv.reader([header]))
-        ]
-        rows = (
-            _csv_reader(self._reader(names), "\r\n" if header.endswith("\r") else "\n")
-            .csv(self.path, StructType(fields))
-            .where(files)
-            .withColumn(ROW_ID, self._row_id("monotonically_increasing_id()"))
-        )
-        return stage(rows.replace(list(self.na_values), None) if self.na_values else rows, "csv")
+        row_id = F.struct(self._file().alias("file"), F.expr("_metadata.row_index AS row"))
+        return reader.parquet(self.path).withColumn(ROW_ID, row_id)
+
+    def _csv(self, names: str, types: StructType) -> DataFrame:
+        def field(name: str) -> Column:
+            value = F.try_element_at("fields", F.lit(name))
+            value = F.when(~value.isin(*self.na_values), value)
+            return (value.cast(types[name].dataType) if name in types.names else value).alias(name)
+
+        lines = self._reader(names).text(self.path, lineSep="\n")
+        records, columns = parse_csv(lines, self._file())
+        return records.select(*map(field, columns), F.struct("file", "row").alias(ROW_ID))
 
 
 def read_file(
@@ -176,6 +165,8 @@ def read_file(
         raise ValueError(f"Cannot read {path}: the ending must be .parquet, .pq, .csv or .txt")
     if not filesystem.exists(spark, path):
         raise FileNotFoundError(path)
+    if path.rpartition("/")[2].startswith(tuple(_HIDING_MARKS)):
+        raise _unreadable([path])
     files = _InputFiles(spark, path, schema, na_values)
     return files.read(parquet_names="*") if kind == "parquet" else files.read(csv_names="*")
 
@@ -192,6 +183,9 @@ def read_folder(
     Other files are ignored, and a folder without input gives no rows. Parquet is read under
     `schema`, or else under the files' merged schemas. CSV columns are found by name and get the
     type they have there, or stay text. CSV texts listed in `na_values` become null. `ROW_ID` sorts
-    by file path, then by the row's position in its file.
+    by file path, then by the row's position in its file. See `parse_csv` for ragged records.
+
+    An input file whose name starts with '_' or '.' raises ValueError, as Spark cannot read it.
+    Subfolders with such names are taken for work in progress and are not searched.
     """
     return _InputFiles(spark, path, schema, na_values, recursive).read(_PARQUET_NAMES, _CSV_NAMES)

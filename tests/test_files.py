@@ -7,6 +7,7 @@ from pyspark.errors import AnalysisException
 from spanloom.columns import ROW_ID, SCORED_COLUMNS
 from spanloom.operators.overlaps import Relabelling
 from spanloom.operators.scoring import Steps, score_rows
+from spanloom.plans.operations.storage import list_folder_inputs
 from spanloom.plans.runs.files import score_files
 from spanloom.plans.warehouse import Warehouse
 from spanloom.sources.files import read_file, read_folder, read_written, write_file
@@ -58,6 +59,46 @@ def test_every_value_survives_writing(spark, tmp_path, name):
     assert_same_rows(read_written(spark, f"{tmp_path}/{name}", data.schema), rows)
 
 
+def test_written_csv_is_read_unchanged_as_input(spark, tmp_path):
+    rows = [(text, text) for text in [*HARD_TEXTS, "long\n" * 50_000]]
+    write_file(table(spark, rows, "first string, last string"), f"{tmp_path}/out.csv")
+    assert_same_rows(read_folder(spark, f"{tmp_path}/out.csv").drop(ROW_ID), rows)
+
+
+def test_mixed_line_ends_and_ragged_records(spark, tmp_path, caplog):
+    (tmp_path / "a.csv").write_bytes(b'id,body\n1,x\r\n2,"y\r"\n3\r\n4,z,surplus\r5,"w"\r\n')
+    (tmp_path / "b.csv").write_text("ward\n")
+    assert_same_rows(
+        read_folder(spark, str(tmp_path), "id int").drop(ROW_ID),
+        [(1, "x", None), (2, "y\r", None), (3, None, None), (4, "z", None), (5, "w", None)],
+    )
+    assert "1 records have surplus fields, such as record 4 of a.csv" in caplog.text
+
+
+@pytest.mark.parametrize("name", ["_b.csv", ".b.PQ", "deep/er/_b.csv"])
+def test_input_that_spark_would_hide_is_refused_by_name(spark, tmp_path, name):
+    (tmp_path / "deep" / "er").mkdir(parents=True)
+    (tmp_path / name).write_text("id\n1\n")
+    with pytest.raises(ValueError, match=name):
+        read_folder(spark, str(tmp_path), recursive=True)
+    with pytest.raises(ValueError, match=name):
+        read_file(spark, f"{tmp_path}/{name}")
+
+
+def test_files_are_reported_and_a_missing_folder_replaces_nothing(spark, tmp_path, annotator):
+    (tmp_path / "in" / "sub").mkdir(parents=True)
+    (tmp_path / "in" / "a b.csv").write_text("cleaned_comment\nrude\nrude\nthe\n")
+    (tmp_path / "in" / "sub" / "c.csv").write_text("cleaned_comment\nthe\n")
+    options = {"recursive": True, "replace": True, "per_file_report": f"{tmp_path}/report"}
+    for folder in (f"{tmp_path}/in", f"{tmp_path}/mistyped"):
+        score_files(spark, f"{tmp_path}/out", annotator, Steps(), input_folder=folder, **options)
+        assert spark.read.parquet(f"{tmp_path}/out").count() == 2
+    report = spark.read.parquet(f"{tmp_path}/report")
+    assert_same_rows(report, [("a b.csv", 3, 2), ("sub/c.csv", 1, 0)])
+    listed = list_folder_inputs(spark, f"{tmp_path}/in").drop("file_path")
+    assert_same_rows(listed, [(30, 0, 2), (20, 1, 2)])
+
+
 def test_writing_again_replaces_output_but_nothing_else(spark, tmp_path):
     output = f"{tmp_path}/out.csv"
     write_file(spark.range(5), output)
