@@ -58,7 +58,8 @@ def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.source_sql:
         register_views(spark, args.data_dir)
         source = sql_source(read_text(spark, args.source_sql))
-    request = {"up_id": args.up_id, "run_date": args.run_date, "run_id": args.run_id}
+    names = ("up_id", "run_date", "run_id", "email", "score_once")
+    request = {name: getattr(args, name) for name in names}
     options = {"source": source, "annotator": annotator, "steps": steps, "cap": args.cap}
     summary = serve_request(spark, args.data_dir, args.lake, **request, **options)
     print(json.dumps(summary.asDict(), default=str, indent=2))
@@ -77,6 +78,7 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
         recursive=args.recursive,
         row_major=args.load_mode == "all",
         replace=args.replace,
+        per_file_report=args.per_file_report,
     )
     print(f"Wrote {written} rows to {args.output}")
 
@@ -110,11 +112,13 @@ def _add_model_options(parser: argparse.ArgumentParser, required: bool) -> None:
 
 def _add_run(parser: argparse.ArgumentParser) -> None:
     parser.set_defaults(action=_serve)
-    parser.add_argument("--data-dir", required=True, help="folder with the tables")
+    parser.add_argument("--data-dir", required=True, help="folder with the tables, or catalog:<db>")
     parser.add_argument("--lake", required=True, help="root of the raw and scored folders")
     parser.add_argument("--up-id", required=True, help="the organisation")
     parser.add_argument("--run-date", help="yyyy-mm-dd; today by default")
     parser.add_argument("--run-id", help="generated by default")
+    parser.add_argument("--email", help="the requester's address, for the run's record")
+    parser.add_argument("--score-once", action="store_true", help="skip comments scored before")
     parser.add_argument("--cap", type=int, default=EXPORT_CAP, help="most comments to export")
     parser.add_argument("--source-sql", help="file with a query using :up_id, :run_date and :cap")
     _add_model_options(parser, required=False)
@@ -127,6 +131,7 @@ def _add_score(parser: argparse.ArgumentParser) -> None:
     source.add_argument("--folder", help="a folder of Parquet and CSV files")
     parser.add_argument("--output", required=True, help="folder to write; CSV if it ends in .csv")
     parser.add_argument("--replace", action="store_true", help="write over earlier output")
+    parser.add_argument("--per-file-report", help="folder for the row counts of each input file")
     parser.add_argument("--text-col", default=TEXT)
     parser.add_argument("--schema", help="column types, as in 'id bigint, text string'")
     parser.add_argument("--recursive", action="store_true", help="read subfolders too")
@@ -137,7 +142,7 @@ def _add_score(parser: argparse.ArgumentParser) -> None:
 def _add_plan(parser: argparse.ArgumentParser) -> None:
     parser.set_defaults(action=_run_plan)
     parser.add_argument("name", choices=list(all_plans()), metavar="NAME", help="%(choices)s")
-    parser.add_argument("--data-dir", required=True, help="folder with the tables")
+    parser.add_argument("--data-dir", required=True, help="folder with the tables, or catalog:<db>")
     parser.add_argument("--output-dir", help="where a job keeps the files it writes")
     parser.add_argument("--check-date", type=date.fromisoformat, help="scoring day; default today")
     parser.add_argument("--result", help="write the returned rows here instead of showing some")

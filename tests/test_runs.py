@@ -2,6 +2,7 @@
 
 import datetime
 import json
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -11,9 +12,14 @@ from spanloom.plans.runs.scoring import runs_table, serve_request
 from spanloom.plans.spans.cleaning import validate_spans
 from spanloom.plans.spans.post_processing import post_process_spans, post_process_without_models
 from spanloom.plans.warehouse import Warehouse
+from spanloom.runtime.scratch import application_folder
+from spanloom.runtime.session import overridden
+from spanloom.sources.run_folders import RunFolders
 from spanloom.sources.source_queries import sql_source
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, write_tables
+from tests.support import assert_same_rows, at, table, write_tables
+
+NOTHING = sql_source("SELECT '' AS cleaned_comment LIMIT 0")
 
 
 def files_under(folder) -> dict[Path, bytes]:
@@ -35,7 +41,13 @@ def test_runs_keep_to_their_own_folders(spark, awkward_dir, tmp_path):
     odd = serve_request(spark, awkward_dir, lake, 2, "2024-05-01", "../odd: v1.2")
     assert spark.read.parquet(odd.scored_folder).count() == odd.rows_written > 0
 
-    emptied = serve_request(spark, awkward_dir, lake, 99, "2024-05-01", odd.run_id)
+    everything = files_under(lake)
+    for up_id, run_date in ((99, "2024-05-01"), (2, "2024-05-02")):
+        with pytest.raises(ValueError, match="is taken"):
+            serve_request(spark, awkward_dir, lake, up_id, run_date, odd.run_id)
+    assert files_under(lake) == everything
+
+    emptied = serve_request(spark, awkward_dir, lake, 2, "2024-05-01", odd.run_id, source=NOTHING)
     assert (emptied.input_rows, emptied.rows_written) == (0, 0)
     assert spark.read.parquet(odd.scored_folder).isEmpty()
 
@@ -43,6 +55,73 @@ def test_runs_keep_to_their_own_folders(spark, awkward_dir, tmp_path):
     assert_same_rows(runs_table(spark, lake).read(), [first, emptied])
 
 
+def test_simultaneous_and_failed_runs_all_keep_their_records(spark, awkward_dir, tmp_path):
+    def serve(up_id, source):
+        # The address is made up for the test.
+        options = {"source": source, "email": f"team-{up_id}@example.invalid"}
+        return serve_request(spark.newSession(), awkward_dir, str(tmp_path), up_id, **options)
+
+    sources = {1: NOTHING, 2: NOTHING, 3: sql_source("SELECT * FROM no_such_table")}
+    with ThreadPoolExecutor(3) as pool:
+        outcomes = [pool.submit(serve, *request) for request in sources.items()]
+    assert [outcome.exception() is None for outcome in outcomes] == [True, True, False]
+    records = runs_table(spark, str(tmp_path)).read()
+    assert_same_rows(
+        records.selectExpr("email", "status", "contains(failure, 'no_such_table')"),
+        [
+            ("team-1@example.invalid", "SUCCEEDED", None),
+            ("team-2@example.invalid", "SUCCEEDED", None),
+            ("team-3@example.invalid", "FAILED", True),
+        ],
+    )
+
+
+def test_a_second_request_scores_nothing_twice_and_leaves_no_scratch(spark, awkward_dir, tmp_path):
+    scratch = files_under(application_folder(spark).path)
+    first, second, retry = (
+        serve_request(spark, awkward_dir, str(tmp_path), 1, "2024-05-01", run_id, score_once=True)
+        for run_id in ("a", "b", "a")
+    )
+    assert first.new_comments > 0 and first.already_scored > 0 and first.rows_written > 0
+    assert (second.new_comments, second.rows_written) == (0, 0)
+    assert second.already_scored == first.already_scored + first.new_comments
+    assert retry == first
+    assert files_under(application_folder(spark).path) == scratch
+
+
+def test_ids_that_cannot_name_a_folder_lose_no_rows(spark, tmp_path):
+    ids = ["x" * 300, "x" * 301, "__HIVE_DEFAULT_PARTITION__", "{a}", "sha256-1", "a._COPYING_"]
+    now = at("2024-01-01")
+    data_dir = write_tables(
+        tmp_path,
+        run_requests=[(n, now, own, None, 1, "QUEUED", None, None) for n, own in enumerate(ids)],
+        cleaned_comments=[(5, "kind")],
+        comment_facts=[(5, 1, None, now)],
+    )
+    exported = export_comments(spark, data_dir, f"{tmp_path}/lake")
+    assert sorted(row.request_id for row in exported.collect()) == list(range(len(ids)))
+    reported = spark.read.parquet(f"{tmp_path}/lake/exports").orderBy("request_id").collect()
+    assert [row.run_id for row in reported if files_under(row.raw_folder)] == ids
+
+
+def test_a_large_run_is_written_by_several_tasks_and_no_other_is_read(spark, tmp_path):
+    (tmp_path / "scored" / "run_id=past").mkdir(parents=True)
+    (tmp_path / "scored" / "run_id=past" / "part-0.parquet").write_text("not Parquet")
+    runs = spark.range(40).selectExpr("id AS request_id", "string(id) AS run_id")
+    rows = spark.range(0, 40_000, numPartitions=4).selectExpr("0L AS request_id", "xxhash64(id) x")
+    with overridden(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):
+        written = RunFolders.scored(spark, str(tmp_path)).publish(rows, runs)
+    assert written.count() == 40_000
+    assert len(written.inputFiles()) > 1 and all("run_id=0/" in f for f in written.inputFiles())
+
+
+def test_a_source_query_serves_any_number_of_runs(spark):
+    requests = [(number, number % 120, datetime.date(2024, 1, 1)) for number in range(2_000)]
+    runs = table(spark, requests, "request_id bigint, up_id bigint, run_date date")
+    selected = sql_source("SELECT :up_id + :cap AS n -- one row", runs_per_job=50)(runs, 1)
+    assert_same_rows(selected, [(number, number % 120 + 1) for number in range(2_000)])
+
+
 def test_a_source_query_of_ones_own_gets_typed_parameters(spark, awkward_dir, tmp_path):
     Warehouse(spark, awkward_dir).facts.createOrReplaceTempView("own_facts")
     source = sql_source(
