@@ -68,4 +68,5 @@ def round_trip(docs: DataFrame, tokenizer_path: str, text_col: str = TEXT) -> Da
         return pa.StructArray.from_arrays([ids, _decode(model, ids)], ["token_ids", "decoded_text"])
 
     result_type = "token_ids binary, decoded_text string"
-    return with_fields(spread(docs), apply_to_chunks(there_and_back, text_of(text_col), result_type))
+    results = apply_to_chunks(there_and_back, text_of(text_col), result_type)
+    return with_fields(spread(docs), results)

@@ -46,7 +46,8 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
 
 
 def _assemble(turns: pa.RecordBatch, loss_roles: Sequence[str], mask_end: bool) -> pa.RecordBatch:
-    roles = pc.replace_substring(pc.replace_substring(_escape(turns["role"]), "%", "%25"), "\n", "%0A")
+    roles = pc.replace_substring(_escape(turns["role"]), "%", "%25")
+    roles = pc.replace_substring(roles, "\n", "%0A")
     segments = [TURN_START, roles, "\n", _escape(turns["text"]), TURN_END, "\n"]
     content = 3
 
@@ -110,18 +111,19 @@ def format_conversations(
     mask_end_marker: bool = False,
     turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
-    """Turn rows (`conv_id`, `turn`, `role`, `text`) into `conv_id`, `part`, `formatted`, `loss_spans`.
+    """Format rows (`conv_id`, `turn`, `role`, `text`) as one `formatted` text per conversation.
 
-    A conversation is one row, part 0, unless it has more than `turns_per_part` turns. Then it is cut
-    into parts that different tasks format and that give the whole when joined in order.
-    `loss_spans` holds the code-point ranges of the texts of `loss_roles` in `formatted`, each with
-    its end marker if `mask_end_marker` is set.
+    One of more than `turns_per_part` turns is cut into rows, numbered by `part`, that different
+    tasks format and that give the whole when joined in order. `loss_spans` holds the code-point
+    ranges of the texts of `loss_roles`, each with its end marker if `mask_end_marker` is set.
 
     Turns go by `turn`, nulls first, then by role and text; repeated rows are all written. A null
-    role or text is empty. Rows without a `conv_id` form one conversation. Other columns are ignored.
+    role or text is empty. Rows without a `conv_id` form one conversation, and no rows give none.
+    Other columns are ignored.
     """
     role, text = (text_of(name).alias(name) for name in ("role", "text"))
-    turns = _in_parts(turns.select(F.col("conv_id").alias("id"), "turn", role, text), turns_per_part)
+    turns = turns.select(F.col("conv_id").alias("id"), "turn", role, text)
+    turns = _in_parts(turns, turns_per_part)
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "id", "part"):

@@ -65,8 +65,8 @@ def _compare(
     # Links are equally good; preferring small ids draws a cluster's nodes into one neighbourhood.
     order = np.lexsort((nodes[cols], -np.minimum(cosines, threshold), rows))
     order = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < rooms[rows]]
-    entries = {"node": nodes[rows[order]], "neighbour": nodes[cols[order]], "cosine": cosines[order]}
-    return pa.record_batch(entries)
+    entries = [nodes[rows[order]], nodes[cols[order]], cosines[order]]
+    return pa.record_batch(entries, ["node", "neighbour", "cosine"])
 
 
 def forest_entries(nodes: DataFrame, number: int, threshold: float, plan: Descent) -> DataFrame:
@@ -106,7 +106,7 @@ def local_join(nodes: DataFrame, graph: DataFrame, threshold: float, plan: Desce
     lists = graph.groupBy("node").agg(
         F.expr(f"least(node, min(neighbour) FILTER (WHERE {is_link})) AS pool"),
         F.expr(f"if(count(*) < {plan.neighbours}, -2D, least(min(cosine), {threshold}D)) AS floor"),
-        F.expr(f"if({links} < {plan.neighbours}, {plan.neighbours}, {plan.growth} * {links}) AS room"),
+        F.expr(f"if({links} < {plan.neighbours}, {plan.neighbours}, {plan.growth} * {links}) room"),
     )
     lists = stage(lists, "neighbour-lists")
     meetings = "stack(3, node, node, node, neighbour, neighbour, node) AS (node, member)"
@@ -128,7 +128,8 @@ def local_join(nodes: DataFrame, graph: DataFrame, threshold: float, plan: Desce
             for own, stop in zip(portions, [*(later[0] for later in portions[1:]), len(batch)]):
                 yield _compare(batch[own[0] : stop], own - own[0], threshold, plan.neighbours)
 
-    return tiles.repartition("tile").sortWithinPartitions("tile", "node").mapInArrow(compare, _ENTRY)
+    tiles = tiles.repartition("tile").sortWithinPartitions("tile", "node")
+    return tiles.mapInArrow(compare, _ENTRY)
 
 
 def improved(

@@ -24,7 +24,8 @@ from spanloom.runtime.skew import join_skewed
 def _links(graph: DataFrame, threshold: float) -> DataFrame:
     """Return the threshold edges in both directions."""
     both_ways = "stack(2, node, neighbour, neighbour, node) AS (node, neighbour)"
-    return stage(graph.where(F.col("cosine") >= threshold).selectExpr(both_ways).distinct(), "links")
+    links = graph.where(F.col("cosine") >= threshold)
+    return stage(links.selectExpr(both_ways).distinct(), "links")
 
 
 def _audited_recall(
@@ -89,7 +90,8 @@ def dedup_embeddings(
         raise ValueError("Expected a threshold in (-1, 1], lists that can grow, and a forest")
     is_single = rows.schema[vector_col].dataType.elementType == FloatType()
     vector = F.col(vector_col).cast("array<float>" if is_single else "array<double>")
-    usable = F.forall(vector, lambda x: F.abs(x) < float("inf")) & F.exists(vector, lambda x: x != 0)
+    is_finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
+    usable = is_finite & F.exists(vector, lambda value: value != 0)
     rows = rows.select(F.col(id_col).alias("id"), F.when(usable, vector).alias("vector"))
     searched = rows.where("vector IS NOT NULL")
     nodes = searched.groupBy("vector").agg(F.count("*").alias("copies"), F.min("id").alias("first"))

@@ -120,6 +120,7 @@ def fewest_bins(sizes: np.ndarray, capacity: int) -> int:
     ordered = np.sort(sizes)
     totals = np.r_[0, np.cumsum(ordered)]
     small = np.r_[0, ordered[2 * ordered <= capacity]]
-    first, stop = np.searchsorted(ordered, small), np.searchsorted(ordered, capacity - small, "right")
+    first = np.searchsorted(ordered, small)
+    stop = np.searchsorted(ordered, capacity - small, "right")
     bounds = len(ordered) - stop - (totals[first] - totals[stop]) // capacity
     return max(int(bounds.max()), int(np.count_nonzero(2 * ordered > capacity)))

@@ -20,7 +20,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanloom.llm.components import link_components
-from spanloom.llm.corpus import ID, TEXT, DistinctTexts, digest_of, lookup_table, text_of, unused_name
+from spanloom.llm.corpus import (
+    ID,
+    TEXT,
+    DistinctTexts,
+    digest_of,
+    lookup_table,
+    text_of,
+    unused_name,
+)
 from spanloom.llm.jaccard_candidates import (
     TILE_SETS,
     closest_pairs,
@@ -89,7 +97,8 @@ def _grouped_members(
     sets = stage(sets.withColumn("node", F.monotonically_increasing_id()), "shingle-sets")
     roots = _components(sets.where("sketch != X''"), threshold, tile_sets)
     texts = sets.join(roots, "node", "left")
-    return corpus.members.join(texts.selectExpr("digest", "size", "nvl(root, node) AS root"), "digest")
+    texts = texts.selectExpr("digest", "size", "nvl(root, node) AS root")
+    return corpus.members.join(texts, "digest")
 
 
 def jaccard_components(
@@ -103,8 +112,9 @@ def jaccard_components(
     """Return `id_col`, `n_shingles`, `component_id` and `component_size` for every row.
 
     Two rows link if the Jaccard similarity of their sets is at least `threshold`. `component_id` is
-    the smallest id reachable by links; null ids are passed over. Rows are told apart by their texts,
-    so repeated rows are each answered and a repeated id links nothing. Other columns are ignored.
+    the smallest id reachable by links; null ids are passed over. Rows are told apart by their
+    texts, so repeated rows are each answered and a repeated id links nothing. Other columns are
+    ignored, and an empty table gives an empty one.
     """
     rows = _grouped_members(docs, F.col(id_col), text_col, width, threshold, tile_sets)
     rows = stage(rows.drop("digest"), "jaccard-members")
@@ -127,7 +137,7 @@ def drop_near_duplicates(
     identity = F.struct(F.isnull(id_col).alias("missing"), F.col(id_col).alias("id"))
     rows = _grouped_members(docs, identity, text_col, width, threshold, TILE_SETS).where("size > 0")
     rows = stage(rows, "jaccard-members")
-    groups = rows.groupBy("root").agg(F.min(F.struct("id", "digest")).alias("first"), F.count("*").alias("n"))
+    groups = rows.groupBy("root").agg(F.expr("min(struct(id, digest)) first"), F.expr("count(*) n"))
     winners = lookup_table(groups.where("n > 1").select("root", "first.*"), "jaccard-winners")
     contested = rows.join(winners, "root", "left_semi").select("digest").distinct()
     contested = lookup_table(contested, "jaccard-contested")

@@ -90,7 +90,8 @@ class FuzzyMatcher:
     def _insert(self, number: int, term: str) -> None:
         node = 0
         for letter in term.removesuffix(STEM_MARK):
-            node = self._children[node].setdefault(int(self._symbol_of[ord(letter)]), len(self._reach))
+            symbol = int(self._symbol_of[ord(letter)])
+            node = self._children[node].setdefault(symbol, len(self._reach))
             if node == len(self._reach):
                 self._children.append({})
                 self._ending.append([])

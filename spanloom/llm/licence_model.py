@@ -100,7 +100,7 @@ class LicenceModel:
         return np.divmod(cells[changes(cells)], len(self._vocabulary))
 
     def classify(self, paragraphs: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Return each paragraph's class, its probability, and the best template share of that class."""
+        """Return each paragraph's class, its probability, and its best template's share."""
         features = self.features(paragraphs)
         chances = _softmax(self._logits(features, len(paragraphs)))
         classes, shares = chances.argmax(axis=1), np.zeros(len(paragraphs))
@@ -125,7 +125,8 @@ class LicenceModel:
                 frame, name = own[number % len(own)]
                 words = frame.split()
                 needed = random.random(len(words)) > (0.1 if len(words) > 5 else 0)
-                words = [w.replace("{}", name) for w, kept in zip(words, needed) if kept or "{}" in w]
+                words = [word for word, kept in zip(words, needed) if kept or "{}" in word]
+                words = [word.replace("{}", name) for word in words]
                 around = prose[random.integers(len(prose))] if random.random() < 0.5 else ""
                 texts.append(" ".join([around, *words] if number % 2 else [*words, around]))
         classes = np.repeat(np.arange(len(notices)), _EXAMPLES_PER_CLASS)

@@ -47,7 +47,9 @@ FAMILIES = {
     "cc-by-nc-sa": _creative_commons("BY-NC-SA", "-NonCommercial-ShareAlike"),
     "cc-by-nd": _creative_commons("BY-ND", "-NoDerivatives"),
     "cc-by-sa": _creative_commons("BY-SA", "-ShareAlike"),
-    "gpl": Family(("GPL-2.0", "GPL-3.0", "GPLv2", "GPLv3", "GNU GPL", "GNU General Public License")),
+    "gpl": Family(
+        ("GPL-2.0", "GPL-3.0", "GPLv2", "GPLv3", "GNU GPL", "GNU General Public License")
+    ),
     "isc": Family(
         ("ISC License",),
         (

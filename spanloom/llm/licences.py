@@ -36,7 +36,7 @@ def train_licence_model(
     max_examples: int = MAX_PROSE_EXAMPLES,
     text_col: str = TEXT,
 ) -> LicenceModel:
-    """Train on the templates, with excerpts of at most `max_examples` texts as the unknown class."""
+    """Train on the templates, with lines of at most `max_examples` texts as the unknown class."""
     texts = docs.select(F.left(text_of(text_col), F.lit(_MAX_EXAMPLE_CHARS)).alias("text"))
     sample = texts.withColumn("luck", F.xxhash64("text")).orderBy("luck").limit(max_examples)
     lines = [(row.luck, row.text.split("\n")) for row in sample.collect()]

@@ -86,7 +86,9 @@ def _places(items: DataFrame, count: int, capacity: int, plan: Evolution) -> Dat
     )
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = 2048, plan: Evolution = Evolution()) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, capacity: int = 2048, plan: Evolution = Evolution()
+) -> DataFrame:
     """Add `sequence_id` and `offset` to rows with a `length`, filling few sequences of `capacity`.
 
     Every row is placed once, repeated rows included, and the offsets of a sequence run from 0
@@ -97,8 +99,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, plan: Evolution = Evolu
         raise ValueError("The capacity and the sizes of the search must be positive")
     item = unused_name(pieces, "item")
     has_room = f"length BETWEEN 1 AND {capacity - 1}"
-    numbered = pieces.drop("sequence_id", "offset").withColumn(item, F.monotonically_increasing_id())
-    pieces, count = stage_counted(numbered, "pieces", has_room)
+    numbered = pieces.withColumn(item, F.monotonically_increasing_id())
+    pieces, count = stage_counted(numbered.drop("sequence_id", "offset"), "pieces", has_room)
     items = pieces.where(has_room).selectExpr(f"{item} AS item", "bigint(length) AS size")
     places = _places(items, count, capacity, plan).withColumnRenamed("item", item)
     is_full = F.col("length") == capacity
@@ -110,7 +112,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, plan: Evolution = Evolu
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Return each `sequence_id` with its `token_ids` and the `piece_offsets` for attention masks."""
+    """Return each `sequence_id` with its `token_ids`, and `piece_offsets` for attention masks."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "token_ids")))
     placed = packed.where("sequence_id IS NOT NULL")
     sequences = placed.groupBy("sequence_id").agg(in_order.alias("pieces"))

@@ -39,7 +39,9 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     return pack_pieces(pieces, SEQUENCE_TOKENS)
 
 
-def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def pack_documents(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Pack all documents into as few training sequences as the search finds."""
     return packing_plan(_texts(spark, data_dir), tokenizer_dir)
 
@@ -62,7 +64,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(ID, is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Encode and decode every document, and report the digests of both results."""
     coded = round_trip(_texts(spark, data_dir), tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
     return coded.selectExpr(
@@ -76,7 +80,8 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the licence families that each document mentions, and the paragraphs that do."""
     docs = _texts(spark, data_dir)
-    return scan_licences(docs, train_licence_model(docs)).select(ID, "licence", "licences", "notices")
+    scanned = scan_licences(docs, train_licence_model(docs))
+    return scanned.select(ID, "licence", "licences", "notices")
 
 
 def fingerprint_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,8 @@ def _pour(nodes: DataFrame, amount: int, loads: Sequence[int]) -> DataFrame:
     lowest = enumerate(accumulate(sorted(loads)), 1)
     level = min((amount + filled) / count for count, filled in lowest)
     borders = list(accumulate(max(level - load, 0) for load in loads))[:-1]
-    lined_up = running_totals(nodes.select("node", "size"), [], [F.xxhash64("node"), "node"], "size")
+    at_random = [F.xxhash64("node"), "node"]
+    lined_up = running_totals(nodes.select("node", "size"), [], at_random, "size")
     middle = F.col("size_before") + F.col("size") / 2
     shard = F.size(F.filter(constant(borders, "array<double>"), lambda border: border <= middle))
     return stage(lined_up.select("node", "size", shard.alias("shard")), "poured")

@@ -51,7 +51,8 @@ def text_fingerprints(texts: DataFrame, text_col: str = TEXT) -> DataFrame:
         return f"array({in_favour}) AS in_favour{word}"
 
     def hexadecimal(word: int) -> str:
-        value = f"aggregate(in_favour{word}, 0L, (bits, tally) -> 2 * bits + int(2 * tally > total))"
+        append_bit = "(bits, tally) -> 2 * bits + int(2 * tally > total)"
+        value = f"aggregate(in_favour{word}, 0L, {append_bit})"
         return f"lpad(lower(hex({value})), {_WORD_DIGITS}, '0')"
 
     tallies = votes.groupBy("digest").agg(
@@ -92,7 +93,7 @@ def _table_masks(radius: int, key_blocks: int) -> list[list[int]]:
         sum(1 << bit for bit in range(BITS) if bit * n_blocks // BITS in chosen)
         for chosen in combinations(range(n_blocks), key_blocks)
     )
-    return [[mask >> _WORD_BITS * word & (1 << _WORD_BITS) - 1 for word in _WORDS] for mask in masks]
+    return [[(mask >> _WORD_BITS * word) % (1 << _WORD_BITS) for word in _WORDS] for mask in masks]
 
 
 def close_fingerprints(
@@ -137,7 +138,7 @@ def close_fingerprints(
     partners = f"transform(filter(seconds, y -> {is_close}), y -> struct(x, y))"
     agrees = ", ".join(f"({' | '.join(masked(difference, mask))}) = 0" for mask in masks)
     return (
-        tiles.selectExpr("table_no", f"inline(flatten(transform(firsts, x -> {partners}))) AS (x, y)")
+        tiles.selectExpr("table_no", f"inline(flatten(transform(firsts, x -> {partners}))) (x, y)")
         .where(f"array_position(array({agrees}), true) = table_no + 1")
         .selectExpr(
             "least(x.fingerprint, y.fingerprint) AS a",

@@ -128,7 +128,8 @@ def _quoted(words: Words, hits: np.ndarray) -> np.ndarray:
     after = np.searchsorted(marks, starts)
     earliest = np.maximum(words.text_offsets[owners], starts - QUOTE_WINDOW_CHARS)
     latest = np.minimum(words.text_offsets[owners + 1], words.ends[hits] + QUOTE_WINDOW_CHARS)
-    return opens[after - 1] & ~opens[after] & (marks[after - 1] >= earliest) & (marks[after] < latest)
+    is_open = opens[after - 1] & (marks[after - 1] >= earliest)
+    return is_open & ~opens[after] & (marks[after] < latest)
 
 
 def score_toxicity(

@@ -30,6 +30,16 @@ _TERM_PRIOR_DOCS, _CONTEXT_PRIOR_DOCS = 1.0, 50.0
 _FIT_ROUNDS = 300
 
 
+def _examples(texts: DataFrame, verdicts: DataFrame, max_examples: int) -> DataFrame:
+    """Return distinct `text`, `toxic` and a number `example`, for at most `max_examples` ids."""
+    worst = F.max("toxic").alias("toxic")
+    present = verdicts.dropna().groupBy("id").agg(worst).join(texts.select("id").distinct(), "id")
+    chosen = F.broadcast(present.orderBy(F.xxhash64("id"), "id").limit(max_examples))
+    one_per_id = texts.join(chosen, "id").groupBy("id").agg(F.max("text").alias("text"), worst)
+    distinct = one_per_id.groupBy("text").agg(worst)
+    return stage(distinct.withColumn("example", F.xxhash64("text")), "toxicity-examples")
+
+
 def _candidate_terms(examples: DataFrame, toxic_share: float) -> list[str]:
     """Return the words and stems whose documents are toxic most beyond chance."""
     folding = folding_table()
@@ -39,7 +49,8 @@ def _candidate_terms(examples: DataFrame, toxic_share: float) -> list[str]:
             words, toxic = Words(batch["text"], folding), batch["toxic"].to_numpy(False)
             coded = words.spelled().dictionary_encode()
             letters = pc.utf8_length(coded.dictionary).to_numpy()
-            forms = [(coded.dictionary, (letters >= _MIN_TERM_LETTERS) & (letters <= _MAX_TERM_LETTERS))]
+            is_term = (letters >= _MIN_TERM_LETTERS) & (letters <= _MAX_TERM_LETTERS)
+            forms = [(coded.dictionary, is_term)]
             for size in _STEM_LETTERS:
                 stems = pc.utf8_slice_codeunits(coded.dictionary, 0, size)
                 forms.append((pc.binary_join_element_wise(stems, STEM_MARK, ""), letters >= size))
@@ -68,7 +79,9 @@ def _candidate_terms(examples: DataFrame, toxic_share: float) -> list[str]:
     return [row.term for row in best.collect()]
 
 
-def _fit(examples: DataFrame, prior: ToxicityModel, max_edits: int) -> tuple[ToxicityModel, int, int]:
+def _fit(
+    examples: DataFrame, prior: ToxicityModel, max_edits: int
+) -> tuple[ToxicityModel, int, int]:
     """Fit the weights by expectation maximisation, in which terms compete to explain each label.
 
     Also returns how many examples hold a term of weight, and how many of those are toxic.
@@ -93,7 +106,8 @@ def _fit(examples: DataFrame, prior: ToxicityModel, max_edits: int) -> tuple[Tox
         scores = -np.expm1(-prior.background - np.bincount(doc, shares))
         credit = toxic * shares / scores[doc]
         weights = updated(cell, credit, factors[context], prior.evidence.ravel(), _TERM_PRIOR_DOCS)
-        factors = updated(context, credit, weights[cell], prior.context_factors, _CONTEXT_PRIOR_DOCS)
+        exposure = weights[cell]
+        factors = updated(context, credit, exposure, prior.context_factors, _CONTEXT_PRIOR_DOCS)
         factors[CONTEXTS.index("plain")] = 1
     explained = changes(doc) & (scores[doc] >= _MIN_EVIDENCE)
     model = replace(prior, evidence=weights.reshape(prior.evidence.shape), context_factors=factors)
@@ -116,17 +130,10 @@ def train_toxicity(
     several times is one example, and toxic if any of its labels says so. Without examples of both
     kinds the seed terms keep their assumed weights.
     """
-    texts = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
-    verdicts = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("boolean").alias("toxic"))
-    verdicts = verdicts.dropna().groupBy("id").agg(F.max("toxic").alias("toxic"))
-    present = verdicts.join(texts.select("id").distinct(), "id")
-    chosen = F.broadcast(present.orderBy(F.xxhash64("id"), "id").limit(max_examples))
-    examples = texts.join(chosen, "id").groupBy("text").agg(F.max("toxic").alias("toxic"))
-    examples = stage(examples.withColumn("example", F.xxhash64("text")), "toxicity-examples")
+    texts = docs.select(id_col, text_of(text_col)).toDF("id", "text")
+    verdicts = labels.select(id_col, F.col(label_col).cast("boolean")).toDF("id", "toxic")
+    examples = _examples(texts, verdicts, max_examples)
     sizes = dict(examples.groupBy("toxic").count().collect())
-    if (surplus := sum(sizes.values()) / max_examples) > 1:
-        examples = examples.where(F.pmod("example", F.lit(int(surplus) + 1)) == 0)
-        sizes = dict(examples.groupBy("toxic").count().collect())
     seeded = ToxicityModel.from_lexicon(seed_terms)
     if len(sizes) < 2:
         return seeded
@@ -143,4 +150,5 @@ def train_toxicity(
         earned = trial.evidence[trial.terms.index(term), 0]
         lexicon.evidence[number] *= min(1, earned / lexicon.evidence[number, 0])
     model, explained, explained_toxic = _fit(examples, lexicon, MAX_EDITS)
-    return replace(model, background=(sizes[True] - explained_toxic + 0.1) / (total - explained + 10))
+    background = (sizes[True] - explained_toxic + 0.1) / (total - explained + 10)
+    return replace(model, background=background)
