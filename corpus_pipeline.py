@@ -14,8 +14,8 @@ from spanloom.llm.repeats import remove_repeats
 from spanloom.llm.toxicity import score_toxicity
 from spanloom.runtime.scratch import scratch_path, transient_scratch
 
-# About fifty short words: longer than a stock sentence, and no longer than a copied passage.
-PASSAGE_BYTES = 250
+# About fifty words: longer than a stock sentence, and no longer than a copied passage.
+PASSAGE_BYTES = 300
 
 
 def _beside_text(docs: DataFrame) -> DataFrame:
