@@ -67,9 +67,9 @@ class ToxicityModel:
 
 
 class _Scorer:
-    def __init__(self, model: ToxicityModel, max_edits: int):
+    def __init__(self, model: ToxicityModel, max_edits: int, folding: np.ndarray):
         self._model = model
-        self._folding = folding_table()
+        self._folding = folding
         cues = [*ADDRESS_CUES, *MENTION_CUES]
         tolerances = [min(tolerance(term), max_edits) for term in model.terms]
         self._matcher = FuzzyMatcher([*model.terms, *cues], tolerances + [0] * len(cues))
@@ -141,5 +141,5 @@ def score_toxicity(
     hits and the model's background score. The two columns replace any of the same name, and all
     others pass through.
     """
-    scored = apply_to_chunks(_Scorer(model, max_edits), text_of(text_col), _RESULT)
-    return with_fields(spread(docs), scored)
+    scorer = _Scorer(model, max_edits, folding_table())
+    return with_fields(spread(docs), apply_to_chunks(scorer, text_of(text_col), _RESULT))

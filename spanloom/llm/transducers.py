@@ -3,7 +3,6 @@
 import json
 import re
 import sys
-from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -25,7 +24,6 @@ _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 _SPLIT_LOOKAHEAD = 16
 
 
-@cache
 def _character_kinds() -> np.ndarray:
     """Classify every code point with the Unicode version that tokenizer files are made for."""
     everything = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
