@@ -130,13 +130,14 @@ class LicenceModel:
                 around = prose[random.integers(len(prose))] if random.random() < 0.5 else ""
                 texts.append(" ".join([around, *words] if number % 2 else [*words, around]))
         classes = np.repeat(np.arange(len(notices)), _EXAMPLES_PER_CLASS)
-        prose = prose * (_EXAMPLES_PER_CLASS // len(prose) + 1)
+        prose = prose + [""] * _EXAMPLES_PER_CLASS
         return self.features(pa.array(texts + prose)), np.r_[classes, np.zeros(len(prose), int)]
 
     def _fit(self, features: Features, classes: np.ndarray) -> None:
         """Minimise the log loss by full-batch AdaGrad, which suits rare features."""
         by_feature = features[1].argsort(kind="stable")
         rows, columns = features[0][by_feature], features[1][by_feature]
+        self._bias[:] = np.log(np.bincount(classes) / len(classes))
         history = [np.full_like(self._weights, 1e-8), np.full_like(self._bias, 1e-8)]
         for _ in range(_STEPS):
             errors = _softmax(self._logits(features, len(classes)))
