@@ -1,9 +1,9 @@
 """Toxicity scores from a fuzzy lexicon, with each match weighed by the words around it.
 
 `FuzzyMatcher` finds the terms, misspelled or not. A window around each match tells whether it is
-aimed at the reader, merely talked about, or quoted. Every distinct combination of term, edit
-distance and context in a text adds evidence, and the score is 1 - exp(-evidence). Scoring is one
-pass without a shuffle; `toxicity_training` learns the terms and all weights from labels.
+aimed at the reader, merely talked about, or quoted, and the match counts for more or less
+accordingly. The score is a logistic function of how far those counts exceed what a harmless text of
+the same length shows. Scoring is one pass without a shuffle; `toxicity_training` learns the model.
 """
 
 from collections.abc import Sequence
@@ -31,14 +31,15 @@ MENTION_CUES = tuple(
 )
 QUOTATION_MARKS = "\"'«»‘’‚“”„"
 
-CONTEXTS = ("plain", "addressed", "mentioned", "quoted")
+# How much a match counts in each context.
+CONTEXTS = {"plain": 1.0, "addressed": 2.0, "mentioned": 0.2, "quoted": 0.1}
 MAX_EDITS = 2
 CUE_WINDOW_WORDS = 4
 QUOTE_WINDOW_CHARS = 200
 
 _CHUNK_BYTES = 1 << 20
 _RESULT = (
-    "score double, "
+    "score double, n_words bigint, "
     "hits array<struct<start bigint, end bigint, term string, edits int, context string>>"
 )
 
@@ -49,21 +50,30 @@ def tolerance(term: str) -> int:
     return int(letters >= 7) if term.endswith(STEM_MARK) else (letters >= 5) + (letters >= 9)
 
 
+def logistic(logits: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-logits))
+
+
+def surplus(counts: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """Measure how far counts exceed chance; the roots keep one repeated word from dominating."""
+    return np.maximum(np.sqrt(counts) - np.sqrt(expected), 0)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Terms in lower case, their evidence by edit distance, and a factor for each of CONTEXTS."""
+    """Lower-case terms and, by term and edit distance, weights and matches per harmless word."""
 
     terms: tuple[str, ...]
-    evidence: np.ndarray
-    context_factors: np.ndarray
-    background: float
+    weights: np.ndarray
+    chance_rates: np.ndarray
+    bias: float
 
     @classmethod
     def from_lexicon(cls, terms: Sequence[str] = INSULTS) -> "ToxicityModel":
         """Assume that one term, even misspelled, is abuse unless it is mentioned or quoted."""
         terms = tuple(dict.fromkeys(term.lower() for term in terms))
-        evidence = np.tile([2.0, 1.0, 0.8], (len(terms), 1))
-        return cls(terms, evidence, np.array([1.0, 1.5, 0.25, 0.1]), 0.01)
+        weights = np.tile([7.0, 5.5, 5.0], (len(terms), 1))
+        return cls(terms, weights, np.zeros_like(weights), bias=-4.6)
 
 
 class _Scorer:
@@ -83,26 +93,29 @@ class _Scorer:
         mentioned = _near(words, hits, found[is_mention])
         contexts = np.select(
             [_quoted(words, hits), addressed, mentioned],
-            [CONTEXTS.index(name) for name in ("quoted", "addressed", "mentioned")],
+            [list(CONTEXTS).index(name) for name in ("quoted", "addressed", "mentioned")],
         )
 
         owners = words.texts[hits]
-        shape = (len(texts), max(len(model.terms), 1), MAX_EDITS + 1, len(CONTEXTS))
-        kinds = np.ravel_multi_index((owners, terms, edits, contexts), shape)
-        first = np.unique(kinds, return_index=True)[1]
-        weights = model.evidence[terms, edits] * model.context_factors[contexts]
-        evidence = model.background + np.bincount(owners[first], weights[first], len(texts))
+        n_words = np.bincount(words.texts, minlength=len(texts))
+        kinds = owners * model.weights.size + terms * (MAX_EDITS + 1) + edits
+        _, first, kinds = np.unique(kinds, return_index=True, return_inverse=True)
+        counts = np.bincount(kinds, np.array(list(CONTEXTS.values()))[contexts])
+        text, cell = owners[first], (terms[first], edits[first])
+        evidence = model.weights[cell] * surplus(counts, model.chance_rates[cell] * n_words[text])
+        logits = model.bias + np.bincount(text, evidence, len(texts))
 
         details = {
             "start": words.starts[hits] - words.text_offsets[owners],
             "end": words.ends[hits] - words.text_offsets[owners],
             "term": pa.array(model.terms, pa.string()).take(terms),
             "edits": edits,
-            "context": pa.array(CONTEXTS).take(contexts),
+            "context": pa.array(list(CONTEXTS)).take(contexts),
         }
         borders = np.searchsorted(owners, np.arange(len(texts) + 1)).astype(np.int32)
         listed = pa.ListArray.from_arrays(borders, pa.record_batch(details).to_struct_array())
-        return pa.record_batch({"score": -np.expm1(-evidence), "hits": listed}).to_struct_array()
+        results = {"score": logistic(logits), "n_words": n_words, "hits": listed}
+        return pa.record_batch(results).to_struct_array()
 
 
 def _near(words: Words, hits: np.ndarray, cues: np.ndarray) -> np.ndarray:
@@ -135,10 +148,10 @@ def _quoted(words: Words, hits: np.ndarray) -> np.ndarray:
 def score_toxicity(
     docs: DataFrame, model: ToxicityModel, text_col: str = TEXT, max_edits: int = MAX_EDITS
 ) -> DataFrame:
-    """Add `score`, from 0 to 1, and the `hits` behind it, with their offsets in code points.
+    """Add `score`, from 0 to 1, `n_words`, and the `hits`, with their offsets in code points.
 
     The score depends on the text alone, so repeated rows score alike. A null or empty text has no
-    hits and the model's background score. The two columns replace any of the same name, and all
+    hits and the model's lowest score. The three columns replace any of the same name, and all
     others pass through.
     """
     scorer = _Scorer(model, max_edits, folding_table())

@@ -1,7 +1,6 @@
 """Learning a toxicity lexicon and its weights from a bounded sample of labelled documents."""
 
 from collections.abc import Iterator, Sequence
-from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -9,10 +8,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spanloom.functions.evaluation import constant
 from spanloom.llm.batches import changes, chunks
 from spanloom.llm.corpus import ID, TEXT, text_of
 from spanloom.llm.lexicon import STEM_MARK, Words, folding_table
-from spanloom.llm.toxicity import CONTEXTS, INSULTS, MAX_EDITS, ToxicityModel, score_toxicity
+from spanloom.llm.toxicity import (
+    CONTEXTS,
+    INSULTS,
+    MAX_EDITS,
+    ToxicityModel,
+    logistic,
+    score_toxicity,
+    surplus,
+)
 from spanloom.runtime.scratch import stage
 from spanloom.runtime.sizing import spread
 
@@ -20,14 +28,14 @@ MAX_EXAMPLES = 20_000
 MAX_CANDIDATE_TERMS = 1_000
 
 _MIN_TERM_LETTERS, _MAX_TERM_LETTERS = 3, 40
-_STEM_LETTERS = (4, 5, 6)
-_MIN_SUPPORT = 3
-_MIN_PRECISION = 0.7
-# A candidate joins the lexicon if, with the others to compete against, it keeps this evidence.
-_MIN_EVIDENCE = 0.25
-# The assumed weights count as much as so many documents.
-_TERM_PRIOR_DOCS, _CONTEXT_PRIOR_DOCS = 1.0, 50.0
-_FIT_ROUNDS = 300
+_STEM_LETTERS = (4, 5, 7)
+# A candidate term needs this many toxic examples, and this log likelihood ratio against chance.
+_MIN_SUPPORT, _MIN_SIGNIFICANCE = 3, 7
+# It joins the lexicon if, with the others to compete against, it keeps this weight.
+_MIN_WEIGHT = 0.05
+# Weights are pulled towards the assumed ones, and those assumed to be 0 pay for any size at all.
+_PULL, _BIAS_PULL, _SPARSITY = 0.02, 0.5, 0.6
+_FIT_STEPS = 400
 
 
 def _examples(texts: DataFrame, verdicts: DataFrame, max_examples: int) -> DataFrame:
@@ -65,53 +73,60 @@ def _candidate_terms(examples: DataFrame, toxic_share: float) -> list[str]:
                         "docs": np.bincount(term, minlength=len(terms.dictionary)),
                         "toxic": np.bincount(term[toxic[text]], minlength=len(terms.dictionary)),
                     }
-                )
+                ).take(term[changes(term)])
 
     counts = spread(examples).mapInArrow(count, "term string, docs bigint, toxic bigint")
+    significance = (
+        f"toxic * ln(toxic / docs / {toxic_share}D) "
+        f"+ nvl((docs - toxic) * ln((1 - toxic / docs) / {1 - toxic_share}D), 0)"
+    )
     best = (
         counts.groupBy("term")
         .agg(F.sum("docs").alias("docs"), F.sum("toxic").alias("toxic"))
-        .where(F.col("toxic") >= _MIN_SUPPORT)
-        .where(F.col("toxic") >= max(_MIN_PRECISION, (1 + toxic_share) / 2) * F.col("docs"))
-        .orderBy(F.desc(F.col("toxic") - toxic_share * F.col("docs")), "term")
+        .where(f"toxic >= {_MIN_SUPPORT} AND toxic > {toxic_share}D * docs")
+        .withColumn("significance", F.expr(significance))
+        .where(F.col("significance") >= _MIN_SIGNIFICANCE)
+        .orderBy(F.desc("significance"), "term")
         .limit(MAX_CANDIDATE_TERMS)
     )
     return [row.term for row in best.collect()]
 
 
-def _fit(
-    examples: DataFrame, prior: ToxicityModel, max_edits: int
-) -> tuple[ToxicityModel, int, int]:
-    """Fit the weights by expectation maximisation, in which terms compete to explain each label.
-
-    Also returns how many examples hold a term of weight, and how many of those are toxic.
-    """
-    kinds = "array_distinct(transform(hits, hit -> struct(hit.term, hit.edits, hit.context)))"
-    hits = score_toxicity(examples, prior, max_edits=max_edits)
-    hits = hits.selectExpr("example", "toxic", f"inline({kinds}) AS (term, edits, context)")
-    hits = hits.toArrow().sort_by([(name, "ascending") for name in hits.columns])
-    doc = np.unique(hits["example"].to_numpy(), return_inverse=True)[1]
-    toxic = hits["toxic"].to_numpy()
-    term = pc.index_in(hits["term"], pa.array(prior.terms, pa.string())).to_numpy()
-    cell = term * (MAX_EDITS + 1) + hits["edits"].to_numpy()
-    context = pc.index_in(hits["context"], pa.array(CONTEXTS)).to_numpy()
-
-    def updated(index, credit, exposure, assumed, prior_docs):
-        earned = np.bincount(index, credit, len(assumed)) + prior_docs * assumed
-        return earned / (np.bincount(index, exposure, len(assumed)) + prior_docs)
-
-    weights, factors = np.ones(prior.evidence.size), prior.context_factors
-    for _ in range(_FIT_ROUNDS):
-        shares = weights[cell] * factors[context]
-        scores = -np.expm1(-prior.background - np.bincount(doc, shares))
-        credit = toxic * shares / scores[doc]
-        weights = updated(cell, credit, factors[context], prior.evidence.ravel(), _TERM_PRIOR_DOCS)
-        exposure = weights[cell]
-        factors = updated(context, credit, exposure, prior.context_factors, _CONTEXT_PRIOR_DOCS)
-        factors[CONTEXTS.index("plain")] = 1
-    explained = changes(doc) & (scores[doc] >= _MIN_EVIDENCE)
-    model = replace(prior, evidence=weights.reshape(prior.evidence.shape), context_factors=factors)
-    return model, int(explained.sum()), int(toxic[explained].sum())
+def _fit(examples: DataFrame, prior: ToxicityModel, max_edits: int) -> ToxicityModel:
+    """Measure the chance rates, and fit non-negative weights by penalised logistic regression."""
+    worth = constant(CONTEXTS, "map<string, double>")[F.col("context")]
+    hits = (
+        score_toxicity(examples, prior, max_edits=max_edits)
+        .selectExpr("example", "toxic", "n_words", "inline_outer(hits)")
+        .groupBy("example", "toxic", "n_words", "term", "edits")
+        .agg(F.sum(worth).alias("count"))
+        .toArrow()
+    )
+    hits = hits.sort_by([(name, "ascending") for name in ("example", "term", "edits")])
+    firsts = changes(hits["example"].to_numpy())
+    toxic, n_words = (hits[name].to_numpy()[firsts] for name in ("toxic", "n_words"))
+    hits = hits.append_column("doc", pa.array(np.cumsum(firsts) - 1)).drop_null()
+    doc, edits, counts = (hits[name].to_numpy() for name in ("doc", "edits", "count"))
+    terms = pc.index_in(hits["term"], pa.array(prior.terms, pa.string())).to_numpy()
+    cell, assumed = terms * (MAX_EDITS + 1) + edits, prior.weights.ravel()
+
+    rates = np.bincount(cell, counts * ~toxic[doc], len(assumed)) / (n_words[~toxic].sum() + 1)
+    features = surplus(counts, rates[cell] * n_words[doc])
+    values = np.append(assumed, prior.bias)
+    squared_slopes = np.full(len(values), 0.01)
+    for _ in range(_FIT_STEPS):
+        weights, bias = values[:-1], values[-1]
+        errors = logistic(bias + np.bincount(doc, weights[cell] * features, len(toxic))) - toxic
+        penalties = _PULL * (weights - assumed) + _SPARSITY * (assumed == 0)
+        slopes = np.append(
+            np.bincount(cell, errors[doc] * features, len(assumed)) + penalties,
+            errors.sum() + _BIAS_PULL * (bias - prior.bias),
+        )
+        squared_slopes += slopes**2
+        values -= slopes / np.sqrt(squared_slopes)
+        values[:-1] = values[:-1].clip(0)
+    weights, rates = (array.reshape(prior.weights.shape) for array in (values[:-1], rates))
+    return ToxicityModel(prior.terms, weights, rates, float(values[-1]))
 
 
 def train_toxicity(
@@ -138,17 +153,13 @@ def train_toxicity(
     if len(sizes) < 2:
         return seeded
 
-    total = sum(sizes.values())
-    candidates = _candidate_terms(examples, sizes[True] / total)
-    trial = ToxicityModel.from_lexicon([*seeded.terms, *candidates])
-    trial.evidence[len(seeded.terms) :] = 0
-    trial, _, _ = _fit(examples, trial, 0)
-    proven = [term for term, own in zip(trial.terms, trial.evidence) if own[0] >= _MIN_EVIDENCE]
+    candidates = _candidate_terms(examples, sizes[True] / sum(sizes.values()))
+    trial, n_seeds = ToxicityModel.from_lexicon([*seeded.terms, *candidates]), len(seeded.terms)
+    trial.weights[n_seeds:] = 0
+    earned = zip(trial.terms[n_seeds:], _fit(examples, trial, 0).weights[n_seeds:, 0])
+    proven = {term: weight for term, weight in earned if weight >= _MIN_WEIGHT}
 
     lexicon = ToxicityModel.from_lexicon([*seeded.terms, *proven])
-    for number, term in enumerate(lexicon.terms[len(seeded.terms) :], len(seeded.terms)):
-        earned = trial.evidence[trial.terms.index(term), 0]
-        lexicon.evidence[number] *= min(1, earned / lexicon.evidence[number, 0])
-    model, explained, explained_toxic = _fit(examples, lexicon, MAX_EDITS)
-    background = (sizes[True] - explained_toxic + 0.1) / (total - explained + 10)
-    return replace(model, background=background)
+    for weights, weight in zip(lexicon.weights[n_seeds:], proven.values()):
+        weights *= weight / weights[0]
+    return _fit(examples, lexicon, MAX_EDITS)
