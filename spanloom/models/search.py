@@ -17,7 +17,7 @@ from spanloom.runtime.scratch import stage, stage_counted
 QUERIES_PER_BLOCK = 20_000
 POINTS_PER_BLOCK = 20_000
 
-MAX_CELLS = 16_384
+MAX_BROADCAST_CENTRES = 16_384
 _DISTANCES_IN_MEMORY = 1 << 18
 
 
@@ -128,13 +128,18 @@ def _nearest_centres(rows: DataFrame, centres: np.ndarray, count: int) -> DataFr
 
 
 def search_approximately(
-    queries: DataFrame, points: DataFrame, k: int, probes: int | None = None
+    queries: DataFrame,
+    points: DataFrame,
+    k: int,
+    probes: int | None = None,
+    max_broadcast_centres: int = MAX_BROADCAST_CENTRES,
 ) -> DataFrame:
     """Like `search_cells`, over an inverted index of about sqrt(n) cells.
 
     Cell centres are distinct points drawn by hash, so dense regions get more cells and none is
     empty. A query searches the `probes` cells nearest to it, by default twice the logarithm of
     their number. Of equal points only the first `k` can ever be an answer, so only those are kept.
+    Centres too many to broadcast get an index of their own, so the cells never stop multiplying.
     """
     copy_no = F.row_number().over(Window.partitionBy("embedding").orderBy("ref_id"))
     points, distinct_points = stage_counted(
@@ -143,12 +148,22 @@ def search_approximately(
     if not distinct_points:
         return search_exactly(queries, points, k)
 
-    cells = min(math.isqrt(distinct_points), MAX_CELLS)
+    cells = math.isqrt(distinct_points)
     drawn = points.where("copy_no = 1").orderBy(F.xxhash64("ref_id"), "ref_id").limit(cells)
-    centres = as_matrix(drawn.select("embedding").toArrow()["embedding"])
+    centres = stage(drawn.select("ref_id", "embedding"), "centres")
+
+    def placed(rows: DataFrame, id_column: str, count: int) -> DataFrame:
+        if cells <= max_broadcast_centres:
+            matrix = as_matrix(centres.toArrow().sort_by("ref_id")["embedding"])
+            return _nearest_centres(rows, matrix, count)
+        asking = rows.selectExpr(f"{id_column} AS query_id", "embedding")
+        nearest = search_approximately(asking, centres, count, None, max_broadcast_centres)
+        nearest = nearest.selectExpr(f"query_id AS {id_column}", "ref_id AS cell")
+        return rows.join(nearest, id_column)
+
     probes = max(k, probes or math.ceil(2 * math.log(cells)))
     return search_cells(
-        stage(_nearest_centres(queries, centres, probes), "probes"),
-        stage(_nearest_centres(points, centres, 1), "indexed-points"),
+        stage(placed(queries, "query_id", probes), "probes"),
+        stage(placed(points, "ref_id", 1), "indexed-points"),
         k,
     )

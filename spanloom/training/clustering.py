@@ -1,15 +1,102 @@
-"""K-means over embeddings, in which equal vectors count once with their weight."""
+"""K-means over embeddings, in which equal vectors count once with their weight.
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+Candidate centres are drawn from all vectors by weight times squared distance (after Bahmani et al.,
+2012), and all vectors are summed up around them. Many starts are tried on that bounded summary, and
+the cheapest is refined on all vectors until hardly any would change its cluster.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanloom.functions.arrays import euclidean_distance
-from spanloom.functions.evaluation import constant
+from spanloom.functions.evaluation import constant, once
+from spanloom.models.search import as_matrix, nearest_rows
 from spanloom.runtime.scratch import stage_counted
 
-_ATTEMPTS = 5
+_DRAWS = 4
+_CANDIDATES_PER_CLUSTER = 32
+_STARTS, _SUMMARY_STEPS = 20, 20
+_MAX_PASSES = 100
+_SETTLED_SHARE = 0.005
+
+
+def _draw(points: DataFrame, centres: np.ndarray | None, count: int, seed: int) -> np.ndarray:
+    """Add up to `count` vectors to `centres`, drawn by weight times squared distance to them."""
+
+    @F.arrow_udf("double")
+    def squared_distance(vectors: pa.Array) -> pa.Array:
+        return pa.array(nearest_rows(as_matrix(vectors), centres, 1)[1].ravel() ** 2)
+
+    gap = F.lit(1.0) if centres is None else once(squared_distance("embedding"))
+    luck = f"(pmod(xxhash64(embedding, {seed}), {1 << 40}) + 0.5D) / {1 << 40}"
+    drawn = points.withColumn("gap", gap).where("gap > 0")
+    drawn = drawn.orderBy(F.expr(f"-ln({luck}) / (count * gap)")).limit(count)
+    known = [] if centres is None else centres.tolist()
+    return np.array(known + [row.embedding for row in drawn.collect()])
+
+
+def _census(
+    points: DataFrame, centres: np.ndarray, earlier: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """Return weight and mean around each centre that has members, and the share that has moved."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(centres), 2 + centres.shape[1]))
+        for batch in batches:
+            vectors = as_matrix(batch["embedding"])
+            now, before = (nearest_rows(vectors, own, 1)[0].ravel() for own in (centres, earlier))
+            values = np.column_stack([np.ones(len(now)), now != before, vectors])
+            np.add.at(sums, now, values * batch["count"].to_numpy()[:, None])
+        yield pa.record_batch({"place": np.arange(sums.size), "value": sums.ravel()})
+
+    totals = points.mapInArrow(tally, "place bigint, value double").groupBy("place").sum("value")
+    sums = np.array([value for _, value in sorted(totals.collect())]).reshape(len(centres), -1)
+    sums = sums[sums[:, 0] > 0]
+    return sums[:, 0], sums[:, 2:] / sums[:, :1], sums[:, 1].sum() / sums[:, 0].sum()
+
+
+def _cheapest_start(weights: np.ndarray, vectors: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """Run weighted k-means++ and Lloyd's steps on the summary, from many starts."""
+    random = np.random.default_rng(seed)
+
+    def gaps(centres: np.ndarray) -> np.ndarray:
+        return ((vectors[:, None] - centres) ** 2).sum(axis=2)
+
+    def start() -> np.ndarray:
+        centres, odds = vectors[:0], weights
+        while len(centres) < k and odds.any():
+            centres = np.vstack([centres, random.choice(vectors, p=odds / odds.sum())])
+            odds = weights * gaps(centres).min(axis=1)
+        for _ in range(_SUMMARY_STEPS):
+            nearest = gaps(centres).argmin(axis=1)
+            members = weights * (nearest == np.unique(nearest)[:, None])
+            centres = members @ vectors / members.sum(axis=1, keepdims=True)
+        return centres
+
+    return min((start() for _ in range(_STARTS)), key=lambda own: weights @ gaps(own).min(axis=1))
+
+
+def _fit_centres(points: DataFrame, k: int, seed: int) -> np.ndarray:
+    """Return `k` centres that all have members; `points` must hold more distinct vectors."""
+    candidates = None
+    for number in range(_DRAWS):
+        candidates = _draw(points, candidates, k * _CANDIDATES_PER_CLUSTER, seed + number)
+    weights, means, _ = _census(points, candidates, candidates[:1])
+    centres, complete = _cheapest_start(weights, means, k, seed), None
+    for number in range(_MAX_PASSES):
+        if len(centres) < k:
+            centres = _draw(points, centres, k - len(centres), seed + _DRAWS + number)
+        _, means, moved = _census(points, centres, centres if complete is None else complete)
+        if complete is not None and moved <= _SETTLED_SHARE:
+            break
+        centres, complete = means, centres if len(means) == k else None
+    if complete is None:
+        raise RuntimeError(f"K-means still left a cluster empty after {_MAX_PASSES} passes")
+    return complete
 
 
 def _nearest(centres: list[list[float]]) -> Column:
@@ -38,18 +125,11 @@ def cluster_embeddings(rows: DataFrame, k: int, seed: int = 0) -> tuple[DataFram
     `mean`. `rows` is read twice.
     """
     points, distinct = stage_counted(rows.groupBy("embedding").count(), "distinct-vectors")
-    for attempt in range(_ATTEMPTS):
-        if distinct <= k:
-            centres = sorted(row.embedding for row in points.collect())
-        else:
-            learner = KMeans(k=k, weightCol="count", maxIter=100, tol=1e-3, seed=seed + attempt)
-            model = learner.fit(points.withColumn("features", array_to_vector("embedding")))
-            centres = [centre.tolist() for centre in model.clusterCenters()]
-        clusters = _describe(points, centres)
-        if len(clusters) == min(k, distinct):
-            break
+    if distinct <= k:
+        centres = sorted(row.embedding for row in points.collect())
     else:
-        raise RuntimeError(f"K-means left a cluster empty in each of {_ATTEMPTS} attempts")
+        centres = _fit_centres(points, k, seed).tolist()
+    clusters = _describe(points, centres)
 
     described = constant(
         [cluster.asDict() for cluster in clusters],

@@ -26,8 +26,8 @@ DIMENSIONS = 64
 _RARE_SHARE = 0.001
 
 
-def learn_word_vectors(comments: DataFrame, min_comments: int = 2) -> DataFrame:
-    """Return `word` and `vector` for the words of at least `min_comments` comments."""
+def learn_word_vectors(comments: DataFrame) -> DataFrame:
+    """Return `word` and `vector` for every word of the comments."""
     # No token is empty, so counting the empty word along counts the comments themselves.
     words = F.array_union(lowered_tokens(TEXT), F.array(F.lit("")))
     counts = spread(comments).select(F.explode(words).alias("word")).groupBy("word").count()
@@ -35,7 +35,7 @@ def learn_word_vectors(comments: DataFrame, min_comments: int = 2) -> DataFrame:
     share = F.col("count") / counts.where("word = ''").select(F.max("count")).scalar()
     vector = f"transform(sequence(0, {DIMENSIONS - 1}), i -> (2 * getbit(bits, i) - 1) * rarity)"
     return (
-        counts.where((F.col("word") != "") & (F.col("count") >= min_comments))
+        counts.where("word != ''")
         .withColumns({"rarity": F.log1p(1 / (share + _RARE_SHARE)), "bits": F.xxhash64("word")})
         .selectExpr("word", f"{vector} AS vector")
     )
@@ -63,10 +63,11 @@ def train_neighbour_model(comments: DataFrame, labels: DataFrame, model_dir: str
 
 
 def load_neighbour_model(spark: SparkSession, model_dir: str) -> NeighbourModel:
-    """Load a saved model. Its points grow with the labels, so many are searched approximately."""
+    """Load a saved model. Its points grow with the labels, so it uses the index at every size."""
     themes = json.loads(filesystem.read_text(spark, f"{model_dir}/themes.json"))
     points = spark.read.schema("ref_id bigint, embedding array<double>, class_no int")
     points = points.parquet(f"{model_dir}/points").withColumn(
         "label", F.get(F.lit(themes).cast("array<string>"), F.col("class_no"))
     )
-    return NeighbourModel(_load_encoder(spark, model_dir), points, search_many=search_approximately)
+    encoder = _load_encoder(spark, model_dir)
+    return NeighbourModel(encoder, points, max_broadcast_points=0, search_many=search_approximately)

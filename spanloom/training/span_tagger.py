@@ -12,12 +12,14 @@ from spanloom.functions.text import strip_leading
 from spanloom.operators.hits import DEFAULT_THRESHOLD
 from spanloom.operators.labels import intersect_ranges, marked_ranges
 from spanloom.operators.tokens import tokenize
+from spanloom.runtime.scratch import stage
 from spanloom.runtime.sizing import broadcast_if_small
 
 # A word joins a span if at least this share of its occurrences lay inside some label.
 MIN_INSIDE_SHARE = 0.5
 
 # Runs are found within pages of this many tokens, so that a long comment spreads over tasks.
+# Those that touch a border are joined afterwards.
 _PAGE_TOKENS = 16_384
 
 
@@ -51,27 +53,43 @@ def train_tagger(comments: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+def _fuse(runs: DataFrame, *within: str) -> DataFrame:
+    """Join the runs of tokens `first` to `stop` that follow each other without a gap."""
+    in_order = Window.partitionBy(*within).orderBy("first")
+    gaps_before = F.col("stop") - F.sum(F.col("stop") - F.col("first")).over(in_order)
+    pieces = F.sort_array(F.collect_list(F.struct("first", "piece")))["piece"]
+    return (
+        runs.withColumn("run", gaps_before)
+        .groupBy(*within, "run")
+        .agg(
+            *(F.min(name).alias(name) for name in ("first", START)),
+            *(F.max(name).alias(name) for name in ("stop", END, "best")),
+            F.array_join(pieces, "").alias("piece"),
+        )
+        .drop("run")
+    )
+
+
 def tag_spans(
     comments: DataFrame, model: DataFrame, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
     """Annotate comments that have one row each with a learnt model."""
-    page = [KEY, "page"]
-    position = F.row_number().over(Window.partitionBy(*page).orderBy("token_no"))
-    pieces = F.sort_array(F.collect_list(F.struct("token_no", "piece")))["piece"]
+    words = _words(comments).join(broadcast_if_small(model), "word")
+    words = words.selectExpr(
+        *(KEY, START, END, "piece"),
+        f"token_no div {_PAGE_TOKENS} AS page",
+        "token_no AS first",
+        "token_no + 1 AS stop",
+        "struct(score, theme) AS best",
+    )
+    runs = stage(_fuse(words, KEY, "page").drop("page"), "word-runs")
+    at_border = F.expr(f"(first > 0 AND first % {_PAGE_TOKENS} = 0) OR stop % {_PAGE_TOKENS} = 0")
+    text = strip_leading(F.col("piece")).alias("theme_text")
     return (
-        _words(comments)
-        .join(broadcast_if_small(model), "word")
-        .withColumn("page", F.expr(f"token_no div {_PAGE_TOKENS}"))
-        .withColumn("run", F.col("token_no") - position)
-        .groupBy(*page, "run")
-        .agg(
-            F.max(F.struct("score", "theme")).alias("best"),
-            F.min(START).alias(START),
-            F.max(END).alias(END),
-            strip_leading(F.array_join(pieces, "")).alias("theme_text"),
-        )
+        runs.where(~at_border)
+        .unionByName(_fuse(runs.where(at_border), KEY))
         .where(F.col("best.score") >= threshold)
-        .select(KEY, "best.theme", START, END, "theme_text", "best.score")
+        .select(KEY, "best.theme", START, END, text, "best.score")
     )
 
 

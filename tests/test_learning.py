@@ -11,6 +11,8 @@ from spanloom.plans.definitions import complete_sql
 from spanloom.plans.quality import learning
 from spanloom.training.calibration import apply_curves, fit_curves
 from spanloom.training.clustering import cluster_embeddings
+from spanloom.training.neighbours import learn_word_vectors
+from spanloom.training.span_tagger import tag_spans
 from tests.support import assert_same_rows, many_partitions, rows_of, run_sql, table
 
 
@@ -58,6 +60,22 @@ def test_the_span_models_on_held_out_comments(spark, small_dir, tmp_path):
     assert precision == pytest.approx(matched_share(spans, labels))
 
 
+def test_a_span_across_a_page_border_stays_whole(spark):
+    model = [("very", "Warmth", 0.1), ("kind", "Warmth", 0.9), ("nurse", "Staff", 0.2)]
+    texts = [(before, "x " * before + "very kind nurse x very") for before in (10, 16_382, 16_383)]
+    spans = tag_spans(
+        table(spark, texts, "cleaned_comments"),
+        table(spark, model, "word string, theme string, score double"),
+    )
+    expected = [(key, "Warmth", 2 * key, 2 * key + 15, "very kind nurse", 0.9) for key, _ in texts]
+    assert_same_rows(spans, expected)
+
+
+def test_a_word_of_one_comment_gets_a_vector(spark):
+    vectors = learn_word_vectors(table(spark, [(1, "kind staff"), (2, "kind")], "cleaned_comments"))
+    assert_same_rows(vectors.select("word"), [("kind",), ("staff",)])
+
+
 def isotonic(outcomes):
     """Fit sorted (spans, confirmed) by the max-min formula over all ranges."""
     spans, confirmed = (np.cumsum([0, *column]).tolist() for column in zip(*outcomes))
@@ -134,6 +152,17 @@ def test_unthemed_comments_lie_nearest_their_own_cluster(spark, small_dir, tmp_p
     assert np.allclose([row.mean for row in clusters], means) and all(c.top_words for c in clusters)
 
 
+def test_much_repeated_vectors_keep_the_cost_near_the_planted_split(spark):
+    random = np.random.default_rng(0)
+    stock_answers, scattered = random.normal(0, 0.5, (8, 16)), random.normal(0, 0.5, (500, 16))
+    vectors = np.vstack([stock_answers.repeat(5_000, axis=0), scattered])
+    rows = table(spark, zip(vectors.tolist()), "embedding array<double>")
+    assigned, clusters = cluster_embeddings(rows, k=8)
+    planted = ((scattered[:, None] - stock_answers) ** 2).sum(axis=2).min(axis=1).sum()
+    assert assigned.selectExpr("sum(distance * distance)").first()[0] <= planted
+    assert clusters.count() == 8
+
+
 def test_few_distinct_vectors_get_a_cluster_each(spark):
     rows = table(spark, [([0.0, 1.0],)] * 3 + [([2.0, 0.0],)], "embedding array<double>")
     assigned, _ = cluster_embeddings(rows, k=8)

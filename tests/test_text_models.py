@@ -94,3 +94,12 @@ def test_approximate_search_finds_nearly_all_true_neighbours(spark, request, fol
         assert np.allclose(distances, np.sort(true[[label_ids.index(i) for i in ids.tolist()]]))
         good += (distances <= np.sort(true)[4] + 1e-6).sum()
     assert good / len(found) >= 0.95
+
+
+def test_centres_too_many_to_broadcast_get_an_index_of_their_own(spark):
+    vectors = np.random.default_rng(0).random((3_000, 3))
+    points = table(spark, enumerate(vectors.tolist()), "ref_id bigint, embedding array<double>")
+    queries = points.where("ref_id < 100").toDF("query_id", "embedding")
+    found = search.search_approximately(queries, points, 3, max_broadcast_centres=10).collect()
+    third = np.sort(np.linalg.norm(vectors[:100, None] - vectors, axis=2))[:, 2]
+    assert sum(row.distance <= third[row.query_id] + 1e-9 for row in found) >= 0.95 * 300
