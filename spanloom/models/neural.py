@@ -5,7 +5,6 @@ Those packages are optional. They are imported inside the tasks, so only executo
 
 from pathlib import Path
 
-from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from spanloom.models.plugins import (
@@ -17,6 +16,7 @@ from spanloom.models.plugins import (
     PluginPredictor,
     Span,
     SpanModel,
+    ship,
     ship_model,
 )
 
@@ -84,14 +84,12 @@ def estimator_predictor(
     The saved label encoder turns its class numbers back into themes. Both files are unpickled on
     the executors, so they must come from a trusted place.
     """
-    uris = (estimator_uri, label_encoder_uri)
-    for uri in uris:
-        spark.sparkContext.addFile(uri)
+    finders = [ship(spark, uri) for uri in (estimator_uri, label_encoder_uri)]
 
     def load():
         import joblib
 
-        estimator, classes = (joblib.load(SparkFiles.get(Path(uri).name)) for uri in uris)
+        estimator, classes = (joblib.load(find()) for find in finders)
         embed = _load_sentence_encoder(encoder_name)
         return lambda texts: map(str, classes.inverse_transform(estimator.predict(embed(texts))))
 

@@ -1,13 +1,16 @@
 """Running a user's own Python models inside Spark tasks, over Arrow batches.
 
-A model is given as a function that loads it, so that it is built on the executors, once per task,
-and never has to be pickled itself.
+A model is given as a function that loads it, so that it is built on the executors and never has
+to be pickled itself. A Python worker keeps what it has loaded for its later tasks.
 """
 
 import hashlib
+import sys
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial
 from pathlib import Path
+from types import ModuleType
 from typing import Literal, NamedTuple
 from urllib.parse import urlparse
 
@@ -21,6 +24,8 @@ from pyspark.sql.types import DataType, StructType
 from spanloom.columns import SPAN_SCHEMA
 from spanloom.functions.evaluation import once
 from spanloom.operators.hits import threshold_or_default
+from spanloom.runtime import filesystem
+from spanloom.runtime.scratch import application_folder
 from spanloom.runtime.sizing import collect_bounded, spread
 from spanloom.sources.settings import MAX_THEMES
 
@@ -35,6 +40,8 @@ MODEL_CONFIG = "config.cfg"
 _ARCHIVE_ENDINGS = (".tar.gz", ".tgz", ".tar", ".zip")
 # How much text a task holds while it runs the models over it one after another.
 _SEQUENTIAL_CHUNK_BYTES = 128 << 20
+# A worker keeps this many loads: enough for the annotator, encoder, predictor and classifier.
+_LOADS_PER_WORKER = 4
 
 _FOUND_SPAN = f"{SPAN_SCHEMA}, theme_ord int, span_no bigint, found_text string, next_char string"
 
@@ -63,22 +70,53 @@ def find_model_folder(root: Path) -> Path:
     return folder
 
 
+def ship(spark: SparkSession, uri: str) -> Callable[[], Path]:
+    """Make a file or folder available to all executors; the result, called in a task, finds it.
+
+    Spark knows what it distributes by the last piece of its path, which many models share. So it
+    is given a copy in the shared folder under a name of its own, unless that folder is mounted.
+    """
+    name = f"model-{uuid.uuid4().hex}"
+    copy = filesystem.copy(spark, uri, f"{application_folder(spark).path}/{name}")
+    if copy.startswith("file:"):
+        return partial(Path, copy.removeprefix("file:"))
+    spark.sparkContext.addFile(copy, recursive=True)
+    return lambda: Path(SparkFiles.get(name))
+
+
 def ship_model(spark: SparkSession, uri: str) -> Callable[[], Path]:
-    """Make a model available to all executors; the result, called in a task, finds its folder.
+    """Like `ship`, and the result picks the model's own folder.
 
-    Spark fetches and unpacks an archive, or copies a remote folder, once per executor. A plain
-    folder path is taken to be mounted everywhere.
+    Spark fetches and unpacks an archive once per executor. A plain folder path is taken to be
+    mounted everywhere.
     """
     parts = urlparse(uri)
     if uri.endswith(_ARCHIVE_ENDINGS):
         name = "model-" + hashlib.sha256(uri.encode()).hexdigest()[:16]
         spark.sparkContext.addArchive(f"{uri}#{name}")
-    elif parts.scheme not in ("", "file"):
-        name = Path(parts.path).name
-        spark.sparkContext.addFile(uri, recursive=True)
-    else:
+        return lambda: find_model_folder(Path(SparkFiles.get(name)))
+    if parts.scheme in ("", "file"):
         return partial(find_model_folder, Path(parts.path if parts.scheme else uri).absolute())
-    return lambda: find_model_folder(Path(SparkFiles.get(name)))
+    find_root = ship(spark, uri)
+    return lambda: find_model_folder(find_root())
+
+
+def _once_per_worker[Loaded](load: Callable[[], Loaded]) -> Callable[[], Loaded]:
+    """Keep what `load` returns in the worker process, from task to task.
+
+    This module travels with each task, so its own variables would not last.
+    """
+    key = uuid.uuid4().hex
+
+    def cached() -> Loaded:
+        home = sys.modules.setdefault("_spanloom_worker", ModuleType("_spanloom_worker"))
+        loaded = vars(home).setdefault("loaded", {})
+        if key not in loaded and len(loaded) >= _LOADS_PER_WORKER:
+            del loaded[next(iter(loaded))]
+        loaded[key] = loaded.pop(key) if key in loaded else load()
+        return loaded[key]
+
+    return cached
 
 
 def _in_batches(model: Callable[[list[str]], Iterable], texts: list[str], size: int) -> Iterator:
@@ -113,12 +151,30 @@ class _Theme(NamedTuple):
         return self.name, reported, *span[:4], float(span.score), self.order, span_no, *located
 
 
+def _all_at_once(
+    themes: Sequence[_Theme], load_all: Callable, apply: Callable, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from map(partial(apply, batch), themes, load_all())
+
+
+def _one_by_one(
+    themes: Sequence[_Theme], load: Callable, apply: Callable, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for chunk in _chunks(batches, _SEQUENTIAL_CHUNK_BYTES):
+        for theme in themes:
+            model = load(theme.find_folder())
+            for batch in chunk:
+                yield apply(batch, theme, model)
+            del model
+
+
 class PluginAnnotator:
     """Annotates with one user-supplied `SpanModel` per row of `themes`.
 
     `load` builds a model from the folder found at the theme's `model_uri`. With the load mode
-    "sequential" a task holds one model in memory at a time; with "all" it loads them together and
-    streams its texts through. Either way the input is read once and the rows are the same.
+    "sequential" a task holds one model in memory at a time; with "all" a worker loads them all
+    once and streams its texts through. Either way the input is read once and the rows are the same.
     """
 
     def __init__(
@@ -131,35 +187,24 @@ class PluginAnnotator:
         if load_mode not in ("sequential", "all"):
             raise ValueError(f"load_mode must be 'sequential' or 'all', not {load_mode!r}")
         settings = themes.select("theme", "theme_ord", threshold_or_default(), "model_uri")
-        self._themes = [
+        shipped = [
             _Theme(name, order, threshold, ship_model(themes.sparkSession, uri))
             for name, order, threshold, uri in collect_bounded(settings, MAX_THEMES, "themes")
         ]
-        self._load = load
-        self._load_mode = load_mode
+        if load_mode == "all":
+            load_all = _once_per_worker(lambda: [load(theme.find_folder()) for theme in shipped])
+            self._passes = partial(_all_at_once, shipped, load_all)
+        else:
+            self._passes = partial(_one_by_one, shipped, load)
         self._batch_size = batch_size
 
-    def _passes(self, batches: Iterator[pa.RecordBatch], apply: Callable) -> Iterator:
-        if self._load_mode == "all":
-            models = None
-            for batch in batches:
-                models = models or [self._load(theme.find_folder()) for theme in self._themes]
-                yield from map(partial(apply, batch), self._themes, models)
-            return
-        for chunk in _chunks(batches, _SEQUENTIAL_CHUNK_BYTES):
-            for theme in self._themes:
-                model = self._load(theme.find_folder())
-                for batch in chunk:
-                    yield apply(batch, theme, model)
-                del model
-
     def annotate(self, rows: DataFrame, text: Column, keep: Sequence[str]) -> DataFrame:
         span_type = StructType.fromDDL(_FOUND_SPAN)
-        arrow_type = to_arrow_type(span_type)
+        arrow_type, batch_size = to_arrow_type(span_type), self._batch_size
 
         def apply(batch: pa.RecordBatch, theme: _Theme, model: SpanModel) -> pa.RecordBatch:
             texts = batch["model_input"].to_pylist()
-            results = zip(texts, _in_batches(model, texts, self._batch_size), strict=True)
+            results = zip(texts, _in_batches(model, texts, batch_size), strict=True)
             sources, found = [], []
             for source, (whole, spans) in enumerate(results):
                 for span_no, span in enumerate(spans or ()):
@@ -172,7 +217,7 @@ class PluginAnnotator:
         schema = StructType(rows.select(*keep).schema.fields[:]).add("span", span_type)
         return (
             spread(rows.select(*keep, F.coalesce(text, F.lit("")).alias("model_input")))
-            .mapInArrow(lambda batches: self._passes(batches, apply), schema)
+            .mapInArrow(partial(self._passes, apply), schema)
             .select(*keep, "span.*")
         )
 
@@ -182,16 +227,14 @@ def _per_text(
 ) -> Callable[[Column], Column]:
     """Wrap a model of texts as a column function that sees each distinct text of a batch once."""
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
+    load = _once_per_worker(load)
 
     @F.arrow_udf(result_type)
     def run_model(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = None
         for texts in batches:
             encoded = texts.dictionary_encode()
             distinct = encoded.dictionary.to_pylist()
-            if distinct and model is None:
-                model = load()
-            results = list(_in_batches(model, distinct, batch_size))
+            results = list(_in_batches(load(), distinct, batch_size)) if distinct else []
             yield pa.array(results, arrow_type).take(encoded.indices)
 
     return lambda text: once(run_model(text))

@@ -19,6 +19,9 @@ from spanloom.functions.similarity import cosine, cosine_exceeds
 from spanloom.operators.groups import SpanGroups
 from spanloom.operators.overlaps import compact, crowded
 from spanloom.operators.overlaps.rules import DEFAULT_CUTOFF_PCT, Relabelling
+from spanloom.runtime.scratch import stage
+from spanloom.runtime.sizing import spread
+from spanloom.runtime.skew import join_skewed
 
 __all__ = [
     "DEFAULT_CUTOFF_PCT",
@@ -39,6 +42,27 @@ def _run(groups: SpanGroups, order: Column, compact_plan, crowded_plan, **option
     return placed.map(*plans).rows().drop("place")
 
 
+def _with_labels(
+    groups: SpanGroups, order: Column, relabelling: Relabelling, cutoff_pct: int
+) -> SpanGroups:
+    """Add `label` where it can matter.
+
+    Unless the wording tells, the pairs are found first. The model then sees each text once that
+    wins a pair in a group where two themes meet.
+    """
+    if relabelling.shows_in_wording:
+        return groups.map(relabelling.with_labels)
+    groups, scope = groups.map(partial(stage, name="unlabelled-spans")), list(groups.scope)
+    wins = tally_pairs(groups, order, cutoff_pct).selectExpr(
+        *scope, "winner.text AS theme_text", "winner.theme != loser.theme AS across"
+    )
+    wins = stage(wins.distinct(), "wins")
+    contested = join_skewed(wins, wins.where("across").select(scope).distinct(), scope, "left_semi")
+    texts = spread(contested.select("theme_text").distinct())
+    labels = stage(relabelling.model.predict(texts, F.col("theme_text")), "labels")
+    return groups.map(lambda spans: spans.join(labels, "theme_text", "left"))
+
+
 def settle_overlaps(
     groups: SpanGroups,
     order: Column,
@@ -57,7 +81,7 @@ def settle_overlaps(
         groups = groups.map(lambda spans: spans.withColumn("relevant", F.lit(1)))
     columns = groups.compact.columns
     if across_themes is not None:
-        groups = groups.map(across_themes.with_labels)
+        groups = _with_labels(groups, order, across_themes, cutoff_pct)
     elif not within_themes:
         return groups.rows()
     return _run(

@@ -77,6 +77,11 @@ class Relabelling:
         if self.match not in ("text", "theme"):
             raise ValueError(f"match must be 'text' or 'theme', not {self.match!r}")
 
+    @property
+    def shows_in_wording(self) -> bool:
+        """Tell whether a span's own text can rule out that it turns, as `with_labels` needs."""
+        return self.match == "text" and self.model.labels is not None
+
     def with_labels(self, spans: DataFrame) -> DataFrame:
         """Add the predicted `label`, but spare the model the spans that cannot turn.
 
@@ -84,12 +89,10 @@ class Relabelling:
         normalised text must contain a word of that label, which few spans do.
         """
         text = F.col("theme_text")
-        if self.match == "text" and self.model.labels is not None:
-            label_words = words(normalise(F.lit(" ".join(self.model.labels))))
-            mentions_label = F.regexp_like(normalise(text), F.array_join(label_words, "|"))
-            spans = spans.withColumn("label_text", once(F.when(mentions_label, text)))
-            return self.model.predict(spans, F.col("label_text")).drop("label_text")
-        return self.model.predict(spans, text)
+        label_words = words(normalise(F.lit(" ".join(self.model.labels))))
+        mentions_label = F.regexp_like(normalise(text), F.array_join(label_words, "|"))
+        spans = spans.withColumn("label_text", once(F.when(mentions_label, text)))
+        return self.model.predict(spans, F.col("label_text")).drop("label_text")
 
     def turns(self, winner: str, loser: str, loser_theme: str) -> str:
         """Tell whether a winner that still has its own theme turns in this meeting."""

@@ -1,4 +1,5 @@
 import json
+import os
 import random
 import tarfile
 
@@ -6,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from spanloom.columns import KEY, SPAN_COLUMNS, TEXT
-from spanloom.models.plugins import PluginAnnotator, Span, find_model_folder
+from spanloom.models.plugins import PluginAnnotator, PluginPredictor, Span, find_model_folder
 from spanloom.models.sentences import WEIGHTS_FILE, SentenceModel
 from spanloom.models.word_spans import WordAnnotator
+from spanloom.operators.groups import SpanGroups
+from spanloom.operators.overlaps import Relabelling, settle_overlaps
 from spanloom.operators.scoring import Steps, score_comments
 from spanloom.plans.warehouse import Warehouse
 from tests import brute_force
@@ -66,6 +69,46 @@ def test_user_models_from_folders_and_archives(spark, sentence_themes, load_mode
     )
 
 
+def test_remote_folders_of_one_name_stay_apart(spark, tmp_path):
+    for word in ("kind", "slow"):
+        save_model(tmp_path / word / "model" / "model-last", {word: 1.0})
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.far.link./m", tmp_path.as_uri())
+    themes = [(w, n, f"viewfs://far/m/{w}/model", None) for n, w in enumerate(["kind", "slow"])]
+    annotator = PluginAnnotator(table(spark, themes, "theme_models"), SentenceModel.load)
+    found = annotator.annotate(spark.range(1), F.lit("kind. slow"), ["id"])
+    assert_same_rows(found.select("theme", "theme_text"), [("kind", "kind"), ("slow", "slow")])
+
+
+def test_a_worker_loads_each_model_once(spark, sentence_themes, tmp_path):
+    def load(folder):
+        with open(tmp_path / "loads", "a") as log:
+            print(os.getpid(), folder, file=log)
+        return lambda texts: [None] * len(texts)
+
+    annotator, tasks = PluginAnnotator(sentence_themes, load, "all"), 60
+    annotator.annotate(spark.range(0, tasks, numPartitions=tasks), F.lit("x"), ["id"]).collect()
+    loads = (tmp_path / "loads").read_text().splitlines()
+    assert len(set(loads)) == len(loads) < 2 * tasks
+
+
+def test_only_contested_winners_are_shown_to_the_predictor(spark, tmp_path):
+    def predict(texts):
+        with open(tmp_path / "asked", "a") as log:
+            print(*texts, sep="\n", file=log)
+        return ["B"] * len(texts)
+
+    found = [(1, "A", "so kind"), (1, "B", "kind"), (1, "B", "else"), (2, "A", "so kind")]
+    found += [(2, "B", "kind"), (3, "A", "so slow"), (3, "A", "slow")]
+    rows = [(n, key, 1, *span, 0, 9, 0, 1, 1.0, None) for n, (key, *span) in enumerate(found)]
+    settled = settle_overlaps(
+        SpanGroups.split(table(spark, rows, "span_candidates")),
+        F.col("span_id"),
+        across_themes=Relabelling(PluginPredictor(lambda: predict), "theme"),
+    )
+    assert [row.theme for row in settled.orderBy("span_id").collect()] == list("BBBBBAA")
+    assert (tmp_path / "asked").read_text() == "so kind\n"
+
+
 def test_a_sloppy_user_model_is_cleaned_up_after(spark, sentence_themes):
     def load(_):
         spans = [Span(0, 4, 0, 1, 0.45), Span(0, 4, 0, 1, 0.45), Span(7, 99, 2, 3, 0.45, "off.")]
