@@ -157,8 +157,10 @@ def missed_run_gaps(
         .where(F.col("gap_days") > min_days),
         "gaps",
     )
+    months = "explode(sequence(trunc(gap_start, 'MM'), trunc(gap_end, 'MM'), INTERVAL 1 MONTH))"
     loaded = (
-        warehouse.facts.join(gaps, "up_id")
+        warehouse.facts.withColumn("month", F.expr("trunc(date(loaded_at), 'MM')"))
+        .join(gaps.withColumn("month", F.expr(months)), ["up_id", "month"])
         .where("date(loaded_at) > gap_start AND date(loaded_at) <= gap_end")
         .groupBy("up_id", "gap_start")
         .agg(F.count_distinct(KEY).alias("comments_loaded"))

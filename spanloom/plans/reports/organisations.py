@@ -1,4 +1,8 @@
-"""Reports by organisation."""
+"""Reports by organisation.
+
+Reports that take `finished` can share one stored result of `Warehouse.finished_hits`, instead of
+each computing it again.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -86,11 +90,13 @@ def org_theme_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def org_recommend_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def org_recommend_rates(
+    spark: SparkSession, data_dir: str, finished: DataFrame | None = None
+) -> DataFrame:
     """Count per organisation and theme the final spans for and against recommending it."""
     warehouse = Warehouse(spark, data_dir)
     return (
-        warehouse.finished_hits(warehouse.steps())
+        (finished or warehouse.finished_hits(warehouse.steps()))
         .where("relevant = 1 AND theme_text != '' AND up_id IS NOT NULL")
         .groupBy("up_id", "theme")
         .agg(
@@ -106,7 +112,11 @@ def org_recommend_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_quotes_per_org(
-    spark: SparkSession, data_dir: str, top: int = 3, context_chars: int = 40
+    spark: SparkSession,
+    data_dir: str,
+    top: int = 3,
+    context_chars: int = 40,
+    finished: DataFrame | None = None,
 ) -> DataFrame:
     """Pick each organisation's strongest quotes per theme, one per comment, with their context."""
     warehouse = Warehouse(spark, data_dir)
@@ -116,7 +126,7 @@ def top_quotes_per_org(
         numbered = spans.withColumn("position", F.row_number().over(best_first))
         return numbered.where(F.col("position") <= count)
 
-    usable = warehouse.finished_hits().where(
+    usable = (finished or warehouse.finished_hits()).where(
         "relevant = 1 AND span_valid AND theme_text != '' AND up_id IS NOT NULL"
     )
     quotes = strongest(strongest(usable, 1, KEY, "up_id", "theme"), top, "up_id", "theme")

@@ -1,4 +1,8 @@
-"""Reports by theme, by comment and by run."""
+"""Reports by theme, by comment and by run.
+
+Reports that take `finished` can share one stored result of `Warehouse.finished_hits`, instead of
+each computing it again.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,7 +18,9 @@ from spanloom.runtime.scratch import stage
 from spanloom.runtime.skew import join_skewed
 
 
-def theme_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def theme_funnel(
+    spark: SparkSession, data_dir: str, finished: DataFrame | None = None
+) -> DataFrame:
     """Count for each theme how many candidates each stage removes and how many stay relevant."""
     warehouse = Warehouse(spark, data_dir)
     candidates = (
@@ -22,7 +28,7 @@ def theme_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("theme")
         .agg(F.expr("count(*) AS candidates"), F.expr("count_if(passes) AS passing"))
     )
-    hits = warehouse.finished_hits().groupBy("theme")
+    hits = (finished or warehouse.finished_hits()).groupBy("theme")
     hits = hits.agg(
         F.expr("count(*) AS hits"),
         F.count_if(has_emoji("theme_text")).alias("with_emoji"),
@@ -43,12 +49,14 @@ def theme_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def run_theme_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_theme_metrics(
+    spark: SparkSession, data_dir: str, finished: DataFrame | None = None
+) -> DataFrame:
     """Report for every logged run how many comments it processed and its spans per theme."""
     warehouse = Warehouse(spark, data_dir)
     logged = warehouse.scored_log.select("run_id", KEY).distinct()
     per_comment = (
-        warehouse.finished_hits()
+        (finished or warehouse.finished_hits())
         .groupBy(KEY, "theme")
         .agg(F.expr("count(*) spans"), F.expr("sum(relevant) relevant"), F.expr("sum(score) score"))
     )
@@ -72,11 +80,13 @@ def run_theme_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def comment_theme_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def comment_theme_profile(
+    spark: SparkSession, data_dir: str, finished: DataFrame | None = None
+) -> DataFrame:
     """Give every comment one row with its themes and leading theme, also if it has no span."""
     warehouse = Warehouse(spark, data_dir)
     profiles = (
-        warehouse.finished_hits()
+        (finished or warehouse.finished_hits())
         .groupBy(KEY)
         .agg(
             F.expr("count(*) AS spans"),
@@ -124,12 +134,13 @@ def theme_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def top_phrases_per_theme(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
+def top_phrases_per_theme(
+    spark: SparkSession, data_dir: str, top: int = 20, finished: DataFrame | None = None
+) -> DataFrame:
     """List the wordings that most comments use for each theme."""
     most_used = Window.partitionBy("theme").orderBy(F.desc("comments"), "phrase")
     return (
-        Warehouse(spark, data_dir)
-        .finished_hits()
+        (finished or Warehouse(spark, data_dir).finished_hits())
         .where("relevant = 1")
         .groupBy(KEY, "theme", phrase("theme_text").alias("phrase"))
         .count()

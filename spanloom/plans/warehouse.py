@@ -1,6 +1,7 @@
-"""The tables in one folder, with the built-in models and the views that many plans start from."""
+"""The tables of a folder or catalog, with the built-in models and the views that plans share."""
 
 import datetime
+import logging
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +14,9 @@ from spanloom.operators.groups import SpanGroups
 from spanloom.operators.hits import keep_hits
 from spanloom.operators.overlaps import Relabelling
 from spanloom.operators.scoring import Steps, post_process
-from spanloom.sources.settings import is_available
-from spanloom.sources.tables import read_table, table_path
+from spanloom.sources.tables import has_table, read_table
+
+logger = logging.getLogger(__name__)
 
 # The scoring day that plans stamp on their rows unless given another, so that results repeat.
 DEFAULT_CHECK_DATE = datetime.date(2024, 10, 1)
@@ -55,7 +57,10 @@ class Warehouse:
         return NeighbourModel(self.encoder(), self.theme_points)
 
     def _has(self, step: str, *tables: str) -> bool:
-        return is_available(self.spark, step, *(table_path(self.data_dir, t) for t in tables))
+        missing = [name for name in tables if not has_table(self.spark, self.data_dir, name)]
+        if missing:
+            logger.warning("Skipping %s: there is no %s in %s", step, missing[0], self.data_dir)
+        return not missing
 
     def model_steps(self) -> Steps:
         """The pass across themes and the classifier; a missing model's step is skipped."""

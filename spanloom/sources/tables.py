@@ -1,9 +1,17 @@
-"""The tables that the jobs read, each under a declared schema."""
+"""The tables that the jobs read, each under a declared schema.
+
+A `data_dir` is a folder that holds `<name>.parquet` for each table, as a file or a folder. It may
+also be `catalog:<database>` for the tables of a catalog, or `catalog:` alone for those of the
+current database and for temporary views.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from spanloom.runtime.filesystem import exists
 
+_CATALOG = "catalog:"
+
 _SPAN_FIELDS = (
     "theme_text string, theme_start_char int, theme_end_char int, "
     "theme_start_token int, theme_end_token int"
@@ -49,13 +57,25 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def _catalog_name(data_dir: str, name: str) -> str:
+    return f"{data_dir.removeprefix(_CATALOG)}.{name}".lstrip(".")
+
+
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    if data_dir.startswith(_CATALOG):
+        return spark.catalog.tableExists(_catalog_name(data_dir, name))
+    return exists(spark, table_path(data_dir, name))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the table `<data_dir>/<name>.parquet`, which may be a file or a folder."""
+    """Read the declared columns of one table."""
+    if data_dir.startswith(_CATALOG):
+        return spark.table(_catalog_name(data_dir, name)).to(StructType.fromDDL(SCHEMAS[name]))
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def register_views(spark: SparkSession, data_dir: str) -> None:
     """Make the tables that exist in `data_dir` available to SQL under their names."""
     for name in SCHEMAS:
-        if exists(spark, table_path(data_dir, name)):
+        if data_dir != _CATALOG and has_table(spark, data_dir, name):
             read_table(spark, data_dir, name).createOrReplaceTempView(name)

@@ -14,6 +14,8 @@ from tests.support import assert_same_rows, computed_ahead, run_sql, write_table
 
 PLANS = all_plans()
 DEFINED = {path.stem for path in Path(plans.__file__).parent.rglob("*.sql")}
+# The awkward tables hold no uploaded file and no closing state.
+NO_AWKWARD_INPUT = {"read_csv_uploads", "score_csv_uploads", "run_notifications"}
 
 
 @pytest.fixture(scope="module")
@@ -50,4 +52,6 @@ def test_plan_agrees_with_its_sql(results, folders, name, tables):
 @pytest.mark.parametrize("name", [name for name in PLANS if name not in DEFINED])
 def test_plan_without_sql_copes_with_odd_tables(results, name, tables):
     _, rows = results[name, tables].result()
-    assert tables != "empty" or rows == []
+    assert bool(rows) == (tables == "awkward" and name not in NO_AWKWARD_INPUT)
+    assert len(set(map(repr, rows))) == len(rows)
+    assert all(value == value for row in rows for value in row)
