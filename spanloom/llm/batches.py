@@ -84,14 +84,13 @@ def chunks(strings: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
 def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.RecordBatch]:
     """Recut batches that are sorted by `keys` so that no group lies in two of them."""
     held = []
-    for batch in batches:
-        last_start = group_starts(batch, *keys).max(initial=0)
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*held, batch])
+        last_start = group_starts(rows, *keys)[-1]
         if last_start:
-            yield pa.concat_batches([*held, batch[:last_start]])
-            held = []
-        held.append(batch[last_start:])
-    if sum(map(len, held)):
-        yield pa.concat_batches(held)
+            yield rows[:last_start]
+        held = [rows[last_start:]]
+    yield from held
 
 
 def group_starts(batch: pa.RecordBatch, *keys: str) -> np.ndarray:
