@@ -132,7 +132,8 @@ def apply_to_chunks(
 ) -> Column:
     """Make a whole column of `function`'s results for bounded chunks of non-null `values`."""
 
-    def apply(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(batch[part]) for part in chunks(batch)])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from (function(batch[part]) for part in chunks(batch))
 
     return once(F.arrow_udf(apply, result_type)(values))
