@@ -37,10 +37,11 @@ def train_licence_model(
     text_col: str = TEXT,
 ) -> LicenceModel:
     """Train on the templates, with lines of at most `max_examples` texts as the unknown class."""
-    texts = docs.select(F.left(text_of(text_col), F.lit(_MAX_EXAMPLE_CHARS)).alias("text"))
-    sample = texts.withColumn("luck", F.xxhash64("text")).orderBy("luck").limit(max_examples)
-    lines = [(row.luck, row.text.split("\n")) for row in sample.collect()]
-    return LicenceModel(families, [own[luck % len(own)] for luck, own in lines])
+    share = min(1.0, 2 * max_examples / (docs.count() + 1))
+    texts = docs.sample(share, seed=0).select(F.split(text_of(text_col), "\n").alias("lines"))
+    line = f"left(lines[int(pmod(xxhash64(lines), size(lines)))], {_MAX_EXAMPLE_CHARS}) AS line"
+    sample = texts.selectExpr(line).orderBy(F.xxhash64("line")).limit(max_examples)
+    return LicenceModel(families, [row.line for row in sample.collect()])
 
 
 def _paragraphs(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
