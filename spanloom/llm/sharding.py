@@ -70,8 +70,9 @@ def _unopposed(wishes: DataFrame, edges: DataFrame) -> DataFrame:
         "node AS other", "shard AS leaves", "target AS enters", "priority AS rival"
     )
     clashes = edges.join(wishes, "node").join(rivals, "other")
-    waiting = clashes.where("(leaves = target OR enters = shard) AND rival > priority")
-    return wishes.join(waiting.select("node").distinct(), "node", "left_anti")
+    clashes = clashes.where("node < other AND (leaves = target OR enters = shard)")
+    waiting = clashes.selectExpr("if(priority < rival, node, other) AS node").distinct()
+    return wishes.join(waiting, "node", "left_anti")
 
 
 def _grant(demand: Sequence[Row], loads: Sequence[int], capacity: float) -> tuple[list, list]:
