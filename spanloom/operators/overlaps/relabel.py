@@ -5,8 +5,9 @@ span turns depends only on when the spans that it beats turn. Recomputing all tu
 those of the pass before therefore settles, from the shortest texts upwards, in at most two passes
 per distinct text length, and usually in two or three altogether.
 
-Copies of one shape can turn at different points. Those that turn at the same point form a
-*cohort*, and a span needs to meet only one well-chosen member of each cohort next to it.
+Copies of one shape can turn at different points. Of each shape next to it, a span needs to meet
+only two copies: the first that has turned by then, and the first that has not. A search tree over
+each shape's copies finds them, so the work is about linear in the number of copies.
 """
 
 from collections.abc import Sequence
@@ -14,11 +15,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanloom.operators.overlaps.rules import Relabelling, theme_against
+from spanloom.operators.overlaps.rules import Relabelling
 from spanloom.operators.overlaps.shapes import Shapes
 from spanloom.operators.ranking import running_totals
 from spanloom.runtime.scratch import LoopState, stage, stage_counted
 
+TREE_FAN_OUT = 128
+
 
 def _edges(shapes: Shapes) -> DataFrame:
     """List the ordered pairs of shapes in which some copy of `winner` beats one of `loser`."""
@@ -37,61 +40,74 @@ def _edges(shapes: Shapes) -> DataFrame:
     )
 
 
-def _meetings(members: DataFrame, edges: DataFrame, own_side: str, other_side: str) -> DataFrame:
-    """Pair each member on `own_side` of an edge with each cohort on its other side.
+def _search_tree(members: DataFrame) -> list[DataFrame]:
+    """Index each shape's members in span order, and return the levels from the root down.
 
-    `cohort_theme` is the theme that all of the cohort have when they meet this member.
+    A node knows the `last` place below it, and when the members there turn.
     """
-    cohorts = members.groupBy(F.struct("shape", "turned_at").alias("cohort")).agg(
-        F.min("place").alias("cohort_first"), F.max("place").alias("cohort_last")
+    nodes = members.selectExpr(
+        "shape AS other_shape",
+        "copy_no AS node",
+        "place AS last",
+        "turned_at AS first_turn",
+        "turned_at AS last_turn",
+        "turned_at IS NOT NULL AS all_turn",
     )
-    facing = edges.join(cohorts, F.expr(f"{other_side}.place = cohort.shape"))
-    met = members.join(facing, F.expr(f"{own_side}.place = shape"))
-    cohort_theme = theme_against(other_side, "cohort.turned_at", "place")
-    return met.withColumn("cohort_theme", F.expr(cohort_theme))
-
-
-def _next_members(wanted: DataFrame, members: DataFrame) -> DataFrame:
-    """Add to each `cohort` and place `after` the `partner` that follows: a sliced as-of join."""
-    lined_up = members.selectExpr("struct(shape, turned_at) AS cohort", "place", "1 AS member")
-    lined_up = lined_up.unionByName(wanted.selectExpr("cohort", "after AS place", "0 AS member"))
-    numbered = running_totals(lined_up, ["cohort"], ["place", F.desc("member")], "member")
-    number = ["cohort", "member_before"]
-    asked = numbered.where("member = 0").selectExpr(*number, "place AS after")
-    answers = numbered.where("member = 1").selectExpr(*number, "place AS partner")
-    return asked.join(answers, number).drop("member_before")
-
-
-def _with_partner(meetings: DataFrame, members: DataFrame, *kept: str) -> DataFrame:
-    """Return `place`, `kept` and `partner`: the cohort's first member past `after`, if any."""
-    meetings, amid_cohort = stage_counted(
-        meetings.where("after IS NULL OR after < cohort_last")
-        .withColumn("partner", F.expr("if(after >= cohort_first, null, cohort_first)"))
-        .select("place", *kept, "cohort", "after", "partner"),
-        "meetings",
-        "partner IS NULL",
+    child = F.struct(*nodes.drop("other_shape").columns)
+    levels, several_nodes = [], True
+    while several_nodes:
+        parents = nodes.groupBy("other_shape", F.expr(f"node div {TREE_FAN_OUT} AS node")).agg(
+            F.sort_array(F.collect_list(child)).alias("children"),
+            *(F.max(name).alias(name) for name in ("last", "last_turn")),
+            *(F.min(name).alias(name) for name in ("first_turn", "all_turn")),
+        )
+        nodes, several_nodes = stage_counted(parents, "member-tree", "node > 0")
+        levels.insert(0, nodes.select("other_shape", "node", "children"))
+    return levels
+
+
+def _meetings(members: DataFrame, edges: DataFrame, own_side: str, other_side: str) -> DataFrame:
+    """Pair each member on `own_side` of an edge with the turned and the unturned on its other."""
+    return (
+        members.join(edges, F.expr(f"{own_side}.place = shape"))
+        .withColumn("other_shape", F.col(f"{other_side}.place"))
+        .withColumn("other_turned", F.expr("explode(array(true, false))"))
+        .selectExpr("*", f"if(other_turned, {other_side}.label, {other_side}.theme) AS other_theme")
     )
-    if not amid_cohort:
-        return meetings
-    unanswered = meetings.where("partner IS NULL").drop("partner")
-    partners = _next_members(unanswered.select("cohort", "after").distinct(), members)
-    answered = unanswered.join(partners, ["cohort", "after"])
-    return meetings.where("partner IS NOT NULL").unionByName(answered)
 
 
-def _turning_points(members: DataFrame, edges: DataFrame, relabelling: Relabelling) -> DataFrame:
+def _with_partners(meetings: DataFrame, tree: Sequence[DataFrame], *kept: str) -> DataFrame:
+    """Return `place`, `kept` and `partner` for the first few fitting members past `after`.
+
+    The first promising child may hold its fitting members before `after`; the second cannot.
+    """
+    fits = "if(other_turned, c.first_turn < place, NOT c.all_turn OR c.last_turn >= place)"
+    promising = f"filter(children, c -> (after IS NULL OR c.last > after) AND {fits})"
+    asked = ["place", *kept, "other_shape", "other_turned", "after"]
+    found = meetings.selectExpr(*asked, "0L AS node")
+    for level in tree:
+        found = found.join(level, ["other_shape", "node"])
+        found = found.selectExpr(*asked, f"inline(slice({promising}, 1, 2))")
+    return found.selectExpr("place", *kept, "last AS partner")
+
+
+def _turning_points(
+    members: DataFrame, tree: Sequence[DataFrame], edges: DataFrame, relabelling: Relabelling
+) -> DataFrame:
     """Return `turns_at` for each place that turns, given when everything it beats turns."""
     # At equal length a span beats only later ones, which come too late if it has turned already.
     meetings = (
         _meetings(members, edges, "winner", "loser")
-        .where(relabelling.turns("winner", "loser", "cohort_theme"))
+        .where(relabelling.turns("winner", "loser", "other_theme"))
         .where("NOT tie OR turned_at IS NULL OR turned_at > place")
         .withColumn("after", F.expr("if(tie, place, null)"))
     )
-    return _with_partner(meetings, members).groupBy("place").agg(F.min("partner").alias("turns_at"))
+    return _with_partners(meetings, tree).groupBy("place").agg(F.min("partner").alias("turns_at"))
 
 
-def _defeated(members: DataFrame, edges: DataFrame, within_themes: bool) -> DataFrame:
+def _defeated(
+    members: DataFrame, tree: Sequence[DataFrame], edges: DataFrame, within_themes: bool
+) -> DataFrame:
     """Return the `place` of each span that meets a stronger one while their themes differ.
 
     With `within_themes`, also of each that meets a stronger one of the theme it started with. All
@@ -104,14 +120,14 @@ def _defeated(members: DataFrame, edges: DataFrame, within_themes: bool) -> Data
         .where(~later_copy)
         .selectExpr(
             "*",
-            f"{loses_anyway} OR cohort_theme != loser.theme AS loses_unturned",
-            f"{loses_anyway} OR cohort_theme != loser.label AS loses_turned",
+            f"{loses_anyway} OR other_theme != loser.theme AS loses_unturned",
+            f"{loses_anyway} OR other_theme != loser.label AS loses_turned",
         )
         .where("loses_unturned OR (loses_turned AND turned_at IS NOT NULL)")
         .withColumn("after", F.expr("if(loses_unturned, null, turned_at)"))
     )
     return (
-        _with_partner(meetings, members, "turned_at", "tie", "loses_turned")
+        _with_partners(meetings, tree, "turned_at", "tie", "loses_turned")
         .where("if(turned_at < partner, loses_turned, true) AND (NOT tie OR partner < place)")
         .select("place")
         .distinct()
@@ -131,22 +147,24 @@ def settle_across_themes(
     shapes = Shapes(labelled, scope, cutoff_pct, alike=["theme", "label"])
     may_turn = F.expr(relabelling.may_turn("winner", "loser"))
     edges, unsettled = stage_counted(_edges(shapes).withColumn("open", may_turn), "edges", "open")
+    copies = shapes.members().where("shape IS NOT NULL").selectExpr("shape", "place", "1 AS copies")
+    copies = running_totals(stage(copies, "copies"), ["shape"], ["place"], "copies")
     state = LoopState("members")
     members, _ = state.advance(
-        shapes.members()
-        .where("shape IS NOT NULL")
-        .selectExpr("shape", "place", "if(false, place, null) AS turned_at")
+        copies.selectExpr(
+            "shape", "place", "copies_before AS copy_no", "if(false, place, null) AS turned_at"
+        )
     )
+    tree = _search_tree(members)
     while unsettled:
-        turns = _turning_points(members, edges.where("open"), relabelling)
-        members, unsettled = state.advance(
-            members.join(turns, "place", "left").selectExpr(
-                "shape", "place", "turns_at AS turned_at", "NOT turns_at <=> turned_at AS changed"
-            ),
-            "changed",
-        )
-
-    defeated = _defeated(members, edges, within_themes).withColumn("lost", F.lit(True))
+        turns = _turning_points(members, tree, edges.where("open"), relabelling)
+        changes = {"changed": F.expr("NOT turns_at <=> turned_at"), "turned_at": F.col("turns_at")}
+        members = members.join(turns, "place", "left").withColumns(changes).drop("turns_at")
+        members, unsettled = state.advance(members, "changed")
+        if unsettled:
+            tree = _search_tree(members)
+
+    defeated = _defeated(members, tree, edges, within_themes).withColumn("lost", F.lit(True))
     return (
         labelled.join(members.select("place", "turned_at"), "place", "left")
         .join(defeated, "place", "left")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spanloom.operators import overlaps
 from spanloom.operators.groups import SpanGroups
-from spanloom.operators.overlaps import shapes
+from spanloom.operators.overlaps import relabel, shapes
 from tests import brute_force
 from tests.brute_force import SPAN_SCHEMA, Span
 from tests.support import assert_same_rows, many_partitions, table
@@ -60,6 +60,7 @@ DUELS = brute_force.duels(SPANS)
 @pytest.fixture(params=["compact", "crowded"])
 def groups(request, spark, monkeypatch):
     monkeypatch.setattr(shapes, "SHAPES_PER_SALT", 3)
+    monkeypatch.setattr(relabel, "TREE_FAN_OUT", 3)
     spans = table(spark, SPANS, SPAN_SCHEMA)
     scope = ("comment_unique_key",)
     if request.param == "compact":
@@ -93,6 +94,19 @@ def test_settling_across_themes(groups, match, within):
     assert_same_rows(settled.select("span_id", "theme", "relevant"), expected)
 
 
+def test_alternating_copies_that_each_turn_at_their_own_place(spark):
+    # Meeting every other copy would take 400 million rows.
+    label = ChecksumModel.label_of("so so")
+    spans = [Span(n, 1, label if n % 2 else "other", "so so", 0, 5) for n in range(40_000)]
+    settled = overlaps.settle_overlaps(
+        SpanGroups.split(table(spark, spans, SPAN_SCHEMA)),
+        F.col("span_id"),
+        across_themes=overlaps.Relabelling(ChecksumModel(), "theme"),
+    )
+    outcomes = settled.groupBy("theme", "relevant").agg(F.min("span_id"), F.count("*"))
+    assert_same_rows(outcomes, [(label, 1, 0, 1), (label, 0, 1, 39_999)])
+
+
 def test_tally_counts_each_pair_in_its_direction(groups):
     tally = overlaps.tally_pairs(groups, F.col("span_id"))
     counted = tally.groupBy("comment_unique_key", "winner.theme", "loser.theme").sum("pairs")
