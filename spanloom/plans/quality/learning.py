@@ -8,7 +8,7 @@ from spanloom.functions.text import normalise, terms
 from spanloom.operators.labels import confirm_spans, in_labelled_comments
 from spanloom.operators.recommend import classify_spans
 from spanloom.plans.warehouse import Warehouse
-from spanloom.runtime.scratch import scratch_path, stage
+from spanloom.runtime.scratch import scratch_path, stage, transient_scratch
 from spanloom.runtime.sizing import spread
 from spanloom.sources.files import publish, write_file
 from spanloom.sources.reports import write_report
@@ -61,9 +61,10 @@ def train_span_models(
 
     model = train_tagger(in_labelled_comments(warehouse.texts(), training), training)
     model = publish(model, f"{output_dir}/model")
-    spans = tag_spans(in_labelled_comments(warehouse.texts(), held_out), model)
-    spans = publish(spans, f"{output_dir}/spans")
-    write_file(span_accuracy(spans, held_out), f"{output_dir}/accuracy")
+    with transient_scratch(spark):
+        spans = tag_spans(in_labelled_comments(warehouse.texts(), held_out), model)
+        spans = publish(spans, f"{output_dir}/spans")
+        write_file(span_accuracy(spans, held_out), f"{output_dir}/accuracy")
     return spans
 
 
@@ -77,9 +78,11 @@ def train_theme_neighbours(
     train_neighbour_model(warehouse.texts(), labels.where("fold = 'train'"), f"{output_dir}/model")
 
     held_out = spread(labels.where("fold = 'test'").select("label_id", "theme", "theme_text"))
-    voted = load_neighbour_model(spark, f"{output_dir}/model").vote(held_out, F.col("theme_text"))
-    predicted = voted.selectExpr("label_id", "theme AS actual", "label AS predicted", "votes")
-    return _publish_predictions(predicted, output_dir)
+    model = load_neighbour_model(spark, f"{output_dir}/model")
+    with transient_scratch(spark):
+        voted = model.vote(held_out, F.col("theme_text"))
+        predicted = voted.selectExpr("label_id", "theme AS actual", "label AS predicted", "votes")
+        return _publish_predictions(predicted, output_dir)
 
 
 def _calibrate(warehouse: Warehouse, output_dir: str | None) -> tuple[DataFrame, DataFrame]:
