@@ -15,6 +15,7 @@ SHARD_BYTES = 1 << 15
 
 _PLACE_BITS = 21
 _SYMBOL_BITS = 9
+_SCAN_ROWS_PER_VISIT = 200
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
@@ -38,6 +39,68 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     return order
 
 
+class _Interleave:
+    """The merged order as far as it is known: each row lies in a block of places `low` to `high`.
+
+    `visited` lists, in merged order, the rows of the blocks that the last pass split off. One part
+    of each split is left out; `behind` says on which side of that part a block lies.
+    """
+
+    def __init__(self, heads: np.ndarray):
+        """Order the rows by their first symbols. Every terminator is a block of its own."""
+        size = len(heads)
+        self.visited = heads.argsort(kind="stable")
+        starts = np.flatnonzero(changes(heads[self.visited]) | (heads[self.visited] == 0))
+        self.block, self.low, self.high = np.zeros((3, size), np.int32)
+        self.behind, self.n_blocks = np.zeros(size, bool), len(starts)
+        self._place(self.visited, np.arange(len(starts)), starts, np.diff(starts, append=size))
+
+    def _place(self, rows: np.ndarray, ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray):
+        self.low[ids], self.high[ids] = starts, starts + sizes
+        self.block[rows] = np.repeat(ids.astype(np.int32), sizes)
+
+    def split(self, rows: np.ndarray, sources: np.ndarray) -> np.ndarray:
+        """Part `rows` from their blocks, and from each other by `sources`; return the borders."""
+        blocks = self.block.take(rows)
+        opens_block = changes(blocks)
+        parts = np.flatnonzero(opens_block | changes(sources))
+        sizes, behind = np.diff(parts, append=len(rows)), self.behind.take(sources.take(parts))
+        leads = np.flatnonzero(opens_block.take(parts))
+        n_parts, begins = np.diff(leads, append=len(parts)), parts.take(leads)
+        parents, taken = blocks.take(begins).astype(np.intp), np.diff(begins, append=len(rows))
+
+        low = self.low.take(parents)
+        rest = self.high.take(parents) - low - taken
+        starts = parts + np.repeat(low - begins, n_parts) + np.repeat(rest, n_parts) * behind
+        self.low[parents] = rest_starts = low + np.add.reduceat(sizes * ~behind, leads)
+        self.high[parents] = rest_starts + rest
+
+        # The largest part of a split need not be visited (Hopcroft's rule). Visiting the rest of
+        # the block instead takes a scan for its rows, which is made only if it saves enough.
+        largest = np.maximum.reduceat(sizes << 32 | np.arange(len(parts)), leads) & 0xFFFFFFFF
+        saving = (sizes.take(largest) - rest) * (rest > 0)
+        enough = max(len(self.block) / _SCAN_ROWS_PER_VISIT, len(rows) / 3)
+        swapped = (saving > 0) & (saving.clip(0).sum() > enough)
+        skips = np.flatnonzero(swapped | (rest == 0))
+        is_new, is_visited = np.ones((2, len(parts)), bool)
+        is_new[largest[rest == 0]] = is_visited[largest[skips]] = False
+
+        ids = self.n_blocks - 1 + np.cumsum(is_new)
+        self.n_blocks = ids[-1] + 1
+        ids[largest[rest == 0]] = parents[rest == 0]
+        self._place(rows, ids, starts, sizes)
+        rest_starts[skips] = starts[largest[skips]]
+        self.behind[parents] = self.low.take(parents) > rest_starts
+        self.behind[ids] = starts > np.repeat(rest_starts, n_parts)
+
+        self.visited = rows[np.repeat(is_visited, sizes)]
+        if swapped.any():
+            others = np.flatnonzero(np.isin(self.block, parents[swapped], kind="table"))
+            rows = np.concatenate([self.visited, others])
+            self.visited = rows[self.low.take(self.block.take(rows)).argsort(kind="stable")]
+        return starts + sizes * ~behind
+
+
 def merge(transforms: Sequence[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Interleave the rows of several transforms until they are in order to `depth` symbols.
 
@@ -45,44 +108,26 @@ def merge(transforms: Sequence[np.ndarray], depth: int) -> tuple[np.ndarray, np.
     and for each merged place its common prefix with the place before, up to `depth`.
 
     A pass orders the rows by one more symbol, and reads nothing but the transforms: a row's symbol
-    leads to the row of the suffix that is one longer. A block can only split where such a shorter
-    suffix has just moved to a new block, so each pass visits just those rows.
+    leads to the row of the suffix that is one longer. A block can only split where the block of
+    such shorter suffixes has just split, so each pass visits just those rows.
     """
     symbols, bases = np.concatenate(transforms), offsets_of(list(map(len, transforms)))
-    size = len(symbols)
     shorter = np.concatenate([t.argsort(kind="stable") + at for t, at in zip(transforms, bases)])
-    longer = np.empty(size, np.int32)
-    longer[shorter] = np.arange(size)
-
-    heads = symbols[shorter]
-    moved = heads.argsort(kind="stable")
-    starts = np.flatnonzero(changes(heads[moved]) | (heads[moved] == 0))
-    sizes = np.diff(starts, append=size)
-    block, block_end = np.empty(size, np.int32), np.empty(size, np.int32)
-    block_end[starts] = starts + sizes
-    common = np.full(size, depth, np.int32)
-
-    for matched in range(depth):
-        common[starts] = matched
-        block[moved] = sources = np.repeat(starts.astype(np.int32), sizes)
-        preceding = symbols.take(moved)
-        order = preceding.argsort(kind="stable")[len(moved) - np.count_nonzero(preceding) :]
-        if matched + 1 == depth or not len(order):
+    longer = np.empty(len(symbols), np.int32)
+    longer[shorter] = np.arange(len(symbols))
+
+    interleave = _Interleave(symbols[shorter])
+    common = np.full(len(symbols) + 1, depth, np.int16)
+    common[interleave.low] = 0
+    for matched in range(1, depth):
+        preceding = symbols.take(interleave.visited)
+        order = preceding.argsort(kind="stable")[len(preceding) - np.count_nonzero(preceding) :]
+        if not len(order):
             break
-        rows = longer.take(moved).take(order).astype(np.intp)
-        blocks = block.take(rows)
-        opens_block = changes(blocks)
-        parts = np.flatnonzero(opens_block | changes(sources.take(order)))
-        sizes, old_starts, leads = np.diff(parts, append=len(rows)), blocks[parts], opens_block[parts]
-
-        # The rows that were not visited stay at the front of their block; the parts fill its end.
-        visited_until = np.append(parts[leads][1:], len(rows))[np.cumsum(leads) - 1]
-        starts = block_end.take(old_starts) - (visited_until - parts)
-        block_end[old_starts[leads]] = starts[leads]
-        block_end[starts] = starts + sizes
-        is_new = starts != old_starts
-        moved, starts, sizes = rows[np.repeat(is_new, sizes)], starts[is_new], sizes[is_new]
-    return block, common
+        rows = longer.take(interleave.visited).take(order).astype(np.intp)
+        borders = interleave.split(rows, interleave.block.take(interleave.visited).take(order))
+        common[borders] = np.minimum(common.take(borders), matched)
+    return interleave.low.take(interleave.block), common[:-1]
 
 
 def repeated_ranges(

@@ -17,23 +17,23 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from spanloom.functions.evaluation import once
 from spanloom.llm.batches import byte_view, changes, chunks, group_starts, mix, ranges, whole_groups
 from spanloom.llm.bwt import repeated_ranges
-from spanloom.llm.corpus import TEXT, DistinctTexts, digest_of, lookup_table, text_of, unused_name
+from spanloom.llm.corpus import TEXT, DistinctTexts, digest_of, text_of, unused_name
 from spanloom.runtime.scratch import stage, stage_counted
 from spanloom.runtime.session import shuffle_partitions
 from spanloom.runtime.sizing import MAX_BROADCAST_ROWS
 from spanloom.runtime.skew import join_skewed
 
-MAX_ANCHOR_BYTES = 1 << 18
+MAX_ANCHOR_BYTES = 1 << 17
 MAX_WINDOW_BYTES = 1 << 14
 
 _SCAN_BYTES = 1 << 15
-_MERGE_BYTES = 1 << 20
+_MERGE_BYTES = 3 << 19
 _MULTIPLIERS = mix(np.arange(1, 17, dtype=np.uint64)) | 1
 
 
@@ -79,7 +79,8 @@ def _segments(strings: DataFrame, window: int, anchor: int) -> DataFrame:
         firsts = np.repeat(firsts, counts) + most_windows * ranges(0, counts)
         stops = np.minimum(np.repeat(stops, counts), firsts + most_windows)
         owners, ends, view = np.repeat(owners, counts), stops + window - 1, memoryview(data)
-        digests = [xxhash.xxh3_128_digest(view[a:b]) for a, b in zip(firsts.tolist(), ends.tolist())]
+        places = map(slice, firsts.tolist(), ends.tolist())
+        digests = [xxhash.xxh3_128_digest(view[place]) for place in places]
         return pa.record_batch(
             {
                 "key": batch["key"].take(owners),
@@ -94,7 +95,8 @@ def _segments(strings: DataFrame, window: int, anchor: int) -> DataFrame:
 
     def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk_bytes = _SCAN_BYTES * min(most_windows, 64)
-        return (cut(batch[part]) for batch in batches for part in chunks(batch["data"], chunk_bytes))
+        for batch in batches:
+            yield from (cut(batch[part]) for part in chunks(batch["data"], chunk_bytes))
 
     return strings.where(F.length("data") >= window).mapInArrow(
         cut_all,
@@ -103,8 +105,8 @@ def _segments(strings: DataFrame, window: int, anchor: int) -> DataFrame:
     )
 
 
-def _with_bytes(kinds: DataFrame, strings: DataFrame) -> DataFrame:
-    """Fetch each distinct segment from one string that holds it, as a string of its own."""
+def _with_bytes(kinds: DataFrame, strings: DataFrame) -> tuple[DataFrame, bool]:
+    """Fetch each distinct segment from one string that holds it, and tell whether any is hot."""
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (whole[part] for whole in batches for part in chunks(whole["data"])):
@@ -113,14 +115,18 @@ def _with_bytes(kinds: DataFrame, strings: DataFrame) -> DataFrame:
             firsts = np.repeat(offsets[:-1], batch["wanted"].value_lengths()) + wanted["start"]
             places, data = zip(firsts.tolist(), wanted["length"].to_pylist()), data.tobytes()
             cut = pa.array([data[at : at + length] for at, length in places], pa.binary())
-            yield wanted.select(["anchor", "digest", "copies"]).append_column("data", cut)
+            yield wanted.drop_columns(["start", "length"]).append_column("data", cut)
 
-    holders = lookup_table(kinds.select("key").distinct(), "segment-holders")
-    details = F.struct("anchor", "digest", "copies", "start", "length")
-    wanted = kinds.groupBy("key").agg(F.collect_list(details).alias("wanted"))
-    held = strings.join(holders, "key", "left_semi").join(wanted, "key").select("data", "wanted")
-    fetched = held.mapInArrow(fetch, "anchor bigint, digest binary, copies bigint, data binary")
-    return fetched.withColumnRenamed("digest", "key")
+    details = "struct(anchor, hot, digest AS key, copies, source.start, length)"
+    wanted = kinds.groupBy("source.key").agg(F.expr(f"collect_list({details}) AS wanted"))
+    seen = Observation()
+    figures = F.expr("count(*) AS holders"), F.expr("bool_or(array_max(wanted.hot)) AS hot")
+    wanted = stage(wanted.observe(seen, *figures), "wanted-segments")
+    if seen.get["holders"] <= MAX_BROADCAST_ROWS:
+        strings = strings.join(F.broadcast(wanted.select("key")), "key", "left_semi")
+    held = strings.join(wanted, "key").select("data", "wanted")
+    schema = "anchor bigint, hot boolean, key binary, copies bigint, data binary"
+    return held.mapInArrow(fetch, schema), bool(seen.get["hot"])
 
 
 def _merge_by_anchor(segments: DataFrame, window: int) -> DataFrame:
@@ -132,8 +138,8 @@ def _merge_by_anchor(segments: DataFrame, window: int) -> DataFrame:
             firsts = firsts[changes(byte_view(batch["data"])[1][firsts] // _MERGE_BYTES)]
             for first, stop in zip(firsts, [*firsts[1:], len(batch)]):
                 part = batch[first:stop]
-                found, starts, ends = repeated_ranges(part["data"], part["copies"].to_numpy(), window)
-                yield pa.record_batch({"key": part["key"].take(found), "start": starts, "end": ends})
+                found, *edges = repeated_ranges(part["data"], part["copies"].to_numpy(), window)
+                yield pa.record_batch([part["key"].take(found), *edges], ["key", "start", "end"])
 
     dealt = segments.repartition(shuffle_partitions(segments.sparkSession), "anchor")
     ordered = dealt.sortWithinPartitions(F.xxhash64("anchor"), "anchor")
@@ -153,18 +159,15 @@ def _repeated(
         F.sum("copies").alias("copies"), F.min(F.struct("key", "start")).alias("source")
     )
     loads = kinds.groupBy("anchor").agg((F.sum("length") > max_anchor_bytes).alias("hot"))
-    kinds = join_skewed(kinds, loads, "anchor").select("*", "source.*").drop("source")
-    kinds, n_hot = stage_counted(kinds, "distinct-segments", "hot")
-    if n_hot and len(anchors) > 1:
-        fetched = stage(_with_bytes(kinds, strings), "segment-bytes")
-        hot = lookup_table(kinds.where("hot").select("anchor").distinct(), "hot-anchors")
-        inside = _merge_by_anchor(fetched.join(hot, "anchor", "left_anti"), window).union(
-            _repeated(fetched.join(hot, "anchor"), window, anchors[1:], max_anchor_bytes)
-        )
+    fetched, any_hot = _with_bytes(join_skewed(kinds, loads, "anchor"), strings)
+    if any_hot and len(anchors) > 1:
+        fetched = stage(fetched, "segment-bytes")
+        recut = _repeated(fetched.where("hot"), window, anchors[1:], max_anchor_bytes)
+        inside = _merge_by_anchor(fetched.where("NOT hot"), window).union(recut)
     else:
-        inside = _merge_by_anchor(_with_bytes(kinds, strings), window)
+        inside = _merge_by_anchor(fetched, window)
 
-    placed = shared.join(stage(inside, "segment-ranges").toDF("digest", "first", "last"), "digest")
+    placed = shared.join(inside.toDF("digest", "first", "last"), "digest")
     return _maximal(placed.selectExpr("key", "start + first AS start", "start + last AS end"))
 
 
@@ -210,7 +213,8 @@ def remove_repeats(
     texts = DistinctTexts.of(docs, text_col, F.lit(0)).texts
     strings = texts.selectExpr("digest AS key", "binary(text) AS data", "copies")
     anchors = sorted({max(min_bytes * quarters // 4, 1) for quarters in (1, 3, 4)})
-    spans, count = stage_counted(_repeated(strings, min_bytes, anchors, max_anchor_bytes), "repeats")
+    spans = _repeated(strings, min_bytes, anchors, max_anchor_bytes)
+    spans, count = stage_counted(spans, "repeats")
 
     key, found, cut = (unused_name(docs, name) for name in ("key", "found", "cut"))
     listed = F.sort_array(F.collect_list(F.struct("start", "end")))
