@@ -32,11 +32,20 @@ from spanloom.runtime.skew import join_skewed
 MAX_ANCHOR_BYTES = 1 << 17
 MAX_WINDOW_BYTES = 1 << 14
 
+_SEGMENTS_PER_RECUT = 7
 _SCAN_BYTES = 1 << 15
 _MERGE_BYTES = 3 << 19
 _MULTIPLIERS = mix(np.arange(1, 17, dtype=np.uint64)) | 1
 
 
+def _anchor_lengths(window: int) -> list[int]:
+    """Go from a quarter of the window to all of it, so that each cut multiplies segments alike."""
+    lengths = [max(window // 4, 1)]
+    while lengths[-1] < window:
+        lengths.append(window - (window - lengths[-1]) // _SEGMENTS_PER_RECUT)
+    return lengths
+
+
 def _over_stretches(values: np.ndarray, length: int, combine) -> np.ndarray:
     """Combine every stretch of `length` values, in a logarithmic number of passes."""
     covered = 1
@@ -212,8 +221,7 @@ def remove_repeats(
         raise ValueError(f"min_bytes must lie between 1 and {MAX_WINDOW_BYTES}")
     texts = DistinctTexts.of(docs, text_col, F.lit(0)).texts
     strings = texts.selectExpr("digest AS key", "binary(text) AS data", "copies")
-    anchors = sorted({max(min_bytes * quarters // 4, 1) for quarters in (1, 3, 4)})
-    spans = _repeated(strings, min_bytes, anchors, max_anchor_bytes)
+    spans = _repeated(strings, min_bytes, _anchor_lengths(min_bytes), max_anchor_bytes)
     spans, count = stage_counted(spans, "repeats")
 
     key, found, cut = (unused_name(docs, name) for name in ("key", "found", "cut"))
