@@ -1,9 +1,45 @@
+"""Runs the Spark tests of this package side by side, since each alone leaves most cores idle.
+
+That applies to the tests that take nothing but their parameters and the shared fixtures. Each
+still reports its own outcome, in its usual turn.
+"""
+
+import inspect
+from concurrent.futures import Future
+from functools import partial
+from pathlib import Path
+
 import pytest
+from hypothesis import HealthCheck, settings
 
 from spanloom.runtime.session import overridden
+from tests.support import computed_ahead
+
+SHARED_FIXTURES = {"spark", "tiny_dir", "small_dir"}
+OUTCOME = pytest.StashKey[Future]()
+
+settings.register_profile("beside-spark", suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("beside-spark")
 
 
 @pytest.fixture(scope="package", autouse=True)
-def few_partitions(spark):
-    with overridden(spark, {"spark.sql.shuffle.partitions": "3"}):
+def side_by_side(request, spark):
+    jobs = {}
+    for item in request.session.items:
+        params = item.callspec.params if hasattr(item, "callspec") else {}
+        fixtures = inspect.signature(item.function).parameters.keys() - params.keys()
+        if item.path.parent == Path(__file__).parent and {"spark"} <= fixtures <= SHARED_FIXTURES:
+            values = {name: request.getfixturevalue(name) for name in fixtures}
+            jobs[item] = partial(item.function, **params, **values)
+    with overridden(spark, {"spark.sql.shuffle.partitions": "3"}), computed_ahead(jobs) as futures:
+        for item, future in futures.items():
+            item.stash[OUTCOME] = future
         yield
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    if OUTCOME not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[OUTCOME].result()
+    return True
