@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from spanloom.columns import TEXT
 from spanloom.models import neural
@@ -19,7 +19,9 @@ from spanloom.operators.scoring import Steps
 from spanloom.operators.selection import EXPORT_CAP
 from spanloom.plans.catalog import all_plans
 from spanloom.plans.runs.files import score_files
+from spanloom.plans.runs.score_once import serve_request_once
 from spanloom.plans.runs.scoring import serve_request
+from spanloom.plans.runs.shards import score_shards
 from spanloom.plans.warehouse import Warehouse
 from spanloom.runtime.filesystem import read_text
 from spanloom.runtime.session import get_session
@@ -52,6 +54,11 @@ def _models(spark: SparkSession, args: argparse.Namespace) -> tuple[Annotator, S
     return annotator, replace(steps, exclusions=read_exclusions(spark, args.exclusions))
 
 
+def _print_rows(report: DataFrame) -> None:
+    for row in report.toLocalIterator():
+        print(json.dumps(row.asDict()))
+
+
 def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
     annotator, steps = _models(spark, args) if args.models else (None, None)
     source = None
@@ -65,6 +72,18 @@ def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
     print(json.dumps(summary.asDict(), default=str, indent=2))
 
 
+def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
+    annotator, steps = _models(spark, args) if args.models else (None, None)
+    request = (args.data_dir, args.lake, args.up_id, args.run_date, args.run_id)
+    options = {"annotator": annotator, "steps": steps, "email": args.email}
+    _print_rows(serve_request_once(spark, *request, **options))
+
+
+def _score_shards(spark: SparkSession, args: argparse.Namespace) -> None:
+    run = (args.folder, args.lake, args.run_id, *_models(spark, args))
+    _print_rows(score_shards(spark, *run, schema=args.schema, text_col=args.text_col).sort("shard"))
+
+
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     _, written = score_files(
         spark,
@@ -110,18 +129,37 @@ def _add_model_options(parser: argparse.ArgumentParser, required: bool) -> None:
     models.add_argument("--skip-models", action="store_true", help="no classifier, no neighbours")
 
 
-def _add_run(parser: argparse.ArgumentParser) -> None:
-    parser.set_defaults(action=_serve)
+def _add_request(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--data-dir", required=True, help="folder with the tables, or catalog:<db>")
     parser.add_argument("--lake", required=True, help="root of the raw and scored folders")
     parser.add_argument("--up-id", required=True, help="the organisation")
     parser.add_argument("--run-date", help="yyyy-mm-dd; today by default")
     parser.add_argument("--run-id", help="generated by default")
     parser.add_argument("--email", help="the requester's address, for the run's record")
+    _add_model_options(parser, required=False)
+
+
+def _add_run(parser: argparse.ArgumentParser) -> None:
+    parser.set_defaults(action=_serve)
+    _add_request(parser)
     parser.add_argument("--score-once", action="store_true", help="skip comments scored before")
     parser.add_argument("--cap", type=int, default=EXPORT_CAP, help="most comments to export")
     parser.add_argument("--source-sql", help="file with a query using :up_id, :run_date and :cap")
-    _add_model_options(parser, required=False)
+
+
+def _add_catch_up(parser: argparse.ArgumentParser) -> None:
+    parser.set_defaults(action=_catch_up)
+    _add_request(parser)
+
+
+def _add_shards(parser: argparse.ArgumentParser) -> None:
+    parser.set_defaults(action=_score_shards)
+    parser.add_argument("--folder", required=True, help="Parquet and CSV files, at any depth")
+    parser.add_argument("--lake", required=True, help="root of the scored folders")
+    parser.add_argument("--run-id", required=True)
+    parser.add_argument("--text-col", default=TEXT)
+    parser.add_argument("--schema", help="column types, as in 'id bigint, text string'")
+    _add_model_options(parser, required=True)
 
 
 def _add_score(parser: argparse.ArgumentParser) -> None:
@@ -153,6 +191,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     commands = parser.add_subparsers(required=True)
     _add_run(commands.add_parser("run", help="export and score one organisation's comments"))
     _add_score(commands.add_parser("score", help="score a file or a folder of comments"))
+    _add_catch_up(commands.add_parser("catch-up", help="score an organisation's unscored comments"))
+    _add_shards(commands.add_parser("shards", help="score each file of a folder on its own"))
     _add_plan(commands.add_parser("plan", help="run a ready-made job or report"))
     args = parser.parse_args(argv)
 

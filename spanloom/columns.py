@@ -23,6 +23,9 @@ SPAN_SCHEMA = (
 
 # What scoring adds to an input row, whichever optional steps are switched on.
 SCORED_COLUMNS = (*SPAN_COLUMNS, "relevant", "pattern_check_date", "recommend", "confidence")
+SCORED_SCHEMA = (
+    f"{SPAN_SCHEMA}, relevant int, pattern_check_date string, recommend string, confidence double"
+)
 
 # A stored span together with what identifies it.
 HIT_COLUMNS = ("span_id", KEY, "up_id", *SPAN_COLUMNS)

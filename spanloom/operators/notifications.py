@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from spanloom.functions.json_values import first_present, json_integer, json_string, parse_document
 
 
-def summarise_states(requests: DataFrame, lake_root: str) -> DataFrame:
-    """Return `request_id`, `ok`, the summary's fields and a JSON `message` per `final_state`.
+def read_states(requests: DataFrame, lake_root: str) -> DataFrame:
+    """Return `request_id`, `ok` and whichever of the summary's fields each `final_state` holds.
 
-    A state is `ok` if its export payload is complete and well typed; otherwise all else is null.
+    A state is `ok` if its export payload is complete and well typed.
     """
     container = first_present("task", "$.Containers[0]", "$.containers[0]")
     parts = (
@@ -43,10 +43,14 @@ def summarise_states(requests: DataFrame, lake_root: str) -> DataFrame:
         "ecs_exit_code": json_integer(field("container", "ExitCode"), "int"),
         "ecs_stopped_reason": F.nullif(json_string(field("container", "Reason")), F.lit("")),
     }
+    ok = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in required))
+    return parts.withColumns(fields).select("request_id", ok.alias("ok"), *fields)
+
+
+def summarise_states(requests: DataFrame, lake_root: str) -> DataFrame:
+    """Like `read_states`, with the fields as a JSON `message` too; all are null unless `ok`."""
+    states = read_states(requests, lake_root)
+    fields = states.drop("request_id", "ok").columns
     message = F.to_json(F.struct(*fields), {"ignoreNullFields": "true"})
-    return (
-        parts.withColumns(fields)
-        .withColumn("ok", F.expr(" AND ".join(f"{name} IS NOT NULL" for name in required)))
-        .selectExpr("request_id", "ok", *(f"if(ok, {name}, null) AS {name}" for name in fields))
-        .withColumn("message", F.when(F.col("ok"), message))
-    )
+    usable = states.withColumns({name: F.when(F.col("ok"), F.col(name)) for name in fields})
+    return usable.withColumn("message", F.when(F.col("ok"), message))

@@ -39,7 +39,8 @@ class Steps:
     cutoff_pct: int = DEFAULT_CUTOFF_PCT
 
 
-def _finish(cleaned: SpanGroups, order: Column, steps: Steps) -> DataFrame:
+def finish_spans(cleaned: SpanGroups, order: Column, steps: Steps) -> DataFrame:
+    """Settle the overlaps of cleaned spans, stamp the scoring day and classify what is left."""
     settled = settle_overlaps(
         cleaned, order, across_themes=steps.relabelling, cutoff_pct=steps.cutoff_pct
     )
@@ -59,12 +60,13 @@ def post_process(
     groups = SpanGroups.split(candidates)
     hits = groups.map(lambda spans: keep_hits(spans, themes, steps.exclusions))
     order = F.struct("theme_ord", "span_id") if steps.relabelling else F.col("span_id")
-    return _finish(locate_spans(hits, comments).map(clean), order, steps).drop("theme_ord")
+    return finish_spans(locate_spans(hits, comments).map(clean), order, steps).drop("theme_ord")
 
 
-def _cleaned_hits(
+def cleaned_hits(
     rows: DataFrame, annotator: Annotator, steps: Steps, text_col: str, keep: Sequence[str]
 ) -> DataFrame:
+    """Annotate `rows`, drop the excluded spans and clean the others; `keep` travels along."""
     if text_col not in rows.columns:
         raise ValueError(f"The input has no text column {text_col!r}, only {rows.columns}")
     found = annotator.annotate(rows, text_or_empty(F.col(quoted(text_col))), keep)
@@ -75,10 +77,10 @@ def score_comments(
     comments: DataFrame, annotator: Annotator, steps: Steps, keys: Sequence[str] = (KEY,)
 ) -> DataFrame:
     """Score a table with one row per `keys`; returns `keys` and the scored columns."""
-    spans = _cleaned_hits(comments, annotator, steps, TEXT, keys)
+    spans = cleaned_hits(comments, annotator, steps, TEXT, keys)
     spans = stage(spans.select(*keys, "theme_ord", "span_no", *SPAN_COLUMNS, "relevant"), "spans")
     order = F.struct(*keys, "theme_ord", "span_no")
-    return _finish(SpanGroups.split(spans, keys), order, steps).select(*keys, *SCORED_COLUMNS)
+    return finish_spans(SpanGroups.split(spans, keys), order, steps).select(*keys, *SCORED_COLUMNS)
 
 
 def score_rows(
@@ -112,13 +114,13 @@ def score_rows(
     majors = (ROW_ID, "theme_ord") if row_major else ("theme_ord", ROW_ID)
     order = F.struct(*majors, "span_no")
     group = F.col("span_group").withField("alone", F.when(F.isnull("span_group.span_key"), order))
-    spans = _cleaned_hits(grouped, annotator, steps, text_col, [ROW_ID, "span_group"]).select(
+    spans = cleaned_hits(grouped, annotator, steps, text_col, [ROW_ID, "span_group"]).select(
         group.alias("span_group"), order.alias("span_order"), *SPAN_COLUMNS, "relevant"
     )
     spans = stage(spans, "spans")
     if on_annotated:
         on_annotated(spans.select(f"span_order.{ROW_ID}"))
     groups = SpanGroups.split(spans, ["span_group"])
-    scored = _finish(groups, F.col("span_order"), steps)
+    scored = finish_spans(groups, F.col("span_order"), steps)
     scored = scored.select(f"span_order.{ROW_ID}", *SCORED_COLUMNS)
     return rows.drop(*SCORED_COLUMNS).join(scored, ROW_ID).drop(ROW_ID)

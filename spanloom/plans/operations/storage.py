@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from spanloom.functions import paths
 from spanloom.operators.ranking import running_totals
 from spanloom.plans.warehouse import Warehouse
-from spanloom.runtime import filesystem
-from spanloom.sources.files import empty_table
+from spanloom.sources.listing import InputListing
 
 _RAW_FOLDER = r"^s3://[^/]+/raw/run_date=[^/]+/run_id=([^/]+)/"
 _SHARD_FOLDER = r"^s3://[^/]+/scored/run_id=[^/]+/shard=[^/]+/"
@@ -58,23 +57,13 @@ def list_run_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def list_folder_inputs(spark: SparkSession, folder: str) -> DataFrame:
-    """Number the input files that lie under a real folder now, at any depth, as shards.
-
-    Like every Spark read, this passes over empty files and names that start with '_' or '.'.
-    """
-    files = empty_table(spark, "path string, length bigint")
-    if filesystem.exists(spark, folder):
-        files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    inputs = files.where(paths.ends_with_any(F.col("path"), paths.LISTED_EXTENSIONS))
-    inputs = inputs.selectExpr("path AS file_path", "length AS size_bytes", "1 AS inputs")
-    return running_totals(inputs, [], ["file_path"], "inputs").selectExpr(
-        "file_path", "size_bytes", "int(inputs_before) AS shard", "inputs_total AS input_count"
-    )
+    """Number the input files that lie under a real folder now, at any depth, as shards."""
+    listing = InputListing(spark, folder)
+    return listing.table().withColumn("input_count", F.lit(len(listing)).cast("bigint"))
 
 
-def unfinished_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the inputs whose scored output is missing or empty, so that only those run again."""
-    stored_files = Warehouse(spark, data_dir).stored_files
+def shard_states(stored_files: DataFrame) -> DataFrame:
+    """List the runs' inputs with the `problem` of each one's output: 'missing', 'empty' or null."""
     path = F.col("file_path")
     outputs = (
         stored_files.where(path.rlike(_SHARD_FOLDER) & paths.ends_with_any(path, (".parquet",)))
@@ -89,12 +78,16 @@ def unfinished_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         .dropna(subset="file_path")
         .withColumn("shard_folder", shard_folder)
         .join(outputs, "shard_folder", "left")
-        .where("coalesce(output_bytes, 0) <= 0")
         .selectExpr(
             "file_path",
             "run_id",
             "shard",
-            "nvl2(output_bytes, 'empty', 'missing') AS problem",
+            "if(output_bytes > 0, null, nvl2(output_bytes, 'empty', 'missing')) AS problem",
             "input_bytes",
         )
     )
+
+
+def unfinished_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the inputs whose scored output is missing or empty, so that only those run again."""
+    return shard_states(Warehouse(spark, data_dir).stored_files).dropna(subset="problem")

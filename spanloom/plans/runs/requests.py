@@ -1,11 +1,15 @@
 """The two ends of a run: accepting its request and summing it up."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spanloom.operators.notifications import summarise_states
+from spanloom.columns import KEY
+from spanloom.operators.notifications import read_states, summarise_states
 from spanloom.operators.requests import RUN_COLUMNS, check_requests
+from spanloom.plans.operations.storage import shard_states
+from spanloom.plans.runs.records import failed_runs_table
 from spanloom.plans.warehouse import Warehouse
-from spanloom.runtime.scratch import scratch_path, stage
+from spanloom.runtime.scratch import scratch_path, stage, transient_scratch
 from spanloom.runtime.session import overridden
 from spanloom.runtime.sizing import spread
 from spanloom.sources.stores import AppendTable
@@ -13,6 +17,8 @@ from spanloom.sources.stores import AppendTable
 # Stands for the root of the data lake until the caller names the real one.
 PLACEHOLDER_LAKE = "s3://lake.invalid"
 
+_STOPPED_EARLY = ("FAILED", "TIMED_OUT", "ABORTED")
+
 # JSON allows an object to repeat a name; by default Spark's parser takes that for an error.
 _LAST_OF_REPEATED_NAMES = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
@@ -51,3 +57,60 @@ def run_notifications(
         recorded.write(new.where("ok"))
         set_aside.write(new.where("NOT ok").join(requests, "request_id"))
     return both_tables()
+
+
+def _stopped_runs(requests: DataFrame) -> DataFrame:
+    """Say why each run stopped and whom to tell; `run_id` is null unless it surely is the run's."""
+    stopped = requests.where(F.col("status").isin(*_STOPPED_EARLY))
+    states = read_states(spread(stopped), PLACEHOLDER_LAKE).alias("state")
+    verdicts = check_requests(requests, _STOPPED_EARLY).select("request_id", "verdict")
+    return (
+        stopped.alias("request")
+        .join(verdicts, "request_id")
+        .join(states, "request_id", "left")
+        .selectExpr(
+            "request_id",
+            "status",
+            "verdict",
+            """CASE WHEN ok THEN state.run_id
+                    WHEN verdict = 'accepted' THEN nullif(request.run_id, '') END AS run_id""",
+            "request.up_id",
+            "notify_email",
+            "ecs_exit_code",
+            "ecs_stopped_reason",
+        )
+    )
+
+
+def _with_progress(runs: DataFrame, warehouse: Warehouse) -> DataFrame:
+    files = shard_states(warehouse.stored_files).groupBy("run_id")
+    files = files.agg(F.expr("count(*) input_files"), F.expr("count(problem) unfinished_files"))
+    logged = warehouse.scored_log.join(runs, "run_id", "left_semi").groupBy("run_id")
+    logged = logged.agg(F.count_distinct(KEY).alias("logged_comments"))
+    counts = {
+        name: F.expr(f"nvl2(run_id, nvl({name}, 0), null)")
+        for name in ("input_files", "unfinished_files", "logged_comments")
+    }
+    return runs.join(files.join(logged, "run_id", "full"), "run_id", "left").withColumns(counts)
+
+
+def close_failed_runs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Record each failed, timed-out or aborted run once: whom to tell, why, and how far it got.
+
+    The address, exit code and reason come from any well-formed state, with a payload or without.
+    The counts of files and logged comments are null where no id is known to be the run's. The
+    result is `failed_runs_table`, where runs that fail while being served under `output_dir` are
+    entered too. Nothing is sent.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    table = failed_runs_table(spark, output_dir or scratch_path(spark, "lake"))
+    with transient_scratch(spark):
+        recorded = table.history().selectExpr("request_id AS closed_request", "run_id AS closed_id")
+        same_run = F.expr("request_id = closed_request AND run_id <=> closed_id")
+        with overridden(spark, _LAST_OF_REPEATED_NAMES):
+            stopped = _stopped_runs(warehouse.requests)
+            stopped = stage(stopped.join(recorded, same_run, "left_anti"), "stopped-runs")
+        table.append(_with_progress(stopped, warehouse))
+    return table.read()

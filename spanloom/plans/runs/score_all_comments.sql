@@ -1,12 +1,5 @@
 WITH comments AS (SELECT DISTINCT * FROM cleaned_comments),
-ordered AS (
-    SELECT *, comment_unique_key AS span_group, 'text' AS match_by,
-           row_number() OVER (ORDER BY theme_ord, theme_start_token, theme_end_token) AS place
-    FROM {{word_spans(comments)}}
-), hits AS {{unexcluded_spans(ordered)}},
-cleaned AS MATERIALIZED {{cleaned_spans(hits)}},
-finished AS MATERIALIZED {{settled_within_themes(cleaned)}},
-settled AS MATERIALIZED {{settled_across_themes(finished)}}
+found_spans AS {{word_spans(comments)}}
 SELECT comment_unique_key, theme, theme_text, theme_start_char, theme_end_char, theme_start_token,
        theme_end_token, score, relevant, '2024-10-01' AS pattern_check_date, recommend, confidence
-FROM {{classified_spans(settled)}}
+FROM {{fully_scored(found_spans)}}

@@ -1,10 +1,18 @@
 """Small file operations through Hadoop, so that they work wherever Spark can read and write."""
 
 import uuid
+from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class StoredFile(NamedTuple):
+    relative_path: str
+    size_bytes: int
+    path: str
+
+
 def _locate(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
@@ -37,6 +45,28 @@ def has_match(spark: SparkSession, pattern: str) -> bool:
     return bool(filesystem.globStatus(hadoop_path))
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder and return its path with scheme and host."""
+    filesystem, hadoop_path = _locate(spark, path)
+    filesystem.mkdirs(hadoop_path)
+    return filesystem.makeQualified(hadoop_path).toString()
+
+
+def walk(spark: SparkSession, folder: str) -> Iterator[StoredFile]:
+    """List the files under a folder at any depth, also empty and hidden ones, which Spark skips."""
+    filesystem, top = _locate(spark, folder)
+    pending = [("", top)] if filesystem.isDirectory(top) else []
+    while pending:
+        prefix, parent = pending.pop()
+        for status in filesystem.listStatus(parent):
+            path = status.getPath().toString()
+            relative_path = prefix + path.rpartition("/")[2]
+            if status.isDirectory():
+                pending.append((f"{relative_path}/", status.getPath()))
+            else:
+                yield StoredFile(relative_path, status.getLen(), path)
+
+
 def copy(spark: SparkSession, source: str, target: str) -> str:
     """Copy a file or folder to a new path, on any file system, and return that path as a URI."""
     filesystem, hadoop_path = _locate(spark, target)

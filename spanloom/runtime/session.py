@@ -1,7 +1,7 @@
 """Creating a session and changing its settings for the length of one step."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -44,3 +44,9 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have readers list many small paths with one task per core; left alone, each gets its own."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    return overridden(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})

@@ -45,7 +45,9 @@ def output_format(path: str) -> str:
     return "csv" if kind == "csv" else "parquet"
 
 
-def write_file(rows: DataFrame, path: str, replace: bool = False) -> int:
+def write_file(
+    rows: DataFrame, path: str, replace: bool = False, partition_by: Sequence[str] = ()
+) -> int:
     """Write `rows` as part files in the folder `path` and return how many there were.
 
     With `replace`, earlier output at that path gives way. A path that holds anything but Spark's
@@ -61,7 +63,8 @@ def write_file(rows: DataFrame, path: str, replace: bool = False) -> int:
     writer = rows.observe(written, F.count("*").alias("rows")).write.format(file_format)
     if file_format == "csv":
         writer = writer.options(**_CSV_DIALECT, lineSep="\n")
-    writer.save(path, mode="overwrite" if replace else "errorifexists")
+    mode = "overwrite" if replace else "errorifexists"
+    writer.save(path, mode=mode, partitionBy=list(partition_by) or None)
     return written.get["rows"]
 
 
@@ -82,6 +85,39 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def no_rows(spark: SparkSession, schema: StructType | str | None) -> DataFrame:
+    """Return what reading no file gives: the declared columns, if any, and `ROW_ID`."""
+    rows = empty_table(spark, schema or StructType())
+    return rows.withColumn(ROW_ID, F.lit(None).cast("struct<file string, row bigint>"))
+
+
+def parquet_rows(
+    reader: DataFrameReader, paths: Sequence[str], file: Column, schema: StructType | str | None
+) -> DataFrame:
+    """Read Parquet under `schema` or the merged schemas; `ROW_ID` is `file` and the position."""
+    reader = reader.schema(schema) if schema else reader.option("mergeSchema", True)
+    row_id = F.struct(file.alias("file"), F.expr("_metadata.row_index AS row"))
+    return reader.parquet(*paths).withColumn(ROW_ID, row_id)
+
+
+def csv_rows(
+    reader: DataFrameReader,
+    paths: Sequence[str],
+    file: Column,
+    types: StructType,
+    na_values: Sequence[str] = (),
+) -> DataFrame:
+    """Read CSV by column name, as text unless `types` has the name; `ROW_ID` as for Parquet."""
+
+    def field(name: str) -> Column:
+        value = F.try_element_at("fields", F.lit(name))
+        value = F.when(~value.isin(*na_values), value)
+        return (value.cast(types[name].dataType) if name in types.names else value).alias(name)
+
+    records, columns = parse_csv(reader.text(list(paths), lineSep="\n"), file)
+    return records.select(*map(field, columns), F.struct("file", "row").alias(ROW_ID))
+
+
 def _unreadable(paths: Sequence[str]) -> ValueError:
     names = ", ".join(sorted(paths)[:20])
     return ValueError(f"Spark cannot read files that start with '_' or '.'; rename {names}")
@@ -98,8 +134,7 @@ class _InputFiles:
     recursive: bool = False
 
     def read(self, parquet_names: str | None = None, csv_names: str | None = None) -> DataFrame:
-        rows = empty_table(self.spark, self.schema or StructType())
-        rows = rows.withColumn(ROW_ID, F.lit(None).cast("struct<file string, row bigint>"))
+        rows = no_rows(self.spark, self.schema)
         if not filesystem.exists(self.spark, self.path):
             return rows
         for names in filter(None, (parquet_names, csv_names)):
@@ -135,20 +170,10 @@ class _InputFiles:
         return not self._reader(names).format("binaryFile").load(self.path).isEmpty()
 
     def _parquet(self, names: str) -> DataFrame:
-        reader = self._reader(names)
-        reader = reader.schema(self.schema) if self.schema else reader.option("mergeSchema", True)
-        row_id = F.struct(self._file().alias("file"), F.expr("_metadata.row_index AS row"))
-        return reader.parquet(self.path).withColumn(ROW_ID, row_id)
+        return parquet_rows(self._reader(names), [self.path], self._file(), self.schema)
 
     def _csv(self, names: str, types: StructType) -> DataFrame:
-        def field(name: str) -> Column:
-            value = F.try_element_at("fields", F.lit(name))
-            value = F.when(~value.isin(*self.na_values), value)
-            return (value.cast(types[name].dataType) if name in types.names else value).alias(name)
-
-        lines = self._reader(names).text(self.path, lineSep="\n")
-        records, columns = parse_csv(lines, self._file())
-        return records.select(*map(field, columns), F.struct("file", "row").alias(ROW_ID))
+        return csv_rows(self._reader(names), [self.path], self._file(), types, self.na_values)
 
 
 def read_file(

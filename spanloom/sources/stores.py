@@ -165,11 +165,11 @@ class LayeredTable(NumberedFolders):
 class Journal:
     """Records that any number of jobs append at once, each to a folder `entry=<time>-<random>`."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, key: str):
+    def __init__(self, spark: SparkSession, root: str, schema: str, *keys: str):
         self._spark = spark
         self._root = root
         self._schema = schema
-        self._key = key
+        self._keys = keys
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add records, whose missing columns become null, and return them as read back."""
@@ -185,10 +185,10 @@ class Journal:
         return self._spark.read.schema(schema).parquet(self._root)
 
     def read(self) -> DataFrame:
-        """Return the latest record for each value of the key column."""
+        """Return the latest record for each value of the key columns."""
         history = self.history()
         latest = F.max_by(F.struct(*history.drop("entry").columns), "entry")
-        return history.groupBy(self._key).agg(latest.alias("latest")).select("latest.*")
+        return history.groupBy(*self._keys).agg(latest.alias("latest")).select("latest.*")
 
 
 class ScoringLedger:

@@ -5,11 +5,17 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import functions as F
 
+from spanloom.models.word_spans import WordAnnotator
+from spanloom.operators.scoring import Steps
 from spanloom.plans.definitions import definition
 from spanloom.plans.runs.incremental import resume_stopped_runs, score_new_comments
+from spanloom.plans.runs.new_themes import add_theme_model, scored_table
+from spanloom.plans.runs.score_once import serve_request_once
 from spanloom.plans.runs.upkeep import consolidate_runs, merge_retrained_spans, upsert_log_batches
+from spanloom.plans.warehouse import Warehouse
 from spanloom.sources import stores
-from tests.support import assert_same_rows, at, run_sql, table
+from tests.awkward import model_tables
+from tests.support import assert_same_rows, at, run_sql, table, write_tables
 
 
 @contextmanager
@@ -121,3 +127,58 @@ def test_runs_with_different_columns_are_consolidated(spark, tmp_path):
             (2, "old", 1), (3, "old", 1), (4, "new", 0)
         ]
     )
+
+
+@pytest.mark.parametrize("stop, holder", [("done", "b"), ("deliveries", "a")])
+def test_a_stopped_request_loses_and_doubles_nothing(spark, tmp_path, stop, holder):
+    now, lake = at("2024-01-01"), tmp_path / "lake"
+    data_dir = write_tables(
+        tmp_path,
+        **model_tables(),
+        cleaned_comments=[(1, "rude"), (1, "rude"), (2, "the"), (3, "slow"), (4, None)],
+        comment_facts=[(key, 7, None, now) for key in (1, 1, 2, 3, 4, 5)],
+        scored_log=[(3, "Z", 7, now), (3, "old", 8, now), (3, "older", 7, at("2023-01-01"))],
+    )
+
+    def serve(run_id, up_id=7):
+        # The address is made up for the test.
+        options = {"steps": Steps(), "email": "team@example.invalid"}
+        return serve_request_once(spark, data_dir, str(lake), up_id, now.date(), run_id, **options)
+
+    with stopped_while_writing(lake / "ledger" / stop / "batch=0"):
+        serve("a")
+    with pytest.raises(ValueError, match="is taken"):
+        serve("a", up_id=8)
+
+    held = [("new", "b", 2, 1)] if holder == "b" else [("new", "b", 0, 0), ("log", "a", 2, 0)]
+    assert_same_rows(
+        serve("b").select("email", "source", "holder_folder", "comments", "rows_written"),
+        [
+            ("team@example.invalid", source, f"{lake}/scored/run_id={run_id}/", *counts)
+            for source, run_id, *counts in [*held, ("log", "old", 1, 0)]
+        ],
+    )
+    spans = spark.read.parquet(f"{lake}/scored").select("run_id", "theme_text")
+    assert_same_rows(spans, [(holder, "rude")])
+
+
+def test_a_theme_is_added_once_and_by_its_own_model_alone(spark, awkward_dir, tmp_path):
+    models_run = []
+
+    def annotator_for(themes):
+        models_run.append(sorted(row.theme for row in themes.collect()))
+        return WordAnnotator(Warehouse(spark, awkward_dir).model_words, themes)
+
+    def add():
+        return add_theme_model(spark, awkward_dir, str(tmp_path), "Speed", annotator_for)
+
+    stored = scored_table(spark, str(tmp_path))
+    with stopped_while_writing(tmp_path / "batch=1"):
+        add()
+    assert {row.original_theme for row in stored.read().collect()} == {"Manners", "Warmth"}
+
+    assert {row.change for row in add().collect()} == {"added", "updated"}
+    assert add().isEmpty() and stored.committed() == [0, 1]
+    assert models_run == [["Manners", "Warmth"], *[["Speed"]] * 3]
+    expected = run_sql(awkward_dir, definition("score_all_comments"))
+    assert_same_rows(stored.read().select(expected.column_names), expected)

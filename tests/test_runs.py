@@ -1,14 +1,18 @@
 """What the jobs leave on disk."""
 
 import datetime
+import hashlib
 import json
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from spanloom.plans.definitions import complete_sql
 from spanloom.plans.runs.exports import export_comments
-from spanloom.plans.runs.scoring import runs_table, serve_request
+from spanloom.plans.runs.records import failed_runs_table, runs_table
+from spanloom.plans.runs.requests import close_failed_runs
+from spanloom.plans.runs.scoring import run_summaries, serve_request
 from spanloom.plans.spans.cleaning import validate_spans
 from spanloom.plans.spans.post_processing import post_process_spans, post_process_without_models
 from spanloom.plans.warehouse import Warehouse
@@ -17,7 +21,7 @@ from spanloom.runtime.session import overridden
 from spanloom.sources.run_folders import RunFolders
 from spanloom.sources.source_queries import sql_source
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, at, table, write_tables
+from tests.support import assert_same_rows, at, run_sql, table, write_tables
 
 NOTHING = sql_source("SELECT '' AS cleaned_comment LIMIT 0")
 
@@ -74,6 +78,65 @@ def test_simultaneous_and_failed_runs_all_keep_their_records(spark, awkward_dir,
             ("team-3@example.invalid", "FAILED", True),
         ],
     )
+    (notice,) = failed_runs_table(spark, str(tmp_path)).read().collect()
+    assert (notice.up_id, notice.notify_email) == (3, "team-3@example.invalid")
+    assert "no_such_table" in notice.ecs_stopped_reason
+
+
+def test_summaries_describe_what_was_written(spark, awkward_dir, tmp_path):
+    summaries = run_summaries(spark, awkward_dir, str(tmp_path))
+    counts = """WITH exported_rows AS MATERIALIZED {{export_comments}},
+        scored_rows AS MATERIALIZED {{scoring_run}}
+        SELECT request_id, run_id, run_date, up_id,
+               (SELECT count(*) FROM exported_rows e WHERE e.request_id = r.request_id) AS exported,
+               (SELECT count(*) FROM scored_rows s WHERE s.request_id = r.request_id) AS scored
+        FROM {{accept_run_requests}} r WHERE verdict = 'accepted'"""
+    expected = run_sql(awkward_dir, complete_sql(counts))
+    assert_same_rows(summaries.drop("raw_prefix", "scored_prefix", "input_files"), expected)
+    runs = {run.run_id: run for run in summaries.collect()}
+    assert all(run.input_files == len(files_under(run.raw_prefix)) for run in runs.values())
+    assert runs["Run-1"].raw_prefix == f"{tmp_path}/raw/run_date=2024-02-03/run_id=Run-1/"
+    assert runs["007"].scored_prefix == f"{tmp_path}/scored/run_id=007/"
+    assert runs_table(spark, str(tmp_path)).read().count() == len(runs)
+
+
+def test_stopped_runs_are_closed_once_with_what_is_known_of_them(spark, tmp_path):
+    # The states and the address are made up for the test.
+    now, email = at("2024-01-01"), "team@example.invalid"
+    payload = {"run_id": "a", "run_date": "2024-01-01", "up_id": 5, "s3_prefix": "p"}
+    task = {"Containers": [{"ExitCode": 0, "Reason": "oom"}]}
+    killed = {"Email": email, "ecs": {"tasks": [task]}}
+    requests = [
+        ("a", 1, "FAILED", json.dumps(killed)),
+        ("a", 1, "ABORTED", json.dumps([killed])),
+        ("typed", -1, "TIMED_OUT", json.dumps({"export": payload, "email": ""})),
+        ("A", 2, "FAILED", json.dumps(killed)[:-1]),
+        ("", 2, "FAILED", None),
+        ("b", 2, "failed", None),
+        ("c", 2, "SUCCEEDED", json.dumps(killed)),
+    ]
+    paths = ["raw/run_date=1/run_id=a/x.csv", "raw/run_date=1/run_id=a/y.PQ"]
+    paths += ["raw/run_date=2/run_id=a/z.csv", "raw/run_date=1/run_id=A/_SUCCESS"]
+    paths += ["scored/run_id=a/shard=0/p.parquet"]
+    data_dir = write_tables(
+        tmp_path,
+        run_requests=[
+            (number, now, run_id, None, up_id, status, None, state)
+            for number, (run_id, up_id, status, state) in enumerate(requests)
+        ],
+        stored_files=[(f"s3://b/{path}", 1, now, None) for path in paths],
+        scored_log=[(7, "a", 1, now), (7, "a", 2, now), (8, "a", 1, now), (9, "a-1", 1, now)],
+    )
+    expected = [
+        (0, "FAILED", "accepted", "a", 1, email, 0, "oom", 3, 1, 2),
+        (1, "ABORTED", "run_id_taken", None, 1, *[None] * 6),
+        (2, "TIMED_OUT", "bad_up_id", "a", -1, None, None, None, 3, 1, 2),
+        (3, "FAILED", "accepted", "A", 2, None, None, None, 0, 0, 0),
+        (4, "FAILED", "accepted", None, 2, *[None] * 6),
+    ]
+    for _ in range(2):
+        assert_same_rows(close_failed_runs(spark, data_dir, f"{tmp_path}/lake"), expected)
+    assert failed_runs_table(spark, f"{tmp_path}/lake").history().count() == len(expected)
 
 
 def test_a_second_request_scores_nothing_twice_and_leaves_no_scratch(spark, awkward_dir, tmp_path):
@@ -91,6 +154,7 @@ def test_a_second_request_scores_nothing_twice_and_leaves_no_scratch(spark, awkw
 
 def test_ids_that_cannot_name_a_folder_lose_no_rows(spark, tmp_path):
     ids = ["x" * 300, "x" * 301, "__HIVE_DEFAULT_PARTITION__", "{a}", "sha256-1", "a._COPYING_"]
+    ids += [f"sha256_{hashlib.sha256(ids[0].encode()).hexdigest()}"]
     now = at("2024-01-01")
     data_dir = write_tables(
         tmp_path,
@@ -102,6 +166,8 @@ def test_ids_that_cannot_name_a_folder_lose_no_rows(spark, tmp_path):
     assert sorted(row.request_id for row in exported.collect()) == list(range(len(ids)))
     reported = spark.read.parquet(f"{tmp_path}/lake/exports").orderBy("request_id").collect()
     assert [row.run_id for row in reported if files_under(row.raw_folder)] == ids
+    assert len({row.raw_folder for row in reported}) == len(ids)
+    assert reported[4].raw_folder.endswith("/run_id=sha256-1/")
 
 
 def test_a_large_run_is_written_by_several_tasks_and_no_other_is_read(spark, tmp_path):
