@@ -14,7 +14,9 @@ from spanloom.llm.repeats import remove_repeats
 from spanloom.llm.toxicity import score_toxicity
 from spanloom.runtime.scratch import scratch_path, transient_scratch
 
-# About fifty words: longer than a stock sentence, and no longer than a copied passage.
+# A passage is longer than a stock sentence: over fifty words, or as many bytes as those usually
+# take. The bytes also serve for scripts that do not separate their words.
+PASSAGE_WORDS = 51
 PASSAGE_BYTES = 300
 
 
@@ -42,7 +44,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     `n_chars` follows a text that was cut. Other rows, null and empty texts too, are unchanged.
     """
-    cleaned = remove_repeats(_beside_text(docs), PASSAGE_BYTES)
+    cleaned = remove_repeats(_beside_text(docs), PASSAGE_BYTES, min_words=PASSAGE_WORDS)
     is_cut = F.size("removed_spans") > 0
     changed = {TEXT: F.col("kept_text"), "n_chars": F.length("kept_text")}
     columns = (

@@ -21,7 +21,19 @@ from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from spanloom.functions.evaluation import once
-from spanloom.llm.batches import byte_view, changes, chunks, group_starts, mix, ranges, whole_groups
+from spanloom.llm.batches import (
+    apply_to_chunks,
+    byte_view,
+    changes,
+    chunks,
+    from_bytes,
+    group_starts,
+    hash_slices,
+    mix,
+    ranges,
+    runs,
+    whole_groups,
+)
 from spanloom.llm.bwt import repeated_ranges
 from spanloom.llm.corpus import TEXT, DistinctTexts, digest_of, text_of, unused_name
 from spanloom.runtime.scratch import stage, stage_counted
@@ -190,6 +202,66 @@ def _maximal(pieces: DataFrame) -> DataFrame:
     return fused.drop("run").toDF("key", "start", "end")
 
 
+def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return runs((data != 0x20) & (data - np.uint8(0x09) > 0x04), offsets)[:2]
+
+
+def _word_codes(texts: pa.Array) -> pa.Array:
+    """Shorten each text to one byte for each word, which is the same for equal words."""
+    data, offsets = byte_view(texts)
+    starts, ends = _words(data, offsets)
+    codes = hash_slices(data, starts, ends).astype(np.uint8)
+    return from_bytes(codes, np.searchsorted(starts, offsets))
+
+
+def _excerpts(strings: DataFrame, stretches: DataFrame) -> DataFrame:
+    """Copy stretches of words out of their `source` strings, with one more word at either end."""
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (whole[part] for whole in batches for part in chunks(whole["data"])):
+            data, offsets = byte_view(batch["data"])
+            starts, ends = _words(data, offsets)
+            owners = np.repeat(np.arange(len(batch)), batch["wanted"].value_lengths())
+            borders, wanted = np.searchsorted(starts, offsets), batch["wanted"].flatten()
+            first, stop = (borders[owners] + edge.to_numpy() for edge in wanted.flatten())
+            starts = starts[np.maximum(first - 1, borders[owners])]
+            ends = ends[np.minimum(stop, borders[owners + 1] - 1)]
+            copied = [data[start:end].tobytes() for start, end in zip(starts, ends)]
+            yield pa.record_batch(
+                {
+                    "source": batch["key"].take(owners),
+                    "at": starts - offsets[owners],
+                    "key": pa.array(map(xxhash.xxh3_128_digest, copied), pa.binary()),
+                    "data": pa.array(copied, pa.binary()),
+                    "copies": batch["copies"].take(owners),
+                }
+            )
+
+    wanted = stretches.groupBy("key").agg(F.expr("collect_list(struct(start, end)) AS wanted"))
+    wanted, holders = stage_counted(wanted, "wanted-excerpts")
+    if holders <= MAX_BROADCAST_ROWS:
+        strings = strings.join(F.broadcast(wanted.select("key")), "key", "left_semi")
+    schema = "source binary, at bigint, key binary, data binary, copies bigint"
+    return stage(strings.join(wanted, "key").mapInArrow(copy, schema), "excerpts")
+
+
+def _repeated_words(strings: DataFrame, min_words: int, max_anchor_bytes: int) -> DataFrame:
+    """Return the repeated ranges that hold `min_words` words, however short those are.
+
+    Searching all bytes with so short a window would be costly. The inner words of such a repeat
+    are whole and equal in each copy, so a search at one byte a word finds all places to look at.
+    """
+    inner, shortest = min_words - 2, 2 * min_words - 1
+    codes = apply_to_chunks(_word_codes, F.col("data"), "binary")
+    coded = stage(strings.withColumn("data", codes), "word-codes")
+    excerpts = _excerpts(strings, _repeated(coded, inner, _anchor_lengths(inner), max_anchor_bytes))
+    distinct = excerpts.groupBy("key", "data").agg(F.sum("copies").alias("copies"))
+    found = _repeated(distinct, shortest, _anchor_lengths(shortest), max_anchor_bytes)
+    n_words = r"regexp_count(string(substr(data, int(start + 1), int(end - start))), r'\S+')"
+    long_enough = join_skewed(excerpts, found, "key").where(f"{n_words} >= {min_words}")
+    return long_enough.selectExpr("source AS key", "at + start AS start", "at + end AS end")
+
+
 def _cut_out(texts: pa.Array, removed: pa.Array) -> pa.Array:
     kept_bytes, kept_text = [], []
     for data, spans in zip(texts.to_pylist(), removed.to_pylist()):
@@ -206,6 +278,7 @@ def remove_repeats(
     min_bytes: int = 400,
     text_col: str = TEXT,
     max_anchor_bytes: int = MAX_ANCHOR_BYTES,
+    min_words: int | None = None,
 ) -> DataFrame:
     """Add `removed_spans`, `kept_bytes` and `kept_text` to every row.
 
@@ -214,14 +287,21 @@ def remove_repeats(
     spared. `removed_spans` lists the maximal removed runs as byte offsets, ends exclusive.
     `kept_bytes` is the rest, and `kept_text` the rest without the halves of cut characters.
 
+    With `min_words`, a repeated run of that many words goes too, even if it has fewer bytes. Words
+    are what lies between ASCII white space, and a part of one at either end of the run counts.
+
     A null text counts as empty. Ids play no part. The three columns replace any of the same name,
     and all others pass through.
     """
     if not 1 <= min_bytes <= MAX_WINDOW_BYTES:
         raise ValueError(f"min_bytes must lie between 1 and {MAX_WINDOW_BYTES}")
+    if min_words is not None and not 3 <= min_words <= MAX_WINDOW_BYTES // 2:
+        raise ValueError(f"min_words must lie between 3 and {MAX_WINDOW_BYTES // 2}")
     texts = DistinctTexts.of(docs, text_col, F.lit(0)).texts
     strings = texts.selectExpr("digest AS key", "binary(text) AS data", "copies")
     spans = _repeated(strings, min_bytes, _anchor_lengths(min_bytes), max_anchor_bytes)
+    if min_words is not None:
+        spans = _maximal(spans.union(_repeated_words(strings, min_words, max_anchor_bytes)))
     spans, count = stage_counted(spans, "repeats")
 
     key, found, cut = (unused_name(docs, name) for name in ("key", "found", "cut"))

@@ -50,5 +50,23 @@ def test_each_stage_catches_its_cases_and_leaves_the_rest(spark, corpus_dir, mon
     assert_same_rows(plan.where("piece = 0").select("doc_id"), [row[:1] for row in rest])
 
 
+def test_passages_of_over_fifty_words_are_cut_however_short_the_words(spark):
+    def clipped(words, letters):
+        return " ".join(word[:letters] for word in prose(words, (words, letters)).split())
+
+    passages = [clipped(51, 1), clipped(51, 4), clipped(70, 2), prose(90, 0).replace(" ", "")]
+    frames = ["{}", "before<{}>after", "é ({}) ü", "one\n{}\ttwo"]
+    cases = [(frame.format(text), frame.format("")) for text in passages for frame in frames]
+    cases += [(frame.format(clipped(50, 3)),) * 2 for frame in frames]
+    cases += [(f"[{clipped(52, 2)}|{clipped(52, 2)}]", "[|]"), (clipped(60, 1),) * 2]
+    halves = clipped(30, 3), clipped(31, 3)
+    cases += [(text, text) for text in (f"{halves[0]} ", halves[1], " ".join(halves))]
+
+    docs = documents(spark, [(number, text) for number, (text, _) in enumerate(cases)])
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, "")
+    rest = [(number, kept) for number, (_, kept) in enumerate(cases) if kept]
+    assert_same_rows(cut.select("doc_id", "text"), rest)
+
+
 def test_an_empty_corpus_gives_an_empty_plan(spark, corpus_dir):
     assert corpus_pipeline.run(spark, corpus_dir([])).collect() == []
