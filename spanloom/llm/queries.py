@@ -22,6 +22,8 @@ from spanloom.llm.toxicity_training import train_toxicity
 from spanloom.runtime.scratch import stage
 from spanloom.runtime.skew import join_skewed
 
+# Near copies, whose five-word shingles agree to 80%, were measured to differ in up to 12 bits.
+NEAR_COPY_BITS = 12
 SEQUENCE_TOKENS = 2048
 TOXIC_SCORE = 0.5
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -84,11 +86,14 @@ def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scanned.select(ID, "licence", "licences", "notices")
 
 
-def fingerprint_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+def fingerprint_neighbours(
+    spark: SparkSession, data_dir: str, radius: int = NEAR_COPY_BITS
+) -> DataFrame:
     """Count for each document the others whose fingerprints lie within the Hamming radius."""
     prints = stage(with_fingerprints(_texts(spark, data_dir)).drop(TEXT), "document-prints")
     classes = prints.groupBy("fingerprint").agg(F.count("*").alias("n"), F.min(ID).alias("first"))
-    pairs = close_fingerprints(prints).selectExpr("stack(2, a, b, b, a) AS (own, fingerprint)")
+    pairs = close_fingerprints(prints, radius, key_blocks=2)
+    pairs = pairs.selectExpr("stack(2, a, b, b, a) AS (own, fingerprint)")
     near = pairs.join(classes, "fingerprint").selectExpr("own AS fingerprint", "n", "first")
     totals = near.union(classes).groupBy("fingerprint").agg(
         (F.sum("n") - 1).alias("n_near"), F.min("first").alias("first_near_id")

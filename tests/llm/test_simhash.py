@@ -60,9 +60,19 @@ def test_an_empty_corpus_has_no_pairs(spark):
     assert close_fingerprints(with_fingerprints(documents(spark, []))).collect() == []
 
 
-def test_the_report_counts_copies_and_close_fingerprints(spark, tiny_dir):
-    rows = fingerprint_neighbours(spark, tiny_dir).orderBy(F.col("doc_id")).collect()
+@pytest.mark.parametrize("radius", [4, 12])
+def test_the_report_counts_copies_and_close_fingerprints(spark, tiny_dir, radius):
+    rows = fingerprint_neighbours(spark, tiny_dir, radius).orderBy(F.col("doc_id")).collect()
     for row in rows:
-        near = [other.doc_id for other in rows if apart(row.fingerprint, other.fingerprint) <= 4]
+        near = [to.doc_id for to in rows if apart(row.fingerprint, to.fingerprint) <= radius]
         assert (row.n_near, row.first_near_id) == (len(near) - 1, near[0])
     assert any(row.n_near for row in rows)
+
+
+def test_the_report_finds_near_copies_that_differ_in_more_than_a_few_bits(spark, tmp_path):
+    texts = [prose(200, number) for number in range(20)]
+    texts += [edited(text, 3, number) for number, text in enumerate(texts)]
+    documents(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = sorted(fingerprint_neighbours(spark, str(tmp_path)).collect())
+    assert max(apart(a.fingerprint, b.fingerprint) for a, b in zip(rows, rows[20:])) > 4
+    assert [(row.n_near, row.first_near_id) for row in rows] == [(1, n % 20) for n in range(40)]
