@@ -22,7 +22,10 @@ _TREE_DEPTH = 48
 
 @dataclass(frozen=True)
 class Descent:
-    """How hard to search. A list full of links may grow `growth`-fold in a round."""
+    """How hard to search. A list full of links may grow `growth`-fold in a round.
+
+    The audit takes blocks of `audit_vectors` until `audit_linked` of them have a true link.
+    """
 
     neighbours: int = 6
     growth: int = 16
@@ -32,6 +35,8 @@ class Descent:
     target_recall: float = 0.98
     max_forests: int = 8
     seed: int = 0
+    audit_linked: int = 50
+    max_audit_blocks: int = 64
 
 
 def unit_vectors(vectors: pa.ListArray) -> np.ndarray:

@@ -2,12 +2,14 @@
 
 Random projection trees give every vector first neighbours. Rounds of `local_join` then refine the
 graph until one finds no further link; a list that is saturated with links is enlarged each round,
-so no list caps the answer. An audit compares a bounded sample of vectors with all others, and while
-it finds too many links missing, new trees are planted and the descent goes on.
+so no list caps the answer. An audit compares blocks of sampled vectors with all others until enough
+of them have a true link. While it finds too many links missing, new trees are planted and the
+descent goes on; where links are too rare to audit, it goes on until a forest adds none.
 """
 
 import warnings
 from collections.abc import Iterator
+from statistics import fmean
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ from pyspark.sql.types import FloatType
 
 from spanloom.llm.components import link_components
 from spanloom.llm.descent import Descent, forest_entries, improved, local_join, unit_vectors
-from spanloom.runtime.scratch import stage
+from spanloom.runtime.scratch import stage, stage_counted
 from spanloom.runtime.skew import join_skewed
 
 
@@ -28,11 +30,10 @@ def _links(graph: DataFrame, threshold: float) -> DataFrame:
     return stage(links.selectExpr(both_ways).distinct(), "links")
 
 
-def _audited_recall(
-    nodes: DataFrame, links: DataFrame, number: int, threshold: float, plan: Descent
-) -> float:
-    """Return the mean share of their true links that sampled vectors have; 1 if they have none."""
-    sample = nodes.orderBy(F.xxhash64("vector", F.lit(number))).limit(plan.audit_vectors)
+def _found_shares(
+    sample: DataFrame, nodes: DataFrame, links: DataFrame, threshold: float, plan: Descent
+) -> list[float]:
+    """Return, for each sampled vector that has true links, the share of them that was found."""
     sample = stage(sample.select("node", "vector"), "audit-sample")
     asked = sample.toArrow()
     ids, vectors = asked["node"].to_numpy(), asked["vector"].combine_chunks()
@@ -52,22 +53,43 @@ def _audited_recall(
     truth = nodes.select("node", "vector").mapInArrow(count, "node bigint, links bigint")
     found = links.join(F.broadcast(sample), "node", "left_semi").groupBy("node").count()
     audit = truth.groupBy("node").agg(F.sum("links").alias("links")).join(found, "node", "left")
-    return audit.selectExpr("nvl(avg(least(nvl(count, 0) / links, 1)), 1D)").first()[0]
+    return [row[0] for row in audit.selectExpr("least(nvl(count, 0) / links, 1)").collect()]
 
 
-def _find_links(nodes: DataFrame, threshold: float, plan: Descent) -> tuple[DataFrame, float]:
+def _audited_recall(
+    nodes: DataFrame, n_nodes: int, links: DataFrame, number: int, threshold: float, plan: Descent
+) -> tuple[float | None, bool]:
+    """Return a sample's mean share of links found, or None, and whether that can be relied on."""
+    shuffled, shares = nodes.orderBy(F.xxhash64("vector", F.lit(number)), "node"), []
+    for block in range(plan.max_audit_blocks):
+        sample = shuffled.offset(block * plan.audit_vectors).limit(plan.audit_vectors)
+        shares += _found_shares(sample, nodes, links, threshold, plan)
+        conclusive = len(shares) >= plan.audit_linked or (block + 1) * plan.audit_vectors >= n_nodes
+        if conclusive:
+            break
+    return fmean(shares) if shares else None, conclusive
+
+
+def _find_links(
+    nodes: DataFrame, n_nodes: int, threshold: float, plan: Descent
+) -> tuple[DataFrame, float | None]:
     graph = nodes.selectExpr("node", "node AS neighbour", "0D AS cosine").limit(0)
     for number in range(plan.max_forests):
-        graph, _ = improved(graph, forest_entries(nodes, number, threshold, plan), threshold, plan)
+        entries = forest_entries(nodes, number, threshold, plan)
+        graph, added = improved(graph, entries, threshold, plan)
         gained = True
         while gained:
             proposals = local_join(nodes, graph, threshold, plan)
             graph, gained = improved(graph, proposals, threshold, plan)
+            added += gained
         links = _links(graph, threshold)
-        recall = _audited_recall(nodes, links, number, threshold, plan)
-        if recall >= plan.target_recall:
+        recall, conclusive = _audited_recall(nodes, n_nodes, links, number, threshold, plan)
+        settled = conclusive or (number > 0 and not added)
+        if settled and (recall is None or recall >= plan.target_recall):
             return links, recall
-    warnings.warn(f"Audited recall is {recall:.3f} after {plan.max_forests} forests", stacklevel=3)
+    figure = "unmeasured" if recall is None else f"{recall:.3f}"
+    doubt = "" if conclusive else "; the sample held too few links"
+    warnings.warn(f"Audited recall is {figure} after {number + 1} forests{doubt}", stacklevel=3)
     return links, recall
 
 
@@ -85,9 +107,12 @@ def dedup_embeddings(
     Equal vectors are searched once and counted with their copies, so repeated rows link with each
     other. A vector that is null, empty or zero, or holds a null or non-finite value, links with
     nothing, and nor do vectors of different lengths. Null ids are passed over as component ids.
+    `audited_recall` is null if the audit met no true link, and so measured nothing.
     """
     if not -1 < threshold <= 1 or plan.growth < 2 or plan.max_forests < 1:
         raise ValueError("Expected a threshold in (-1, 1], lists that can grow, and a forest")
+    if min(plan.audit_vectors, plan.audit_linked, plan.max_audit_blocks) < 1:
+        raise ValueError("Expected an audit of at least one block, one vector and one link")
     is_single = rows.schema[vector_col].dataType.elementType == FloatType()
     vector = F.col(vector_col).cast("array<float>" if is_single else "array<double>")
     is_finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
@@ -95,9 +120,10 @@ def dedup_embeddings(
     rows = rows.select(F.col(id_col).alias("id"), F.when(usable, vector).alias("vector"))
     searched = rows.where("vector IS NOT NULL")
     nodes = searched.groupBy("vector").agg(F.count("*").alias("copies"), F.min("id").alias("first"))
-    nodes = stage(nodes.withColumn("node", F.monotonically_increasing_id()), "vectors")
+    nodes = nodes.withColumn("node", F.monotonically_increasing_id())
+    nodes, n_nodes = stage_counted(nodes, "vectors")
 
-    links, recall = _find_links(nodes, threshold, plan)
+    links, recall = _find_links(nodes, n_nodes, threshold, plan)
     weights = links.join(nodes.selectExpr("node AS neighbour", "copies"), "neighbour")
     degrees = weights.groupBy("node").agg(F.sum("copies").alias("others"))
     roots = link_components(links.where("node < neighbour").toDF("a", "b"))
@@ -109,7 +135,6 @@ def dedup_embeddings(
         "id", "copies - 1 + nvl(others, 0) AS n_links", "component_id"
     )
     alone = rows.where("vector IS NULL").selectExpr("id", "0L", "id AS component_id")
-    verdicts = linked.union(alone).selectExpr(
-        "*", "id <=> component_id AS kept", f"{recall}D AS audited_recall"
-    )
+    verdicts = linked.union(alone).selectExpr("*", "id <=> component_id AS kept")
+    verdicts = verdicts.withColumn("audited_recall", F.lit(recall).cast("double"))
     return verdicts.withColumnRenamed("id", id_col)
