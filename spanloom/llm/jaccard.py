@@ -36,6 +36,7 @@ from spanloom.llm.jaccard_candidates import (
     open_buckets,
     prefix_postings,
 )
+from spanloom.llm.jaccard_links import link_counts
 from spanloom.llm.shingles import ordered_sets
 from spanloom.runtime.scratch import stage, stage_counted
 from spanloom.runtime.skew import join_skewed
@@ -86,7 +87,13 @@ def _components(sets: DataFrame, threshold: Fraction, tile_sets: int) -> DataFra
 
 
 def _grouped_members(
-    docs: DataFrame, identity: Column, text_col: str, width: int, similarity: float, tile_sets: int
+    docs: DataFrame,
+    identity: Column,
+    text_col: str,
+    width: int,
+    similarity: float,
+    tile_sets: int,
+    count_links: bool = False,
 ) -> DataFrame:
     """Return each row's `id`, `digest`, set `size`, and a `root` that names its component."""
     threshold = Fraction(similarity).limit_denominator(1_000_000)
@@ -95,10 +102,16 @@ def _grouped_members(
     corpus = DistinctTexts.of(docs, text_col, identity)
     sets = ordered_sets(corpus, width, threshold)
     sets = stage(sets.withColumn("node", F.monotonically_increasing_id()), "shingle-sets")
-    roots = _components(sets.where("sketch != X''"), threshold, tile_sets)
+    hopeful = sets.where("sketch != X''")
+    roots = _components(hopeful, threshold, tile_sets)
     texts = sets.join(roots, "node", "left")
-    texts = texts.selectExpr("digest", "size", "nvl(root, node) AS root")
-    return corpus.members.join(texts, "digest")
+    columns = ["digest", "size", "nvl(root, node) AS root"]
+    if count_links:
+        copies = stage(corpus.members.groupBy("digest").agg(F.count("*").alias("copies")), "copies")
+        others = link_counts(hopeful.join(copies, "digest"), threshold, tile_sets)
+        texts = texts.join(copies, "digest").join(others, "node", "left")
+        columns.append("if(size = 0, 0, copies - 1 + nvl(others, 0)) AS n_links")
+    return corpus.members.join(texts.selectExpr(*columns), "digest")
 
 
 def jaccard_components(
@@ -108,6 +121,7 @@ def jaccard_components(
     id_col: str = ID,
     text_col: str = TEXT,
     tile_sets: int = TILE_SETS,
+    count_links: bool = False,
 ) -> DataFrame:
     """Return `id_col`, `n_shingles`, `component_id` and `component_size` for every row.
 
@@ -115,8 +129,11 @@ def jaccard_components(
     the smallest id reachable by links; null ids are passed over. Rows are told apart by their
     texts, so repeated rows are each answered and a repeated id links nothing. Other columns are
     ignored, and an empty table gives an empty one.
+
+    `count_links` adds `n_links`, the number of other rows that a row links with, copies included.
+    It tells a chain from a clique, at the price of comparing all different texts of a group.
     """
-    rows = _grouped_members(docs, F.col(id_col), text_col, width, threshold, tile_sets)
+    rows = _grouped_members(docs, F.col(id_col), text_col, width, threshold, tile_sets, count_links)
     rows = stage(rows.drop("digest"), "jaccard-members")
     groups = rows.groupBy("root").agg(F.min("id").alias("first"), F.count("*").alias("n"))
     return join_skewed(rows, groups, "root").select(
@@ -124,6 +141,7 @@ def jaccard_components(
         F.expr("size AS n_shingles"),
         F.expr("if(size = 0, id, first) AS component_id"),
         F.expr("if(size = 0, 1, n) AS component_size"),
+        *(["n_links"] if count_links else []),
     )
 
 

@@ -51,6 +51,19 @@ def test_candidates_that_a_quota_held_back_are_counted_later(spark, monkeypatch)
     assert_same_rows(jaccard_components(documents(spark, rows), 1, 0.75), expected)
 
 
+def test_link_counts_tell_a_chain_from_a_clique_and_include_copies(spark):
+    base, words, long = prose(40, "base"), prose(60, "chain").split(), prose(5000, "long")
+    texts = [" ".join(words[start : start + 40]) for start in (0, 2, 4, 6)]
+    texts += [long, edited(long, 5, 1), edited(long, 5, 2)]
+    texts += [base] * 3 + [edited(base, 1 + number % 3, number) for number in range(40)]
+    rows = [*enumerate(texts), *ODD_ROWS]
+    sets = [set((text or "").encode().lower().split()) for _, text in rows]
+    links = [sum(10 * len(a & b) >= 9 * len(a | b) for b in sets) - 1 if a else 0 for a in sets]
+    assert links[:7] == [1, 2, 2, 1, 2, 2, 2]
+    found = jaccard_components(documents(spark, rows), 1, 0.9, tile_sets=8, count_links=True)
+    assert_same_rows(found, [(*row, n) for row, n in zip(brute_force(rows, 1, 0.9), links)])
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     base = prose(200, 0)
     copies = [(5, base), (3, edited(base, 1, 1)), (None, base), (9, base)]
