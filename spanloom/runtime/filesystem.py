@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Iterator
 from typing import NamedTuple
+from urllib.parse import quote, urlencode
 
 from pyspark.sql import SparkSession
 
@@ -34,6 +35,22 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(hadoop_path).toUri().getPath()
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """Return the URI by which Arrow knows an existing path: mounts are followed, s3a becomes s3."""
+    if path.startswith("viewfs:"):
+        filesystem, hadoop_path = _locate(spark, path)
+        path = filesystem.resolvePath(hadoop_path).toString()
+    uri = quote(path, safe="/:@")
+    if not uri.startswith("s3a://"):
+        return uri
+    settings, bucket = spark._jsc.hadoopConfiguration(), path.split("/")[2]
+    endpoint = settings.get(f"fs.s3a.bucket.{bucket}.endpoint") or settings.get("fs.s3a.endpoint")
+    if endpoint:
+        scheme, _, host = endpoint.rpartition("://")
+        uri += f"?{urlencode({'scheme': scheme or 'https', 'endpoint_override': host})}"
+    return uri.replace("s3a", "s3", 1)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """List the paths that match a glob pattern."""
     filesystem, hadoop_path = _locate(spark, pattern)

@@ -7,6 +7,7 @@ from spanloom.columns import ROW_ID
 from spanloom.operators.scoring import Steps
 from spanloom.plans.runs.shards import score_shards
 from spanloom.plans.warehouse import Warehouse
+from spanloom.runtime import filesystem
 from spanloom.sources.listing import InputListing
 from spanloom.sources.tables import SCHEMAS
 from tests.support import arrow_table, assert_same_rows
@@ -57,3 +58,21 @@ def test_hidden_files_are_read_from_a_store_that_only_hadoop_can_open(spark, tmp
     rows = InputListing(spark, "viewfs://shards/in").read()
     texts = rows.select(f"{ROW_ID}.shard", "cleaned_comment")
     assert_same_rows(texts, [(0, "hidden"), (1, "plain")])
+
+
+def test_tasks_copy_the_hidden_files_behind_a_mount(spark, tmp_path, monkeypatch):
+    (tmp_path / "_a é%20?.csv").write_text(f"{HEADER}1,second\n")
+    (tmp_path / ".b.csv").write_text(f"{HEADER}2,first\n")
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.tasks.link./in", tmp_path.as_uri())
+    monkeypatch.setattr(filesystem, "copy", lambda *_: pytest.fail("Copied outside a task"))
+    rows = InputListing(spark, "viewfs://tasks/in").read()
+    texts = rows.select(f"{ROW_ID}.shard", "cleaned_comment")
+    assert_same_rows(texts, [(0, "first"), (1, "second")])
+
+
+def test_s3a_paths_keep_their_endpoint_for_arrow(spark):
+    # The buckets and the endpoint are made up for the test, and nothing is contacted.
+    spark._jsc.hadoopConfiguration().set("fs.s3a.bucket.own.endpoint", "http://store.invalid")
+    assert filesystem.arrow_uri(spark, "s3a://plain/_a b.csv") == "s3://plain/_a%20b.csv"
+    own = "s3://own/_a.csv?scheme=http&endpoint_override=store.invalid"
+    assert filesystem.arrow_uri(spark, "s3a://own/_a.csv") == own
