@@ -137,3 +137,26 @@ def apply_to_chunks(
             yield from (function(batch[part]) for part in chunks(batch))
 
     return once(F.arrow_udf(apply, result_type)(values))
+
+
+def apply_to_rows(
+    function: Callable[..., pa.Array], columns: Sequence[Column], result_type: str
+) -> Column:
+    """Like `apply_to_chunks` for several columns, of which the first decides the chunks."""
+
+    def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for part in chunks(batch[0]):
+                yield function(*(column[part] for column in batch))
+
+    return once(F.arrow_udf(apply, result_type)(*columns))
+
+
+def bounded_batches(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """Cut batches into `chunks` by the bytes of one column."""
+    return (batch[part] for batch in batches for part in chunks(batch[column]))
+
+
+def spaced_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Return start, end and item of what lies between ASCII white space."""
+    return runs((data != 0x20) & (data - np.uint8(0x09) > 0x04), offsets)

@@ -8,23 +8,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanloom.llm.bpe import round_trip
+from spanloom.llm.collocations import mine_collocations
 from spanloom.llm.corpus import ID, TEXT, read_corpus, text_of, tokenizer_file
 from spanloom.llm.embedding_dedup import dedup_embeddings
+from spanloom.llm.fill_in_middle import fill_in_middle, restore_text
 from spanloom.llm.jaccard import jaccard_components
 from spanloom.llm.licences import scan_licences, train_licence_model
 from spanloom.llm.packing import pack_pieces
 from spanloom.llm.repeats import remove_repeats
 from spanloom.llm.sharding import shard_documents
 from spanloom.llm.simhash import close_fingerprints, with_fingerprints
+from spanloom.llm.substrings import remove_seen_passages
 from spanloom.llm.token_pieces import cut_into_pieces
 from spanloom.llm.toxicity import ToxicityModel, score_toxicity
 from spanloom.llm.toxicity_training import train_toxicity
 from spanloom.runtime.scratch import stage
+from spanloom.runtime.sizing import spread
 from spanloom.runtime.skew import join_skewed
 
 # Near copies, whose five-word shingles agree to 80%, were measured to differ in up to 12 bits.
 NEAR_COPY_BITS = 12
 SEQUENCE_TOKENS = 2048
+TOP_COLLOCATIONS = 2_000
 TOXIC_SCORE = 0.5
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -128,3 +133,34 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return shard_documents(_texts(spark, data_dir), n_shards=8).selectExpr(
         ID, "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
     )
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each language's best collocations with their count `a` and those of their two parts."""
+    ranked = mine_collocations(read_corpus(spark, data_dir), min_count=30, max_words=4)
+    return ranked.where(F.col("rank") <= TOP_COLLOCATIONS).toDF(
+        "lang", "rank", "phrase", "a", "l", "r", "n", "score"
+    )
+
+
+def seen_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report what is left of each document without the runs of 50 words that earlier ones hold."""
+    cleaned = remove_seen_passages(_texts(spark, data_dir), window=50)
+    evenly_spaced = F.trim(F.regexp_replace("kept_text", r"\s\s+|[\t-\r]", " "))
+    return cleaned.select(
+        ID,
+        "n_words",
+        F.expr("aggregate(removed_spans, 0L, (n, span) -> n + span.end - span.start) AS n_removed"),
+        F.sha2(evenly_spaced, 256).alias("kept_sha256"),
+    )
+
+
+def infilling_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make a fill-in-the-middle sample of every document, and rebuild the document from it."""
+    return fill_in_middle(spread(_texts(spark, data_dir))).select(
+        ID,
+        F.col("n_units").alias("n"),
+        *("form", "prefix_chars", "middle_chars"),
+        F.sha2("sample", 256).alias("output_sha256"),
+        F.sha2(restore_text(F.col("sample"), F.col("form")), 256).alias("restored_sha256"),
+    )

@@ -4,6 +4,8 @@ import random
 import string
 from collections.abc import Hashable, Iterable
 
+import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,3 +66,9 @@ def smallest(ids: Iterable[int | None]) -> int | None:
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def run_corpus_sql(data_dir: str, sql: str) -> pa.Table:
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW documents AS FROM '{data_dir}/documents.parquet'")
+        return pa.table(connection.sql(sql))
