@@ -15,13 +15,13 @@ from spanloom.columns import KEY, TEXT
 from spanloom.models.interfaces import Annotator
 from spanloom.operators.scoring import Steps, score_comments
 from spanloom.operators.selection import Wanted, with_text
-from spanloom.plans.runs.exports import due_run, due_runs, reserve_ids
+from spanloom.plans.runs.exports import claimed_run, due_runs, reserve_ids
 from spanloom.plans.runs.records import RunLedger, close_runs, closed_on_failure, own_log
 from spanloom.plans.warehouse import DEFAULT_CHECK_DATE, Warehouse
 from spanloom.runtime.scratch import scratch_path, stage_counted, transient_scratch
 from spanloom.runtime.skew import join_skewed
+from spanloom.sources.journals import Journal
 from spanloom.sources.run_folders import RunFolders
-from spanloom.sources.stores import Journal
 
 _HOLDER = ("holder_run_id", "holder_request_id")
 _COUNTS = ("comments", "rows_written", "relevant_rows")
@@ -160,7 +160,7 @@ def serve_request_once(
     `email` is only recorded. An invalid request, or an id that belongs to another organisation or
     date, raises ValueError before anything is written.
     """
-    run = due_run(spark, output_dir, up_id, run_date, run_id, email)
     warehouse = Warehouse(spark, data_dir)
-    annotator, steps = annotator or warehouse.annotator(), steps or warehouse.steps()
-    return _serve(warehouse, run, output_dir, annotator, steps)
+    with claimed_run(spark, output_dir, up_id, run_date, run_id, email) as run:
+        annotator, steps = annotator or warehouse.annotator(), steps or warehouse.steps()
+        return _serve(warehouse, run, output_dir, annotator, steps)

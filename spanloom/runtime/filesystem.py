@@ -1,17 +1,21 @@
 """Small file operations through Hadoop, so that they work wherever Spark can read and write."""
 
 import uuid
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 from urllib.parse import quote, urlencode
 
+import pyarrow as pa
+import pyarrow.fs
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
 class StoredFile(NamedTuple):
     relative_path: str
     size_bytes: int
-    path: str
+    modified_ms: int
 
 
 def _locate(spark: SparkSession, path: str):
@@ -29,6 +33,32 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return filesystem.isDirectory(hadoop_path)
 
 
+def count_numbered(spark: SparkSession, path_of: Callable[[int], str]) -> int:
+    """Count paths that are numbered from 1 without a gap, in about 2 log n looks and no listing."""
+
+    def is_missing(number: int) -> bool:
+        return not exists(spark, path_of(number))
+
+    beyond = 1
+    while not is_missing(beyond):
+        beyond *= 2
+    return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
+
+
+def modified_at(spark: SparkSession, path: str) -> float | None:
+    """Return when a file was last written, in seconds since the epoch, if it exists."""
+    filesystem, hadoop_path = _locate(spark, path)
+    if not filesystem.exists(hadoop_path):
+        return None
+    return filesystem.getFileStatus(hadoop_path).getModificationTime() / 1000
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """Return a path with its scheme and host."""
+    filesystem, hadoop_path = _locate(spark, path)
+    return filesystem.makeQualified(hadoop_path).toString()
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """Return a path from the root of its file system, without scheme or host."""
     filesystem, hadoop_path = _locate(spark, path)
@@ -51,6 +81,16 @@ def arrow_uri(spark: SparkSession, path: str) -> str:
     return uri.replace("s3a", "s3", 1)
 
 
+def reachable_uri(spark: SparkSession, folder: str) -> str | None:
+    """Return the URI by which Python tasks can open an existing folder, or None if they cannot."""
+    uri = arrow_uri(spark, qualified(spark, folder))
+    try:
+        store, path = pyarrow.fs.FileSystem.from_uri(uri)
+        return uri if store.get_file_info(path).type == pyarrow.fs.FileType.Directory else None
+    except (pa.ArrowException, OSError):
+        return None
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """List the paths that match a glob pattern."""
     filesystem, hadoop_path = _locate(spark, pattern)
@@ -76,12 +116,11 @@ def walk(spark: SparkSession, folder: str) -> Iterator[StoredFile]:
     while pending:
         prefix, parent = pending.pop()
         for status in filesystem.listStatus(parent):
-            path = status.getPath().toString()
-            relative_path = prefix + path.rpartition("/")[2]
+            relative_path = prefix + status.getPath().getName()
             if status.isDirectory():
                 pending.append((f"{relative_path}/", status.getPath()))
             else:
-                yield StoredFile(relative_path, status.getLen(), path)
+                yield StoredFile(relative_path, status.getLen(), status.getModificationTime())
 
 
 def copy(spark: SparkSession, source: str, target: str) -> str:
@@ -94,6 +133,25 @@ def copy(spark: SparkSession, source: str, target: str) -> str:
     return filesystem.makeQualified(hadoop_path).toString()
 
 
+def create_if_absent(spark: SparkSession, path: str) -> bool:
+    """Create an empty file, and tell whether this call did. Of simultaneous calls only one can."""
+    filesystem, hadoop_path = _locate(spark, path)
+    filesystem.mkdirs(hadoop_path.getParent())
+    folder = filesystem.resolvePath(hadoop_path.getParent()).toString()
+    filesystem, hadoop_path = _locate(spark, f"{folder}/{hadoop_path.getName()}")
+    # Hadoop's local file system looks first and creates then, which two could do at once.
+    if folder.startswith("file:"):
+        return spark._jvm.java.io.File(hadoop_path.toUri().getPath()).createNewFile()
+    try:
+        builder = filesystem.createFile(hadoop_path).overwrite(False)
+        builder.opt("fs.option.create.conditional.overwrite", "true").build().close()
+    except Py4JJavaError:
+        if filesystem.exists(hadoop_path):
+            return False
+        raise
+    return True
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small UTF-8 file, such as a settings file, without its byte-order mark."""
     filesystem, hadoop_path = _locate(spark, path)

@@ -5,7 +5,7 @@ an empty field is null, a quoted empty field is the empty text, and nothing is t
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
@@ -15,12 +15,11 @@ from pyspark.sql.types import StructType
 from spanloom.columns import ROW_ID
 from spanloom.functions.paths import UNSUPPORTED, kind_of_path
 from spanloom.runtime import filesystem
-from spanloom.sources.csv_records import parse_csv
+from spanloom.sources.csv_records import CsvOptions, CsvRecords, parse_csv
+from spanloom.sources.named_files import HIDING_MARKS, NamedFiles, file_uri
 
 _PARQUET_NAMES = "*.{[pP][aA][rR][qQ][uU][eE][tT],[pP][qQ]}"
 _CSV_NAMES = "*.[cC][sS][vV]"
-# Spark passes over files and folders whose names start with one of these.
-_HIDING_MARKS = "_."
 
 _CSV_DIALECT = {
     "header": True,
@@ -100,80 +99,58 @@ def parquet_rows(
     return reader.parquet(*paths).withColumn(ROW_ID, row_id)
 
 
-def csv_rows(
-    reader: DataFrameReader,
-    paths: Sequence[str],
-    file: Column,
-    types: StructType,
-    na_values: Sequence[str] = (),
-) -> DataFrame:
-    """Read CSV by column name, as text unless `types` has the name; `ROW_ID` as for Parquet."""
+def relative_file(spark: SparkSession, folder: str) -> Column:
+    """Name a row's file from `folder` on, percent-encoded. Every span will carry that name."""
+    depth = filesystem.absolute_path(spark, folder).rstrip("/").count("/")
+    return F.regexp_replace(file_uri(), f"^[^/]*(?://[^/]*)?+(?:/[^/]+){{{depth}}}/", "")
 
-    def field(name: str) -> Column:
-        value = F.try_element_at("fields", F.lit(name))
-        value = F.when(~value.isin(*na_values), value)
-        return (value.cast(types[name].dataType) if name in types.names else value).alias(name)
 
-    records, columns = parse_csv(reader.text(list(paths), lineSep="\n"), file)
-    return records.select(*map(field, columns), F.struct("file", "row").alias(ROW_ID))
+def _file_name() -> Column:
+    return F.substring_index(file_uri(), "/", -1)
 
 
-def _unreadable(paths: Sequence[str]) -> ValueError:
-    names = ", ".join(sorted(paths)[:20])
-    return ValueError(f"Spark cannot read files that start with '_' or '.'; rename {names}")
+def _one_file(spark: SparkSession, path: str) -> tuple[DataFrameReader, list[str]]:
+    if filesystem.is_folder(spark, path):
+        raise ValueError(f"{path} names a folder, but one file was expected")
+    if not filesystem.exists(spark, path):
+        raise FileNotFoundError(path)
+    file = NamedFiles([filesystem.qualified(spark, path)])
+    return spark.read.options(**file.options), file.paths
+
+
+def read_csv_records(
+    spark: SparkSession, path: str, schema: StructType | str | None, options: CsvOptions
+) -> CsvRecords:
+    """Parse one file as CSV, whatever its name. Declared columns that it lacks are null."""
+    reader, paths = _one_file(spark, path)
+    declared = no_rows(spark, schema)
+    parsed = parse_csv(reader.text(paths, lineSep="\n"), _file_name(), declared.schema, options)
+    records = declared.unionByName(parsed.records, allowMissingColumns=True)
+    return CsvRecords(records, parsed.faults, parsed.n_faulty)
 
 
 @dataclass(frozen=True)
-class _InputFiles:
-    """Reads the files at a path whose names match a pattern, each row with its `ROW_ID`."""
+class _Folder:
+    """Finds the files in a folder whose names match a pattern, the hidden ones too."""
 
     spark: SparkSession
     path: str
-    schema: StructType | str | None
-    na_values: Sequence[str]
-    recursive: bool = False
-
-    def read(self, parquet_names: str | None = None, csv_names: str | None = None) -> DataFrame:
-        rows = no_rows(self.spark, self.schema)
-        if not filesystem.exists(self.spark, self.path):
-            return rows
-        for names in filter(None, (parquet_names, csv_names)):
-            self._refuse_hidden(names)
-        if parquet_names and self._exist(parquet_names):
-            rows = rows.unionByName(self._parquet(parquet_names), allowMissingColumns=True)
-        if csv_names:
-            rows = rows.unionByName(self._csv(csv_names, rows.schema), allowMissingColumns=True)
-        return rows
+    recursive: bool
 
-    def _refuse_hidden(self, names: str) -> None:
-        folders = self.path
+    def find(self, names: str) -> tuple[DataFrameReader, list[str]] | None:
+        """Return a reader and the paths to give it, or None if all such files are empty."""
+        hidden, folders = [], self.path
         while filesystem.has_match(self.spark, folders):
-            hidden = filesystem.matching_paths(self.spark, f"{folders}/[{_HIDING_MARKS}]{names}")
-            if hidden:
-                raise _unreadable(hidden)
+            hidden += filesystem.matching_paths(self.spark, f"{folders}/[{HIDING_MARKS}]{names}")
             if not self.recursive:
-                return
-            folders += f"/[^{_HIDING_MARKS}]*"
-
-    def _reader(self, names: str) -> DataFrameReader:
-        return self.spark.read.options(pathGlobFilter=names, recursiveFileLookup=self.recursive)
-
-    def _file(self) -> Column:
-        """Every span will carry its row's id, so leave out the part that all paths share."""
-        if not self.recursive:
-            return F.col("_metadata.file_name")
-        depth = filesystem.absolute_path(self.spark, self.path).rstrip("/").count("/")
-        shared = f"^[^/]*(?://[^/]*)?+(?:/[^/]+){{{depth}}}/"
-        return F.regexp_replace("_metadata.file_path", shared, "")
-
-    def _exist(self, names: str) -> bool:
-        return not self._reader(names).format("binaryFile").load(self.path).isEmpty()
-
-    def _parquet(self, names: str) -> DataFrame:
-        return parquet_rows(self._reader(names), [self.path], self._file(), self.schema)
-
-    def _csv(self, names: str, types: StructType) -> DataFrame:
-        return csv_rows(self._reader(names), [self.path], self._file(), types, self.na_values)
+                break
+            folders += f"/[^{HIDING_MARKS}]*"
+        mounted = NamedFiles(path for path in hidden if not filesystem.is_folder(self.spark, path))
+        options = {**mounted.options, "pathGlobFilter": names, "recursiveFileLookup": self.recursive}
+        paths = [self.path, *mounted.paths]
+        if self.spark.read.options(**options).format("binaryFile").load(paths).isEmpty():
+            return None
+        return self.spark.read.options(**options), paths
 
 
 def read_file(
@@ -181,19 +158,17 @@ def read_file(
     path: str,
     schema: StructType | str | None = None,
     na_values: Sequence[str] = (),
+    on_faults: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
     """Read one '.parquet', '.pq', '.csv' or '.txt' file, as `read_folder` reads many."""
     kind = kind_of_path(path)
-    if kind == "prefix" or filesystem.is_folder(spark, path):
+    if kind == "prefix":
         raise ValueError(f"{path} names a folder, but one file was expected")
     if kind == UNSUPPORTED:
         raise ValueError(f"Cannot read {path}: the ending must be .parquet, .pq, .csv or .txt")
-    if not filesystem.exists(spark, path):
-        raise FileNotFoundError(path)
-    if path.rpartition("/")[2].startswith(tuple(_HIDING_MARKS)):
-        raise _unreadable([path])
-    files = _InputFiles(spark, path, schema, na_values)
-    return files.read(parquet_names="*") if kind == "parquet" else files.read(csv_names="*")
+    if kind != "parquet":
+        return read_csv_records(spark, path, schema, CsvOptions(na_values)).usable(on_faults)
+    return parquet_rows(*_one_file(spark, path), _file_name(), schema)
 
 
 def read_folder(
@@ -202,15 +177,30 @@ def read_folder(
     schema: StructType | str | None = None,
     na_values: Sequence[str] = (),
     recursive: bool = False,
+    on_faults: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
     """Read a folder's '.parquet', '.pq' and '.csv' files, in any case, as one table.
 
     Other files are ignored, and a folder without input gives no rows. Parquet is read under
     `schema`, or else under the files' merged schemas. CSV columns are found by name and get the
     type they have there, or stay text. CSV texts listed in `na_values` become null. `ROW_ID` sorts
-    by file path, then by the row's position in its file. See `parse_csv` for ragged records.
+    by file path, then by the row's position in its file.
+
+    A short CSV record is padded with nulls, and a value that does not fit its type becomes null.
+    A record with surplus fields or an unclosed quote is left out. If there are such faults,
+    `on_faults` is handed them as in `CsvRecords`.
 
-    An input file whose name starts with '_' or '.' raises ValueError, as Spark cannot read it.
-    Subfolders with such names are taken for work in progress and are not searched.
+    Files are read whatever their names. Subfolders whose names start with '_' or '.' are taken for
+    work in progress and are not searched.
     """
-    return _InputFiles(spark, path, schema, na_values, recursive).read(_PARQUET_NAMES, _CSV_NAMES)
+    rows, folder = no_rows(spark, schema), _Folder(spark, path, recursive)
+    if not filesystem.exists(spark, path):
+        return rows
+    file = relative_file(spark, path) if recursive else _file_name()
+    if found := folder.find(_PARQUET_NAMES):
+        rows = rows.unionByName(parquet_rows(*found, file, schema), allowMissingColumns=True)
+    if found := folder.find(_CSV_NAMES):
+        reader, paths = found
+        parsed = parse_csv(reader.text(paths, lineSep="\n"), file, rows.schema, CsvOptions(na_values))
+        rows = rows.unionByName(parsed.usable(on_faults), allowMissingColumns=True)
+    return rows

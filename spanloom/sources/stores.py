@@ -2,13 +2,11 @@
 
 A folder counts only once Spark has marked it `_SUCCESS`, so readers never see half a write, and
 writing a number again replaces what an interrupted attempt left there. One job writes to such a
-table at a time; a `Journal` takes any number of writers.
+table at a time; a `Journal` (see `journals`) takes any number of writers.
 """
 
 import json
 import re
-import time
-import uuid
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from spanloom.runtime import filesystem
 from spanloom.runtime.scratch import stage_counted, transient_scratch
-from spanloom.sources.files import empty_table, publish, write_file
+from spanloom.sources.files import empty_table, write_file
 
 # A lookup covers its keys with at most this many ranges, chosen from a histogram of so many cells.
 _LOOKUP_RANGES, _LOOKUP_CELLS = 32, 4096
@@ -96,7 +94,7 @@ class ThemedTable(NumberedFolders):
 class LayeredTable(NumberedFolders):
     """A table that takes upserts at a cost that follows the batch, not the table.
 
-    Each batch becomes a layer, sorted by the whole-number column `key`. `fold` reduces all rows
+    Each batch becomes a layer, sorted by the column `key`. `fold` reduces all rows
     that were written for one entry to its current row. A new layer absorbs the latest layers while
     they are not much larger than itself, so there are about log n layers and each row is rewritten
     about log n times. The folders of absorbed layers are no longer read.
@@ -138,12 +136,13 @@ class LayeredTable(NumberedFolders):
             self.write(self._fold(rows.union(self.read_folders(absorbed))).sort(self._key), number)
 
     def read(self) -> DataFrame:
-        return self._fold(self._unfolded(self.next_number()))
+        return self._fold(self.unfolded(self.next_number()))
 
     def around(self, keys: DataFrame, before: int) -> DataFrame:
         """Return the unfolded rows before batch `before` in a few ranges that cover all of `keys`.
 
-        The ranges reach the scan, which skips the parts of the sorted layers that lie outside.
+        The keys must be whole numbers. The ranges reach the scan, which skips the parts of the
+        sorted layers that lie outside.
         """
         low, high = keys.agg(F.min(self._key), F.max(self._key)).first()
         if low is None:
@@ -156,39 +155,15 @@ class LayeredTable(NumberedFolders):
             f"{self._key} >= {lows[first]}L AND {self._key} <= {highs[stop - 1]}L"
             for first, stop in zip(cuts, cuts[1:])
         )
-        return self._unfolded(before).where(" OR ".join(ranges))
+        return self.unfolded(before).where(" OR ".join(ranges))
 
-    def _unfolded(self, before: int) -> DataFrame:
-        return self.read_folders(number for number, _ in self._layers(before))
-
-
-class Journal:
-    """Records that any number of jobs append at once, each to a folder `entry=<time>-<random>`."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: str, *keys: str):
-        self._spark = spark
-        self._root = root
-        self._schema = schema
-        self._keys = keys
-
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add records, whose missing columns become null, and return them as read back."""
-        blank = empty_table(self._spark, self._schema)
-        records = rows.unionByName(blank, allowMissingColumns=True).to(blank.schema)
-        return publish(records, f"{self._root}/entry={time.time_ns():020}-{uuid.uuid4().hex}")
-
-    def history(self) -> DataFrame:
-        """Return all records, each with its `entry`."""
-        schema = f"{self._schema}, entry string"
-        if not filesystem.exists(self._spark, self._root):
-            return empty_table(self._spark, schema)
-        return self._spark.read.schema(schema).parquet(self._root)
+    def batches_taken(self, before: int) -> int:
+        """Return the number that follows the latest batch before `before`, or else 0."""
+        return max((number + 1 for number, _ in self._layers(before)), default=0)
 
-    def read(self) -> DataFrame:
-        """Return the latest record for each value of the key columns."""
-        history = self.history()
-        latest = F.max_by(F.struct(*history.drop("entry").columns), "entry")
-        return history.groupBy(*self._keys).agg(latest.alias("latest")).select("latest.*")
+    def unfolded(self, before: int) -> DataFrame:
+        """Return the rows of all layers that are in force before batch `before`."""
+        return self.read_folders(number for number, _ in self._layers(before))
 
 
 class ScoringLedger:

@@ -11,6 +11,7 @@ from spanloom.plans.operations.storage import list_folder_inputs
 from spanloom.plans.runs.files import score_files
 from spanloom.plans.warehouse import Warehouse
 from spanloom.sources.files import read_file, read_folder, read_written, write_file
+from spanloom.sources.named_files import decoded
 from spanloom.sources.settings import read_exclusions, read_themes
 from tests.support import arrow_table, assert_same_rows, table
 
@@ -66,23 +67,29 @@ def test_written_csv_is_read_unchanged_as_input(spark, tmp_path):
 
 
 def test_mixed_line_ends_and_ragged_records(spark, tmp_path, caplog):
-    (tmp_path / "a.csv").write_bytes(b'id,body\n1,x\r\n2,"y\r"\n3\r\n4,z,surplus\r5,"w"\r\n')
+    (tmp_path / "a.csv").write_bytes(b'id,body\n1,x\r\n2,"y\r"\n3\r\n4,z,surplus\r5,"w"\r\nsix,v')
     (tmp_path / "b.csv").write_text("ward\n")
+    faults = []
     assert_same_rows(
-        read_folder(spark, str(tmp_path), "id int").drop(ROW_ID),
-        [(1, "x", None), (2, "y\r", None), (3, None, None), (4, "z", None), (5, "w", None)],
+        read_folder(spark, str(tmp_path), "id int", on_faults=faults.append).drop(ROW_ID),
+        [(1, "x", None), (2, "y\r", None), (3, None, None), (5, "w", None), (None, "v", None)],
     )
-    assert "1 records have surplus fields, such as record 4 of a.csv" in caplog.text
-
-
-@pytest.mark.parametrize("name", ["_b.csv", ".b.PQ", "deep/er/_b.csv"])
-def test_input_that_spark_would_hide_is_refused_by_name(spark, tmp_path, name):
-    (tmp_path / "deep" / "er").mkdir(parents=True)
-    (tmp_path / name).write_text("id\n1\n")
-    with pytest.raises(ValueError, match=name):
-        read_folder(spark, str(tmp_path), recursive=True)
-    with pytest.raises(ValueError, match=name):
-        read_file(spark, f"{tmp_path}/{name}")
+    assert_same_rows(
+        faults[0].drop("part"),
+        [("a.csv", 4, "field_count", "4,z,surplus"), ("a.csv", 6, "bad_value", "six,v")],
+    )
+    assert "2 CSV records are faulty, such as bad_value in record 6 of a.csv" in caplog.text
+
+
+def test_input_that_spark_would_hide_is_read_in_place(spark, tmp_path):
+    for folder in ("deep/er", "_temporary"):
+        (tmp_path / folder).mkdir(parents=True)
+    for number, name in enumerate(["_b é%20+[1].csv", "deep/er/_b.csv", "_temporary/c.csv"]):
+        (tmp_path / name).write_text(f"id\n{number}\n")
+    pq.write_table(arrow_table([(7,)], "id int"), tmp_path / ".b.PQ")
+    rows = read_folder(spark, str(tmp_path), recursive=True).select(decoded(f"{ROW_ID}.file"), "id")
+    assert_same_rows(rows, [("_b é%20+[1].csv", 0), ("deep/er/_b.csv", 1), (".b.PQ", 7)])
+    assert_same_rows(read_file(spark, f"{tmp_path}/.b.PQ"), [(7, (".b.PQ", 0))])
 
 
 def test_files_are_reported_and_a_missing_folder_replaces_nothing(spark, tmp_path, annotator):

@@ -188,6 +188,14 @@ def test_a_source_query_serves_any_number_of_runs(spark):
     assert_same_rows(selected, [(number, number % 120 + 1) for number in range(2_000)])
 
 
+def test_a_source_query_that_cannot_be_correlated_is_planned_for_each_run(spark, caplog):
+    requests = [(up_id, up_id, datetime.date(2024, 1, 1)) for up_id in (1, 2, 3)]
+    runs = table(spark, requests, "request_id bigint, up_id bigint, run_date date")
+    selected = sql_source("SELECT id FROM range(9) LIMIT :up_id", runs_per_job=2)(runs, 1)
+    assert_same_rows(selected, [(up_id, n) for up_id in (1, 2, 3) for n in range(up_id)])
+    assert "planned for each run" in caplog.text
+
+
 def test_a_source_query_of_ones_own_gets_typed_parameters(spark, awkward_dir, tmp_path):
     Warehouse(spark, awkward_dir).facts.createOrReplaceTempView("own_facts")
     source = sql_source(

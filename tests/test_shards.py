@@ -10,7 +10,7 @@ from spanloom.plans.warehouse import Warehouse
 from spanloom.runtime import filesystem
 from spanloom.sources.listing import InputListing
 from spanloom.sources.tables import SCHEMAS
-from tests.support import arrow_table, assert_same_rows
+from tests.support import arrow_table, assert_same_rows, many_partitions
 
 HEADER = "comment_unique_key,cleaned_comment\n"
 
@@ -47,7 +47,7 @@ def test_every_file_is_a_shard_of_its_own_whatever_its_name(spark, awkward_dir,
     (tmp_path / "bare").mkdir()
     assert score(tmp_path / "missing").isEmpty() and score(tmp_path / "bare").isEmpty()
     with pytest.raises(ValueError, match="is taken"):
-        score(folder)
+        score(folder / "_deep")
     assert sorted(lake.rglob("*")) == written
 
 
@@ -60,16 +60,35 @@ def test_hidden_files_are_read_from_a_store_that_only_hadoop_can_open(spark, tmp
     assert_same_rows(texts, [(0, "hidden"), (1, "plain")])
 
 
-def test_tasks_copy_the_hidden_files_behind_a_mount(spark, tmp_path, monkeypatch):
+def test_hidden_files_behind_a_mount_are_not_copied(spark, tmp_path, monkeypatch):
     (tmp_path / "_a é%20?.csv").write_text(f"{HEADER}1,second\n")
     (tmp_path / ".b.csv").write_text(f"{HEADER}2,first\n")
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.tasks.link./in", tmp_path.as_uri())
-    monkeypatch.setattr(filesystem, "copy", lambda *_: pytest.fail("Copied outside a task"))
+    monkeypatch.setattr(filesystem, "copy", lambda *_: pytest.fail("A file was copied"))
     rows = InputListing(spark, "viewfs://tasks/in").read()
     texts = rows.select(f"{ROW_ID}.shard", "cleaned_comment")
     assert_same_rows(texts, [(0, "first"), (1, "second")])
 
 
+@pytest.mark.parametrize("in_tasks", [True, False])
+def test_a_deep_tree_is_listed_as_a_plain_walk_lists_it(spark, tmp_path, monkeypatch, in_tasks):
+    for number in range(300):
+        folder = tmp_path.joinpath(*(f"_d {number % step}é%" for step in range(2, 2 + number % 5)))
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / f"{number}.{('CSV', 'pq', 'json')[number % 3]}").write_bytes(b"x" * number)
+    (tmp_path / "bare" / "folder.csv").mkdir(parents=True)
+    if in_tasks:
+        monkeypatch.setattr(filesystem, "walk", lambda *_: pytest.fail("Listed outside a task"))
+    else:
+        monkeypatch.setattr(filesystem, "reachable_uri", lambda *_: None)
+
+    inputs = (path for path in tmp_path.rglob("*") if path.is_file() and path.suffix != ".json")
+    files = sorted((str(path.relative_to(tmp_path)), path.stat().st_size) for path in inputs)
+    with many_partitions(spark):
+        listed = InputListing(spark, str(tmp_path)).table()
+        assert_same_rows(listed, [(*file, shard) for shard, file in enumerate(files)])
+
+
 def test_s3a_paths_keep_their_endpoint_for_arrow(spark):
     # The buckets and the endpoint are made up for the test, and nothing is contacted.
     spark._jsc.hadoopConfiguration().set("fs.s3a.bucket.own.endpoint", "http://store.invalid")
