@@ -13,7 +13,8 @@ from spanloom.plans.spans.overlaps import resolve_cross_theme
 from spanloom.plans.warehouse import Warehouse
 from spanloom.runtime.session import overridden
 from spanloom.runtime.skew import join_skewed
-from tests.support import assert_same_rows
+from spanloom.sources.source_queries import sql_source
+from tests.support import assert_same_rows, table
 
 
 @pytest.fixture
@@ -71,10 +72,29 @@ def test_a_run_shuffles_only_its_own_comments(spark, awkward_dir, plan_of, monke
     narrowed = select()
     assert steps_over_comment_scans(plan_of(narrowed)) == ["BroadcastHashJoin"] * 2
     monkeypatch.setattr(selection, "MAX_BROADCAST_ROWS", 0)
-    shuffled = select()
-    assert steps_over_comment_scans(plan_of(shuffled)) == ["Exchange hash"]
-    assert len(re.findall(f"Exchange hashpartitioning.{KEY}", plan_of(shuffled))) == 2
-    assert_same_rows(narrowed, shuffled)
+    filtered = select()
+    assert steps_over_comment_scans(plan_of(filtered)) == ["BroadcastHashJoin"]
+    assert "bloom_words" in plan_of(filtered)
+    assert len(re.findall(f"Exchange hashpartitioning.{KEY}", plan_of(filtered))) == 2
+    assert_same_rows(narrowed, filtered)
+
+
+def test_a_source_query_scans_the_warehouse_once_for_all_runs(spark, tiny_dir, plan_of):
+    facts = Warehouse(spark, tiny_dir).facts
+    own = facts.selectExpr("up_id", "date(loaded_at) AS day", KEY).collect()
+    asked = sorted({(row.up_id, row.day) for row in own})[::4][:120]
+    runs = [(number, *parameters) for number, parameters in enumerate(asked)]
+    query = f"""SELECT {KEY}, ':up_id {{}}' AS note /* :run_date isn't bound here */ FROM facts
+        WHERE up_id = :up_id AND date(loaded_at) <= :run_date ORDER BY 1 DESC LIMIT :cap"""
+    source = sql_source(query, tables={"facts": facts})
+    selected = source(table(spark, runs, "request_id bigint, up_id bigint, run_date date"), 3)
+    assert len(runs) == 120 and len(re.findall("FileScan.*comment_facts", plan_of(selected))) == 1
+    expected = [
+        (number, key, ":up_id {}")
+        for number, up_id, day in runs
+        for key in sorted(row[KEY] for row in own if row.up_id == up_id and row.day <= day)[-3:]
+    ]
+    assert_same_rows(selected, expected)
 
 
 def test_a_hot_key_is_split_even_when_joined_to_an_aggregate(spark, plan_of):
