@@ -7,6 +7,7 @@ themes, classification. Steps that are switched off leave the schema as it is.
 import datetime
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from spanloom.operators.hits import drop_excluded, keep_hits
 from spanloom.operators.overlaps import DEFAULT_CUTOFF_PCT, Relabelling, settle_overlaps
 from spanloom.operators.recommend import classify_spans
 from spanloom.runtime.scratch import stage
+from spanloom.runtime.timing import StepClock
 
 # The columns that can say which rows are the same comment, the preferred one first.
 GROUP_KEYS = ("comment_id", KEY)
@@ -29,7 +31,8 @@ GROUP_KEYS = ("comment_id", KEY)
 class Steps:
     """The optional parts of scoring; a step without its list or model is off.
 
-    `check_date` is the scoring day written to `pattern_check_date`, by default today.
+    `check_date` is the scoring day written to `pattern_check_date`, by default today. With a
+    `clock`, the steps run one after another and it records the rows and seconds of each.
     """
 
     exclusions: DataFrame | None = None
@@ -37,16 +40,37 @@ class Steps:
     classifier: Classifier | None = None
     check_date: datetime.date | None = None
     cutoff_pct: int = DEFAULT_CUTOFF_PCT
+    clock: StepClock | None = None
+
+    def begin(self) -> None:
+        if self.clock:
+            self.clock.start()
+
+    def timed(self, step: str, spans: DataFrame) -> DataFrame:
+        return self.clock.lap(step, spans) if self.clock else spans
+
+
+def _settle(cleaned: SpanGroups, order: Column, steps: Steps) -> DataFrame:
+    """Run the overlap passes: together, or one by one where they are timed."""
+    settle = partial(settle_overlaps, order=order, cutoff_pct=steps.cutoff_pct)
+    if not steps.clock:
+        return settle(cleaned, across_themes=steps.relabelling)
+    spans = steps.timed("cleaning", cleaned.rows())
+    spans = steps.timed("overlaps within themes", settle(SpanGroups.split(spans, cleaned.scope)))
+    if not steps.relabelling:
+        return spans
+    groups = SpanGroups.split(spans, cleaned.scope)
+    spans = settle(groups, within_themes=False, across_themes=steps.relabelling)
+    return steps.timed("overlaps across themes", spans)
 
 
 def finish_spans(cleaned: SpanGroups, order: Column, steps: Steps) -> DataFrame:
     """Settle the overlaps of cleaned spans, stamp the scoring day and classify what is left."""
-    settled = settle_overlaps(
-        cleaned, order, across_themes=steps.relabelling, cutoff_pct=steps.cutoff_pct
-    )
+    settled = _settle(cleaned, order, steps)
     day = F.lit(steps.check_date) if steps.check_date else F.current_date()
     dated = settled.withColumn("pattern_check_date", day.cast("string"))
-    return classify_spans(dated, steps.classifier)
+    classified = classify_spans(dated, steps.classifier)
+    return steps.timed("classification", classified) if steps.classifier else classified
 
 
 def post_process(
@@ -57,8 +81,12 @@ def post_process(
     Span order is the themes' running order, then `span_id`. Unless a comment is crowded, hits and
     comments are shuffled once for all the steps; the pass across themes shuffles the hits again.
     """
-    groups = SpanGroups.split(candidates)
-    hits = groups.map(lambda spans: keep_hits(spans, themes, steps.exclusions))
+    steps.begin()
+    filtered = partial(keep_hits, themes=themes, lines=steps.exclusions)
+    if steps.clock:
+        hits = SpanGroups.split(steps.timed("filtering", filtered(candidates)))
+    else:
+        hits = SpanGroups.split(candidates).map(filtered)
     order = F.struct("theme_ord", "span_id") if steps.relabelling else F.col("span_id")
     return finish_spans(locate_spans(hits, comments).map(clean), order, steps).drop("theme_ord")
 
@@ -69,8 +97,9 @@ def cleaned_hits(
     """Annotate `rows`, drop the excluded spans and clean the others; `keep` travels along."""
     if text_col not in rows.columns:
         raise ValueError(f"The input has no text column {text_col!r}, only {rows.columns}")
+    steps.begin()
     found = annotator.annotate(rows, text_or_empty(F.col(quoted(text_col))), keep)
-    return clean(drop_excluded(found, steps.exclusions))
+    return clean(steps.timed("annotation", drop_excluded(found, steps.exclusions)))
 
 
 def score_comments(

@@ -11,6 +11,7 @@ from spanloom.columns import KEY, SCORED_COLUMNS
 from spanloom.operators.scoring import Steps
 from spanloom.plans.warehouse import DEFAULT_CHECK_DATE, Warehouse
 from spanloom.runtime.scratch import scratch_path
+from spanloom.runtime.timing import StepClock
 from spanloom.sources.files import publish
 from spanloom.sources.reports import write_report
 
@@ -19,6 +20,7 @@ def write_scored_spans(warehouse: Warehouse, steps: Steps, output_dir: str) -> D
     """Finish the candidates with any `steps` and write `scored_spans` and `report.json`.
 
     The report has the rows written, how many of them do not match their comment, and the seconds.
+    If `steps` has a clock, its laps are listed as `steps`.
     """
     started = time.perf_counter()
     counts = Observation()
@@ -30,7 +32,9 @@ def write_scored_spans(warehouse: Warehouse, steps: Steps, output_dir: str) -> D
     )
     scored = finished.select("span_id", KEY, "up_id", *SCORED_COLUMNS)
     scored = publish(scored, f"{output_dir}/scored_spans")
-    write_report(warehouse.spark, output_dir, **counts.get, seconds=time.perf_counter() - started)
+    figures = {**counts.get, "seconds": time.perf_counter() - started}
+    laps = {"steps": steps.clock.laps} if steps.clock else {}
+    write_report(warehouse.spark, output_dir, **figures, **laps)
     return scored
 
 
@@ -40,10 +44,15 @@ def post_process_spans(
     output_dir: str | None = None,
     check_date: datetime.date | None = DEFAULT_CHECK_DATE,
     skip_models: bool = False,
+    time_steps: bool = False,
 ) -> DataFrame:
-    """Filter and clean the candidates, settle overlaps within and across themes, and classify."""
+    """Filter and clean the candidates, settle overlaps within and across themes, and classify.
+
+    With `time_steps`, the report has the rows and seconds of each of these steps.
+    """
     warehouse = Warehouse(spark, data_dir)
-    steps = replace(warehouse.steps(skip_models), check_date=check_date)
+    clock = StepClock() if time_steps else None
+    steps = replace(warehouse.steps(skip_models), check_date=check_date, clock=clock)
     return write_scored_spans(warehouse, steps, output_dir or scratch_path(spark, "post-process"))
 
 
