@@ -15,7 +15,7 @@ from spanloom.sources.reports import write_report
 from spanloom.training.calibration import apply_curves, fit_curves
 from spanloom.training.classifier import load_classifier, train_classifier
 from spanloom.training.clustering import cluster_embeddings
-from spanloom.training.neighbours import load_neighbour_model, train_neighbour_model
+from spanloom.training.neighbours import load_neighbour_model, project_words, train_neighbour_model
 from spanloom.training.span_tagger import span_accuracy, tag_spans, train_tagger
 
 
@@ -69,13 +69,23 @@ def train_span_models(
 
 
 def train_theme_neighbours(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    embeddings: DataFrame | None = None,
 ) -> DataFrame:
-    """Learn text vectors and a neighbour model, save them as `model` and predict the test fold."""
+    """Learn text vectors and a neighbour model, save them as `model` and predict the test fold.
+
+    `embeddings`, as `learn_word_vectors` saves them, take the place of the random projection.
+    """
     warehouse = Warehouse(spark, data_dir)
     output_dir = output_dir or scratch_path(spark, "neighbour-model")
     labels = warehouse.labels.dropna(subset=["theme", "theme_text"])
-    train_neighbour_model(warehouse.texts(), labels.where("fold = 'train'"), f"{output_dir}/model")
+    if embeddings is None:
+        vectors = project_words(warehouse.texts())
+    else:
+        vectors = embeddings.selectExpr("word", "embedding AS vector")
+    train_neighbour_model(vectors, labels.where("fold = 'train'"), f"{output_dir}/model")
 
     held_out = spread(labels.where("fold = 'test'").select("label_id", "theme", "theme_text"))
     model = load_neighbour_model(spark, f"{output_dir}/model")

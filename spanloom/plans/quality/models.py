@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spanloom.columns import END, KEY, OVERLAP_COLUMNS, START
 from spanloom.functions.arrays import majority
+from spanloom.operators.accuracy import accuracy_by_theme
 from spanloom.operators.groups import SpanGroups
 from spanloom.operators.hits import passing_spans
 from spanloom.operators.labels import in_labelled_comments
@@ -21,41 +22,9 @@ NEIGHBOUR_COUNTS = (1, 3, 5, 9, 15)
 
 
 def evaluate_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each span model's precision and recall against the hand-made labels.
-
-    A hit matches a label of its theme if the two overlap as any two spans do. So both go into one
-    table, grouped by comment and theme, and their side takes the place of the theme.
-    """
+    """Measure each span model's precision and recall against the hand-made labels."""
     warehouse = Warehouse(spark, data_dir)
-    span = [KEY, "theme", "theme_text", START, END]
-    hits = in_labelled_comments(warehouse.hits(), warehouse.labels).select(*span, "span_id")
-    labels = warehouse.labels.dropna(subset=span).groupBy(*span).agg(F.min("label_id"))
-    sides = hits.withColumn("side", F.lit("hit")).union(labels.withColumn("side", F.lit("label")))
-    both = stage(sides.withColumnsRenamed({"theme": "model", "side": "theme"}), "hits-and-labels")
-
-    matched = (
-        tally_pairs(SpanGroups.split(both, [KEY, "model"]), F.struct("theme", "span_id"))
-        .where("winner.theme != loser.theme")
-        .selectExpr(KEY, "model", "explode(array(winner, loser)) AS span")
-        .select(KEY, "model", "span.theme", "span.last_place", "span.copies")
-        .distinct()
-    )
-    return (
-        both.selectExpr("model", "theme AS side", "1L AS spans", "0L AS matched")
-        .union(matched.selectExpr("model", "theme", "0L", "copies"))
-        .groupBy(F.col("model").alias("theme"))
-        .agg(
-            F.expr("sum(if(side = 'hit', spans, 0)) AS hits"),
-            F.expr("sum(if(side = 'label', spans, 0)) AS labels"),
-            F.expr("sum(if(side = 'hit', matched, 0)) AS matched_hits"),
-            F.expr("sum(if(side = 'label', matched, 0)) AS matched_labels"),
-        )
-        .selectExpr(
-            "*",
-            "try_divide(matched_hits, hits) AS hit_precision",
-            "try_divide(matched_labels, labels) AS label_recall",
-        )
-    )
+    return accuracy_by_theme(warehouse.hits(), warehouse.labels)
 
 
 def theme_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,10 +23,10 @@ from spanloom.sources.settings import MAX_THEMES
 DIMENSIONS = 64
 
 # Words rarer than this share of the comments count as equally rare, so typos do not dominate.
-_RARE_SHARE = 0.001
+RARE_SHARE = 0.001
 
 
-def learn_word_vectors(comments: DataFrame) -> DataFrame:
+def project_words(comments: DataFrame) -> DataFrame:
     """Return `word` and `vector` for every word of the comments."""
     # No token is empty, so counting the empty word along counts the comments themselves.
     words = F.array_union(lowered_tokens(TEXT), F.array(F.lit("")))
@@ -36,7 +36,7 @@ def learn_word_vectors(comments: DataFrame) -> DataFrame:
     vector = f"transform(sequence(0, {DIMENSIONS - 1}), i -> (2 * getbit(bits, i) - 1) * rarity)"
     return (
         counts.where("word != ''")
-        .withColumns({"rarity": F.log1p(1 / (share + _RARE_SHARE)), "bits": F.xxhash64("word")})
+        .withColumns({"rarity": F.log1p(1 / (share + RARE_SHARE)), "bits": F.xxhash64("word")})
         .selectExpr("word", f"{vector} AS vector")
     )
 
@@ -45,10 +45,10 @@ def _load_encoder(spark: SparkSession, model_dir: str) -> WordEncoder:
     return WordEncoder(WordVectors.read(spark, f"{model_dir}/word_vectors"), unit_length=True)
 
 
-def train_neighbour_model(comments: DataFrame, labels: DataFrame, model_dir: str) -> None:
-    """Save `word_vectors`, the labelled `points`, and `themes.json` to decode their classes."""
-    spark = comments.sparkSession
-    write_file(learn_word_vectors(comments), f"{model_dir}/word_vectors")
+def train_neighbour_model(word_vectors: DataFrame, labels: DataFrame, model_dir: str) -> None:
+    """Save any `word_vectors`, the labelled `points`, and `themes.json` to decode their classes."""
+    spark = labels.sparkSession
+    write_file(word_vectors, f"{model_dir}/word_vectors")
 
     marked = labels.dropna(subset=["theme", "theme_text"])
     found = collect_bounded(marked.select("theme").distinct(), MAX_THEMES, "themes")

@@ -11,7 +11,7 @@ from spanloom.plans.definitions import complete_sql
 from spanloom.plans.quality import learning
 from spanloom.training.calibration import apply_curves, fit_curves
 from spanloom.training.clustering import cluster_embeddings
-from spanloom.training.neighbours import learn_word_vectors
+from spanloom.training.neighbours import project_words
 from spanloom.training.span_tagger import tag_spans
 from tests.support import assert_same_rows, many_partitions, rows_of, run_sql, table
 
@@ -72,7 +72,7 @@ def test_a_span_across_a_page_border_stays_whole(spark):
 
 
 def test_a_word_of_one_comment_gets_a_vector(spark):
-    vectors = learn_word_vectors(table(spark, [(1, "kind staff"), (2, "kind")], "cleaned_comments"))
+    vectors = project_words(table(spark, [(1, "kind staff"), (2, "kind")], "cleaned_comments"))
     assert_same_rows(vectors.select("word"), [("kind",), ("staff",)])
 
 
