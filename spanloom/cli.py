@@ -18,18 +18,22 @@ from spanloom.operators.overlaps import Relabelling
 from spanloom.operators.scoring import Steps
 from spanloom.operators.selection import EXPORT_CAP
 from spanloom.plans.catalog import all_plans
+from spanloom.plans.runs.dumps import score_csv_dump
 from spanloom.plans.runs.files import score_files
 from spanloom.plans.runs.score_once import serve_request_once
 from spanloom.plans.runs.scoring import serve_request
-from spanloom.plans.runs.shards import score_shards
+from spanloom.plans.runs.shards import attempt_shards
 from spanloom.plans.warehouse import Warehouse
+from spanloom.runtime.claims import LEASE_SECONDS
 from spanloom.runtime.filesystem import read_text
 from spanloom.runtime.session import get_session
+from spanloom.runtime.timing import StepClock
 from spanloom.sources.files import write_file
 from spanloom.sources.settings import is_available, read_exclusions, read_themes
 from spanloom.sources.source_queries import sql_source
 from spanloom.sources.tables import register_views
 from spanloom.sources.uploads import NA_VALUES
+from spanloom.training.learnt_models import LearntModels
 
 
 def _trained_steps(spark: SparkSession, args: argparse.Namespace) -> Steps:
@@ -42,16 +46,24 @@ def _trained_steps(spark: SparkSession, args: argparse.Namespace) -> Steps:
     return steps
 
 
-def _models(spark: SparkSession, args: argparse.Namespace) -> tuple[Annotator, Steps]:
-    themes = read_themes(spark, args.models, args.thresholds)
-    if args.word_models:
+def _models(spark: SparkSession, args: argparse.Namespace) -> tuple[Annotator | None, Steps | None]:
+    if args.learnt_models:
+        learnt = LearntModels.load(spark, args.learnt_models)
+        annotator = learnt.annotator
+        steps = Steps() if args.skip_models else Steps(classifier=learnt.classifier)
+    elif not args.models:
+        return None, None
+    elif args.word_models:
         warehouse = Warehouse(spark, args.word_models)
+        themes = read_themes(spark, args.models, args.thresholds)
         annotator = WordAnnotator(warehouse.model_words, themes)
         steps = Steps() if args.skip_models else warehouse.model_steps()
     else:
+        themes = read_themes(spark, args.models, args.thresholds)
         annotator = neural.spacy_annotator(themes, args.load_mode)
         steps = Steps() if args.skip_models else _trained_steps(spark, args)
-    return annotator, replace(steps, exclusions=read_exclusions(spark, args.exclusions))
+    clock = StepClock() if args.time_steps else None
+    return annotator, replace(steps, exclusions=read_exclusions(spark, args.exclusions), clock=clock)
 
 
 def _print_rows(report: DataFrame) -> None:
@@ -60,7 +72,7 @@ def _print_rows(report: DataFrame) -> None:
 
 
 def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
-    annotator, steps = _models(spark, args) if args.models else (None, None)
+    annotator, steps = _models(spark, args)
     source = None
     if args.source_sql:
         register_views(spark, args.data_dir)
@@ -73,7 +85,7 @@ def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
-    annotator, steps = _models(spark, args) if args.models else (None, None)
+    annotator, steps = _models(spark, args)
     request = (args.data_dir, args.lake, args.up_id, args.run_date, args.run_id)
     options = {"annotator": annotator, "steps": steps, "email": args.email}
     _print_rows(serve_request_once(spark, *request, **options))
@@ -81,7 +93,17 @@ def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _score_shards(spark: SparkSession, args: argparse.Namespace) -> None:
     run = (args.folder, args.lake, args.run_id, *_models(spark, args))
-    _print_rows(score_shards(spark, *run, schema=args.schema, text_col=args.text_col).sort("shard"))
+    options = {name: getattr(args, name) for name in ("schema", "text_col", "lease_seconds")}
+    outcomes = attempt_shards(spark, *run, **options)
+    _print_rows(outcomes.sort("shard"))
+    if failed := outcomes.where("outcome = 'failed'").count():
+        raise SystemExit(f"{failed} files failed; mend them and run the same command again")
+
+
+def _score_dump(spark: SparkSession, args: argparse.Namespace) -> None:
+    job = (args.file, args.schema, args.output_dir, *_models(spark, args))
+    score_csv_dump(spark, *job, text_col=args.text_col)
+    print(read_text(spark, f"{args.output_dir}/report.json"))
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -98,6 +120,7 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
         row_major=args.load_mode == "all",
         replace=args.replace,
         per_file_report=args.per_file_report,
+        set_aside=args.set_aside,
     )
     print(f"Wrote {written} rows to {args.output}")
 
@@ -115,9 +138,12 @@ def _run_plan(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _add_model_options(parser: argparse.ArgumentParser, required: bool) -> None:
-    note = None if required else "These apply only with --models; else the tables' models are used."
+    note = None if required else "Without the first two, the tables' models and settings are used."
     models = parser.add_argument_group("models", note)
-    models.add_argument("--models", required=required, help="JSON object from theme to model")
+    kind = models.add_mutually_exclusive_group(required=required)
+    kind.add_argument("--models", help="JSON object from theme to model")
+    kind.add_argument("--learnt-models", help="the models that train_and_score_comments saved")
+    models.add_argument("--time-steps", action="store_true", help="log rows and seconds per step")
     models.add_argument("--thresholds", help="JSON object from theme to threshold")
     models.add_argument("--exclusions", help="text file of span texts to ignore")
     models.add_argument("--load-mode", choices=["sequential", "all"], default="sequential")
@@ -156,12 +182,24 @@ def _add_shards(parser: argparse.ArgumentParser) -> None:
     parser.set_defaults(action=_score_shards)
     parser.add_argument("--folder", required=True, help="Parquet and CSV files, at any depth")
     parser.add_argument("--lake", required=True, help="root of the scored folders")
-    parser.add_argument("--run-id", required=True)
+    parser.add_argument("--run-id", required=True, help="give it again to retry the run")
+    parser.add_argument(
+        "--lease-seconds", type=float, default=LEASE_SECONDS, help="when a silent attempt is dead"
+    )
     parser.add_argument("--text-col", default=TEXT)
     parser.add_argument("--schema", help="column types, as in 'id bigint, text string'")
     _add_model_options(parser, required=True)
 
 
+def _add_dump(parser: argparse.ArgumentParser) -> None:
+    parser.set_defaults(action=_score_dump)
+    parser.add_argument("--file", required=True, help="one CSV file of any name and size")
+    parser.add_argument("--schema", required=True, help="its columns, as in 'id int, text string'")
+    parser.add_argument("--output-dir", required=True)
+    parser.add_argument("--text-col", default=TEXT)
+    _add_model_options(parser, required=True)
+
+
 def _add_score(parser: argparse.ArgumentParser) -> None:
     parser.set_defaults(action=_score)
     source = parser.add_mutually_exclusive_group(required=True)
@@ -170,6 +208,7 @@ def _add_score(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--output", required=True, help="folder to write; CSV if it ends in .csv")
     parser.add_argument("--replace", action="store_true", help="write over earlier output")
     parser.add_argument("--per-file-report", help="folder for the row counts of each input file")
+    parser.add_argument("--set-aside", help="folder for faulty CSV records; default beside output")
     parser.add_argument("--text-col", default=TEXT)
     parser.add_argument("--schema", help="column types, as in 'id bigint, text string'")
     parser.add_argument("--recursive", action="store_true", help="read subfolders too")
@@ -193,6 +232,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     _add_score(commands.add_parser("score", help="score a file or a folder of comments"))
     _add_catch_up(commands.add_parser("catch-up", help="score an organisation's unscored comments"))
     _add_shards(commands.add_parser("shards", help="score each file of a folder on its own"))
+    _add_dump(commands.add_parser("dump", help="score a CSV dump and account for each record"))
     _add_plan(commands.add_parser("plan", help="run a ready-made job or report"))
     args = parser.parse_args(argv)
 
