@@ -8,7 +8,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from spanloom.llm.batches import byte_view, changes, hash_slices, mix, runs
-from spanloom.llm.licence_templates import LOOKALIKES, NOTICE_FRAMES, OTHER_LICENCES, Family
+from spanloom.llm.licence_templates import (
+    CALIBRATION_FRAMES,
+    LOOKALIKES,
+    NOTICE_FRAMES,
+    OTHER_LICENCES,
+    Family,
+)
 
 UNKNOWN = "unknown"
 # A template confirms a prediction if the paragraph holds this share of its n-grams.
@@ -68,11 +74,14 @@ class LicenceModel:
         """Train on disturbed notices made from `families`, against the paragraphs in `prose`."""
         self.classes = (UNKNOWN, *families)
         sources = [Family(OTHER_LICENCES, LOOKALIKES), *families.values()]
-        notices = [
-            [(frame, name) for name in source.names for frame in NOTICE_FRAMES]
-            + [(phrase, "") for phrase in source.phrases] * len(NOTICE_FRAMES)
-            for source in sources
-        ]
+        notices, unseen = (
+            [
+                [(frame, name) for name in source.names for frame in frames]
+                + [(phrase, "") for phrase in source.phrases] * len(frames)
+                for source in sources
+            ]
+            for frames in (NOTICE_FRAMES, CALIBRATION_FRAMES)
+        )
         texts = [frame.replace("{}", name) for own in notices for frame, name in own]
         words, owners = _words(pa.array(texts))
         self._known_words = pd.Index(np.unique(words))
@@ -90,7 +99,7 @@ class LicenceModel:
         self._weights = np.zeros((len(self._vocabulary), len(sources)), np.float32)
         self._bias = np.zeros(len(sources), np.float32)
         self._fit(*self._examples(notices, prose[::2], random))
-        self._calibrate(*self._examples(notices, ["", *prose[1::2]], random))
+        self._calibrate(*self._examples(unseen, ["", *prose[1::2]], random))
 
     def features(self, paragraphs: pa.Array) -> Features:
         words, owners = _words(paragraphs)

@@ -15,9 +15,9 @@ def _creative_commons(code: str, terms: str = "") -> Family:
     full_name = f"Creative Commons Attribution{terms}"
     return Family(
         (
-            f"CC {code} 3.0",
-            f"CC {code} 4.0",
-            f"CC {code} licence",
+            *(f"CC {code} {version}" for version in ("1.0", "2.0", "2.5", "3.0", "4.0", "licence")),
+            f"{full_name} 2.0 Generic",
+            f"{full_name} 2.5 Generic",
             f"{full_name} 3.0 Unported",
             f"{full_name} 4.0 International",
             f"{full_name} License",
@@ -112,6 +112,24 @@ NOTICE_FRAMES = (
     "You should have received a copy of the {} along with this program.",
 )
 
+# Other ways, which training never sees. The model is calibrated on them.
+CALIBRATION_FRAMES = (
+    "Copying is allowed according to the {}.",
+    "For the conditions, read the {} that comes with the download.",
+    "Image credit: the author, {}",
+    "Reuse is welcome ({}).",
+)
+
+# A clause that denies a licence, up to where the sentence ends or turns.
+DENIAL = (
+    r"(?is)(\bnot|n['’]t|\bnever|\bno\s+longer)\s+(\w+\s+){0,2}(under|covered\s+by|subject\s+to)\b"
+    r".*?(\.\s|;|\bbut\b|$)"
+)
+# What stands between the licences of a notice that offers several.
+BETWEEN_LICENCES = r"(?i)\s(?:or|and)\s|/"
+# Identifiers that name a licence only beside another one, being words or names otherwise.
+BARE_IDENTIFIERS = r"\b(BSD|ISC|MIT)\b"
+
 # Licences of no known family, and sentences that only sound like notices. Both are unknown.
 OTHER_LICENCES = (
     "Academic Free License 3.0",

@@ -2,7 +2,8 @@
 
 The model is small and trained beforehand (see `licence_model`); the scan is one pass without a
 shuffle. A paragraph ends at a blank line, or at a line break after the end of a sentence, so a
-notice that is wrapped over several lines stays whole.
+notice that is wrapped over several lines stays whole. One that names a family is read again without
+its denials, and part by part in case it offers several licences.
 """
 
 from collections.abc import Mapping
@@ -13,17 +14,23 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanloom.llm.batches import apply_to_chunks, byte_view, from_bytes, offsets_of
+from spanloom.llm.batches import apply_to_chunks, byte_view, changes, from_bytes, offsets_of
 from spanloom.llm.corpus import TEXT, text_of
 from spanloom.llm.licence_model import CONFIRMING_SHARE, UNKNOWN, LicenceModel
-from spanloom.llm.licence_templates import FAMILIES, Family
+from spanloom.llm.licence_templates import (
+    BARE_IDENTIFIERS,
+    BETWEEN_LICENCES,
+    DENIAL,
+    FAMILIES,
+    Family,
+)
 from spanloom.runtime.sizing import spread
 
 MAX_PROSE_EXAMPLES = 4_000
 # "All rights reserved" often stands above an open licence, and then does not decide.
 WEAKEST_FAMILY = "proprietary"
 
-_MAX_EXAMPLE_CHARS = 2_000
+_PARAGRAPH_END = r"(?<=[.!?\n])\r?\n"
 _RESULT = (
     "array<struct<start bigint, end bigint, family string, probability double, "
     "template_share double, confirmed boolean>>"
@@ -36,12 +43,16 @@ def train_licence_model(
     max_examples: int = MAX_PROSE_EXAMPLES,
     text_col: str = TEXT,
 ) -> LicenceModel:
-    """Train on the templates, with lines of at most `max_examples` texts as the unknown class."""
-    share = min(1.0, 2 * max_examples / (docs.count() + 1))
-    texts = docs.sample(share, seed=0).select(F.split(text_of(text_col), "\n").alias("lines"))
-    line = f"left(lines[int(pmod(xxhash64(lines), size(lines)))], {_MAX_EXAMPLE_CHARS}) AS line"
-    sample = texts.selectExpr(line).orderBy(F.xxhash64("line")).limit(max_examples)
-    return LicenceModel(families, [row.line for row in sample.collect()])
+    """Train on the templates, with at most `max_examples` whole paragraphs as the unknown class.
+
+    They are chosen by hash, so the model does not depend on how the rows are laid out. A repeated
+    paragraph is one example, and a null text is empty.
+    """
+    text, one_in = text_of(text_col), docs.count() // (2 * max_examples) + 1
+    sampled = docs.where(F.pmod(F.xxhash64(text), F.lit(one_in)) == 0)
+    paragraphs = sampled.select(F.explode(F.split(text, _PARAGRAPH_END)).alias("text")).distinct()
+    chosen = paragraphs.orderBy(F.xxhash64("text", F.lit(1)), "text").limit(max_examples)
+    return LicenceModel(families, [row.text for row in chosen.collect()])
 
 
 def _paragraphs(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
@@ -54,20 +65,41 @@ def _paragraphs(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
     return from_bytes(data, borders).view(pa.string()), np.searchsorted(borders, offsets)
 
 
+def _families(model: LicenceModel, paragraphs: pa.Array) -> list[np.ndarray]:
+    """Return paragraph, class, probability and template share for each family that is named."""
+    classes, chances, _ = model.classify(paragraphs)
+    named = np.flatnonzero(classes)
+    affirmed = pc.replace_substring_regex(paragraphs.take(named), DENIAL, " ")
+    whole = named, *model.classify(affirmed)
+
+    is_notice = whole[-1] >= CONFIRMING_SHARE
+    spelt_out = pc.replace_substring_regex(affirmed.filter(is_notice), BARE_IDENTIFIERS, r"\1 License")
+    parts = pc.split_pattern_regex(spelt_out, BETWEEN_LICENCES)
+    by_part = np.repeat(named[is_notice], parts.value_lengths()), *model.classify(parts.flatten())
+    readings = (
+        (named, classes[named], chances[named], np.zeros(len(named))),
+        [column[whole[1] > 0] for column in whole],
+        [column[by_part[-1] >= CONFIRMING_SHARE] for column in by_part],
+    )
+    found, classes, chances, shares = map(np.concatenate, zip(*readings))
+    order = np.lexsort((-chances, -shares, classes, found))
+    best = order[changes(found[order]) | changes(classes[order])]
+    return [column[best] for column in (found, classes, chances, shares)]
+
+
 def _notices(model: LicenceModel, texts: pa.Array) -> pa.ListArray:
     paragraphs, firsts = _paragraphs(texts)
-    classes, chances, shares = model.classify(paragraphs)
-    found = np.flatnonzero(classes)
+    found, classes, chances, shares = _families(model, paragraphs)
     borders = np.searchsorted(found, firsts)
     places = offsets_of(pc.utf8_length(paragraphs).to_numpy())
     origins = np.repeat(places[firsts[:-1]], np.diff(borders))
     details = {
         "start": places[found] - origins,
         "end": places[found + 1] - origins,
-        "family": pa.array(model.classes).take(classes[found]),
-        "probability": chances[found],
-        "template_share": shares[found],
-        "confirmed": shares[found] >= CONFIRMING_SHARE,
+        "family": pa.array(model.classes).take(classes),
+        "probability": chances,
+        "template_share": shares,
+        "confirmed": shares >= CONFIRMING_SHARE,
     }
     details = pa.record_batch(details).to_struct_array()
     return pa.ListArray.from_arrays(borders.astype(np.int32), details)
@@ -76,16 +108,22 @@ def _notices(model: LicenceModel, texts: pa.Array) -> pa.ListArray:
 def scan_licences(docs: DataFrame, model: LicenceModel, text_col: str = TEXT) -> DataFrame:
     """Add `notices`, `licences` and `licence` to every row.
 
-    `notices` lists the paragraphs predicted to name a family, by code-point offsets, with their
-    probability and whether a template `confirmed` them. `licences` holds the confirmed families in
-    alphabetical order, and `licence` the likeliest of them, or "unknown". That is also the answer
-    for a null or empty text. The columns replace any of the same name; all others pass through.
+    `notices` lists the paragraphs predicted to name a family, by code-point offsets and once for
+    each family, with their probability and whether a template `confirmed` them. `licences` holds
+    the confirmed families in alphabetical order. `licence` is the one with the most evidence, to
+    which the k-th confirmed notice adds its probability over k, since a text states its own licence
+    first and mentions others later. The first in the alphabet wins a tie.
+
+    Without any, as for a null or empty text, `licence` is "unknown". Texts are scanned in full,
+    and repeated rows alike. The columns replace any of the same name; all others pass through.
     """
     notices = apply_to_chunks(lambda texts: _notices(model, texts), text_of(text_col), _RESULT)
     confirmed = "filter(notices, n -> n.confirmed)"
-    merit = f"n -> struct(n.family != '{WEAKEST_FAMILY}', n.probability, n.family AS family)"
-    verdicts = {
-        "licences": F.expr(f"array_sort(array_distinct({confirmed}.family))"),
-        "licence": F.expr(f"nvl(array_max(transform({confirmed}, {merit})).family, '{UNKNOWN}')"),
-    }
-    return spread(docs).withColumn("notices", notices).withColumns(verdicts)
+    shares = f"transform({confirmed}, (n, k) -> if(n.family = name, n.probability / (k + 1), 0))"
+    doubt = f"name -> struct(name = '{WEAKEST_FAMILY}', aggregate({shares}, 0D, (a, b) -> a - b), name)"
+    return (
+        spread(docs)
+        .withColumn("notices", notices)
+        .withColumn("licences", F.expr(f"array_sort(array_distinct({confirmed}.family))"))
+        .withColumn("licence", F.expr(f"nvl(array_min(transform(licences, {doubt})).name, '{UNKNOWN}')"))
+    )

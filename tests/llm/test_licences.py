@@ -22,11 +22,18 @@ NOTICES = {
     "Photo by A. Person, CC BY 4.0": "cc-by",
     "Text: Creative Commons Attribution-ShareAlike License; other terms may apply.": "cc-by-sa",
     "Shared as CC BY-NC-ND 4.0.": "cc-by-nc-nd",
+    "Licensed under CC BY-NC 2.5": "cc-by-nc",
+    "CC BY-SA 2.0": "cc-by-sa",
+    "It is no longer under the GNU GPL but under the MIT License.": "mit",
+    "GNU GENERAL PUBLIC LICENSE\n\nThe GNU General Public License is a free license.\n"
+    "Use with the GNU Affero General Public License.\nFor a library, use the GNU Lesser General "
+    "Public License.\nSee the GNU General Public License for more details.": "gpl",
     "© 2020 Example Ltd. ALL RIGHTS RESERVED.": "proprietary",
     "Data released as CC0 1.0.": "public-domain",
 }
 NOT_NOTICES = [
     "Licensed under the Example Community License, version 7.",
+    "This is not licensed under the MIT License",
     "He lost his license after the crash.",
     "Sie kam mit dem Zug.",
     "An Apache helicopter flew by.",
@@ -48,6 +55,23 @@ def test_unseen_wordings_get_their_family_and_the_rest_stay_unknown(spark, model
     assert [row.key for row in scanned] == ["extra"] * len(rows)
 
 
+def test_a_choice_of_licences_gives_all_of_them(spark, model):
+    expected = {
+        "MIT OR Apache-2.0": ["apache", "mit"],
+        "SPDX-License-Identifier: GPL-2.0 OR BSD-3-Clause": ["bsd", "gpl"],
+        "Take it under the Mozilla Public License or the GNU LGPL.": ["lgpl", "mpl"],
+        "She studied at MIT or nearby.": [],
+    }
+    scanned = scan_licences(documents(spark, enumerate(expected)), model).collect()
+    assert {row.text: row.licences for row in scanned} == expected
+
+
+def test_the_model_does_not_depend_on_the_layout(spark, tiny_dir):
+    docs, notices = read_corpus(spark, tiny_dir), pa.array(list(NOTICES))
+    one, other = (train_licence_model(own, max_examples=30) for own in (docs, docs.repartition(5)))
+    assert one.classify(notices)[1].tolist() == other.classify(notices)[1].tolist()
+
+
 def test_notices_are_located_in_a_long_text(spark, model):
     lines = ["Ünï 😀.", "All rights reserved.", prose(50_000, 1) + ".", "Released under GPLv3."]
     (row,) = scan_licences(documents(spark, [(1, "\r\n".join(lines))]), model).collect()
