@@ -25,9 +25,8 @@ from spanloom.runtime.scratch import stage
 from spanloom.runtime.sizing import spread
 
 MAX_EXAMPLES = 20_000
-MAX_CANDIDATE_TERMS = 1_000
 
-_MIN_TERM_LETTERS, _MAX_TERM_LETTERS = 3, 40
+_MIN_TERM_LETTERS = 3
 _STEM_LETTERS = (4, 5, 7)
 # A candidate term needs this many toxic examples, and this log likelihood ratio against chance.
 _MIN_SUPPORT, _MIN_SIGNIFICANCE = 3, 7
@@ -49,7 +48,7 @@ def _examples(texts: DataFrame, verdicts: DataFrame, max_examples: int) -> DataF
 
 
 def _candidate_terms(examples: DataFrame, toxic_share: float) -> list[str]:
-    """Return the words and stems whose documents are toxic most beyond chance."""
+    """Return the words and stems whose documents are toxic beyond chance, the surest first."""
     folding = folding_table()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,8 +56,7 @@ def _candidate_terms(examples: DataFrame, toxic_share: float) -> list[str]:
             words, toxic = Words(batch["text"], folding), batch["toxic"].to_numpy(False)
             coded = words.spelled().dictionary_encode()
             letters = pc.utf8_length(coded.dictionary).to_numpy()
-            is_term = (letters >= _MIN_TERM_LETTERS) & (letters <= _MAX_TERM_LETTERS)
-            forms = [(coded.dictionary, is_term)]
+            forms = [(coded.dictionary, letters >= _MIN_TERM_LETTERS)]
             for size in _STEM_LETTERS:
                 stems = pc.utf8_slice_codeunits(coded.dictionary, 0, size)
                 forms.append((pc.binary_join_element_wise(stems, STEM_MARK, ""), letters >= size))
@@ -86,10 +84,9 @@ def _candidate_terms(examples: DataFrame, toxic_share: float) -> list[str]:
         .where(f"toxic >= {_MIN_SUPPORT} AND toxic > {toxic_share}D * docs")
         .withColumn("significance", F.expr(significance))
         .where(F.col("significance") >= _MIN_SIGNIFICANCE)
-        .orderBy(F.desc("significance"), "term")
-        .limit(MAX_CANDIDATE_TERMS)
+        .select(-F.col("significance"), "term")
     )
-    return [row.term for row in best.collect()]
+    return [row.term for row in sorted(best.collect())]
 
 
 def _fit(examples: DataFrame, prior: ToxicityModel, max_edits: int) -> ToxicityModel:

@@ -10,7 +10,7 @@ from spanloom.llm.corpus import read_corpus
 from spanloom.llm.lexicon import FuzzyMatcher, Words, folding_table
 from spanloom.llm.queries import toxicity_scores
 from spanloom.llm.toxicity import ToxicityModel, score_toxicity
-from spanloom.llm.toxicity_training import train_toxicity
+from spanloom.llm.toxicity_training import _candidate_terms, train_toxicity
 from tests.llm.corpora import ODD_ROWS, documents, prose
 from tests.support import table
 
@@ -96,3 +96,13 @@ def test_held_out_accuracy(spark, small_dir):
     labels = read_corpus(spark, small_dir, "labels")
     judged = toxicity_scores(spark, small_dir).where("held_out").join(labels, "doc_id").collect()
     assert sum(row.predicted == row.toxic for row in judged) >= 0.95 * len(judged)
+
+
+def test_any_number_of_terms_of_any_length_can_be_candidates(spark):
+    # The abusive words are made up for the test.
+    terms = {*prose(1_200, "terms").split(), "very" * 30}
+    rows = [(" ".join([*terms, prose(5, n)]) if n < 5 else prose(9, n), n < 5) for n in range(100)]
+    assert terms <= set(_candidate_terms(table(spark, rows, "text string, toxic boolean"), 0.05))
+    lexicon = ToxicityModel.from_lexicon(["very" * 30])
+    (scored,) = score_toxicity(documents(spark, [(1, "very" * 29 + "vary")]), lexicon).collect()
+    assert [hit.edits for hit in scored.hits] == [1]
