@@ -4,13 +4,26 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from spanloom.functions.evaluation import once
 
 # A task works on about this much text at a time, however large the batches are that it receives.
 CHUNK_BYTES = 2 << 20
+# A batch ends with the row that passes this size, and should still fit into a buffer of 4 MiB.
+BATCH_BYTES = 23 << 17
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on, have the session send Python small batches, unless it has a limit of its own.
+
+    By default a batch holds up to 64 MB. Its buffers lie outside the JVM's heap and again in the
+    Python worker, and a long-lived executor does not give all of that memory back.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, BATCH_BYTES)
 
 
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
