@@ -1,12 +1,16 @@
 """From raw documents to a packing plan: drop abuse, near copies and repeated passages, then pack.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the corpus tables. All but
-the last return the columns of `docs`.
+the last return the columns of `docs`. As the stages follow each other on the same executors, each
+first limits the size of the session's Arrow batches (see `use_small_batches`).
+
+Every stage takes texts of any length, extra columns of any name, and an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanloom.llm.batches import use_small_batches
 from spanloom.llm.corpus import TEXT, read_corpus
 from spanloom.llm.jaccard import drop_near_duplicates
 from spanloom.llm.queries import TOXIC_SCORE, packing_plan, toxicity_model
@@ -26,7 +30,8 @@ def _beside_text(docs: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that score as toxic. Null and empty texts stay."""
+    """Drop the documents that score as toxic. Null and empty texts stay; repeats fare alike."""
+    use_small_batches(spark)
     scored = score_toxicity(_beside_text(docs), toxicity_model(spark, docs, sf_dir))
     return scored.where((F.col("score") < TOXIC_SCORE) | (F.size("hits") == 0)).select("row.*")
 
@@ -36,6 +41,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Of repeated rows one stays. Texts without words are in no group, and all stay.
     """
+    use_small_batches(spark)
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
@@ -44,6 +50,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     `n_chars` follows a text that was cut. Other rows, null and empty texts too, are unchanged.
     """
+    use_small_batches(spark)
     cleaned = remove_repeats(_beside_text(docs), PASSAGE_BYTES, min_words=PASSAGE_WORDS)
     is_cut = F.size("removed_spans") > 0
     changed = {TEXT: F.col("kept_text"), "n_chars": F.length("kept_text")}
@@ -57,7 +64,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence. A null text is one token."""
+    """Give every piece of every document its place in a sequence.
+
+    A null text is one token. Repeated rows and rows without an id are packed like any other.
+    """
+    use_small_batches(spark)
     return packing_plan(docs)
 
 
