@@ -1,8 +1,10 @@
 """Sharding by balanced label propagation (after Ugander and Backstrom, 2013).
 
-Linked documents start evenly spread over the shards. In each round joins tell every one of them
-which shard holds most of its neighbours, and it moves there if that shard's quota allows. Documents
-without links cut no edge wherever they go, so they are placed last and level the shards.
+Linked documents start evenly spread over the shards, each beside the others that have the same
+smallest neighbour. In each round joins tell every one of them which shard holds most of its
+neighbours, and it moves there if the upper quota of that shard and the lower quota of its own
+allow. Every round cuts fewer edges than the last, and they go on until no move is granted.
+Documents without links cut no edge wherever they go, so they are placed last and level the shards.
 
 Everything here is built from Spark's own functions; no Python runs on the executors. The
 application only sees sums by shard and by class of move, whose number does not grow with the data.
@@ -10,7 +12,8 @@ application only sees sums by shard and by class of move, whose number does not
 
 from collections import defaultdict
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -29,6 +32,17 @@ _MOVE_CLASSES = 1 << 18
 _MAX_TICKETS = 64
 
 
+class _Quotas(NamedTuple):
+    """The bounds of a shard's load, and the size of the unlinked nodes that can fill shards up."""
+
+    lower: int
+    upper: float
+    filler: int
+
+    def shortfall(self, loads: Sequence[int]) -> int:
+        return sum(max(self.lower - load, 0) for load in loads)
+
+
 def _loads(placed: DataFrame, n_shards: int) -> list[int]:
     sums = dict(placed.groupBy("shard").sum("size").collect())
     return [sums.get(shard, 0) for shard in range(n_shards)]
@@ -39,8 +53,8 @@ def _pour(nodes: DataFrame, amount: int, loads: Sequence[int]) -> DataFrame:
     lowest = enumerate(accumulate(sorted(loads)), 1)
     level = min((amount + filled) / count for count, filled in lowest)
     borders = list(accumulate(max(level - load, 0) for load in loads))[:-1]
-    at_random = [F.xxhash64("node"), "node"]
-    lined_up = running_totals(nodes.select("node", "size"), [], at_random, "size")
+    at_random = [F.xxhash64("leader"), "leader", "node"]
+    lined_up = running_totals(nodes.select("node", "size", "leader"), [], at_random, "size")
     middle = F.col("size_before") + F.col("size") / 2
     shard = F.size(F.filter(constant(borders, "array<double>"), lambda border: border <= middle))
     return stage(lined_up.select("node", "size", shard.alias("shard")), "poured")
@@ -75,75 +89,88 @@ def _unopposed(wishes: DataFrame, edges: DataFrame) -> DataFrame:
     return wishes.join(waiting, "node", "left_anti")
 
 
-def _grant(demand: Sequence[Row], loads: Sequence[int], capacity: float) -> tuple[list, list]:
-    """Choose the classes of moves that leave no shard fuller than `capacity`, or than it was.
+def _grant(demand: Sequence[Row], loads: Sequence[int], quotas: _Quotas) -> tuple[list, list]:
+    """Choose the classes of moves that keep the shards within `quotas`, or no worse than they were.
 
     All are granted at first, so that full shards can trade. Then an overfull shard turns away its
-    least useful class until none is left. Returns the granted classes and the loads after them.
+    least useful class, or the emptiest calls one back, until the quotas hold. Returns the granted
+    classes and the loads after them.
     """
-    after, arriving = list(loads), defaultdict(list)
+    after, arriving, leaving = list(loads), defaultdict(dict), defaultdict(dict)
     for moves in sorted(demand, key=lambda moves: (-moves.gain / moves.size, moves.move_class)):
         after[moves.shard] -= moves.size
         after[moves.target] += moves.size
-        arriving[moves.target].append(moves)
-    unchecked = list(arriving)
+        arriving[moves.target][moves.move_class] = leaving[moves.shard][moves.move_class] = moves
+
+    def refuse_last(classes: dict[int, Row]) -> None:
+        refused = next(reversed(classes.values()))
+        del arriving[refused.target][refused.move_class], leaving[refused.shard][refused.move_class]
+        after[refused.target] -= refused.size
+        after[refused.shard] += refused.size
+        unchecked.append(refused.shard)
+
+    unchecked, tolerated = list(arriving), max(quotas.filler, quotas.shortfall(loads))
     while unchecked:
         shard = unchecked.pop()
-        while after[shard] > max(capacity, loads[shard]):
-            refused = arriving[shard].pop()
-            after[shard] -= refused.size
-            after[refused.shard] += refused.size
-            unchecked.append(refused.shard)
-    return [moves.move_class for granted in arriving.values() for moves in granted], after
+        while after[shard] > max(quotas.upper, loads[shard]):
+            refuse_last(arriving[shard])
+        if not unchecked and quotas.shortfall(after) > tolerated:
+            drained = (shard for shard in leaving if after[shard] < loads[shard])
+            refuse_last(leaving[min(drained, key=after.__getitem__)])
+    return [move_class for granted in arriving.values() for move_class in granted], after
 
 
 def _propagate(
-    placed: DataFrame, edges: DataFrame, n_shards: int, capacity: float, max_rounds: int
+    placed: DataFrame, edges: DataFrame, n_shards: int, quotas: _Quotas
 ) -> tuple[DataFrame, list[int]]:
     loads = _loads(placed, n_shards)
     tickets = min(_MAX_TICKETS, _MOVE_CLASSES // (_GAIN_CLASSES * n_shards**2))
     route = f"(shard * {n_shards} + target) * {_GAIN_CLASSES} + least(gain, {_GAIN_CLASSES}) - 1"
     move_class = F.expr(f"({route}) * {tickets} + pmod(priority.luck, {tickets})")
-    for round_no in range(max_rounds):
-        wishes, count = stage_counted(_wishes(placed, edges, round_no), "wishes")
-        if not count:
+    for round_no in count():
+        wishes, n_wishes = stage_counted(_wishes(placed, edges, round_no), "wishes")
+        if not n_wishes:
             break
         moves = stage(_unopposed(wishes, edges).withColumn("move_class", move_class), "moves")
         demand = moves.groupBy("move_class", "shard", "target").agg(
             F.sum("size").alias("size"), F.sum("gain").alias("gain")
         )
-        granted, loads = _grant(demand.collect(), loads, capacity)
+        granted, loads = _grant(demand.collect(), loads, quotas)
         if not granted:
             break
         classes = F.explode(constant(granted, "array<bigint>")).alias("move_class")
-        quotas = F.broadcast(placed.sparkSession.range(0, 1, 1, 1).select(classes))
-        moved = moves.join(quotas, "move_class").select("node", "target")
+        allowed = F.broadcast(placed.sparkSession.range(0, 1, 1, 1).select(classes))
+        moved = moves.join(allowed, "move_class").select("node", "target")
         placed = placed.join(moved, "node", "left")
         placed = stage(placed.selectExpr("node", "size", "nvl(target, shard) AS shard"), "placed")
     return placed, loads
 
 
 def assign_shards(
-    nodes: DataFrame, links: DataFrame, n_shards: int, slack: float = 0.01, max_rounds: int = 10
+    nodes: DataFrame, links: DataFrame, n_shards: int, slack: float = 0.01
 ) -> DataFrame:
     """Turn nodes (`node`, `size`) and links (`a`, `b`) into (`node`, `size`, `shard`).
 
     Nodes must be unique and sizes positive. Links have no direction; repeated ones count once, and
-    those from a node to itself or to an unknown node not at all. No move fills a shard beyond the
-    mean by more than `slack`, and placing errs by less than the largest node.
+    those from a node to itself or to an unknown node not at all. No move takes a shard further
+    than `slack` above or below the mean, and placing errs by less than the largest node.
     """
     if not 1 <= n_shards <= MAX_SHARDS:
         raise ValueError(f"Expected 1 to {MAX_SHARDS} shards; for more, shard each shard again")
     both_ways = "inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))"
     edges = stage(links.where("a != b").selectExpr(both_ways).distinct(), "edges")
-    ends = edges.select("node", F.lit(True).alias("linked")).distinct()
-    nodes = stage(nodes.select("node", "size").join(ends, "node", "left"), "nodes")
+    smallest = edges.groupBy("node").agg(F.min("other").alias("other"))
+    nodes = nodes.select("node", "size").join(smallest, "node", "left")
+    details = ("other IS NOT NULL AS linked", "least(node, other) AS leader")
+    nodes = stage(nodes.selectExpr("node", "size", *details), "nodes")
     total, mean = nodes.agg(F.sum("size"), F.avg("size")).fillna(0).first()
     kind = F.when(F.col("linked"), "linked").when(F.col("size") > mean, "large").otherwise("small")
     amounts = defaultdict(int, nodes.groupBy(kind).sum("size").collect())
 
     placed = _pour(nodes.where(kind == "linked"), amounts["linked"], [0] * n_shards)
-    placed, loads = _propagate(placed, edges, n_shards, total / n_shards * (1 + slack), max_rounds)
+    even = total / n_shards
+    quotas = _Quotas(int(even * (1 - slack)), even * (1 + slack), total - amounts["linked"])
+    placed, loads = _propagate(placed, edges, n_shards, quotas)
     # The small nodes come last and make up for the coarse steps of the large ones.
     placed = placed.union(_pour(nodes.where(kind == "large"), amounts["large"], loads))
     small = _pour(nodes.where(kind == "small"), amounts["small"], _loads(placed, n_shards))
@@ -164,7 +191,7 @@ def shard_documents(
     a group too large for one shard is split. Slots count from 0 in each shard, by id.
 
     A null text is empty. Repeated rows and rows without an id are each placed; a link to a repeated
-    id reaches one of its rows. Other columns are ignored.
+    id reaches one of its rows. A text larger than a shard stays whole. Other columns are ignored.
     """
     text = text_of(text_col)
     rows = docs.select(

@@ -1,8 +1,9 @@
+import itertools
 import random
 import zlib
 from collections import Counter, defaultdict
 
-from spanloom.llm.sharding import shard_documents
+from spanloom.llm.sharding import assign_shards, shard_documents
 from tests.llm.corpora import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows, table
 
@@ -51,5 +52,27 @@ def test_full_shards_trade_documents_to_cut_fewer_links(spark):
     assert sum(shard[a] != shard[b] for a, b in links) < 0.25 * len(links)
 
 
+def test_many_small_groups_stay_whole_without_unlinked_documents_to_level_them(spark):
+    texts = [prose(10 + group % 30, group) for group in range(300) for _ in range(2 + group % 29)]
+    random.Random(0).shuffle(texts)
+    manifest = shard_documents(documents(spark, enumerate(texts)), 8).collect()
+    loads = loads_of(manifest)
+    assert all(abs(8 * load / sum(loads) - 1) < 0.02 for load in loads)
+    assert len({(row.text_crc32, row.shard) for row in manifest}) <= 300 + 7
+
+
+def test_a_small_graph_gets_the_least_cut_of_all_even_splits(spark):
+    links = [(a, b) for a, b in itertools.combinations(range(8), 2) if a % 2 == b % 2]
+    links.append((6, 7))
+    nodes = table(spark, [(node, 1) for node in range(8)], "node bigint, size bigint")
+    placed = assign_shards(nodes, table(spark, links, "a bigint, b bigint"), 2).where("shard = 0")
+
+    def cut(half):
+        return sum((a in half) != (b in half) for a, b in links)
+
+    half = {row.node for row in placed.collect()}
+    assert len(half) == 4 and cut(half) == min(map(cut, itertools.combinations(range(8), 4)))
+
+
 def test_no_documents_give_an_empty_manifest(spark):
     assert shard_documents(documents(spark, [])).collect() == []
