@@ -116,7 +116,19 @@ def local_join(nodes: DataFrame, graph: DataFrame, threshold: float, plan: Desce
     lists = stage(lists, "neighbour-lists")
     meetings = "stack(3, node, node, node, neighbour, neighbour, node) AS (node, member)"
     members = graph.selectExpr(meetings).join(lists, "node").selectExpr("pool", "member AS node")
-    members = stage(members.distinct(), "neighbourhoods")
+    profiles = lists.drop("pool").join(nodes.select("node", "vector"), "node")
+    return _within_pools(stage(members.distinct(), "neighbourhoods"), profiles, threshold, plan)
+
+
+def all_links(nodes: DataFrame, n_nodes: int, threshold: float, plan: Descent) -> DataFrame:
+    """Propose every link there is, by taking all nodes as one neighbourhood."""
+    profiles = nodes.selectExpr("node", "vector", f"{threshold}D AS floor", f"{n_nodes}L AS room")
+    return _within_pools(nodes.selectExpr("0L AS pool", "node"), profiles, threshold, plan)
+
+
+def _within_pools(
+    members: DataFrame, profiles: DataFrame, threshold: float, plan: Descent
+) -> DataFrame:
     sliced = join_skewed(members, members.groupBy("pool").count(), "pool").selectExpr(
         "pool",
         "node",
@@ -124,7 +136,7 @@ def local_join(nodes: DataFrame, graph: DataFrame, threshold: float, plan: Desce
         f"explode(sequence(0L, count div {plan.tile_vectors})) AS other",
     )
     tiles = sliced.selectExpr("node", "xxhash64(pool, least(own, other), own + other) AS tile")
-    tiles = tiles.join(lists.drop("pool").join(nodes.select("node", "vector"), "node"), "node")
+    tiles = tiles.join(profiles, "node")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "tile"):

@@ -4,7 +4,8 @@ Random projection trees give every vector first neighbours. Rounds of `local_joi
 graph until one finds no further link; a list that is saturated with links is enlarged each round,
 so no list caps the answer. An audit compares blocks of sampled vectors with all others until enough
 of them have a true link. While it finds too many links missing, new trees are planted and the
-descent goes on; where links are too rare to audit, it goes on until a forest adds none.
+descent goes on; where links are too rare to audit, it goes on until a forest adds none. If the
+forests run out first, all vectors are compared tile by tile, so no result misses its target.
 """
 
 import warnings
@@ -18,7 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
 from spanloom.llm.components import link_components
-from spanloom.llm.descent import Descent, forest_entries, improved, local_join, unit_vectors
+from spanloom.llm.descent import (
+    Descent,
+    all_links,
+    forest_entries,
+    improved,
+    local_join,
+    unit_vectors,
+)
 from spanloom.runtime.scratch import stage, stage_counted
 from spanloom.runtime.skew import join_skewed
 
@@ -88,9 +96,9 @@ def _find_links(
         if settled and (recall is None or recall >= plan.target_recall):
             return links, recall
     figure = "unmeasured" if recall is None else f"{recall:.3f}"
-    doubt = "" if conclusive else "; the sample held too few links"
-    warnings.warn(f"Audited recall is {figure} after {number + 1} forests{doubt}", stacklevel=3)
-    return links, recall
+    outcome = f"Audited recall is {figure} after {number + 1} forests, so all vectors are compared"
+    warnings.warn(outcome, stacklevel=3)
+    return _links(all_links(nodes, n_nodes, threshold, plan), threshold), 1.0
 
 
 def dedup_embeddings(
@@ -107,7 +115,8 @@ def dedup_embeddings(
     Equal vectors are searched once and counted with their copies, so repeated rows link with each
     other. A vector that is null, empty or zero, or holds a null or non-finite value, links with
     nothing, and nor do vectors of different lengths. Null ids are passed over as component ids.
-    `audited_recall` is null if the audit met no true link, and so measured nothing.
+    `audited_recall` is null if the audit met no true link, and so measured nothing. Other columns
+    are dropped, and an empty table gives an empty one.
     """
     if not -1 < threshold <= 1 or plan.growth < 2 or plan.max_forests < 1:
         raise ValueError("Expected a threshold in (-1, 1], lists that can grow, and a forest")
