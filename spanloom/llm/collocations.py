@@ -62,7 +62,7 @@ def mine_collocations(
     A null text is empty and a null language is 'und'. Repeated rows and overlapping occurrences
     all count, in texts of any length. Other columns are ignored; an empty table gives an empty one.
     """
-    language = F.coalesce(F.make_valid_utf8(F.col(lang_col).cast("string")), F.lit(UNKNOWN_LANGUAGE))
+    language = F.when(F.isnull(lang_col), UNKNOWN_LANGUAGE).otherwise(text_of(lang_col))
     texts = docs.select(language.alias("group"), text_of(text_col).alias("text"))
     counts = frequent_phrases(texts, min_count, max_words, n_shards)
     candidates = counts.withColumn("words", F.split("phrase", " ")).where("size(words) > 1")

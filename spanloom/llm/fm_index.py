@@ -67,7 +67,7 @@ class WaveletTree:
             ranks[asking] = places = np.where(upper, ones, places - ones)
             nodes = self._children.take(2 * nodes + upper)
             inner = np.flatnonzero(nodes)
-            asking, nodes, symbols, places = (a.take(inner) for a in (asking, nodes, symbols, places))
+            asking, nodes, symbols, places = (a[inner] for a in (asking, nodes, symbols, places))
         return ranks
 
 

@@ -73,7 +73,8 @@ def _families(model: LicenceModel, paragraphs: pa.Array) -> list[np.ndarray]:
     whole = named, *model.classify(affirmed)
 
     is_notice = whole[-1] >= CONFIRMING_SHARE
-    spelt_out = pc.replace_substring_regex(affirmed.filter(is_notice), BARE_IDENTIFIERS, r"\1 License")
+    notices = affirmed.filter(is_notice)
+    spelt_out = pc.replace_substring_regex(notices, BARE_IDENTIFIERS, r"\1 License")
     parts = pc.split_pattern_regex(spelt_out, BETWEEN_LICENCES)
     by_part = np.repeat(named[is_notice], parts.value_lengths()), *model.classify(parts.flatten())
     readings = (
@@ -120,10 +121,11 @@ def scan_licences(docs: DataFrame, model: LicenceModel, text_col: str = TEXT) ->
     notices = apply_to_chunks(lambda texts: _notices(model, texts), text_of(text_col), _RESULT)
     confirmed = "filter(notices, n -> n.confirmed)"
     shares = f"transform({confirmed}, (n, k) -> if(n.family = name, n.probability / (k + 1), 0))"
-    doubt = f"name -> struct(name = '{WEAKEST_FAMILY}', aggregate({shares}, 0D, (a, b) -> a - b), name)"
+    evidence = f"aggregate({shares}, 0D, (a, b) -> a + b)"
+    ranked = f"transform(licences, name -> struct(name = '{WEAKEST_FAMILY}', -{evidence}, name))"
     return (
         spread(docs)
         .withColumn("notices", notices)
         .withColumn("licences", F.expr(f"array_sort(array_distinct({confirmed}.family))"))
-        .withColumn("licence", F.expr(f"nvl(array_min(transform(licences, {doubt})).name, '{UNKNOWN}')"))
+        .withColumn("licence", F.expr(f"nvl(array_min({ranked}).name, '{UNKNOWN}')"))
     )

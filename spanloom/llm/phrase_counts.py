@@ -221,7 +221,7 @@ def frequent_phrases(
 
     Every phrase of up to `max_words` words that occurs `min_count` times in its group is returned,
     with single spaces between its words. Each group's empty phrase counts all its words.
-    `max_marks`, a power of two, bounds the bytes that are broadcast; it has no effect on the result.
+    `max_marks`, a power of two, bounds the bytes that are broadcast and changes no result.
     """
     if min(min_count, max_words, n_shards) < 1 or max_words * n_shards >= _NEVER:
         raise ValueError(f"Expected positive numbers, with max_words * n_shards below {_NEVER}")

@@ -91,7 +91,8 @@ def _segments(strings: DataFrame, window: int, anchor_words: int) -> DataFrame:
             )
 
     places = "word bigint, at bigint, bytes bigint"
-    return strings.mapInArrow(cut, f"doc bigint, key binary, {places}, anchor bigint, digest binary")
+    schema = f"doc bigint, key binary, {places}, anchor bigint, digest binary"
+    return strings.mapInArrow(cut, schema)
 
 
 def _with_data(kinds: DataFrame, count: int, strings: DataFrame) -> DataFrame:
@@ -157,7 +158,7 @@ def _seen_intervals(
 ) -> DataFrame:
     """Return ranges of words, which may overlap, that cover what smaller documents hold too."""
     segments = stage(_segments(strings, window, anchor_words), "word-segments")
-    anchors = segments.groupBy("anchor").agg(F.min("doc").alias("earliest"), F.max("doc").alias("to"))
+    anchors = segments.groupBy("anchor").agg(F.expr("min(doc) earliest"), F.max("doc").alias("to"))
     contested = anchors.where("earliest < to").drop("to")
     shared = stage(join_skewed(segments, contested, "anchor"), "shared-word-segments")
 
@@ -203,7 +204,7 @@ def _cut_out(texts: pa.Array, intervals: pa.ListArray) -> pa.StructArray:
     spans = pa.record_batch({"start": firsts - borders[rows], "end": stops - borders[rows]})
     columns = {
         "n_words": np.diff(borders),
-        "removed_spans": pa.ListArray.from_arrays(per_text.astype(np.int32), spans.to_struct_array()),
+        "removed_spans": pa.ListArray.from_arrays(per_text.astype("i4"), spans.to_struct_array()),
         "kept_text": from_bytes(data[is_kept], offsets - gone_before).cast(pa.string()),
     }
     return pa.record_batch(columns).to_struct_array()
@@ -245,6 +246,7 @@ def remove_seen_passages(
     found = found.select(F.struct("doc", "key"), "intervals").toDF(identity, intervals)
     rows = touched.join(found, identity, "left").drop(identity)
     rows = rows.unionByName(losers.failing(docs, doc), allowMissingColumns=True)
-    result = "n_words bigint, removed_spans array<struct<start bigint, end bigint>>, kept_text string"
+    spans = "removed_spans array<struct<start bigint, end bigint>>"
+    result = f"n_words bigint, {spans}, kept_text string"
     cut = apply_to_rows(_cut_out, [text, F.col(intervals)], result)
     return with_fields(rows, cut).drop(intervals)

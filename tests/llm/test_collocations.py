@@ -29,7 +29,8 @@ def all_counts(rows, max_words):
             words = tuple(re.findall("[^ \t]+", piece))
             counts[group, ()] += len(words)
             for width in range(1, max_words + 1):
-                counts.update((group, words[at : at + width]) for at in range(len(words) - width + 1))
+                starts = range(len(words) - width + 1)
+                counts.update((group, words[at : at + width]) for at in starts)
     return counts
 
 
@@ -85,6 +86,7 @@ def test_an_empty_table_has_no_collocations(spark):
 
 
 def test_the_report_agrees_with_its_sql(spark, small_dir):
-    report, expected = top_collocations(spark, small_dir), run_corpus_sql(small_dir, TOP_COLLOCATIONS)
+    report = top_collocations(spark, small_dir)
+    expected = run_corpus_sql(small_dir, TOP_COLLOCATIONS)
     assert report.columns == expected.column_names and len(expected) > 100
     assert_same_rows(report, expected)

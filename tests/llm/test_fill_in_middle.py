@@ -59,6 +59,7 @@ def test_ambiguous_marks_are_refused(mark):
 
 
 def test_the_report_agrees_with_its_sql(spark, small_dir):
-    report, expected = infilling_samples(spark, small_dir), run_corpus_sql(small_dir, INFILLING_SAMPLES)
+    report = infilling_samples(spark, small_dir)
+    expected = run_corpus_sql(small_dir, INFILLING_SAMPLES)
     assert report.columns == expected.column_names
     assert_same_rows(report, expected)

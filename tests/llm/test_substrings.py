@@ -22,13 +22,15 @@ def numbered_strings(alphabet):
 
 def as_arrays(strings):
     symbols = np.array([ord(char) - 96 for _, text in strings for char in text], np.int32)
-    return symbols, offsets_of([len(text) for _, text in strings]), np.array([n for n, _ in strings])
+    numbers, texts = zip(*strings)
+    return symbols, offsets_of(list(map(len, texts))), np.array(numbers)
 
 
 def brute_force(rows, window):
     """Return the number of words, the removed spans and the kept words of each row."""
     lists, first_holder = [tuple(WORD.findall(text or "")) for _, text in rows], {}
-    for doc_id, words in sorted((row[0], own) for row, own in zip(rows, lists) if row[0] is not None):
+    numbered = [(row[0], own) for row, own in zip(rows, lists) if row[0] is not None]
+    for doc_id, words in sorted(numbered):
         for at in range(len(words) - window + 1):
             first_holder.setdefault(words[at : at + window], doc_id)
     for (doc_id, _), words in zip(rows, lists):
