@@ -5,6 +5,7 @@ Candidate centres are drawn from all vectors by weight times squared distance (a
 the cheapest is refined on all vectors until hardly any would change its cluster.
 """
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +21,7 @@ from spanloom.runtime.scratch import stage_counted
 _DRAWS = 4
 _CANDIDATES_PER_CLUSTER = 32
 _STARTS, _SUMMARY_STEPS = 20, 20
-_MAX_PASSES = 100
+_MAX_REFILLS = 100
 _SETTLED_SHARE = 0.005
 
 
@@ -87,16 +88,16 @@ def _fit_centres(points: DataFrame, k: int, seed: int) -> np.ndarray:
         candidates = _draw(points, candidates, k * _CANDIDATES_PER_CLUSTER, seed + number)
     weights, means, _ = _census(points, candidates, candidates[:1])
     centres, complete = _cheapest_start(weights, means, k, seed), None
-    for number in range(_MAX_PASSES):
+    refills = 0
+    for number in itertools.count():
         if len(centres) < k:
+            if (refills := refills + 1) > _MAX_REFILLS:
+                raise RuntimeError(f"K-means left a cluster empty {refills} times")
             centres = _draw(points, centres, k - len(centres), seed + _DRAWS + number)
         _, means, moved = _census(points, centres, centres if complete is None else complete)
         if complete is not None and moved <= _SETTLED_SHARE:
-            break
+            return complete
         centres, complete = means, centres if len(means) == k else None
-    if complete is None:
-        raise RuntimeError(f"K-means still left a cluster empty after {_MAX_PASSES} passes")
-    return complete
 
 
 def _nearest(centres: list[list[float]]) -> Column:
