@@ -63,7 +63,8 @@ def _models(spark: SparkSession, args: argparse.Namespace) -> tuple[Annotator |
         annotator = neural.spacy_annotator(themes, args.load_mode)
         steps = Steps() if args.skip_models else _trained_steps(spark, args)
     clock = StepClock() if args.time_steps else None
-    return annotator, replace(steps, exclusions=read_exclusions(spark, args.exclusions), clock=clock)
+    exclusions = read_exclusions(spark, args.exclusions)
+    return annotator, replace(steps, exclusions=exclusions, clock=clock)
 
 
 def _print_rows(report: DataFrame) -> None:

@@ -8,14 +8,11 @@ from pyspark.sql import functions as F
 from spanloom.columns import END, KEY, OVERLAP_COLUMNS, START
 from spanloom.functions.arrays import majority
 from spanloom.operators.accuracy import accuracy_by_theme
-from spanloom.operators.groups import SpanGroups
 from spanloom.operators.hits import passing_spans
-from spanloom.operators.labels import in_labelled_comments
 from spanloom.operators.overlaps import tally_pairs
 from spanloom.operators.ranking import running_totals
 from spanloom.operators.retrained import flatten_outputs, latest_outputs
 from spanloom.plans.warehouse import Warehouse
-from spanloom.runtime.scratch import stage
 from spanloom.runtime.skew import join_skewed
 
 NEIGHBOUR_COUNTS = (1, 3, 5, 9, 15)

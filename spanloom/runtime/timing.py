@@ -32,6 +32,6 @@ class StepClock:
         counts = F.expr("count(*) AS spans"), F.expr(f"count_if({relevant}) AS relevant_spans")
         spans = stage(spans.observe(seen, *counts), "timed-step")
         self.laps.append({"step": step, **seen.get, "seconds": time.perf_counter() - self._since})
-        logger.info("%(step)s: %(relevant_spans)d of %(spans)d spans, %(seconds).2f s", self.laps[-1])
+        logger.info("%(step)s: %(spans)d spans in %(seconds).2f s", self.laps[-1])
         self.start()
         return spans

@@ -146,7 +146,7 @@ class _Folder:
                 break
             folders += f"/[^{HIDING_MARKS}]*"
         mounted = NamedFiles(path for path in hidden if not filesystem.is_folder(self.spark, path))
-        options = {**mounted.options, "pathGlobFilter": names, "recursiveFileLookup": self.recursive}
+        options = mounted.options | {"pathGlobFilter": names, "recursiveFileLookup": self.recursive}
         paths = [self.path, *mounted.paths]
         if self.spark.read.options(**options).format("binaryFile").load(paths).isEmpty():
             return None
@@ -201,6 +201,7 @@ def read_folder(
         rows = rows.unionByName(parquet_rows(*found, file, schema), allowMissingColumns=True)
     if found := folder.find(_CSV_NAMES):
         reader, paths = found
-        parsed = parse_csv(reader.text(paths, lineSep="\n"), file, rows.schema, CsvOptions(na_values))
+        lines = reader.text(paths, lineSep="\n")
+        parsed = parse_csv(lines, file, rows.schema, CsvOptions(na_values))
         rows = rows.unionByName(parsed.usable(on_faults), allowMissingColumns=True)
     return rows

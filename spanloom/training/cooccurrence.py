@@ -22,22 +22,23 @@ DIMENSIONS = 88
 
 
 def cooccurrences(texts: DataFrame, vocabulary: DataFrame, window: int) -> DataFrame:
-    """Return `row`, `column` and `nearness` for pairs of known words in lists of `words`, both ways.
+    """Return `row`, `column` and `nearness` for pairs of known words in `words`, both ways round.
 
     Neighbours count `window`, and each token between two words takes 1 off.
     """
     following = f"posexplode(slice(words, place + 2, {window})) AS (gap, column)"
-    pairs = texts.selectExpr("words", "posexplode(words) AS (place, row)").selectExpr("row", following)
+    tokens = texts.selectExpr("words", "posexplode(words) AS (place, row)")
+    pairs = tokens.selectExpr("row", following)
     pairs = pairs.groupBy(F.expr("least(row, column) AS a"), F.expr("greatest(row, column) AS b"))
     pairs = pairs.agg(F.sum(window - F.col("gap")).alias("nearness"))
     known = broadcast_if_small(vocabulary.select("word"))
     pairs = pairs.join(known.toDF("a"), "a", "left_semi").join(known.toDF("b"), "b", "left_semi")
-    both_ways = "array_distinct(array(struct(a AS row, b AS column), struct(b AS row, a AS column)))"
+    both_ways = "array_distinct(array(struct(a AS row, b AS column), (b AS row, a AS column)))"
     return pairs.selectExpr(f"inline({both_ways})", "nearness * if(a = b, 2, 1) AS nearness")
 
 
 def associations(counts: DataFrame, prior: int) -> DataFrame:
-    """Keep the positive pointwise mutual information as `value`; `prior` damps that of rare pairs."""
+    """Keep the positive pointwise mutual information as `value`; `prior` damps rare pairs."""
     totals = stage(counts.groupBy("row").agg(F.expr("double(sum(nearness)) AS total")), "totals")
     grand_total, totals = totals.select(F.sum("total")).scalar(), broadcast_if_small(totals)
     counts = counts.join(totals.toDF("row", "of_row"), "row")

@@ -1,4 +1,4 @@
-"""The leading singular vectors of a large symmetric sparse matrix, by randomised subspace iteration.
+"""The leading singular vectors of a symmetric sparse matrix, by randomised subspace iteration.
 
 This follows Halko, Martinsson and Tropp (2011). The matrix and its factor are tables. A product is
 a join and a sum, and only the factor's Gram matrix, as wide as the factor itself, is collected.

@@ -59,7 +59,7 @@ def test_many_tasks_parse_one_file_with_the_positions_of_a_serial_parser(spark,
     fields = ["", '""', "plain é", '"a\nb,c\r\n"', '"say ""hi""\n1,2,3\n"', '5" nail', '"a"b']
     fields = [*fields * 40, '"' + "looks,like,records\n" * 150 + '"']
     records = (",".join(rng.choices(fields, k=rng.choice([3] * 9 + [2, 4]))) for _ in range(400))
-    text = "\n\na,b,c\n" + "".join(record + rng.choice(["\n", "\r\n", "\n\n"]) for record in records)
+    text = "\n\na,b,c\n" + "".join(line + rng.choice(["\n", "\r\n", "\n\n"]) for line in records)
     unclosed = '1,2,"never closed\n' + "x,y,z\n" * 500
     (tmp_path / "_one file").write_bytes((text + unclosed).encode())
 
@@ -87,8 +87,14 @@ def test_a_record_too_long_for_a_row_is_set_aside_in_parts(spark, tmp_path):
     assert "".join(part.raw_text for part in parsed.faults.sort("part").collect()) == long_record
 
 
+def test_an_empty_file_has_the_declared_columns_and_no_record(spark, tmp_path):
+    (tmp_path / "a.csv").touch()
+    parsed = read_csv_records(spark, f"{tmp_path}/a.csv", "id int", CsvOptions())
+    assert parsed.usable().columns == ["id", ROW_ID] and parsed.records.isEmpty()
+
+
 def test_a_dump_is_accounted_for_record_by_record(spark, awkward_dir, tmp_path):
-    lines = ["comment_id,rating,body", "1,5,rude", '1,abc,"rude"', "2,1,rude,surplus", "3", "4,NA,NA"]
+    lines = ["comment_id,rating,body", "1,5,rude", '1,abc,"rude"', "2,1,rude,more", "3", "4,NA,NA"]
     (tmp_path / ".dump").write_text("\n".join([*lines, '5,1,"rude\n6,1,rude']))
     annotator, out = Warehouse(spark, awkward_dir).annotator(), tmp_path / "out"
     columns = "comment_id bigint, rating int, body string"

@@ -67,7 +67,8 @@ def test_context_decides_and_spans_of_several_themes_overlap(spark):
         for theme, phrase in marked[text]
     ]
     labels = table(spark, labels, f"{KEY} bigint, theme string, {START} int, {END} int")
-    model = train_phrase_model(table(spark, enumerate(texts), "cleaned_comments"), labels, 4, 1 << 14)
+    comments = table(spark, enumerate(texts), "cleaned_comments")
+    model = train_phrase_model(comments, labels, max_tokens=4, n_slots=1 << 14)
 
     long_text = "😀 the nurse was\xa0 COLD all day long " * 9_000
     rows = table(spark, enumerate([*marked, None, "", long_text]), "cleaned_comments")
@@ -99,7 +100,8 @@ def test_the_factorisation_agrees_with_a_dense_decomposition(spark):
     cells = [(*place, value) for place, value in np.ndenumerate(basis * values @ basis.T)]
     entries = table(spark, cells, "row int, column int, value double")
     vectors = np.array([row.vector for row in sorted(factorise(entries, rank=3).collect())])
-    assert np.allclose(vectors @ vectors.T, basis[:, :3] * abs(values[:3]) @ basis[:, :3].T, atol=1e-4)
+    expected = basis[:, :3] * abs(values[:3]) @ basis[:, :3].T
+    assert np.allclose(vectors @ vectors.T, expected, atol=1e-4)
 
 
 def test_zero_vectors_have_cosine_zero_and_ties_go_to_the_smallest_word(spark):
@@ -128,7 +130,7 @@ def test_phrases_are_whole_tokens_and_beat_the_word_tagger(spark, small_dir, tra
     tagged = trained(learning.train_span_models)[0]
     tagged = tagged.withColumn("span_id", F.monotonically_increasing_id())
     by_theme = accuracy_by_theme(tagged, Warehouse(spark, small_dir).labels.where("fold = 'test'"))
-    tagger = by_theme.selectExpr("sum(matched_hits) / sum(hits)", "sum(matched_labels) / sum(labels)")
+    tagger = by_theme.selectExpr(*(f"sum(matched_{n}) / sum({n})" for n in ("hits", "labels")))
     precision, recall, _ = report_in(folder).values()
     assert min(precision, recall) >= 0.75 and f1(precision, recall) > f1(*tagger.first()) + 0.05
 
@@ -140,8 +142,10 @@ def test_logistic_regression_beats_naive_bayes(trained):
 
 def test_the_saved_models_serve_in_other_jobs(spark, trained):
     models = LearntModels.load(spark, f"{trained(train_and_score_comments)[1]}/models")
-    rows = table(spark, [(1, "The nurse rushed us along."), (2, None)], "comment_id int, body string")
-    scored = score_rows(rows, models.annotator, Steps(classifier=models.classifier), text_col="body")
+    texts = [(1, "The nurse rushed us along."), (2, None)]
+    rows = table(spark, texts, "comment_id int, body string")
+    steps = Steps(classifier=models.classifier)
+    scored = score_rows(rows, models.annotator, steps, text_col="body")
     assert scored.columns == ["comment_id", "body", *SCORED_COLUMNS]
     found = scored.selectExpr("theme", "endswith(theme_text, 'rushed us along')", "recommend")
     assert_same_rows(found, [("Patience", True, "no")])

@@ -30,7 +30,8 @@ def test_beyond_the_broadcast_limit_the_shuffle_follows_the_request(spark):
 def test_a_bloom_filter_loses_no_key_however_full_it_is(spark, max_pages):
     rows = spark.range(3_000).selectExpr("int(nullif(id, 0)) AS number", "string(id % 7) AS name")
     is_own = F.expr("nvl(number % 3, 0) = 0")
-    bloom = BloomFilter.of(rows.where(is_own).selectExpr("bigint(number)", "name"), 1_000, max_pages)
+    keys = rows.where(is_own).selectExpr("bigint(number)", "name")
+    bloom = BloomFilter.of(keys, 1_000, max_pages)
     passing, failing = (probe(rows, "number", "name") for probe in (bloom.passing, bloom.failing))
     assert failing.where(is_own).isEmpty() and bloom.pages.count() <= max_pages
     assert_same_rows(passing.union(failing), rows)

@@ -128,7 +128,7 @@ def test_a_retry_scores_only_what_failed_or_changed(spark, attempt, tmp_path):
     assert runs_table(spark, f"{tmp_path}/lake").read().first().status == "SUCCEEDED"
 
 
-def test_a_stop_behind_a_write_leaves_that_portion_unfinished(spark, attempt, tmp_path, monkeypatch):
+def test_a_stop_after_a_write_leaves_its_portion_unfinished(spark, attempt, tmp_path, monkeypatch):
     def stop_in_second_portion(store, *arguments):
         replace(store, *arguments)
         portions.append(arguments[0].count())

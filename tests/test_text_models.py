@@ -103,3 +103,16 @@ def test_centres_too_many_to_broadcast_get_an_index_of_their_own(spark):
     found = search.search_approximately(queries, points, 3, max_broadcast_centres=10).collect()
     third = np.sort(np.linalg.norm(vectors[:100, None] - vectors, axis=2))[:, 2]
     assert sum(row.distance <= third[row.query_id] + 1e-9 for row in found) >= 0.95 * 300
+
+
+def test_the_second_level_keeps_its_recall_on_the_vectors_of_real_texts(spark, small_dir):
+    warehouse = Warehouse(spark, small_dir)
+    embedded = warehouse.encoder().embed(warehouse.candidates, F.col("theme_text"))
+    vectors = np.array(sorted(row[0] for row in embedded.select("embedding").distinct().collect()))
+    known, asked = np.delete(vectors, np.s_[::40], axis=0), vectors[::40]
+    points = table(spark, enumerate(known.tolist()), "ref_id bigint, embedding array<double>")
+    queries = table(spark, enumerate(asked.tolist()), "query_id bigint, embedding array<double>")
+    found = search.search_approximately(queries, points, 5, max_broadcast_centres=16).collect()
+    fifth = [np.sort(np.linalg.norm(known - vector, axis=1))[4] for vector in asked]
+    assert len(known) > 17**2
+    assert sum(row.distance <= fifth[row.query_id] + 1e-9 for row in found) >= 0.9 * 5 * len(asked)
