@@ -7,6 +7,7 @@ that two runs can be compared cheaply.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanloom.llm.batches import use_small_batches
 from spanloom.llm.bpe import round_trip
 from spanloom.llm.collocations import mine_collocations
 from spanloom.llm.corpus import ID, TEXT, read_corpus, text_of, tokenizer_file
@@ -28,6 +29,8 @@ from spanloom.runtime.skew import join_skewed
 
 # Near copies, whose five-word shingles agree to 80%, were measured to differ in up to 12 bits.
 NEAR_COPY_BITS = 12
+# A passage is longer than a stock sentence: it has over fifty words.
+PASSAGE_WORDS = 51
 SEQUENCE_TOKENS = 2048
 TOP_COLLOCATIONS = 2_000
 TOXIC_SCORE = 0.5
@@ -112,14 +115,20 @@ def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report what is left of each document without the 400-byte strings that occur twice."""
-    cleaned = remove_repeats(_texts(spark, data_dir), min_bytes=400)
+    """Report what is left of each document without the 400-byte strings that occur twice.
+
+    A passage of short words can repeat and still stay. `n_passage_words` counts the words in all
+    repeated passages, removed or not. The job limits the size of the session's Arrow batches.
+    """
+    use_small_batches(spark)
+    cleaned = remove_repeats(_texts(spark, data_dir), min_bytes=400, passage_words=PASSAGE_WORDS)
     return cleaned.withColumn("n_bytes", F.octet_length(text_of(TEXT)).cast("bigint")).selectExpr(
         ID,
         "n_bytes",
         "n_bytes - length(kept_bytes) AS n_removed",
         "bigint(size(removed_spans)) AS n_spans",
         "sha2(kept_bytes, 256) AS kept_sha256",
+        "n_passage_words",
     )
 
 

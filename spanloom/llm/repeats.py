@@ -7,12 +7,13 @@ anchor occurs nowhere else holds no repeat. The others are dealt out by anchor,
 transforms its segments in small shards and merges the transforms (see `bwt`). The intervals of
 the merged order that share `min_bytes` are the repeats.
 
-Equal texts and equal segments go through this once, with their number of copies. If an anchor still
-gathers too much for one group, its segments are cut again with longer anchors. The last anchor is
-the window itself, where equal anchors mean equal segments, so no group is ever large.
+Equal texts and equal segments go through this once, with their number of copies. Where every
+segment of an anchor has copies, all its windows are known to repeat and a merge could add nothing.
+If an anchor gathers too much for one group, its segments are cut again with longer anchors. The
+last anchor is the window itself, where equal anchors mean equal segments, so no group is large.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,7 @@ from spanloom.llm.batches import (
 )
 from spanloom.llm.bwt import repeated_ranges
 from spanloom.llm.corpus import TEXT, DistinctTexts, digest_of, text_of, unused_name
-from spanloom.runtime.scratch import stage, stage_counted
+from spanloom.runtime.scratch import scratch_path, stage, stage_counted, transient_scratch
 from spanloom.runtime.session import shuffle_partitions
 from spanloom.runtime.sizing import MAX_BROADCAST_ROWS
 from spanloom.runtime.skew import join_skewed
@@ -179,8 +180,11 @@ def _repeated(
     kinds = shared.groupBy("anchor", "digest", "length").agg(
         F.sum("copies").alias("copies"), F.min(F.struct("key", "start")).alias("source")
     )
-    loads = kinds.groupBy("anchor").agg((F.sum("length") > max_anchor_bytes).alias("hot"))
-    fetched, any_hot = _with_bytes(join_skewed(kinds, loads, "anchor"), strings)
+    loads = kinds.groupBy("anchor").agg(
+        (F.sum("length") > max_anchor_bytes).alias("hot"), (F.min("copies") > 1).alias("known")
+    )
+    kinds = stage(join_skewed(kinds, loads, "anchor"), "distinct-segments")
+    fetched, any_hot = _with_bytes(kinds.where("NOT known"), strings)
     if any_hot and len(anchors) > 1:
         fetched = stage(fetched, "segment-bytes")
         recut = _repeated(fetched.where("hot"), window, anchors[1:], max_anchor_bytes)
@@ -188,6 +192,7 @@ def _repeated(
     else:
         inside = _merge_by_anchor(fetched, window)
 
+    inside = inside.union(kinds.where("known").selectExpr("digest", "0", "length"))
     placed = shared.join(inside.toDF("digest", "first", "last"), "digest")
     return _maximal(placed.selectExpr("key", "start + first AS start", "start + last AS end"))
 
@@ -206,12 +211,25 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return runs((data != 0x20) & (data - np.uint8(0x09) > 0x04), offsets)[:2]
 
 
-def _word_codes(texts: pa.Array) -> pa.Array:
-    """Shorten each text to one byte for each word, which is the same for equal words."""
-    data, offsets = byte_view(texts)
-    starts, ends = _words(data, offsets)
-    codes = hash_slices(data, starts, ends).astype(np.uint8)
-    return from_bytes(codes, np.searchsorted(starts, offsets))
+def _word_codes(strings: DataFrame, code: type[np.unsignedinteger]) -> DataFrame:
+    """Shorten each string to one `code` for each word, which is the same for equal words."""
+
+    def encode(texts: pa.Array) -> pa.Array:
+        data, offsets = byte_view(texts)
+        starts, ends = _words(data, offsets)
+        codes = hash_slices(data, starts, ends).astype(code)
+        return from_bytes(codes, codes.itemsize * np.searchsorted(starts, offsets))
+
+    coded = strings.withColumn("data", apply_to_chunks(encode, F.col("data"), "binary"))
+    return stage(coded, "word-codes")
+
+
+def _passage_words(strings: DataFrame, min_words: int, max_anchor_bytes: int) -> DataFrame:
+    """Return `key` and number of `words` of the stretches that repeated runs of words cover."""
+    window = 4 * min_words
+    coded = _word_codes(strings, np.uint32)
+    found = _repeated(coded, window, _anchor_lengths(window), max_anchor_bytes)
+    return found.selectExpr("key", "end div 4 - (start + 3) div 4 AS words")
 
 
 def _excerpts(strings: DataFrame, stretches: DataFrame) -> DataFrame:
@@ -252,8 +270,7 @@ def _repeated_words(strings: DataFrame, min_words: int, max_anchor_bytes: int) -
     are whole and equal in each copy, so a search at one byte a word finds all places to look at.
     """
     inner, shortest = min_words - 2, 2 * min_words - 1
-    codes = apply_to_chunks(_word_codes, F.col("data"), "binary")
-    coded = stage(strings.withColumn("data", codes), "word-codes")
+    coded = _word_codes(strings, np.uint8)
     excerpts = _excerpts(strings, _repeated(coded, inner, _anchor_lengths(inner), max_anchor_bytes))
     distinct = excerpts.groupBy("key", "data").agg(F.sum("copies").alias("copies"))
     found = _repeated(distinct, shortest, _anchor_lengths(shortest), max_anchor_bytes)
@@ -262,6 +279,16 @@ def _repeated_words(strings: DataFrame, min_words: int, max_anchor_bytes: int) -
     return long_enough.selectExpr("source AS key", "at + start AS start", "at + end AS end")
 
 
+def _searched(search: Callable[..., DataFrame], strings: DataFrame, *arguments) -> DataFrame:
+    """Run a search and stage its result. Its working tables go before the next search begins."""
+    spark = strings.sparkSession
+    path = scratch_path(spark, "search-result")
+    with transient_scratch(spark):
+        found = search(strings, *arguments)
+        found.write.parquet(path)
+    return spark.read.schema(found.schema).parquet(path)
+
+
 def _cut_out(texts: pa.Array, removed: pa.Array) -> pa.Array:
     kept_bytes, kept_text = [], []
     for data, spans in zip(texts.to_pylist(), removed.to_pylist()):
@@ -279,6 +306,7 @@ def remove_repeats(
     text_col: str = TEXT,
     max_anchor_bytes: int = MAX_ANCHOR_BYTES,
     min_words: int | None = None,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Add `removed_spans`, `kept_bytes` and `kept_text` to every row.
 
@@ -290,23 +318,34 @@ def remove_repeats(
     With `min_words`, a repeated run of that many words goes too, even if it has fewer bytes. Words
     are what lies between ASCII white space, and a part of one at either end of the run counts.
 
-    A null text counts as empty. Ids play no part. The three columns replace any of the same name,
-    and all others pass through.
+    `passage_words` removes nothing, but adds `n_passage_words`: how many of a text's words lie in
+    runs of that many whole words that occur twice. It shows the passages that are too short in
+    bytes to be removed. For this count, words are compared by 32-bit hashes.
+
+    A null text counts as empty, and long texts are searched in full. Ids play no part. The added
+    columns replace any of the same name, and all others pass through.
     """
     if not 1 <= min_bytes <= MAX_WINDOW_BYTES:
         raise ValueError(f"min_bytes must lie between 1 and {MAX_WINDOW_BYTES}")
     if min_words is not None and not 3 <= min_words <= MAX_WINDOW_BYTES // 2:
         raise ValueError(f"min_words must lie between 3 and {MAX_WINDOW_BYTES // 2}")
+    if passage_words is not None and not 1 <= passage_words <= MAX_WINDOW_BYTES // 4:
+        raise ValueError(f"passage_words must lie between 1 and {MAX_WINDOW_BYTES // 4}")
     texts = DistinctTexts.of(docs, text_col, F.lit(0)).texts
     strings = texts.selectExpr("digest AS key", "binary(text) AS data", "copies")
-    spans = _repeated(strings, min_bytes, _anchor_lengths(min_bytes), max_anchor_bytes)
+    spans = _searched(_repeated, strings, min_bytes, _anchor_lengths(min_bytes), max_anchor_bytes)
     if min_words is not None:
-        spans = _maximal(spans.union(_repeated_words(strings, min_words, max_anchor_bytes)))
+        wordy = _searched(_repeated_words, strings, min_words, max_anchor_bytes)
+        spans = _maximal(spans.union(wordy))
+    spans = spans.withColumn("words", F.lit(0))
+    if passage_words is not None:
+        passages = _searched(_passage_words, strings, passage_words, max_anchor_bytes)
+        spans = spans.unionByName(passages, allowMissingColumns=True)
     spans, count = stage_counted(spans, "repeats")
 
-    key, found, cut = (unused_name(docs, name) for name in ("key", "found", "cut"))
-    listed = F.sort_array(F.collect_list(F.struct("start", "end")))
-    spans = spans.groupBy(F.col("key").alias(key)).agg(listed.alias(found))
+    key, found, words, cut = (unused_name(docs, name) for name in ("key", "found", "words", "cut"))
+    listed = F.expr("sort_array(collect_list(if(start IS NULL, null, struct(start, end))))")
+    spans = spans.groupBy("key").agg(listed, F.sum("words")).toDF(key, found, words)
     text = text_of(text_col)
     rows = docs.withColumn(key, digest_of(text))
     if count <= MAX_BROADCAST_ROWS:
@@ -323,4 +362,6 @@ def remove_repeats(
         "kept_bytes": F.when(untouched, text.cast("binary")).otherwise(F.col(cut)["bytes"]),
         "kept_text": F.when(untouched, text).otherwise(F.col(cut)["text"]),
     }
-    return rows.withColumns(results).drop(key, found, cut)
+    if passage_words is not None:
+        results["n_passage_words"] = F.coalesce(words, F.lit(0))
+    return rows.withColumns(results).drop(key, found, words, cut)

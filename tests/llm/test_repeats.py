@@ -32,6 +32,16 @@ def brute_force(strings, length):
         yield spans, bytes(byte for byte, gone in zip(data, removed) if not gone)
 
 
+def passage_words(strings, length):
+    """Count the words of each string that lie in runs of `length` words that occur twice."""
+    lists = [tuple(data.split()) for data in strings]
+    windows = [[own[at : at + length] for at in range(len(own) - length + 1)] for own in lists]
+    counts = Counter(window for own in windows for window in own)
+    for own in windows:
+        starts = (at for at, window in enumerate(own) if counts[window] > 1)
+        yield len({place for at in starts for place in range(at, at + length)})
+
+
 @settings(max_examples=200, deadline=None)
 @given(strings=STRINGS, depth=st.integers(1, 12))
 def test_merging_transforms_gives_the_common_prefixes_of_all_sorted_suffixes(strings, depth):
@@ -71,6 +81,17 @@ def test_passages_periods_and_odd_rows(spark, max_anchor_bytes):
     assert kept[None] == (b"", "")
 
 
+def test_passages_too_short_to_be_removed_are_counted(spark):
+    texts = ["a b c d e f", "x a b c d e y", "b\tc  d\ne f", "c d e f g", "o " * 6, "q r s t u"]
+    rows = [*enumerate(texts), *ODD_ROWS]
+    found = remove_repeats(documents(spark, rows), passage_words=5)
+    expected = passage_words([(text or "").encode() for _, text in rows], 5)
+    assert_same_rows(
+        found.select("doc_id", "removed_spans", "n_passage_words"),
+        [(doc_id, [], count) for (doc_id, _), count in zip(rows, expected)],
+    )
+
+
 def test_an_empty_corpus_loses_nothing(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
@@ -81,4 +102,5 @@ def test_the_report_agrees_with_brute_force(spark, tiny_dir):
         (doc_id, len(data), len(data) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, data, (spans, kept) in zip(ids, strings, brute_force(strings, 400))
     ]
+    expected = [(*row, count) for row, count in zip(expected, passage_words(strings, 51))]
     assert_same_rows(repeated_passages(spark, tiny_dir), expected)
