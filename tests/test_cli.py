@@ -19,6 +19,20 @@ def test_scoring_a_csv_file_to_csv(spark, awkward_dir, tmp_path, capsys):
     assert sorted(scored.collect()) == [("Rude", "0"), ("Rude", "1")]
 
 
+def test_scoring_a_dump_with_step_times(spark, awkward_dir, tmp_path, capsys, caplog):
+    # The cut-off record is made up for the test.
+    (tmp_path / "_dump").write_text('cleaned_comment\nRude.\n"cut')
+    (tmp_path / "models.json").write_text('{"Manners": "built-in"}')
+    main(
+        ["dump", "--file", f"{tmp_path}/_dump", "--output-dir", f"{tmp_path}/out", "--time-steps"]
+        + ["--schema", "cleaned_comment string", "--models", f"{tmp_path}/models.json"]
+        + ["--word-models", awkward_dir, "--skip-models"]
+    )
+    report = json.loads(capsys.readouterr().out)
+    assert (report["records_scored"], report["records_set_aside"]) == (1, 1)
+    assert "cleaning: 2 spans in" in caplog.text
+
+
 def test_a_run_without_comments_succeeds(spark, awkward_dir, tmp_path, capsys):
     main(["run", "--data-dir", awkward_dir, "--lake", str(tmp_path), "--up-id", "12345"])
     summary = json.loads(capsys.readouterr().out)
