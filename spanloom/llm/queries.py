@@ -13,19 +13,18 @@ from spanloom.llm.collocations import mine_collocations
 from spanloom.llm.corpus import ID, TEXT, read_corpus, text_of, tokenizer_file
 from spanloom.llm.embedding_dedup import dedup_embeddings
 from spanloom.llm.fill_in_middle import fill_in_middle, restore_text
+from spanloom.llm.hamming import with_neighbour_counts
 from spanloom.llm.jaccard import jaccard_components
 from spanloom.llm.licences import scan_licences, train_licence_model
 from spanloom.llm.packing import pack_pieces
 from spanloom.llm.repeats import remove_repeats
 from spanloom.llm.sharding import shard_documents
-from spanloom.llm.simhash import close_fingerprints, with_fingerprints
+from spanloom.llm.simhash import with_fingerprints
 from spanloom.llm.substrings import remove_seen_passages
 from spanloom.llm.token_pieces import cut_into_pieces
 from spanloom.llm.toxicity import ToxicityModel, score_toxicity
 from spanloom.llm.toxicity_training import train_toxicity
-from spanloom.runtime.scratch import stage
 from spanloom.runtime.sizing import spread
-from spanloom.runtime.skew import join_skewed
 
 # Near copies, whose five-word shingles agree to 80%, were measured to differ in up to 12 bits.
 NEAR_COPY_BITS = 12
@@ -98,15 +97,7 @@ def fingerprint_neighbours(
     spark: SparkSession, data_dir: str, radius: int = NEAR_COPY_BITS
 ) -> DataFrame:
     """Count for each document the others whose fingerprints lie within the Hamming radius."""
-    prints = stage(with_fingerprints(_texts(spark, data_dir)).drop(TEXT), "document-prints")
-    classes = prints.groupBy("fingerprint").agg(F.count("*").alias("n"), F.min(ID).alias("first"))
-    pairs = close_fingerprints(prints, radius, key_blocks=2)
-    pairs = pairs.selectExpr("stack(2, a, b, b, a) AS (own, fingerprint)")
-    near = pairs.join(classes, "fingerprint").selectExpr("own AS fingerprint", "n", "first")
-    totals = near.union(classes).groupBy("fingerprint").agg(
-        (F.sum("n") - 1).alias("n_near"), F.min("first").alias("first_near_id")
-    )
-    return join_skewed(prints, totals, "fingerprint").select(ID, *totals.columns)
+    return with_neighbour_counts(with_fingerprints(_texts(spark, data_dir)).drop(TEXT), radius)
 
 
 def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,15 @@
-"""SimHash fingerprints, and the search for close ones in permuted tables (Manku et al., 2007).
+"""SimHash fingerprints (Charikar, 2002); `hamming` finds the close ones.
 
 Everything here is built from Spark's own functions; no Python runs on the executors.
 
 A text's terms are its distinct lower-cased words. Each term's hash votes on every bit, for it if
 the hash has that bit and against it if not, and the fingerprint keeps the bits that win. A term
 weighs as much as it is long, since long words are the rare ones. That needs no corpus statistics,
-so fingerprints from different corpora and days can be compared.
+so fingerprints from different corpora and days can be compared. A run too long to be a word, as in
+scripts without spaces, votes by its overlapping character n-grams, so one edit changes few terms.
 """
 
-from itertools import combinations
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,12 +21,25 @@ from spanloom.runtime.sizing import spread
 from spanloom.runtime.skew import join_skewed
 
 BITS = 96
-TILE_FINGERPRINTS = 256
+WORD_BITS = 48
+WORDS = range(BITS // WORD_BITS)
 
-_MAX_TERM_WEIGHT = 12
-_WORD_BITS = 48
-_WORDS = range(BITS // _WORD_BITS)
-_WORD_DIGITS = _WORD_BITS // 4
+MAX_TERM_WEIGHT = 12
+MAX_WORD_BYTES = 48
+GRAM_CHARS = 4
+
+_WORD_DIGITS = WORD_BITS // 4
+
+
+def hexadecimal(words: Iterable[str]) -> str:
+    """Return SQL that spells a fingerprint, given SQL for the numbers that hold its bits."""
+    return " || ".join(f"lpad(lower(hex({word})), {_WORD_DIGITS}, '0')" for word in words)
+
+
+def words_of(fingerprint: str) -> list[str]:
+    """Undo `hexadecimal`."""
+    parts = (f"substr({fingerprint}, {1 + _WORD_DIGITS * word}, {_WORD_DIGITS})" for word in WORDS)
+    return [f"bigint(conv({part}, 16, 10))" for part in parts]
 
 
 def text_fingerprints(texts: DataFrame, text_col: str = TEXT) -> DataFrame:
@@ -34,37 +48,39 @@ def text_fingerprints(texts: DataFrame, text_col: str = TEXT) -> DataFrame:
     Votes are added up within each task, so one short row per text is shuffled. Copies of a text
     multiply all its tallies alike and so leave the outcome as it is.
     """
+    is_word = f"octet_length(run) <= {MAX_WORD_BYTES}"
+    grams = f"array_distinct(regexp_extract_all(run, '(?s)(?=(.{{{GRAM_CHARS}}})).', 1))"
+    word_weight = f"least(octet_length(term), {MAX_TERM_WEIGHT})"
     votes = (
         texts.select(text_of(text_col).alias("text"))
         .select("text", once(digest_of(F.col("text"))).alias("digest"))
-        .selectExpr("digest", r"explode(array_distinct(split(lower(text), r'[\s\p{Z}]'))) AS term")
+        .selectExpr("digest", r"explode(array_distinct(split(lower(text), r'[\s\p{Z}]'))) AS run")
+        .selectExpr("digest", "run", f"explode(if({is_word}, array(run), {grams})) AS term")
         .selectExpr(
             "digest",
-            f"least(octet_length(term), {_MAX_TERM_WEIGHT}) AS weight",
-            *(f"xxhash64(term, {word}) AS hash{word}" for word in _WORDS),
+            f"if({is_word}, {word_weight}, int(octet_length(term) div {GRAM_CHARS})) AS weight",
+            *(f"xxhash64(term, {word}) AS hash{word}" for word in WORDS),
         )
     )
 
     def outcome(word: int) -> str:
-        as_sign = (f"shiftleft(hash{word}, {bit})" for bit in range(_WORD_BITS))
+        as_sign = (f"shiftleft(hash{word}, {bit})" for bit in range(WORD_BITS))
         in_favour = ", ".join(f"sum(shiftright({value}, 63) & weight)" for value in as_sign)
         return f"array({in_favour}) AS in_favour{word}"
 
-    def hexadecimal(word: int) -> str:
-        append_bit = "(bits, tally) -> 2 * bits + int(2 * tally > total)"
-        value = f"aggregate(in_favour{word}, 0L, {append_bit})"
-        return f"lpad(lower(hex({value})), {_WORD_DIGITS}, '0')"
-
     tallies = votes.groupBy("digest").agg(
-        F.sum("weight").alias("total"), *(F.expr(outcome(word)) for word in _WORDS)
+        F.sum("weight").alias("total"), *(F.expr(outcome(word)) for word in WORDS)
     )
-    return tallies.selectExpr("digest", f"{' || '.join(map(hexadecimal, _WORDS))} AS fingerprint")
+    append_bit = "(bits, tally) -> 2 * bits + int(2 * tally > total)"
+    words = (f"aggregate(in_favour{word}, 0L, {append_bit})" for word in WORDS)
+    return tallies.selectExpr("digest", f"{hexadecimal(words)} AS fingerprint")
 
 
 def with_fingerprints(docs: DataFrame, text_col: str = TEXT) -> DataFrame:
     """Add `fingerprint` to every row, in place of any column of that name.
 
-    Equal texts get equal fingerprints. A null, empty or blank text has no votes and gets all zeros.
+    Equal texts get equal fingerprints, and long ones vote in full. A tied vote gives a 0, so a null,
+    empty or blank text, which has no votes, gets all zeros.
     """
     digest = unused_name(docs, "digest")
     prints = text_fingerprints(spread(docs.select(text_col)), text_col).toDF(digest, "fingerprint")
@@ -72,77 +88,30 @@ def with_fingerprints(docs: DataFrame, text_col: str = TEXT) -> DataFrame:
     return join_skewed(rows, prints, digest).drop(digest)
 
 
-def _words(fingerprint: str) -> list[str]:
-    parts = (f"substr({fingerprint}, {1 + _WORD_DIGITS * word}, {_WORD_DIGITS})" for word in _WORDS)
-    return [f"bigint(conv({part}, 16, 10))" for part in parts]
+def fingerprint_columns(
+    rows: DataFrame, columns: Sequence[str], repeating: Sequence[str] = ()
+) -> DataFrame:
+    """Replace several text `columns`, such as versions of a document, by their fingerprints.
+
+    `repeating` names further columns whose texts all occur in `columns` too; theirs are only looked
+    up. Odd texts fare as in `with_fingerprints`, and all other columns pass through.
+    """
+    names = [unused_name(rows, name) for name in ("digest", "fingerprint")]
+    texts = rows.select(F.explode(F.array(*columns)).alias(TEXT))
+    digests = {name: digest_of(text_of(name)) for name in (*columns, *repeating)}
+    # Written together, so that both read the same shuffle where `rows` come out of one.
+    both = rows.withColumns(digests).unionByName(text_fingerprints(texts).toDF(*names), True)
+    both, (digest, fingerprint) = stage(both, "column-prints"), names
+    prints = both.where(F.isnotnull(digest)).select(names)
+    marked = both.where(F.isnull(digest)).drop(*names)
+    for name in digests:
+        marked = join_skewed(marked.withColumn(digest, F.col(name)), prints.toDF(*names), digest)
+        marked = marked.withColumn(name, F.col(fingerprint)).drop(*names)
+    return marked
 
 
 def likeness(first: str, second: str) -> Column:
     """Return the share of bits in which two fingerprint columns agree: about a half by chance."""
-    differing = " + ".join(f"bit_count({a} ^ {b})" for a, b in zip(_words(first), _words(second)))
+    pairs = zip(words_of(first), words_of(second))
+    differing = " + ".join(f"bit_count({a} ^ {b})" for a, b in pairs)
     return 1 - F.expr(differing) / BITS
-
-
-def _table_masks(radius: int, key_blocks: int) -> list[list[int]]:
-    """Cut the bits into `radius + key_blocks` blocks and list each choice of `key_blocks` of them.
-
-    Fingerprints within the radius agree on all blocks of at least one choice.
-    """
-    n_blocks = radius + key_blocks
-    masks = (
-        sum(1 << bit for bit in range(BITS) if bit * n_blocks // BITS in chosen)
-        for chosen in combinations(range(n_blocks), key_blocks)
-    )
-    return [[(mask >> _WORD_BITS * word) % (1 << _WORD_BITS) for word in _WORDS] for mask in masks]
-
-
-def close_fingerprints(
-    rows: DataFrame, radius: int = 4, key_blocks: int = 3, tile_size: int = TILE_FINGERPRINTS
-) -> DataFrame:
-    """Return `a`, `b` and `distance` for all distinct fingerprints within Hamming `radius`, a < b.
-
-    Each table moves one choice of blocks to the front and groups the fingerprints by it. A group
-    is compared in tiles of bounded size, and a pair is reported only by the first table that holds
-    it. Equal fingerprints are one entry, so copies are never paired; nulls are ignored.
-    """
-    if radius < 0 or not 1 <= key_blocks <= BITS - radius:
-        raise ValueError(f"Expected a radius from 0 and at most {BITS} blocks in all")
-    masks = _table_masks(radius, key_blocks)
-    words = ", ".join(f"{value} AS w{word}" for word, value in enumerate(_words("fingerprint")))
-    prints = stage(rows.select("fingerprint").dropna().distinct(), "fingerprints")
-
-    def masked(value: str, mask: list[int]) -> list[str]:
-        return [f"({value.format(word)}) & {bits}L" for word, bits in enumerate(mask)]
-
-    keys = ", ".join(f"xxhash64({', '.join(masked('entry.w{0}', mask))})" for mask in masks)
-    entries = prints.selectExpr(f"struct(fingerprint, {words}) AS entry").selectExpr(
-        "entry", f"posexplode(array({keys})) AS (table_no, key)"
-    )
-    group = ["table_no", "key"]
-    sizes = entries.groupBy(group).count().where("count > 1")
-    sliced = join_skewed(entries, sizes, group).selectExpr(
-        *group,
-        "entry",
-        f"pmod(xxhash64(entry), count div {tile_size} + 1) AS own",
-        f"explode(sequence(0L, count div {tile_size})) AS other",
-    )
-    tiles = sliced.groupBy(*group, F.least("own", "other"), F.greatest("own", "other")).agg(
-        F.expr("collect_list(entry) FILTER (WHERE own <= other) AS firsts"),
-        F.expr("collect_list(entry) FILTER (WHERE own >= other) AS seconds"),
-        F.expr("bool_and(own = other) AS diagonal"),
-    )
-
-    difference = "x.w{0} ^ y.w{0}"
-    distance = " + ".join(f"bit_count({difference.format(word)})" for word in _WORDS)
-    is_close = f"(NOT diagonal OR x.fingerprint < y.fingerprint) AND {distance} <= {radius}"
-    partners = f"transform(filter(seconds, y -> {is_close}), y -> struct(x, y))"
-    agrees = ", ".join(f"({' | '.join(masked(difference, mask))}) = 0" for mask in masks)
-    return (
-        tiles.selectExpr("table_no", f"inline(flatten(transform(firsts, x -> {partners}))) (x, y)")
-        .where(f"array_position(array({agrees}), true) = table_no + 1")
-        .selectExpr(
-            "least(x.fingerprint, y.fingerprint) AS a",
-            "greatest(x.fingerprint, y.fingerprint) AS b",
-            f"{distance} AS distance",
-        )
-    )

@@ -4,8 +4,9 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from spanloom.llm.hamming import _entry, _Tables, close_fingerprints, with_neighbour_counts
 from spanloom.llm.queries import fingerprint_neighbours
-from spanloom.llm.simhash import BITS, close_fingerprints, likeness, with_fingerprints
+from spanloom.llm.simhash import BITS, fingerprint_columns, likeness, with_fingerprints
 from tests.llm.corpora import ODD_ROWS, documents, edited, plan_of, prose
 from tests.support import assert_same_rows, table
 
@@ -56,7 +57,53 @@ def test_the_tables_find_every_pair_within_the_radius_once(spark, radius, key_bl
     )
 
 
+def crowded_prints():
+    """Fingerprints that share a block and little else, a twin for some, and one dense cluster."""
+    rng = random.Random(0)
+
+    def flipped(value, most):
+        return value ^ sum(1 << bit for bit in rng.sample(range(BITS), rng.randint(0, most)))
+
+    values = [rng.getrandbits(BITS - 24) << 24 for _ in range(300)]
+    values += [flipped(value, 4) for value in values[:100]]
+    values += [flipped((1 << BITS) - 1, 2) for _ in range(80)]
+    return [f"{value:0{BITS // 4}x}" for value in values]
+
+
+def test_neighbour_counts_equal_comparing_all_rows(spark):
+    prints = crowded_prints()
+    rows = [*enumerate(prints), (0, prints[0]), (None, prints[1])]
+    marked = table(spark, [*rows, (-1, None)], "doc_id bigint, fingerprint string")
+    marked = marked.withColumns({name: F.lit("extra") for name in ("n_near", "n", "entry")})
+    counted = with_neighbour_counts(marked, radius=3, key_blocks=1, tile_size=8)
+    assert "Python" not in plan_of(counted)
+    expected = [(-1, None, "extra", "extra", None, None)]
+    for doc_id, own in rows:
+        near = [other_id for other_id, other in rows if apart(own, other) <= 3]
+        first = min(other_id for other_id in near if other_id is not None)
+        expected.append((doc_id, own, "extra", "extra", len(near) - 1, first))
+    assert_same_rows(counted, expected)
+
+
+def test_a_crowded_bucket_is_split_but_a_dense_cluster_is_not(spark):
+    prints = table(spark, [(value,) for value in set(crowded_prints())], "fingerprint string")
+    whole, split = _Tables(3, 1, 8).buckets(prints.selectExpr(_entry()))
+    assert 32 < whole.agg(F.max("count")).first()[0] <= 80
+    assert split.agg(F.max("count")).first()[0] <= 4
+
+
+def test_versions_of_a_text_without_spaces_stay_close(spark):
+    rng = random.Random(0)
+    first, other = ("".join(chr(0x4E00 + rng.randrange(500)) for _ in range(2000)) for _ in "ab")
+    rows = [(1, first, f"{first[:900]}😀{first[901:]}", other), (2, other, other, other)]
+    versions = table(spark, [*rows, (3, None, " ", "")], "digest int, a string, b string, c string")
+    marked = sorted(fingerprint_columns(versions, ["a", "b"], repeating=["c"]).collect())
+    assert apart(marked[0].a, marked[0].b) < BITS / 12 < BITS / 3 < apart(marked[0].a, marked[0].c)
+    assert marked[1:] == [(2, *[marked[0].c] * 3), (3, *["0" * (BITS // 4)] * 3)]
+
+
 def test_an_empty_corpus_has_no_pairs(spark):
+    assert with_neighbour_counts(with_fingerprints(documents(spark, []))).collect() == []
     assert close_fingerprints(with_fingerprints(documents(spark, []))).collect() == []
 
 
