@@ -14,7 +14,7 @@ from spanloom.runtime.skew import join_skewed
 LINKS_PER_TASK = 1_000_000
 
 
-def _trees(links: pa.Table) -> pa.RecordBatch:
+def link_trees(links: pa.Table) -> pa.RecordBatch:
     """Give every node of these links the smallest node that they connect it to."""
     ends = np.concatenate([links["a"].to_numpy(), links["b"].to_numpy()])
     nodes, ends = np.unique(ends, return_inverse=True)
@@ -41,10 +41,10 @@ def link_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> D
         for batch in batches:
             portion.append(batch)
             if sum(map(len, portion)) >= links_per_task:
-                yield _trees(pa.Table.from_batches(portion))
+                yield link_trees(pa.Table.from_batches(portion))
                 portion = []
         if portion:
-            yield _trees(pa.Table.from_batches(portion))
+            yield link_trees(pa.Table.from_batches(portion))
 
     links, count = stage_counted(links.select("a", "b"), "links")
     portions = links.repartition(count // links_per_task + 1)

@@ -1,7 +1,8 @@
 """NN-descent (after Dong et al., 2011): a graph of nearest neighbours that improves itself.
 
 A graph is rows (`node`, `neighbour`, `cosine`). A node's list holds its `neighbours` best entries
-and every link, which is an entry that reaches the threshold. Nodes are (`node`, `vector`).
+and every link, which is an entry that reaches the threshold. Nodes are (`node`, `vector`). A list
+stops growing once its node is crowded; `crowds` counts the links of those nodes exactly.
 """
 
 from collections.abc import Iterator
@@ -13,9 +14,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanloom.llm.batches import group_starts, whole_groups
-from spanloom.runtime.scratch import stage, stage_counted
+from spanloom.runtime.scratch import LoopState
 from spanloom.runtime.skew import join_skewed
 
+BOTH_WAYS = "stack(2, node, neighbour, neighbour, node) AS (node, neighbour)"
+
 _ENTRY = "node bigint, neighbour bigint, cosine double"
 _TREE_DEPTH = 48
 
@@ -24,7 +27,8 @@ _TREE_DEPTH = 48
 class Descent:
     """How hard to search. A list full of links may grow `growth`-fold in a round.
 
-    The audit takes blocks of `audit_vectors` until `audit_linked` of them have a true link.
+    The audit takes blocks of `audit_vectors` until `audit_linked` of them have a true link. A node
+    is crowded if it has `crowd_size` links, or if so many nodes share its smallest link.
     """
 
     neighbours: int = 6
@@ -37,6 +41,7 @@ class Descent:
     seed: int = 0
     audit_linked: int = 50
     max_audit_blocks: int = 64
+    crowd_size: int = 256
 
 
 def unit_vectors(vectors: pa.ListArray) -> np.ndarray:
@@ -100,32 +105,6 @@ def forest_entries(nodes: DataFrame, number: int, threshold: float, plan: Descen
     return placed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(leaves, _ENTRY)
 
 
-def local_join(nodes: DataFrame, graph: DataFrame, threshold: float, plan: Descent) -> DataFrame:
-    """Propose neighbours of neighbours: all that one node lists, or is listed by, meet each other.
-
-    Nodes with the same smallest link have nearly the same neighbourhood, so theirs are pooled and
-    compared once. A large neighbourhood is cut into tiles that different tasks compare.
-    """
-    is_link = f"cosine >= {threshold}D"
-    links = f"count_if({is_link})"
-    lists = graph.groupBy("node").agg(
-        F.expr(f"least(node, min(neighbour) FILTER (WHERE {is_link})) AS pool"),
-        F.expr(f"if(count(*) < {plan.neighbours}, -2D, least(min(cosine), {threshold}D)) AS floor"),
-        F.expr(f"if({links} < {plan.neighbours}, {plan.neighbours}, {plan.growth} * {links}) room"),
-    )
-    lists = stage(lists, "neighbour-lists")
-    meetings = "stack(3, node, node, node, neighbour, neighbour, node) AS (node, member)"
-    members = graph.selectExpr(meetings).join(lists, "node").selectExpr("pool", "member AS node")
-    profiles = lists.drop("pool").join(nodes.select("node", "vector"), "node")
-    return _within_pools(stage(members.distinct(), "neighbourhoods"), profiles, threshold, plan)
-
-
-def all_links(nodes: DataFrame, n_nodes: int, threshold: float, plan: Descent) -> DataFrame:
-    """Propose every link there is, by taking all nodes as one neighbourhood."""
-    profiles = nodes.selectExpr("node", "vector", f"{threshold}D AS floor", f"{n_nodes}L AS room")
-    return _within_pools(nodes.selectExpr("0L AS pool", "node"), profiles, threshold, plan)
-
-
 def _within_pools(
     members: DataFrame, profiles: DataFrame, threshold: float, plan: Descent
 ) -> DataFrame:
@@ -149,16 +128,67 @@ def _within_pools(
     return tiles.mapInArrow(compare, _ENTRY)
 
 
-def improved(
-    graph: DataFrame, proposals: DataFrame, threshold: float, plan: Descent
-) -> tuple[DataFrame, int]:
-    """Take proposals into the lists, and return the new graph and how many links it gained."""
-    entries = graph.selectExpr("*", "false AS new").union(proposals.selectExpr("*", "true"))
-    entries = entries.groupBy("node", "neighbour").agg(
-        F.max("cosine").alias("cosine"), F.bool_and("new").alias("new")
-    )
-    is_link = f"cosine >= {threshold}D"
-    rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("cosine"), "neighbour"))
-    kept = entries.withColumn("rank", rank).where(f"rank <= {plan.neighbours} OR {is_link}")
-    graph, gained = stage_counted(kept.drop("rank"), "neighbour-graph", f"new AND {is_link}")
-    return graph.drop("new"), gained
+class NeighbourGraph:
+    """The lists of all `nodes`, at first empty. Only their latest version is kept on disk."""
+
+    def __init__(self, nodes: DataFrame, threshold: float, plan: Descent):
+        self.nodes, self.threshold, self.plan = nodes, threshold, plan
+        self.entries = nodes.selectExpr("node", "node AS neighbour", "0D AS cosine").limit(0)
+        self._is_link = f"cosine >= {threshold}D"
+        self._lists, self.n_crowded = self._summarised(), 0
+        self._stored = {name: LoopState(name) for name in ("entries", "lists", "neighbourhoods")}
+
+    def _summarised(self) -> DataFrame:
+        """Return each list's `pool`, the `floor` and `room` for proposals, and if it is `crowded`."""
+        plan, links = self.plan, f"count_if({self._is_link})"
+        floor = f"if(count(*) < {plan.neighbours}, -2D, least(min(cosine), {self.threshold}D))"
+        lists = self.entries.groupBy("node").agg(
+            F.expr(f"least(node, min(neighbour) FILTER (WHERE {self._is_link})) AS pool"),
+            F.expr(f"{floor} AS floor"),
+            F.expr(f"{links} AS links"),
+        )
+        crowded = f"greatest(links, count) >= {plan.crowd_size}"
+        room = f"if(links < {plan.neighbours}, {plan.neighbours}, {plan.growth} * links)"
+        return join_skewed(lists, lists.groupBy("pool").count(), "pool").selectExpr(
+            "node", "pool", "floor", f"if({crowded}, 0, {room}) AS room", f"{crowded} AS crowded"
+        )
+
+    def crowded(self) -> DataFrame:
+        return self._lists.where("crowded").select("node")
+
+    def listed_links(self) -> DataFrame:
+        """Return `node` and `neighbour` of the links without a crowded end, in both directions."""
+        links = self.entries.where(self._is_link)
+        for end in ("node", "neighbour") if self.n_crowded else ():
+            links = links.join(self.crowded().toDF(end), end, "left_anti")
+        return links.selectExpr(BOTH_WAYS).distinct()
+
+    def take(self, proposals: DataFrame) -> int:
+        """Take proposals into the lists, and return how many links those gained."""
+        entries = self.entries.selectExpr("*", "false new").union(proposals.selectExpr("*", "true"))
+        entries = entries.groupBy("node", "neighbour").agg(
+            F.max("cosine").alias("cosine"), F.bool_and("new").alias("new")
+        )
+        best_first = Window.partitionBy("node").orderBy(F.desc("cosine"), "neighbour")
+        ranked = entries.withColumn("rank", F.row_number().over(best_first))
+        kept = ranked.where(f"rank <= {self.plan.neighbours} OR {self._is_link}").drop("rank")
+        entries, gained = self._stored["entries"].advance(kept, f"new AND {self._is_link}")
+        self.entries = entries.drop("new")
+        self._lists, self.n_crowded = self._stored["lists"].advance(self._summarised(), "crowded")
+        return gained
+
+    def local_join(self) -> DataFrame:
+        """Propose neighbours of neighbours: all that a node lists, or is listed by, meet each other.
+
+        Nodes with the same smallest link have nearly the same neighbourhood, so theirs are pooled
+        and compared once. A large neighbourhood is cut into tiles that different tasks compare.
+        """
+        entries, lists = self.entries, self._lists
+        if self.n_crowded:
+            entries = entries.join(self.crowded(), "node", "left_anti")
+        meetings = "stack(3, node, node, node, neighbour, neighbour, node) AS (node, member)"
+        members = entries.selectExpr(meetings).join(lists, "node")
+        members = members.selectExpr("pool", "explode(array(member, pool)) AS node").distinct()
+        members, _ = self._stored["neighbourhoods"].advance(members)
+        profiles = lists.drop("pool", "crowded").join(self.nodes.select("node", "vector"), "node")
+        return _within_pools(members, profiles, self.threshold, self.plan)

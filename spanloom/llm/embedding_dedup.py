@@ -2,10 +2,11 @@
 
 Random projection trees give every vector first neighbours. Rounds of `local_join` then refine the
 graph until one finds no further link; a list that is saturated with links is enlarged each round,
-so no list caps the answer. An audit compares blocks of sampled vectors with all others until enough
-of them have a true link. While it finds too many links missing, new trees are planted and the
-descent goes on; where links are too rare to audit, it goes on until a forest adds none. If the
-forests run out first, all vectors are compared tile by tile, so no result misses its target.
+and in clusters too dense for lists the links are counted exactly (see `crowds`), so no list caps the
+answer. An audit compares blocks of sampled vectors with all others until enough of them have a true
+link. While it finds too many links missing, new trees are planted and the descent goes on; where
+links are too rare to audit, it goes on until a forest adds none. If the forests run out first, all
+vectors are compared tile by tile, so no result misses its target.
 """
 
 import warnings
@@ -19,23 +20,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
 from spanloom.llm.components import link_components
-from spanloom.llm.descent import (
-    Descent,
-    all_links,
-    forest_entries,
-    improved,
-    local_join,
-    unit_vectors,
-)
+from spanloom.llm.crowds import tally_all_links, tally_crowds
+from spanloom.llm.descent import Descent, NeighbourGraph, forest_entries, unit_vectors
 from spanloom.runtime.scratch import stage, stage_counted
 from spanloom.runtime.skew import join_skewed
 
 
-def _links(graph: DataFrame, threshold: float) -> DataFrame:
-    """Return the threshold edges in both directions."""
-    both_ways = "stack(2, node, neighbour, neighbour, node) AS (node, neighbour)"
-    links = graph.where(F.col("cosine") >= threshold)
-    return stage(links.selectExpr(both_ways).distinct(), "links")
+def _links(graph: NeighbourGraph) -> DataFrame:
+    """Return the threshold edges as tallies, for both their ends."""
+    weights = graph.nodes.selectExpr("node AS neighbour", "copies AS others")
+    links = graph.listed_links().join(weights, "neighbour")
+    links = links.selectExpr("node", "neighbour", "1L AS links", "others")
+    return stage(links.union(tally_crowds(graph)) if graph.n_crowded else links, "links")
 
 
 def _found_shares(
@@ -59,7 +55,8 @@ def _found_shares(
         yield pa.record_batch({"node": ids[counts > 0], "links": counts[counts > 0]})
 
     truth = nodes.select("node", "vector").mapInArrow(count, "node bigint, links bigint")
-    found = links.join(F.broadcast(sample), "node", "left_semi").groupBy("node").count()
+    found = links.join(F.broadcast(sample), "node", "left_semi")
+    found = found.groupBy("node").agg(F.sum("links").alias("count"))
     audit = truth.groupBy("node").agg(F.sum("links").alias("links")).join(found, "node", "left")
     return [row[0] for row in audit.selectExpr("least(nvl(count, 0) / links, 1)").collect()]
 
@@ -81,16 +78,12 @@ def _audited_recall(
 def _find_links(
     nodes: DataFrame, n_nodes: int, threshold: float, plan: Descent
 ) -> tuple[DataFrame, float | None]:
-    graph = nodes.selectExpr("node", "node AS neighbour", "0D AS cosine").limit(0)
+    graph = NeighbourGraph(nodes, threshold, plan)
     for number in range(plan.max_forests):
-        entries = forest_entries(nodes, number, threshold, plan)
-        graph, added = improved(graph, entries, threshold, plan)
-        gained = True
-        while gained:
-            proposals = local_join(nodes, graph, threshold, plan)
-            graph, gained = improved(graph, proposals, threshold, plan)
+        added = graph.take(forest_entries(nodes, number, threshold, plan))
+        while gained := graph.take(graph.local_join()):
             added += gained
-        links = _links(graph, threshold)
+        links = _links(graph)
         recall, conclusive = _audited_recall(nodes, n_nodes, links, number, threshold, plan)
         settled = conclusive or (number > 0 and not added)
         if settled and (recall is None or recall >= plan.target_recall):
@@ -98,7 +91,7 @@ def _find_links(
     figure = "unmeasured" if recall is None else f"{recall:.3f}"
     outcome = f"Audited recall is {figure} after {number + 1} forests, so all vectors are compared"
     warnings.warn(outcome, stacklevel=3)
-    return _links(all_links(nodes, n_nodes, threshold, plan), threshold), 1.0
+    return stage(tally_all_links(nodes, threshold, plan.tile_vectors), "links"), 1.0
 
 
 def dedup_embeddings(
@@ -133,9 +126,8 @@ def dedup_embeddings(
     nodes, n_nodes = stage_counted(nodes, "vectors")
 
     links, recall = _find_links(nodes, n_nodes, threshold, plan)
-    weights = links.join(nodes.selectExpr("node AS neighbour", "copies"), "neighbour")
-    degrees = weights.groupBy("node").agg(F.sum("copies").alias("others"))
-    roots = link_components(links.where("node < neighbour").toDF("a", "b"))
+    degrees = links.groupBy("node").agg(F.sum("others").alias("others"))
+    roots = link_components(links.where("node > neighbour").selectExpr("node a", "neighbour b"))
     nodes = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     components = nodes.groupBy("root").agg(F.min("first").alias("component_id"))
     nodes = join_skewed(nodes.join(degrees, "node", "left"), components, "root")
