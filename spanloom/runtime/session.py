@@ -1,7 +1,8 @@
 """Creating a session and changing its settings for the length of one step."""
 
+import threading
 from collections.abc import Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +16,10 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# For each overridden setting of a session: its own value, then those of the blocks still open.
+_values_in_force: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+_changing_settings = threading.Lock()
+
 
 def get_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -31,19 +36,37 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings inside a `with` block and put the earlier values back after it."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
+def _one_overridden(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    block = object()
+    with _changing_settings:
+        own = spark.conf.get(name, None)
         spark.conf.set(name, value)
+        values = _values_in_force.setdefault((spark, name), {None: own})
+        values[block] = value
     try:
         yield
     finally:
-        for name, value in earlier.items():
-            if value is None:
+        with _changing_settings:
+            del values[block]
+            if len(values) == 1:
+                del _values_in_force[spark, name]
+            if (latest := next(reversed(values.values()))) is None:
                 spark.conf.unset(name)
             else:
-                spark.conf.set(name, value)
+                spark.conf.set(name, latest)
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings inside a `with` block and put the earlier values back after it.
+
+    Blocks in different threads may overlap. The latest one still open decides for all of them, and
+    the session's own value returns when the last has ended, in whatever order they do.
+    """
+    with ExitStack() as stack:
+        for name, value in settings.items():
+            stack.enter_context(_one_overridden(spark, name, value))
+        yield
 
 
 def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:

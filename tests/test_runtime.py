@@ -1,3 +1,4 @@
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,6 +11,7 @@ from spanloom.runtime.scratch import (
     stage_counted,
     transient_scratch,
 )
+from spanloom.runtime.session import overridden
 from spanloom.runtime.sizing import broadcast_if_small, collect_bounded
 
 
@@ -50,3 +52,13 @@ def test_sizes_are_checked_before_collecting_or_broadcasting(spark):
     assert broadcast_if_small(numbers, 10) is not numbers
     with pytest.raises(ValueError, match="at most 9 numbers"):
         collect_bounded(numbers, 9, "numbers")
+
+
+def test_overlapping_overrides_leave_no_setting_behind(spark):
+    name = "spanloom.test.overlapping"
+    with ExitStack() as first, ExitStack() as second:
+        first.enter_context(overridden(spark, {name: "first"}))
+        second.enter_context(overridden(spark, {name: "second"}))
+        first.close()
+        assert spark.conf.get(name, None) == "second"
+    assert spark.conf.get(name, None) is None
