@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spanloom.runtime import filesystem
+from spanloom.runtime.bloom import BloomFilter
 from spanloom.runtime.scratch import stage_counted, transient_scratch
 from spanloom.sources.files import empty_table, write_file
 
@@ -139,23 +140,26 @@ class LayeredTable(NumberedFolders):
         return self._fold(self.unfolded(self.next_number()))
 
     def around(self, keys: DataFrame, before: int) -> DataFrame:
-        """Return the unfolded rows before batch `before` in a few ranges that cover all of `keys`.
+        """Return the unfolded rows before batch `before` that have one of `keys`, and few others.
 
-        The keys must be whole numbers. The ranges reach the scan, which skips the parts of the
-        sorted layers that lie outside.
+        The keys must be whole numbers. A few ranges that cover them reach the scan, which skips the
+        parts of the sorted layers that lie outside. Where the keys are too scattered for that, a
+        Bloom filter drops the rows between them as they are read.
         """
-        low, high = keys.agg(F.min(self._key), F.max(self._key)).first()
+        key = self._key
+        low, high, count = keys.agg(F.min(key), F.max(key), F.count_distinct(key)).first()
         if low is None:
             return self.read_folders([])
         cells = keys.groupBy(F.expr(f"{self._key} div {(high - low) // _LOOKUP_CELLS + 1}"))
         _, lows, highs = zip(*sorted(cells.agg(F.min(self._key), F.max(self._key)).collect()))
         widest_gaps = sorted(range(1, len(lows)), key=lambda cell: highs[cell - 1] - lows[cell])
         cuts = [0, *sorted(widest_gaps[: _LOOKUP_RANGES - 1]), len(lows)]
-        ranges = (
-            f"{self._key} >= {lows[first]}L AND {self._key} <= {highs[stop - 1]}L"
-            for first, stop in zip(cuts, cuts[1:])
-        )
-        return self.unfolded(before).where(" OR ".join(ranges))
+        ranges = [(lows[first], highs[stop - 1]) for first, stop in zip(cuts, cuts[1:])]
+        in_range = " OR ".join(f"{key} >= {first}L AND {key} <= {last}L" for first, last in ranges)
+        rows = self.unfolded(before).where(in_range)
+        if sum(last - first + 1 for first, last in ranges) <= 2 * count:
+            return rows
+        return BloomFilter.of(keys.select(key), count).passing(rows, key)
 
     def batches_taken(self, before: int) -> int:
         """Return the number that follows the latest batch before `before`, or else 0."""

@@ -55,7 +55,7 @@ class OverlapResolution(StreamJob):
     A batch is settled together with the stored spans of the comments and themes it touches, and
     writes only new spans and changed verdicts. A verdict can only fall, so the current one of a
     span is the least that was written for it. Spans are stored in the order of their comments, and
-    a batch reads only the ranges in which its own comments lie.
+    a batch reads only the ranges in which its own comments lie, and shuffles hardly any others.
     """
 
     @property

@@ -107,6 +107,13 @@ def test_a_small_batch_touches_little_of_a_large_table(spark, tmp_path):
     assert_same_rows(layered.around(keys(7, 9_000, 10_002), before=2), [(7,), (9_000,)])
 
 
+def test_scattered_keys_bring_few_other_rows_along(spark, tmp_path):
+    layered = stores.LayeredTable(spark, str(tmp_path), "id bigint", "id", lambda r: r.distinct())
+    layered.upsert(spark.range(100_000), 0)
+    found = {row.id for row in layered.around(spark.range(0, 100_000, 100), before=1).collect()}
+    assert found >= set(range(0, 100_000, 100)) and len(found) < 2_000
+
+
 def test_runs_with_different_columns_are_consolidated(spark, tmp_path):
     early, late = at("2024-01-01"), at("2024-02-01")
     common = "span_id bigint, comment_unique_key bigint, logged_at timestamp_ntz"
