@@ -37,6 +37,11 @@ def small_dir():
     return _tables("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def medium_dir():
+    return _tables("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
