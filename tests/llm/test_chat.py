@@ -1,11 +1,13 @@
 """All conversations here are made up for the tests."""
 
+import hashlib
 import random
 
 from pyspark.sql import functions as F
 
 from spanloom.llm.chat import TURN_END, TURN_START, format_conversations, read_turns, unescape
-from tests.support import rows_of, table
+from spanloom.llm.chat_audit import digest_conversations
+from tests.support import assert_same_rows, rows_of, table
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 FRAGMENTS = ["<", "|", "\\", "<|", "<\\|", "\n", "%0A", "😀", "ok", TURN_START, TURN_END]
@@ -50,5 +52,24 @@ def test_hostile_and_odd_turns_are_read_back_unchanged(spark):
         assert masked == [said for _, role, said in own if role == "assistant"]
 
 
+def test_digests_of_the_output_are_those_of_the_turns(spark):
+    def sha256(texts):
+        return hashlib.sha256("".join(texts).encode()).hexdigest()
+
+    said = [None, "long <|" * 100_000, *FRAGMENTS]
+    turns = [(n, "assistant" if n % 3 else "user", text) for n, text in enumerate(said)]
+    conversations = {1: turns, 2: turns[:1], None: [turns[4]] * 2}
+    expected = []
+    for conv_id, own in conversations.items():
+        learnt = "".join(text for _, role, text in own if role == "assistant")
+        whole = sha256(f"{role}\n{text or ''}\n" for _, role, text in own)
+        expected.append((conv_id, len(own), whole, len(learnt), sha256(learnt)))
+    rows = [(conv_id, *turn) for conv_id, own in conversations.items() for turn in own[::-1]]
+    formatted = format_conversations(table(spark, rows, TURNS), turns_per_part=4)
+    digests = digest_conversations(formatted.withColumn("n_turns", F.lit("extra")))
+    assert_same_rows(digests.drop("formatted_chars"), expected)
+
+
 def test_no_turns_give_no_rows(spark):
+    assert digest_conversations(format_conversations(table(spark, [], TURNS))).collect() == []
     assert format_conversations(table(spark, [], TURNS)).collect() == []

@@ -16,10 +16,10 @@ QUOTING = [(23, f"{prose(90, 23)}<{PASSAGE}>"), (24, f"({PASSAGE}){prose(90, 24)
 
 @pytest.fixture
 def corpus_dir(spark, tmp_path):
-    def write(rows):
+    def write(rows, labels=()):
         docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("bigint"))
         docs.write.parquet(f"{tmp_path}/documents.parquet")
-        table(spark, [], "doc_id bigint, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+        table(spark, labels, "doc_id bigint, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
         return str(tmp_path)
 
     return write
@@ -68,5 +68,17 @@ def test_passages_of_over_fifty_words_are_cut_however_short_the_words(spark):
     assert_same_rows(cut.select("doc_id", "text"), rest)
 
 
+def test_labels_take_effect_and_very_long_texts_are_judged_to_their_end(spark, corpus_dir):
+    rows = [(number, prose(30, number) + " blorg" * (number % 5 == 0)) for number in range(150)]
+    labels = [(number, int(number % 5 == 0)) for number in range(100)]
+    long = prose(60_000, "long")
+    rows += [(200, f"{long} blorg"), (201, long), (202, edited(long, 5, 0))]
+    plan = corpus_pipeline.run(spark, corpus_dir(rows, labels))
+    kept = documents(spark, [row for row in rows if row[0] % 5 and row[0] != 202])
+    pieces = ("doc_id", "start", "ids_crc32")
+    expected = corpus_pipeline.pack_sequences(spark, kept, "").select(*pieces)
+    assert_same_rows(plan.select(*pieces), expected.collect())
+
+
 def test_an_empty_corpus_gives_an_empty_plan(spark, corpus_dir):
     assert corpus_pipeline.run(spark, corpus_dir([])).collect() == []

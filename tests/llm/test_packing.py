@@ -1,5 +1,6 @@
 import math
 import sys
+import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 from spanloom.llm.corpus import tokenizer_file
 from spanloom.llm.islands import Island, fewest_bins
 from spanloom.llm.packing import Evolution, assemble_sequences, pack_pieces
-from spanloom.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, pack_documents
+from spanloom.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, pack_documents, packing_plan
 from spanloom.llm.token_pieces import DocumentEncoder, cut_into_pieces
 from tests.llm.corpora import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows, table
@@ -107,6 +108,43 @@ def test_a_child_holds_every_item_once_and_respects_the_bounds(sizes, seed):
         assert len(loads) >= fewest_bins(np.array(sizes), 20) >= sum(sizes) / 20
 
 
+def least_bins(sizes, capacity):
+    """Try every order of filling bins: keep, for each subset, its fewest bins and last load."""
+    best = [(1, 0)]
+    for subset in range(1, 1 << len(sizes)):
+        ends = []
+        for at, size in enumerate(sizes):
+            if subset >> at & 1:
+                bins, load = best[subset ^ 1 << at]
+                ends.append((bins, load + size) if load + size <= capacity else (bins + 1, size))
+        best.append(min(ends))
+    return best[-1][0]
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_small_inputs_get_the_fewest_sequences_there_are(spark, seed):
+    sizes = triplets(4, seed).tolist()[seed:]
+    packed = pack_pieces(table(spark, [(size,) for size in sizes], "length bigint"), 1000)
+    assert len(sequence_lengths(packed.collect(), 1000)) == least_bins(sizes, 1000)
+
+
+@settings(max_examples=100, deadline=None)
+@given(sizes=st.lists(st.integers(1, 20), min_size=1, max_size=9))
+def test_the_bound_at_which_the_search_stops_is_never_too_high(sizes):
+    assert fewest_bins(np.array(sizes), 20) <= least_bins(sizes, 20)
+
+
+def test_the_plan_has_the_checksum_of_every_piece(spark):
+    rows, expected = [*ODD_ROWS, (1, prose(20_000, 1))], []
+    library = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER))
+    for doc_id, text in rows:
+        ids = np.array([*library.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
+        pieces = ((at, ids[at : at + 2048]) for at in range(0, len(ids), 2048))
+        expected += [(doc_id, at, len(piece), zlib.crc32(piece)) for at, piece in pieces]
+    plan = packing_plan(documents(spark, rows))
+    assert_same_rows(plan.select("doc_id", "start", "length", "ids_crc32"), expected)
+
+
 def test_no_documents_make_no_sequences(spark):
     pieces = cut_into_pieces(documents(spark, []), tokenizer_file(WORD_TOKENIZER))
     assert assemble_sequences(pack_pieces(pieces)).collect() == []

@@ -40,6 +40,15 @@ def test_a_group_too_large_for_a_shard_is_split(spark):
     assert max(hot.values()) * (len(texts[0]) + 1) > 0.9 * max(loads)
 
 
+def test_a_text_larger_than_a_shard_is_placed_whole(spark):
+    texts = [prose(50_000, "long"), *(prose(20, number) for number in range(200))]
+    manifest = shard_documents(documents(spark, enumerate(texts)), 4).collect()
+    assert_same_rows([row[:2] for row in manifest], [(n, len(t) + 1) for n, t in enumerate(texts)])
+    for shard in {row.shard for row in manifest}:
+        slots = sorted(row.slot for row in manifest if row.shard == shard)
+        assert 0 <= shard < 4 and slots == list(range(len(slots)))
+
+
 def test_full_shards_trade_documents_to_cut_fewer_links(spark):
     rng = random.Random(0)
     links = [(n, n // 10 * 10 + rng.randrange(10)) for n in range(400) for _ in range(4)]

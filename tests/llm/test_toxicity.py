@@ -1,15 +1,18 @@
 """All insults and labels here are made up for the tests."""
 
+import math
 import random
+from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from spanloom.llm.corpus import read_corpus
 from spanloom.llm.lexicon import FuzzyMatcher, Words, folding_table
-from spanloom.llm.queries import toxicity_scores
-from spanloom.llm.toxicity import ToxicityModel, score_toxicity
+from spanloom.llm.queries import is_held_out, toxicity_scores
+from spanloom.llm.toxicity import CONTEXTS, ToxicityModel, score_toxicity
 from spanloom.llm.toxicity_training import _candidate_terms, train_toxicity
 from tests.llm.corpora import ODD_ROWS, documents, prose
 from tests.support import table
@@ -72,6 +75,35 @@ def test_context_separates_quotation_from_abuse(spark):
     assert hits[None] == hits[""] == []
 
 
+def test_contexts_and_scores_equal_a_word_by_word_reading(spark):
+    terms, rng = {"idiot": 1, "jerk": 0, "worthless": 2}, random.Random(0)
+    weights = np.array([[3.0, 2.0, 1.0], [1.5, 1.0, 0.5], [2.5, 0.7, 0.3]])
+    model = ToxicityModel(tuple(terms), weights, np.full((3, 3), 0.01), bias=-2.0)
+    choices = [*terms, "idiat", "wurthles", "you", "said", *["filler"] * 12]
+    texts = [
+        [(rng.choice(choices), rng.random() < 0.2) for _ in range(rng.randrange(30))]
+        for _ in range(200)
+    ]
+
+    def reading(words):
+        contexts, counts = [], Counter()
+        for at, (word, quoted) in enumerate(words):
+            window = [near for near, _ in words[max(at - 4, 0) : at + 5]]
+            cues = {"quoted": quoted, "addressed": "you" in window, "mentioned": "said" in window}
+            for number, (term, tolerance) in enumerate(terms.items()):
+                if (edits := distance(word, term)) <= tolerance:
+                    contexts.append(next((name for name in cues if cues[name]), "plain"))
+                    counts[number, edits] += CONTEXTS[contexts[-1]]
+        chance = math.sqrt(0.01 * len(words))
+        evidence = sum(weights[cell] * max(math.sqrt(n) - chance, 0) for cell, n in counts.items())
+        return contexts, 1 / (1 + math.exp(2 - evidence))
+
+    spelled = (" ".join(f'"{word}"' if quoted else word for word, quoted in own) for own in texts)
+    scored = score_toxicity(documents(spark, enumerate(spelled)), model).orderBy("doc_id").collect()
+    for row, (contexts, score) in zip(scored, map(reading, texts), strict=True):
+        assert [hit.context for hit in row.hits] == contexts and math.isclose(row.score, score)
+
+
 def test_labels_teach_new_stems_and_clear_harmless_neighbours(spark):
     def text(number):
         ending = "".join(random.Random(number).choices("aeiou", k=3))
@@ -98,6 +130,15 @@ def test_held_out_accuracy(spark, small_dir):
     assert sum(row.predicted == row.toxic for row in judged) >= 0.95 * len(judged)
 
 
+def test_held_out_recall_and_precision_without_seed_terms(spark, medium_dir):
+    # It takes some hundreds of toxic examples to learn the rarer insults.
+    docs, labels = read_corpus(spark, medium_dir), read_corpus(spark, medium_dir, "labels")
+    model = train_toxicity(docs, labels.where(~is_held_out()), seed_terms=())
+    judged = score_toxicity(docs.join(labels.where(is_held_out()), "doc_id"), model)
+    outcomes = Counter(map(tuple, judged.selectExpr("toxic", "int(score >= 0.5)").collect()))
+    assert outcomes[1, 1] >= 0.9 * (outcomes[1, 1] + max(outcomes[1, 0], outcomes[0, 1])) > 0
+
+
 def test_any_number_of_terms_of_any_length_can_be_candidates(spark):
     # The abusive words are made up for the test.
     terms = {*prose(1_200, "terms").split(), "very" * 30}
