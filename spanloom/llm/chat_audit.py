@@ -38,10 +38,10 @@ def digest_conversations(formatted: DataFrame) -> DataFrame:
     """Read the output of `format_conversations` back, and return one row per conversation.
 
     `turns_sha256` covers role, line break, text and line break of each of the `n_turns`.
-    `loss_chars` and `loss_sha256` cover the unescaped text under the loss mask. Repeated turns count
-    each time, null texts as empty, and all turns without an id as one conversation. A digest cannot
-    be split, so one task streams through a conversation, holding one part at a time. Other columns
-    are ignored, and an empty table gives an empty one.
+    `loss_chars` and `loss_sha256` cover the unescaped text under the loss mask. Repeated turns
+    count each time, null texts as empty, and all turns without an id as one conversation. A digest
+    cannot be split, so one task streams through a conversation, holding one part at a time. Other
+    columns are ignored, and an empty table gives an empty one.
     """
     schema = to_arrow_schema(StructType.fromDDL(_CHAT_DIGESTS))
 

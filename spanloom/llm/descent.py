@@ -139,7 +139,7 @@ class NeighbourGraph:
         self._stored = {name: LoopState(name) for name in ("entries", "lists", "neighbourhoods")}
 
     def _summarised(self) -> DataFrame:
-        """Return each list's `pool`, the `floor` and `room` for proposals, and if it is `crowded`."""
+        """Return each list's `pool`, its `floor` and `room` for proposals, and `crowded`."""
         plan, links = self.plan, f"count_if({self._is_link})"
         floor = f"if(count(*) < {plan.neighbours}, -2D, least(min(cosine), {self.threshold}D))"
         lists = self.entries.groupBy("node").agg(
@@ -178,7 +178,7 @@ class NeighbourGraph:
         return gained
 
     def local_join(self) -> DataFrame:
-        """Propose neighbours of neighbours: all that a node lists, or is listed by, meet each other.
+        """Propose neighbours of neighbours: all that a node lists, or is listed by, are compared.
 
         Nodes with the same smallest link have nearly the same neighbourhood, so theirs are pooled
         and compared once. A large neighbourhood is cut into tiles that different tasks compare.

@@ -2,7 +2,7 @@
 
 Random projection trees give every vector first neighbours. Rounds of `local_join` then refine the
 graph until one finds no further link; a list that is saturated with links is enlarged each round,
-and in clusters too dense for lists the links are counted exactly (see `crowds`), so no list caps the
+and clusters too dense for lists have their links counted (see `crowds`), so no list caps the
 answer. An audit compares blocks of sampled vectors with all others until enough of them have a true
 link. While it finds too many links missing, new trees are planted and the descent goes on; where
 links are too rare to audit, it goes on until a forest adds none. If the forests run out first, all

@@ -112,7 +112,11 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Return each `sequence_id` with its `token_ids`, and `piece_offsets` for attention masks."""
+    """Return each `sequence_id` with its `token_ids`, and `piece_offsets` for attention masks.
+
+    Pieces with a null `sequence_id` were not placed and are left out. Pieces of repeated documents
+    each have their own place. Other columns are dropped, and no pieces give no sequences.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "token_ids")))
     placed = packed.where("sequence_id IS NOT NULL")
     sequences = placed.groupBy("sequence_id").agg(in_order.alias("pieces"))

@@ -79,8 +79,8 @@ def text_fingerprints(texts: DataFrame, text_col: str = TEXT) -> DataFrame:
 def with_fingerprints(docs: DataFrame, text_col: str = TEXT) -> DataFrame:
     """Add `fingerprint` to every row, in place of any column of that name.
 
-    Equal texts get equal fingerprints, and long ones vote in full. A tied vote gives a 0, so a null,
-    empty or blank text, which has no votes, gets all zeros.
+    Equal texts get equal fingerprints, and long ones vote in full. A tied vote gives a 0, so a
+    null, empty or blank text, which has no votes, gets all zeros.
     """
     digest = unused_name(docs, "digest")
     prints = text_fingerprints(spread(docs.select(text_col)), text_col).toDF(digest, "fingerprint")
