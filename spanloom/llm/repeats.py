@@ -10,7 +10,8 @@ the merged order that share `min_bytes` are the repeats.
 Equal texts and equal segments go through this once, with their number of copies. Where every
 segment of an anchor has copies, all its windows are known to repeat and a merge could add nothing.
 If an anchor gathers too much for one group, its segments are cut again with longer anchors. The
-last anchor is the window itself, where equal anchors mean equal segments, so no group is large.
+last anchor is the window itself, where equal anchors mean equal segments and nothing is left to
+merge.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -45,6 +46,7 @@ from spanloom.runtime.skew import join_skewed
 MAX_ANCHOR_BYTES = 1 << 17
 MAX_WINDOW_BYTES = 1 << 14
 
+_USES = "sum(copies + int(periodic)) AS uses"
 _SEGMENTS_PER_RECUT = 7
 _SCAN_BYTES = 1 << 15
 _MERGE_BYTES = 3 << 19
@@ -168,26 +170,45 @@ def _merge_by_anchor(segments: DataFrame, window: int) -> DataFrame:
     return ordered.mapInArrow(search, "key binary, start bigint, end bigint")
 
 
+def _sharing(segments: DataFrame, column: str) -> DataFrame:
+    """Keep the segments whose anchor or digest, as `column` says, occurs more than once."""
+    uses = segments.groupBy(column).agg(F.expr(_USES))
+    return join_skewed(segments, uses.where("uses > 1"), column, "left_semi")
+
+
 def _repeated(
-    strings: DataFrame, window: int, anchors: Sequence[int], max_anchor_bytes: int
+    strings: DataFrame,
+    window: int,
+    anchors: Sequence[int],
+    max_anchor_bytes: int,
+    all_hot: bool = False,
 ) -> DataFrame:
-    """Return the maximal repeated ranges (`key`, `start`, `end`) of (`key`, `data`, `copies`)."""
+    """Return the maximal repeated ranges (`key`, `start`, `end`) of (`key`, `data`, `copies`).
+
+    Strings that are `all_hot` share most of their anchors, so they are not thinned out beforehand.
+    """
     segments = stage(_segments(strings, window, anchors[0]), "segments")
-    uses = segments.groupBy("anchor").agg(F.expr("sum(copies + int(periodic)) AS uses"))
-    shared = join_skewed(segments, uses.where("uses > 1"), "anchor", "left_semi")
-    shared = stage(shared.drop("periodic"), "shared-segments")
+    if anchors[0] == window:
+        copied = _sharing(segments, "digest").selectExpr("key", "bigint(start) AS start")
+        return _maximal(copied.withColumn("end", F.col("start") + window))
+    shared = segments if all_hot else stage(_sharing(segments, "anchor"), "shared-segments")
 
     kinds = shared.groupBy("anchor", "digest", "length").agg(
-        F.sum("copies").alias("copies"), F.min(F.struct("key", "start")).alias("source")
+        F.sum("copies").alias("copies"),
+        F.bool_or("periodic").alias("periodic"),
+        F.min(F.struct("key", "start")).alias("source"),
     )
     loads = kinds.groupBy("anchor").agg(
-        (F.sum("length") > max_anchor_bytes).alias("hot"), (F.min("copies") > 1).alias("known")
+        (F.sum("length") > max_anchor_bytes).alias("hot"),
+        (F.min("copies") > 1).alias("known"),
+        F.expr(_USES),
     )
-    kinds = stage(join_skewed(kinds, loads, "anchor"), "distinct-segments")
+    kinds = join_skewed(kinds, loads.where("uses > 1").drop("uses"), "anchor")
+    kinds = stage(kinds.drop("periodic"), "distinct-segments")
     fetched, any_hot = _with_bytes(kinds.where("NOT known"), strings)
-    if any_hot and len(anchors) > 1:
+    if any_hot:
         fetched = stage(fetched, "segment-bytes")
-        recut = _repeated(fetched.where("hot"), window, anchors[1:], max_anchor_bytes)
+        recut = _repeated(fetched.where("hot"), window, anchors[1:], max_anchor_bytes, all_hot=True)
         inside = _merge_by_anchor(fetched.where("NOT hot"), window).union(recut)
     else:
         inside = _merge_by_anchor(fetched, window)
