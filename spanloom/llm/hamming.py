@@ -17,6 +17,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spanloom.functions.evaluation import once
 from spanloom.llm.corpus import ID
 from spanloom.llm.simhash import BITS, WORD_BITS, WORDS, hexadecimal, words_of
 from spanloom.runtime.bloom import BloomFilter
@@ -28,6 +29,8 @@ TILE_FINGERPRINTS = 256
 
 # Coprime to the number of bits and near its golden section, so it scatters neighbours evenly.
 _STRIDE = 37
+_DIFFERENCE = "x.w{0} ^ y.w{0}"
+_DISTANCE = " + ".join(f"bit_count({_DIFFERENCE.format(word)})" for word in WORDS)
 
 _Masks = list[list[int]]
 
@@ -84,7 +87,7 @@ class _Tables:
             placed, sizes = parts, part_sizes.join(split, "parent", "left_semi").drop("parent")
 
     def matches(self, entries: DataFrame) -> DataFrame:
-        """Stream each close pair of entries `x`, `y` once, with its `distance`, out of its tile."""
+        """Give each entry `x` of each tile the entries `near` it that count in that tile."""
         levels = self.buckets(stage(entries, "fingerprints"))
         sliced = reduce(DataFrame.unionByName, levels).selectExpr(
             *("bucket", "path", "entry"),
@@ -97,21 +100,17 @@ class _Tables:
             F.expr("collect_list(entry) FILTER (WHERE own > other) AS seconds"),
             F.expr("bool_and(own = other) AS diagonal"),
         )
-        difference = "x.w{0} ^ y.w{0}"
-        distance = " + ".join(f"bit_count({difference.format(word)})" for word in WORDS)
 
         def first_table(level: int) -> str:
-            differing = (" | ".join(_masked(difference, mask)) for mask in self.masks(level))
+            differing = (" | ".join(_masked(_DIFFERENCE, mask)) for mask in self.masks(level))
             return f"array_position(array({', '.join(differing)}), 0L)"
 
         first_tables = ", ".join(map(first_table, range(len(levels))))
-        return (
-            tiles.selectExpr("*", "posexplode(firsts) AS (x_no, x)")
-            .selectExpr("*", "posexplode(if(diagonal, firsts, seconds)) AS (y_no, y)")
-            .where(f"{distance} <= {self.radius} AND (NOT diagonal OR x_no < y_no)")
-            .where(f"path = slice(array({first_tables}), 1, size(path))")
-            .selectExpr("x", "y", f"{distance} AS distance")
-        )
+        is_first = f"path = slice(array({first_tables}), 1, size(path))"
+        partners = "if(diagonal OR x_no >= size(firsts), firsts, seconds)"
+        near = f"filter({partners}, y -> {_DISTANCE} <= {self.radius} AND x != y AND {is_first})"
+        members = tiles.selectExpr("*", "posexplode(firsts || seconds) AS (x_no, x)")
+        return members.select("x", once(F.expr(near)).alias("near")).where("size(near) > 0")
 
 
 def _masked(value: str, mask: list[int]) -> list[str]:
@@ -136,10 +135,9 @@ def close_fingerprints(
     ignored. For large clusters of near copies prefer `with_neighbour_counts`, which lists no pairs.
     """
     entries = rows.select("fingerprint").dropna().distinct().selectExpr(_entry())
-    pairs = _Tables(radius, key_blocks, tile_size).matches(entries)
-    return pairs.selectExpr(
-        f"{_spelled('least(x, y)')} AS a", f"{_spelled('greatest(x, y)')} AS b", "distance"
-    )
+    matches = _Tables(radius, key_blocks, tile_size).matches(entries)
+    pairs = matches.selectExpr("x", "explode(filter(near, y -> x < y)) AS y")
+    return pairs.selectExpr(_spelled("x"), _spelled("y"), _DISTANCE).toDF("a", "b", "distance")
 
 
 def with_neighbour_counts(
@@ -152,7 +150,7 @@ def with_neighbour_counts(
     """Add `n_near`, the other rows whose `fingerprint` is within `radius`, and `first_near_id`.
 
     That is the smallest id among those rows and the row itself; null ids are passed over. Matches
-    are added up in the task that finds them, so no pair is stored or shuffled. Repeated rows are
+    are added up within their tile, so no row is made for a pair of entries. Repeated rows are
     each other's neighbours, and a null fingerprint gets nulls. The two columns replace any of the
     same name, and all others pass through.
     """
@@ -161,11 +159,13 @@ def with_neighbour_counts(
     classes = rows.where("fingerprint IS NOT NULL").groupBy("fingerprint")
     classes = classes.agg(F.count("*").alias("n"), F.min(id_col).alias("first"))
     entries = classes.selectExpr(_entry("n", "first"))
-    near = tables.matches(entries).selectExpr("inline(array(struct(x, y), struct(y x, x y)))")
+    tallies = tables.matches(entries).selectExpr(
+        "x", "aggregate(near.n, 0L, (total, n) -> total + n) AS n", "array_min(near.first) AS first"
+    )
     totals = (
-        near.union(entries.select("entry", "entry"))
+        tallies.union(entries.select("entry", "entry.n", "entry.first"))
         .groupBy(*(f"x.w{word}" for word in WORDS))
-        .agg(F.expr("sum(y.n) - 1 AS n_near"), F.expr("min(y.first) AS first_near_id"))
+        .agg(F.expr("sum(n) - 1 AS n_near"), F.expr("min(first) AS first_near_id"))
     )
     fingerprint = hexadecimal(f"w{word}" for word in WORDS)
     totals = totals.selectExpr(f"{fingerprint} AS fingerprint", "n_near", "first_near_id")
