@@ -6,6 +6,7 @@ table at a time; a `Journal` (see `journals`) takes any number of writers.
 """
 
 import json
+import math
 import re
 from collections.abc import Callable, Iterable, Sequence
 
@@ -17,6 +18,7 @@ from spanloom.runtime import filesystem
 from spanloom.runtime.bloom import BloomFilter
 from spanloom.runtime.scratch import stage_counted, transient_scratch
 from spanloom.sources.files import empty_table, write_file
+from spanloom.sources.key_buckets import BUCKET_ROWS, BucketedFolder
 
 # A lookup covers its keys with at most this many ranges, chosen from a histogram of so many cells.
 _LOOKUP_RANGES, _LOOKUP_CELLS = 32, 4096
@@ -46,10 +48,12 @@ class NumberedFolders:
         return write_file(rows.select(*self._schema.names), folder, replace=True)
 
     def read_folders(self, numbers: Iterable[int]) -> DataFrame:
-        folders = [self._folder(number) for number in numbers]
-        if not folders:
+        return self._read_paths([self._folder(number) for number in numbers])
+
+    def _read_paths(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
             return empty_table(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*folders)
+        return self._spark.read.schema(self._schema).parquet(*paths)
 
 
 class AppendTable(NumberedFolders):
@@ -98,7 +102,8 @@ class LayeredTable(NumberedFolders):
     Each batch becomes a layer, sorted by the column `key`. `fold` reduces all rows
     that were written for one entry to its current row. A new layer absorbs the latest layers while
     they are not much larger than itself, so there are about log n layers and each row is rewritten
-    about log n times. The folders of absorbed layers are no longer read.
+    about log n times. The folders of absorbed layers are no longer read. A layer of more than
+    `bucket_rows` is cut into buckets of that size (see `key_buckets`).
     """
 
     def __init__(
@@ -108,10 +113,16 @@ class LayeredTable(NumberedFolders):
         schema: StructType | str,
         key: str,
         fold: Callable[[DataFrame], DataFrame],
+        bucket_rows: int = BUCKET_ROWS,
     ):
         super().__init__(spark, root, schema)
         self._key = key
         self._fold = fold
+        self._bucket_rows = bucket_rows
+
+    def _layer(self, number: int) -> BucketedFolder:
+        index_file = f"{self._root}/_buckets/{number}.json"
+        return BucketedFolder(self._spark, self._folder(number), index_file, self._key)
 
     def _layers_file(self, number: int) -> str:
         return f"{self._root}/_layers/{number}.json"
@@ -134,7 +145,8 @@ class LayeredTable(NumberedFolders):
                 size += older_size
             layers.append([number, size])
             filesystem.write_text(self._spark, self._layers_file(number), json.dumps(layers))
-            self.write(self._fold(rows.union(self.read_folders(absorbed))).sort(self._key), number)
+            folded = self._fold(rows.union(self.read_folders(absorbed))).select(*self._schema.names)
+            self._layer(number).write(folded, math.ceil(size / self._bucket_rows))
 
     def read(self) -> DataFrame:
         return self._fold(self.unfolded(self.next_number()))
@@ -142,11 +154,11 @@ class LayeredTable(NumberedFolders):
     def around(self, keys: DataFrame, before: int) -> DataFrame:
         """Return the unfolded rows before batch `before` that have one of `keys`, and few others.
 
-        The keys must be whole numbers. A few ranges that cover them reach the scan, which skips the
-        parts of the sorted layers that lie outside. Where the keys are too scattered for that, a
-        Bloom filter drops the rows between them as they are read.
+        The keys must be whole numbers; nulls are ignored. Only the buckets that can hold a key are
+        opened. A few ranges that cover the keys reach the scan, which skips what lies outside them.
+        Where the keys are too scattered for that, a Bloom filter drops the rows between them.
         """
-        key = self._key
+        key, keys = self._key, keys.select(self._key).dropna()
         low, high, count = keys.agg(F.min(key), F.max(key), F.count_distinct(key)).first()
         if low is None:
             return self.read_folders([])
@@ -156,10 +168,12 @@ class LayeredTable(NumberedFolders):
         cuts = [0, *sorted(widest_gaps[: _LOOKUP_RANGES - 1]), len(lows)]
         ranges = [(lows[first], highs[stop - 1]) for first, stop in zip(cuts, cuts[1:])]
         in_range = " OR ".join(f"{key} >= {first}L AND {key} <= {last}L" for first, last in ranges)
-        rows = self.unfolded(before).where(in_range)
-        if sum(last - first + 1 for first, last in ranges) <= 2 * count:
+        layers = (self._layer(number) for number, _ in self._layers(before))
+        paths = [path for layer in layers for path in layer.paths_holding(keys)]
+        rows = self._read_paths(paths).where(in_range)
+        if not paths or sum(last - first + 1 for first, last in ranges) <= 2 * count:
             return rows
-        return BloomFilter.of(keys.select(key), count).passing(rows, key)
+        return BloomFilter.of(keys, count).passing(rows, key)
 
     def batches_taken(self, before: int) -> int:
         """Return the number that follows the latest batch before `before`, or else 0."""
