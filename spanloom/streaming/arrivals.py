@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from spanloom.runtime.scratch import scratch_path
 from spanloom.runtime.session import overridden
 from spanloom.sources.tables import SCHEMAS
 
@@ -67,6 +68,15 @@ class StreamJob:
     def output(self) -> str:
         return f"{self.root}/output"
 
+    def staged(self, batch: DataFrame) -> DataFrame:
+        """Write a batch to scratch space and return it as read by the job's own session.
+
+        The session of a stateful stream does not plan adaptively, and so splits no hot key.
+        """
+        path = scratch_path(self.spark, "batch")
+        batch.write.parquet(path)
+        return self.spark.read.schema(batch.schema).parquet(path)
+
     def launch(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.trigger(**trigger).option("checkpointLocation", f"{self.root}/progress")

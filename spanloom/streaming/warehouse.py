@@ -1,13 +1,17 @@
-"""Streams of warehouse rows. Spark's file sink commits each batch exactly once."""
+"""Streams of warehouse rows. Each batch counts exactly once, even if it is replayed."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spanloom.columns import KEY, TEXT
+from spanloom.runtime.scratch import stage, transient_scratch
+from spanloom.sources.stores import AppendTable, LayeredTable
 from spanloom.sources.tables import SCHEMAS
 from spanloom.streaming.arrivals import StreamJob, first_sightings, thin_repeats
 
+_EXPORTED = f"{KEY} bigint, up_id bigint, posted_date date, {TEXT} string"
+
 
 class FactDeduplication(StreamJob):
     """Passes on the first fact of each comment and organisation."""
@@ -34,16 +38,60 @@ class FactDeduplication(StreamJob):
         return self.spark.read.schema(SCHEMAS["comment_facts"]).parquet(self.output)
 
 
+def _texts(rows: DataFrame) -> DataFrame:
+    return rows.where(F.isnotnull(TEXT)).select(KEY, TEXT)
+
+
+def _facts(rows: DataFrame) -> DataFrame:
+    return rows.where(F.isnull(TEXT)).drop(TEXT)
+
+
+def _without_paired_facts(rows: DataFrame) -> DataFrame:
+    waiting = _facts(rows).join(_texts(rows), KEY, "left_anti")
+    return waiting.unionByName(_texts(rows), allowMissingColumns=True)
+
+
 class CommentExport(StreamJob):
-    """Pairs a stream of texts with a stream of facts, whichever side comes first."""
+    """Pairs a stream of texts with a stream of facts, whichever side comes first.
+
+    A join of two streams would keep all facts of one comment in the state of one task. Here the
+    texts, and only those facts that still wait for theirs, lie in a layered table. A batch reads
+    the buckets of its own comments and pairs them by ordinary joins, which can split a hot key.
+    """
+
+    @property
+    def _pairs(self) -> AppendTable:
+        return AppendTable(self.spark, self.output, _EXPORTED)
+
+    @property
+    def _partners(self) -> LayeredTable:
+        root = f"{self.root}/partners"
+        return LayeredTable(self.spark, root, _EXPORTED, KEY, _without_paired_facts)
 
     def start(self, comments: DataFrame, facts: DataFrame) -> StreamingQuery:
         """Start the job. Repeats are dropped before the join, where they would multiply."""
-        texts = first_sightings(comments.dropna(subset=TEXT), [KEY])
+        texts = first_sightings(_texts(comments), [KEY])
         days = facts.selectExpr(KEY, "up_id", "date(posted_date) AS posted_date")
-        pairs = first_sightings(days, days.columns).join(texts, KEY)
-        return self.launch(pairs.writeStream.format("parquet").option("path", self.output))
+        arrivals = first_sightings(days, days.columns).unionByName(texts, allowMissingColumns=True)
+        return self.launch(arrivals.writeStream.foreachBatch(self.write_batch))
+
+    def write_batch(self, arrivals: DataFrame, batch_no: int) -> None:
+        """Export the pairs that texts and facts not seen before complete; a fact has no text.
+
+        A batch that is replayed after a stop replaces its earlier attempt.
+        """
+        partners = self._partners
+        with transient_scratch(self.spark):
+            arrivals = self.staged(arrivals)
+            earlier = stage(partners.around(arrivals, before=batch_no), "earlier-partners")
+            prompt = _facts(arrivals).join(_texts(arrivals.unionByName(earlier)), KEY)
+            delayed = _facts(earlier).join(_texts(arrivals), KEY)
+            self._pairs.write(prompt.unionByName(delayed), batch_no)
+            partners.upsert(arrivals.join(_texts(earlier), KEY, "left_anti"), batch_no)
+
+    def waiting(self) -> DataFrame:
+        """Return the facts whose text has not come yet."""
+        return _facts(self._partners.read())
 
     def result(self) -> DataFrame:
-        schema = f"{KEY} bigint, up_id bigint, posted_date date, {TEXT} string"
-        return self.spark.read.schema(schema).parquet(self.output)
+        return self._pairs.read()

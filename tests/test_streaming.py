@@ -81,6 +81,38 @@ def test_texts_and_facts_pair_in_either_order(spark, land, tmp_path):
     assert_same_rows(job.result(), [(1, 5, NOW.date(), "text first"), (2, 5, None, "")])
 
 
+def test_a_replayed_export_doubles_nothing_and_knows_what_waits(spark, land, tmp_path):
+    job = CommentExport(spark, f"{tmp_path}/job")
+    facts = [(key, 5, None, NOW) for key in (1, 2, 3)]
+    job.start(land("cleaned_comments", (1, "a")), land("comment_facts", *facts)).awaitTermination()
+    forget_last_commit(job)
+    job.start(land("cleaned_comments", (2, "b")), land("comment_facts", *facts)).awaitTermination()
+    assert_same_rows(job.result(), [(1, 5, None, "a"), (2, 5, None, "b")])
+    assert_same_rows(job.waiting(), [(3, 5, None)])
+
+
+def test_the_facts_of_a_hot_comment_are_paired_by_several_tasks(spark, tmp_path):
+    arrivals = spark.range(0, 40_000, 1, 4).selectExpr(
+        "if(id < 100, id % 50, 7L) AS comment_unique_key",
+        "if(id < 50, null, id) AS up_id",
+        "date(null) AS posted_date",
+        "if(id < 50, 'text', null) AS cleaned_comment",
+    )
+    as_at_scale = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    }
+    job = CommentExport(spark, f"{tmp_path}/job")
+    with overridden(spark, as_at_scale):
+        job.write_batch(arrivals, 0)
+    hot = job.result().where("comment_unique_key = 7").groupBy("_metadata.file_name").count()
+    rows_by_task = [rows for _, rows in hot.collect()]
+    assert sum(rows_by_task) == 39_901 and max(rows_by_task) <= 20_000
+    assert job.result().count() == 39_950
+
+
 def test_comments_are_scored_once_even_if_a_batch_is_replayed(spark, land, awkward_dir, tmp_path):
     warehouse = Warehouse(spark, awkward_dir)
     models = warehouse.annotator(), Steps(warehouse.exclusions, classifier=warehouse.classifier())
