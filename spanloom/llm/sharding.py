@@ -18,15 +18,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from spanloom.functions.bisection import count_leading
 from spanloom.functions.evaluation import constant
 from spanloom.llm.corpus import ID, TEXT, digest_of, text_of
 from spanloom.operators.ranking import running_totals
 from spanloom.runtime.scratch import stage, stage_counted
 from spanloom.runtime.skew import join_skewed
 
-MAX_SHARDS = 256
-
-# Quotas are granted to classes of moves: by source, target, rough gain and a lottery ticket.
+# Quotas are granted to classes of moves: by source, target, rough gain and a lottery ticket. No
+# more than `_MOVE_CLASSES` are weighed at once, however many shards there are.
 _GAIN_CLASSES = 4
 _MOVE_CLASSES = 1 << 18
 _MAX_TICKETS = 64
@@ -56,7 +56,7 @@ def _pour(nodes: DataFrame, amount: int, loads: Sequence[int]) -> DataFrame:
     at_random = [F.xxhash64("leader"), "leader", "node"]
     lined_up = running_totals(nodes.select("node", "size", "leader"), [], at_random, "size")
     middle = F.col("size_before") + F.col("size") / 2
-    shard = F.size(F.filter(constant(borders, "array<double>"), lambda border: border <= middle))
+    shard = count_leading(borders, "double", lambda border: border <= middle)
     return stage(lined_up.select("node", "size", shard.alias("shard")), "poured")
 
 
@@ -120,22 +120,32 @@ def _grant(demand: Sequence[Row], loads: Sequence[int], quotas: _Quotas) -> tupl
     return [move_class for granted in arriving.values() for move_class in granted], after
 
 
+def _grant_in_pages(moves: DataFrame, loads: Sequence[int], quotas: _Quotas) -> tuple[list, list]:
+    """Like `_grant`, for the most useful page of classes of which any can be granted."""
+    demand = moves.groupBy("move_class", "shard", "target").agg(
+        F.sum("size").alias("size"), F.sum("gain").alias("gain")
+    )
+    demand = demand.orderBy(F.expr("-gain / size"), "move_class")
+    for skipped in count(0, _MOVE_CLASSES):
+        page = demand.offset(skipped).limit(_MOVE_CLASSES).collect()
+        granted, after = _grant(page, loads, quotas)
+        if granted or len(page) < _MOVE_CLASSES:
+            return granted, after
+
+
 def _propagate(
     placed: DataFrame, edges: DataFrame, n_shards: int, quotas: _Quotas
 ) -> tuple[DataFrame, list[int]]:
     loads = _loads(placed, n_shards)
-    tickets = min(_MAX_TICKETS, _MOVE_CLASSES // (_GAIN_CLASSES * n_shards**2))
-    route = f"(shard * {n_shards} + target) * {_GAIN_CLASSES} + least(gain, {_GAIN_CLASSES}) - 1"
+    tickets = min(_MAX_TICKETS, _MOVE_CLASSES // (_GAIN_CLASSES * n_shards**2)) or 1
+    route = f"(shard * {n_shards}L + target) * {_GAIN_CLASSES} + least(gain, {_GAIN_CLASSES}) - 1"
     move_class = F.expr(f"({route}) * {tickets} + pmod(priority.luck, {tickets})")
     for round_no in count():
         wishes, n_wishes = stage_counted(_wishes(placed, edges, round_no), "wishes")
         if not n_wishes:
             break
         moves = stage(_unopposed(wishes, edges).withColumn("move_class", move_class), "moves")
-        demand = moves.groupBy("move_class", "shard", "target").agg(
-            F.sum("size").alias("size"), F.sum("gain").alias("gain")
-        )
-        granted, loads = _grant(demand.collect(), loads, quotas)
+        granted, loads = _grant_in_pages(moves, loads, quotas)
         if not granted:
             break
         classes = F.explode(constant(granted, "array<bigint>")).alias("move_class")
@@ -155,8 +165,8 @@ def assign_shards(
     those from a node to itself or to an unknown node not at all. No move takes a shard further
     than `slack` above or below the mean, and placing errs by less than the largest node.
     """
-    if not 1 <= n_shards <= MAX_SHARDS:
-        raise ValueError(f"Expected 1 to {MAX_SHARDS} shards; for more, shard each shard again")
+    if n_shards < 1:
+        raise ValueError("Expected at least one shard")
     both_ways = "inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))"
     edges = stage(links.where("a != b").selectExpr(both_ways).distinct(), "edges")
     smallest = edges.groupBy("node").agg(F.min("other").alias("other"))

@@ -3,6 +3,7 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+from spanloom.llm import sharding
 from spanloom.llm.sharding import assign_shards, shard_documents
 from tests.llm.corpora import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows, table
@@ -83,5 +84,22 @@ def test_a_small_graph_gets_the_least_cut_of_all_even_splits(spark):
     assert len(half) == 4 and cut(half) == min(map(cut, itertools.combinations(range(8), 4)))
 
 
+def test_a_thousand_shards_are_even_and_keep_copies_together(spark):
+    docs = documents(spark, [(n, f"{n % 3_000:05}") for n in range(6_000)])
+    manifest = shard_documents(docs, 1_000).collect()
+    assert loads_of(manifest) == [36] * 1_000
+    assert len({(row.text_crc32, row.shard) for row in manifest}) == 3_000
+
+
+def test_a_move_behind_a_page_of_refused_ones_is_granted(spark):
+    last = sharding._MOVE_CLASSES
+    moves = spark.range(last + 1).selectExpr(
+        "id AS move_class", "0 AS shard", f"if(id < {last}, 1, 2) AS target", "1 size", "1 gain"
+    )
+    quotas = sharding._Quotas(lower=0, upper=last, filler=0)
+    granted = sharding._grant_in_pages(moves, [last + 1, last, 0], quotas)
+    assert granted == ([last], [last, last, 1])
+
+
 def test_no_documents_give_an_empty_manifest(spark):
     assert shard_documents(documents(spark, [])).collect() == []
