@@ -13,7 +13,7 @@ from spanloom.plans.runs.new_themes import add_theme_model, scored_table
 from spanloom.plans.runs.score_once import serve_request_once
 from spanloom.plans.runs.upkeep import consolidate_runs, merge_retrained_spans, upsert_log_batches
 from spanloom.plans.warehouse import Warehouse
-from spanloom.sources import stores
+from spanloom.sources import key_buckets, stores
 from tests.awkward import model_tables
 from tests.support import assert_same_rows, at, run_sql, table, write_tables
 
@@ -31,7 +31,8 @@ def stopped_while_writing(folder):
         return written
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(stores, "write_file", interrupted)
+        for writer in (stores, key_buckets):
+            patch.setattr(writer, "write_file", interrupted)
         yield
 
 
