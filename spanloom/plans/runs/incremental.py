@@ -1,4 +1,7 @@
-"""Scoring only what has not been scored yet. Both jobs can be stopped and started at any point."""
+"""Scoring only what has not been scored yet. Both jobs can be stopped and started at any point.
+
+While one is at work in its output folder, a second start there raises ClaimError.
+"""
 
 import math
 
@@ -74,7 +77,7 @@ def score_new_comments(
     spans_schema = f"request_id bigint, {KEY} bigint, {_stored_fields(steps)}"
     ledger = ScoringLedger(spark, output_dir, spans_schema, SCHEMAS["scored_log"])
 
-    with transient_scratch(spark):
+    with ledger.claimed(), transient_scratch(spark):
         runs = stage(accepted_runs(warehouse.requests), "runs")
         log = warehouse.scored_log.select(KEY).union(ledger.done().select(KEY))
         requested, waiting = stage_counted(_requested(warehouse, runs, log), "asked", "NOT logged")
@@ -120,26 +123,27 @@ def resume_stopped_runs(
         "status IN ('TIMED_OUT', 'ABORTED') AND run_id != '' AND up_id > 0"
     ).select("request_id", "run_id", "up_id", "requested_at")
     reached = warehouse.scored_log.join(stopped, "run_id", "left_semi").select("run_id", KEY)
-    due, waiting = stage_counted(
-        select_as_requested(warehouse.comments, warehouse.facts, stopped, cap)
-        .join(stopped.select("request_id", "run_id"), "request_id")
-        .select(*task)
-        .distinct()
-        .join(reached.distinct().withColumn("reached", F.lit(True)), ["run_id", KEY], "left")
-        .join(ledger.done().withColumn("committed", F.lit(True)), task, "left")
-        .fillna(False)
-        .withColumn("waiting", F.expr("NOT (reached OR committed)")),
-        "due-comments",
-        "waiting",
-    )
+    with ledger.claimed():
+        due, waiting = stage_counted(
+            select_as_requested(warehouse.comments, warehouse.facts, stopped, cap)
+            .join(stopped.select("request_id", "run_id"), "request_id")
+            .select(*task)
+            .distinct()
+            .join(reached.distinct().withColumn("reached", F.lit(True)), ["run_id", KEY], "left")
+            .join(ledger.done().withColumn("committed", F.lit(True)), task, "left")
+            .fillna(False)
+            .withColumn("waiting", F.expr("NOT (reached OR committed)")),
+            "due-comments",
+            "waiting",
+        )
 
-    portions = math.ceil(waiting / comments_per_commit)
-    for portion in range(portions):
-        batch = due.where(F.col("waiting") & (F.pmod(F.xxhash64(KEY), portions) == portion))
-        with transient_scratch(spark):
-            texts = with_text(batch.select(KEY).distinct(), warehouse.comments)
-            spans = score_comments(texts, annotator or warehouse.annotator(), steps or Steps())
-            ledger.commit(join_skewed(batch, spans, KEY), done=batch)
+        portions = math.ceil(waiting / comments_per_commit)
+        for portion in range(portions):
+            batch = due.where(F.col("waiting") & (F.pmod(F.xxhash64(KEY), portions) == portion))
+            with transient_scratch(spark):
+                texts = with_text(batch.select(KEY).distinct(), warehouse.comments)
+                spans = score_comments(texts, annotator or warehouse.annotator(), steps or Steps())
+                ledger.commit(join_skewed(batch, spans, KEY), done=batch)
 
     comment_counts = due.groupBy("request_id").agg(
         F.expr("count(*) AS due_comments"),

@@ -113,9 +113,10 @@ def add_theme_model(
 
     table = scored_table(spark, output_dir or scratch_path(spark, "scored-table"))
     add = partial(add_spans, table, warehouse.texts(), themes=themes, steps=steps)
-    if not table.committed():
-        add(annotator_for(themes.where(~is_new)))
-    changed = add(annotator_for(themes.where(is_new)))
+    with table.claimed():
+        if not table.committed():
+            add(annotator_for(themes.where(~is_new)))
+        changed = add(annotator_for(themes.where(is_new)))
     before = ("previous_theme", "previous_relevant")
     after = ("theme", "theme_text", START, END, "score", "relevant", "recommend", "confidence")
     change = "nvl2(previous_theme, 'updated', 'added') AS change"

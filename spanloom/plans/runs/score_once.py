@@ -1,7 +1,7 @@
 """Serving requests without a cap, so that each comment is scored once and has one holder.
 
 A requester learns how many of the organisation's comments were new, and in which runs' folders
-the others lie. One such job works on a lake at a time; it can be stopped at any point.
+the others lie. Such jobs take turns on a lake, and each can be stopped at any point.
 """
 
 import datetime
@@ -15,8 +15,8 @@ from spanloom.columns import KEY, TEXT
 from spanloom.models.interfaces import Annotator
 from spanloom.operators.scoring import Steps, score_comments
 from spanloom.operators.selection import Wanted, with_text
-from spanloom.plans.runs.exports import claimed_run, due_runs, reserve_ids
-from spanloom.plans.runs.records import RunLedger, close_runs, closed_on_failure, own_log
+from spanloom.plans.runs.exports import claimed_batch, claimed_run, reserve_ids
+from spanloom.plans.runs.records import RunLedger, close_runs, closed_on_failure, log_turn, own_log
 from spanloom.plans.warehouse import DEFAULT_CHECK_DATE, Warehouse
 from spanloom.runtime.scratch import scratch_path, stage_counted, transient_scratch
 from spanloom.runtime.skew import join_skewed
@@ -98,8 +98,9 @@ def _holdings(held: DataFrame, spans: DataFrame, runs: DataFrame, root: str) ->
 def _serve(
     warehouse: Warehouse, runs: DataFrame, root: str, annotator: Annotator, steps: Steps
 ) -> DataFrame:
-    ledger = RunLedger(warehouse.spark, root)
-    with closed_on_failure(runs, root), transient_scratch(warehouse.spark):
+    spark = warehouse.spark
+    ledger = RunLedger(spark, root)
+    with closed_on_failure(runs, root), log_turn(spark, root), transient_scratch(spark):
         reserve_ids(runs, root)
         asked = _asked_for(warehouse.facts, runs)
         holders, waiting = stage_counted(_holders(warehouse, runs, asked, root), "holders", "due")
@@ -111,7 +112,7 @@ def _serve(
         ledger.deliver()
 
         holdings = _holdings(asked.rows.join(holders, KEY), ledger.spans_of(runs), runs, root)
-        holdings = holdings_table(warehouse.spark, root).append(holdings)
+        holdings = holdings_table(spark, root).append(holdings)
         totals = holdings.groupBy("request_id").agg(
             F.expr("sum(rows_written) AS rows_written"),
             F.expr("sum(relevant_rows) AS relevant_spans"),
@@ -137,9 +138,9 @@ def serve_requests_once(
     """
     warehouse = Warehouse(spark, data_dir)
     root = output_dir or scratch_path(spark, "lake")
-    with transient_scratch(spark):
+    with claimed_batch(warehouse, root) as runs:
         steps = replace(warehouse.steps(), check_date=check_date)
-        holdings = _serve(warehouse, due_runs(warehouse, root), root, warehouse.annotator(), steps)
+        holdings = _serve(warehouse, runs, root, warehouse.annotator(), steps)
     return holdings.select("request_id", "source", *_HOLDER, *_COUNTS)
 
 

@@ -49,11 +49,11 @@ def merge_retrained_spans(
     """
     warehouse = Warehouse(spark, data_dir)
     table = ThemedTable(spark, output_dir or scratch_path(spark, "stored-spans"), _STORED_SPANS)
-    if not table.committed():
-        originals = passing_spans(warehouse.candidates, warehouse.themes)
-        provenance = ["'original' AS origin", "span_id AS source_id", "0 AS position"]
-        table.write(originals.selectExpr("*", *provenance).sortWithinPartitions("theme"))
-    with transient_scratch(spark):
+    with table.claimed(), transient_scratch(spark):
+        if not table.committed():
+            originals = passing_spans(warehouse.candidates, warehouse.themes)
+            provenance = ["'original' AS origin", "span_id AS source_id", "0 AS position"]
+            table.write(originals.selectExpr("*", *provenance).sortWithinPartitions("theme"))
         merge_outputs(table, warehouse.retrained, warehouse.themes)
     return table.read()
 
@@ -75,9 +75,10 @@ def upsert_log_batches(spark: SparkSession, batches: Sequence[DataFrame], path:
     """
     table = LayeredTable(spark, path, _SCORED_KEYS, KEY, _fold_keys)
     times = ("scored_at AS first_scored_at", "scored_at AS last_scored_at")
-    for number in range(table.next_number(), len(batches)):
-        entries = batches[number].selectExpr(KEY, *times, "run_id last_run_id", "up_id last_up_id")
-        table.upsert(entries, number)
+    entry = (KEY, *times, "run_id AS last_run_id", "up_id AS last_up_id")
+    with table.claimed():
+        for number in range(table.next_number(), len(batches)):
+            table.upsert(batches[number].selectExpr(*entry), number)
     return table.read()
 
 

@@ -3,6 +3,7 @@
 Attempts are numbered. Attempt n belongs to whoever creates the file `<n>.claim`, which only one
 can. That is tried only after attempt n - 1 has been released, or has given no sign of life for the
 length of a lease. No file is ever removed, so an attempt can always tell that it was superseded.
+Stored tables, journals and run folders ask that before each write, by `confirm_claims`.
 """
 
 import logging
@@ -10,6 +11,7 @@ import threading
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JError
@@ -21,6 +23,7 @@ logger = logging.getLogger(__name__)
 
 LEASE_SECONDS = 300.0
 _BEATS_PER_LEASE = 10
+_FIRST_PAUSE_SECONDS, _LONGEST_PAUSE_SECONDS = 0.1, 5.0
 
 
 class ClaimError(RuntimeError):
@@ -51,6 +54,31 @@ class Claim:
             raise ClaimError(f"Attempt {self.attempt} was superseded in {self.folder}")
 
 
+_held_claims: ContextVar[tuple[Claim, ...]] = ContextVar("held_claims", default=())
+
+
+def confirm_claims() -> None:
+    """Raise ClaimError if the claim of any enclosing `claimed` block has been taken over."""
+    for claim in _held_claims.get():
+        claim.confirm()
+
+
+def _take(spark: SparkSession, folder: str, lease_seconds: float, wait_seconds: float) -> Claim:
+    deadline, pause = time.monotonic() + wait_seconds, _FIRST_PAUSE_SECONDS
+    while True:
+        taken = filesystem.count_numbered(spark, lambda n: Claim(spark, folder, n).file("claim"))
+        latest = Claim(spark, folder, taken)
+        is_free = not latest.is_held(lease_seconds)
+        if is_free and filesystem.create_if_absent(spark, latest.next().file("claim")):
+            return latest.next()
+        if (remaining := deadline - time.monotonic()) <= 0:
+            raise ClaimError(f"Another attempt is at work; see {folder}")
+        if pause == _FIRST_PAUSE_SECONDS:
+            logger.warning("Waiting up to %.0f s for the attempt in %s", wait_seconds, folder)
+        time.sleep(min(pause, remaining))
+        pause = min(2 * pause, _LONGEST_PAUSE_SECONDS)
+
+
 def _keep_alive(claim: Claim, lease_seconds: float, done: threading.Event) -> None:
     while not done.wait(max(lease_seconds / _BEATS_PER_LEASE, 0.1)):
         try:
@@ -61,25 +89,22 @@ def _keep_alive(claim: Claim, lease_seconds: float, done: threading.Event) -> No
 
 @contextmanager
 def claimed(
-    spark: SparkSession, folder: str, lease_seconds: float = LEASE_SECONDS
+    spark: SparkSession, folder: str, lease_seconds: float = LEASE_SECONDS, wait_seconds: float = 0
 ) -> Iterator[Claim]:
     """Hold the next attempt, from 1, for a `with` block; raise ClaimError if another is at work.
 
     An attempt that ends, also with an error, frees the claim at once. One whose process was killed
-    holds it until `lease_seconds` have passed.
+    holds it until `lease_seconds` have passed. Either is awaited for up to `wait_seconds`.
     """
-    taken = filesystem.count_numbered(spark, lambda n: Claim(spark, folder, n).file("claim"))
-    latest = Claim(spark, folder, taken)
-    claim = latest.next()
-    if latest.is_held(lease_seconds) or not filesystem.create_if_absent(spark, claim.file("claim")):
-        raise ClaimError(f"Another attempt is at work; see {folder}")
-
+    claim = _take(spark, folder, lease_seconds, wait_seconds)
     done = threading.Event()
     heartbeat = threading.Thread(target=_keep_alive, args=(claim, lease_seconds, done), daemon=True)
     heartbeat.start()
+    token = _held_claims.set((*_held_claims.get(), claim))
     try:
         yield claim
     finally:
+        _held_claims.reset(token)
         done.set()
         heartbeat.join()
         filesystem.write_text(spark, claim.file("released"), "")

@@ -2,13 +2,14 @@
 
 A folder counts only once Spark has marked it `_SUCCESS`, so readers never see half a write, and
 writing a number again replaces what an interrupted attempt left there. One job writes to such a
-table at a time; a `Journal` (see `journals`) takes any number of writers.
+table at a time, which `claimed` ensures; a `Journal` (see `journals`) takes any number of writers.
 """
 
 import json
 import math
 import re
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from spanloom.runtime import filesystem
 from spanloom.runtime.bloom import BloomFilter
+from spanloom.runtime.claims import Claim, claimed, confirm_claims
 from spanloom.runtime.scratch import stage_counted, transient_scratch
 from spanloom.sources.files import empty_table, write_file
 from spanloom.sources.key_buckets import BUCKET_ROWS, BucketedFolder
@@ -35,6 +37,10 @@ class NumberedFolders:
     def _folder(self, number: int) -> str:
         return f"{self._root}/batch={number}"
 
+    def claimed(self) -> AbstractContextManager[Claim]:
+        """Be the table's only writer for a `with` block, or raise ClaimError."""
+        return claimed(self._spark, f"{self._root}/_claims")
+
     def committed(self) -> list[int]:
         markers = filesystem.matching_paths(self._spark, f"{self._root}/batch=*/_SUCCESS")
         return sorted(int(re.search(r"(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
@@ -44,6 +50,7 @@ class NumberedFolders:
 
     def write(self, rows: DataFrame, number: int | None = None) -> int:
         """Write a folder, by default the next one, and return its number of rows."""
+        confirm_claims()
         folder = self._folder(self.next_number() if number is None else number)
         return write_file(rows.select(*self._schema.names), folder, replace=True)
 
@@ -78,6 +85,7 @@ class ThemedTable(NumberedFolders):
 
     def replace_themes(self, themes: Sequence[str], rows: DataFrame) -> None:
         """Make `rows` all the rows of `themes`. The other themes' files are not rewritten."""
+        confirm_claims()
         number = self.next_number()
         filesystem.write_text(self._spark, self._themes_file(number), json.dumps(list(themes)))
         self.write(rows, number)
@@ -144,6 +152,7 @@ class LayeredTable(NumberedFolders):
                 absorbed.append(older)
                 size += older_size
             layers.append([number, size])
+            confirm_claims()
             filesystem.write_text(self._spark, self._layers_file(number), json.dumps(layers))
             folded = self._fold(rows.union(self.read_folders(absorbed))).select(*self._schema.names)
             self._layer(number).write(folded, math.ceil(size / self._bucket_rows))
@@ -196,6 +205,10 @@ class ScoringLedger:
         self._spans = AppendTable(spark, f"{root}/spans", spans_schema)
         self._done = AppendTable(spark, f"{root}/done", done_schema)
 
+    def claimed(self) -> AbstractContextManager[Claim]:
+        """Be the only job that finds out what is due and commits it, or raise ClaimError."""
+        return self._done.claimed()
+
     def commit(self, spans: DataFrame, done: DataFrame) -> None:
         number = self._done.next_number()
         self._spans.write(spans, number)
