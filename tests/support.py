@@ -1,16 +1,18 @@
 """Building small tables and comparing results."""
 
 import datetime
+import io
 import math
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -99,3 +101,18 @@ def computed_ahead(jobs: Mapping[object, Callable]) -> Iterator[dict[object, Fut
 def many_partitions(spark: SparkSession):
     """Keep even tiny shuffles in several partitions, as they are at scale."""
     return overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+def steps_before_writing(monkeypatch, *columns: str) -> list[str]:
+    """Record the last shuffle or window of each table with `columns` that is written as Parquet."""
+    steps, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *args, **options):
+        if set(columns) <= set(writer._df.columns):
+            with redirect_stdout(io.StringIO()) as plan:
+                writer._df.explain()
+            steps.append(re.search(r"\b(Exchange|Window)\b", plan.getvalue())[0])
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return steps
