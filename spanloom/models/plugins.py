@@ -9,6 +9,7 @@ import sys
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial
+from operator import itemgetter
 from pathlib import Path
 from types import ModuleType
 from typing import Literal, NamedTuple
@@ -203,14 +204,14 @@ class PluginAnnotator:
         arrow_type, batch_size = to_arrow_type(span_type), self._batch_size
 
         def apply(batch: pa.RecordBatch, theme: _Theme, model: SpanModel) -> pa.RecordBatch:
-            texts = batch["model_input"].to_pylist()
-            results = zip(texts, _in_batches(model, texts, batch_size), strict=True)
+            texts = batch["model_input"].to_numpy(zero_copy_only=False).tolist()
+            results = zip(range(len(texts)), _in_batches(model, texts, batch_size), strict=True)
             sources, found = [], []
-            for source, (whole, spans) in enumerate(results):
-                for span_no, span in enumerate(spans or ()):
+            for source, spans in filter(itemgetter(1), results):
+                for span_no, span in enumerate(spans):
                     if float(span.score) >= theme.threshold:
                         sources.append(source)
-                        found.append(theme.describe(whole, span_no, span))
+                        found.append(theme.describe(texts[source], span_no, span))
             carried = batch.select(keep).take(pa.array(sources, pa.int64()))
             return carried.append_column("span", pa.array(found, arrow_type))
 

@@ -12,21 +12,32 @@ WEIGHTS_FILE = "weights.json"
 _TOKEN = re.compile(r"\w+|\S")
 _SENTENCE_END = re.compile(r"[.!?]")
 
-# The models of a task see the same texts in turn, so the latest ones are kept split.
+# The models of a task see the same batches in turn, so the latest ones are kept split.
 _MAX_KEPT_TEXTS = 20_000
-_split_texts: dict[str, list] = {}
+_split_batches: dict[tuple[str, ...], list] = {}
 
 
-def _split(text: str) -> Iterator[tuple[set[str], tuple[int, int, int, int]]]:
-    """Yield each sentence's lower-cased words and its character and token offsets."""
-    offset = token_no = 0
-    for part in _SENTENCE_END.split(text):
-        tokens = _TOKEN.findall(part)
-        if tokens:
-            start, end = offset + len(part) - len(part.lstrip()), offset + len(part.rstrip())
-            yield set(map(str.lower, tokens)), (start, end, token_no, token_no + len(tokens))
-        offset += len(part) + 1
-        token_no += len(tokens) + 1
+def _split(texts: list[str]) -> Iterator[tuple[int, tuple[str, ...], tuple[int, int, int, int]]]:
+    """Yield each sentence's text number, lower-cased words, and character and token offsets."""
+    for text_no, text in enumerate(texts):
+        offset = token_no = 0
+        for part in _SENTENCE_END.split(text):
+            tokens = _TOKEN.findall(part)
+            if tokens:
+                start, end = offset + len(part) - len(part.lstrip()), offset + len(part.rstrip())
+                offsets = start, end, token_no, token_no + len(tokens)
+                yield text_no, tuple(map(str.lower, tokens)), offsets
+            offset += len(part) + 1
+            token_no += len(tokens) + 1
+
+
+def _sentences(texts: list[str]) -> list:
+    batch = tuple(texts)
+    if (sentences := _split_batches.get(batch)) is None:
+        if len(_split_batches) * len(batch) > _MAX_KEPT_TEXTS:
+            _split_batches.clear()
+        sentences = _split_batches[batch] = list(_split(texts))
+    return sentences
 
 
 class SentenceModel:
@@ -42,15 +53,9 @@ class SentenceModel:
         return cls(json.loads((folder / WEIGHTS_FILE).read_text(encoding="utf-8")))
 
     def __call__(self, texts: list[str]) -> list[list[Span]]:
-        if len(_split_texts) > _MAX_KEPT_TEXTS:
-            _split_texts.clear()
-        return [self._spans(text) for text in texts]
-
-    def _spans(self, text: str) -> list[Span]:
-        if text not in _split_texts:
-            _split_texts[text] = list(_split(text))
-        return [
-            Span(*offsets, max(map(self._weights.get, known)))
-            for words, offsets in _split_texts[text]
-            if (known := words & self._words)
-        ]
+        found, known = [[] for _ in texts], self._words
+        for text_no, words, offsets in _sentences(texts):
+            if not known.isdisjoint(words):
+                score = max(map(self._weights.get, known.intersection(words)))
+                found[text_no].append(Span(*offsets, score))
+        return found

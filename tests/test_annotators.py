@@ -1,6 +1,7 @@
 import json
 import os
 import random
+import sys
 import tarfile
 
 import pytest
@@ -132,3 +133,15 @@ def test_model_folder_falls_back_to_its_configuration_file(tmp_path):
 def test_unknown_load_mode_is_refused(sentence_themes):
     with pytest.raises(ValueError, match="load_mode"):
         PluginAnnotator(sentence_themes, SentenceModel.load, "lazy")
+
+
+def test_a_further_sentence_model_makes_no_call_per_text():
+    texts, calls = [f"Visit {number}. All fine" for number in range(500)] + ["So. Slow"], []
+    SentenceModel({"kind": 1.0})(texts)
+    model = SentenceModel({"slow": 0.5})
+    sys.setprofile(lambda frame, event, _: event == "call" and calls.append(frame))
+    try:
+        found = model(texts)
+    finally:
+        sys.setprofile(None)
+    assert found == [[]] * 500 + [[Span(4, 8, 2, 3, 0.5)]] and len(calls) < 50
