@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from spanloom.columns import KEY, TEXT
 from spanloom.operators import selection
 from spanloom.operators.requests import single_run
+from spanloom.plans.runs import files
 from spanloom.plans.runs.exports import SMOKE_RUN_CAP, rank_comments_newest_first
 from spanloom.plans.spans.overlaps import resolve_cross_theme
 from spanloom.plans.warehouse import Warehouse
 from spanloom.runtime.session import overridden
-from spanloom.runtime.skew import join_skewed
+from spanloom.runtime.skew import distinct_by_key, join_skewed
 from spanloom.sources.source_queries import sql_source
 from tests.support import assert_same_rows, table
 
@@ -108,3 +109,12 @@ def test_a_hot_key_is_split_even_when_joined_to_an_aggregate(spark, plan_of):
         joined = join_skewed(rows, rows.groupBy("key").count(), "key")
         assert joined.toArrow().num_rows == 90_000
         assert "skew=true" in plan_of(joined)
+
+
+def test_delivered_hits_and_their_texts_are_shuffled_once_each(
+    spark, tiny_dir, plan_of, monkeypatch
+):
+    monkeypatch.setattr(files, "_deliver", lambda rows, output, replace: (rows, 0))
+    assert key_shuffles(plan_of(files.write_hits_as_csv(spark, tiny_dir))) == 2
+    rows = table(spark, [(1, "a"), (1, "a"), (1, None), (None, "b")] * 2, "cleaned_comments")
+    assert_same_rows(distinct_by_key(rows, KEY), rows.distinct())
