@@ -39,6 +39,7 @@ class CommentScoring(StreamJob):
     ) -> None:
         """Score one batch of comments that have not been seen before."""
         with transient_scratch(self.spark):
+            comments = self.staged(comments)
             self._table.write(score_comments(comments, annotator, steps), batch_no)
 
     def result(self) -> DataFrame:

@@ -168,3 +168,16 @@ def test_late_rows_count_for_their_own_day(spark, land, awkward_dir, tmp_path):
     assert_same_rows(
         job.result(), [(NOW.date(), "Warmth", 2, 2, 0.75), (LONG_AGO.date(), "Warmth", 1, 0, None)]
     )
+
+
+def test_a_batch_is_scored_in_partitions_that_follow_its_size(spark, land, awkward_dir, tmp_path):
+    words, adaptive = Warehouse(spark, awkward_dir).annotator(), []
+
+    class Watching:
+        def annotate(self, rows, text, keep):
+            adaptive.append(rows.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+            return words.annotate(rows, text, keep)
+
+    job = CommentScoring(spark, f"{tmp_path}/job")
+    job.start(land("cleaned_comments", (1, "rude")), Watching(), Steps()).awaitTermination()
+    assert adaptive == ["true"] and job.result().count() == 1
