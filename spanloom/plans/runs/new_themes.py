@@ -82,7 +82,7 @@ def add_spans(
         changed = finish_spans(SpanGroups.split(spans), order, steps).where(
             "NOT (theme <=> previous_theme AND relevant <=> previous_relevant)"
         )
-        table.upsert(changed.withColumn("version", F.lit(version)), version)
+        table.upsert(changed.withColumn("version", F.lit(version)), version, folded=True)
     return table.read_folders([version]).where(F.col("version") == version)
 
 

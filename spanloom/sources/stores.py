@@ -142,8 +142,11 @@ class LayeredTable(NumberedFolders):
                 return json.loads(filesystem.read_text(self._spark, self._layers_file(number)))
         return []
 
-    def upsert(self, rows: DataFrame, number: int) -> None:
-        """Take in batch `number`. Doing so again replaces the earlier attempt."""
+    def upsert(self, rows: DataFrame, number: int, folded: bool = False) -> None:
+        """Take in batch `number`. Doing so again replaces the earlier attempt.
+
+        Rows that are `folded`, one for each entry, are folded again only with absorbed layers.
+        """
         with transient_scratch(self._spark):
             rows, size = stage_counted(rows.select(*self._schema.names), "arrivals")
             layers, absorbed = self._layers(number), []
@@ -154,8 +157,10 @@ class LayeredTable(NumberedFolders):
             layers.append([number, size])
             confirm_claims()
             filesystem.write_text(self._spark, self._layers_file(number), json.dumps(layers))
-            folded = self._fold(rows.union(self.read_folders(absorbed))).select(*self._schema.names)
-            self._layer(number).write(folded, math.ceil(size / self._bucket_rows))
+            if absorbed or not folded:
+                rows = self._fold(rows.union(self.read_folders(absorbed)))
+            rows = rows.select(*self._schema.names)
+            self._layer(number).write(rows, math.ceil(size / self._bucket_rows))
 
     def read(self) -> DataFrame:
         return self._fold(self.unfolded(self.next_number()))
@@ -167,6 +172,8 @@ class LayeredTable(NumberedFolders):
         opened. A few ranges that cover the keys reach the scan, which skips what lies outside them.
         Where the keys are too scattered for that, a Bloom filter drops the rows between them.
         """
+        if not self._layers(before):
+            return self.read_folders([])
         key, keys = self._key, keys.select(self._key).dropna()
         low, high, count = keys.agg(F.min(key), F.max(key), F.count_distinct(key)).first()
         if low is None:
