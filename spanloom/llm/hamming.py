@@ -5,7 +5,8 @@ some of them. Each table groups the fingerprints into buckets by one choice of b
 bucket is dealt into tables of its own, whose blocks run across the earlier ones and so share out
 the bits that may still differ. That goes on for as long as it halves the bucket's comparisons; a
 cluster of near copies, which no block can split, stays whole. Buckets are compared in tiles of
-bounded size, and a pair counts only in the first table of each level that holds it.
+bounded size, and a pair counts only in the first table of each level that holds it. Where short
+keys fill the buckets by chance, a join first drops the entries that are near no other in theirs.
 
 The search is exact, and uses only Spark's own functions.
 """
@@ -29,6 +30,8 @@ TILE_FINGERPRINTS = 256
 
 # Coprime to the number of bits and near its golden section, so it scatters neighbours evenly.
 _STRIDE = 37
+# With keys of fewer bits, most entries of a bucket are strangers to each other.
+_SELECTIVE_KEY_BITS = 24
 _DIFFERENCE = "x.w{0} ^ y.w{0}"
 _DISTANCE = " + ".join(f"bit_count({_DIFFERENCE.format(word)})" for word in WORDS)
 
@@ -86,10 +89,26 @@ class _Tables:
             levels.append(join_skewed(placed, whole, "bucket"))
             placed, sizes = parts, part_sizes.join(split, "parent", "left_semi").drop("parent")
 
+    def with_partners(self, placed: DataFrame) -> DataFrame:
+        """Keep the entries that are near another in their bucket, and `count` those anew.
+
+        The join compares in generated code, makes no row for a pair and stops at the first match.
+        """
+        others = placed.selectExpr("bucket AS other_bucket", *(f"entry.w{word}" for word in WORDS))
+        distance = " + ".join(f"bit_count(entry.w{word} ^ w{word})" for word in WORDS)
+        differs = " OR ".join(f"entry.w{word} != w{word}" for word in WORDS)
+        meets = F.expr(f"bucket = other_bucket AND {distance} <= {self.radius} AND ({differs})")
+        kept = placed.select("bucket", "path", "entry").join(others.hint("merge"), meets, "semi")
+        kept = stage(kept, "partnered-entries")
+        return join_skewed(kept, kept.groupBy("bucket").count(), "bucket")
+
     def matches(self, entries: DataFrame) -> DataFrame:
         """Give each entry `x` of each tile the entries `near` it that count in that tile."""
         levels = self.buckets(stage(entries, "fingerprints"))
-        sliced = reduce(DataFrame.unionByName, levels).selectExpr(
+        placed = reduce(DataFrame.unionByName, levels)
+        if BITS * self.key_blocks < _SELECTIVE_KEY_BITS * (self.radius + self.key_blocks):
+            placed = self.with_partners(placed)
+        sliced = placed.selectExpr(
             *("bucket", "path", "entry"),
             f"pmod(xxhash64(entry), count div {self.tile_size} + 1) AS own",
             f"explode(sequence(0L, count div {self.tile_size})) AS other",
@@ -103,7 +122,8 @@ class _Tables:
 
         def first_table(level: int) -> str:
             differing = (" | ".join(_masked(_DIFFERENCE, mask)) for mask in self.masks(level))
-            return f"array_position(array({', '.join(differing)}), 0L)"
+            cases = (f"WHEN ({bits}) = 0 THEN {no}L" for no, bits in enumerate(differing, 1))
+            return f"CASE {' '.join(cases)} ELSE 0L END"
 
         first_tables = ", ".join(map(first_table, range(len(levels))))
         is_first = f"path = slice(array({first_tables}), 1, size(path))"

@@ -123,3 +123,11 @@ def test_the_report_finds_near_copies_that_differ_in_more_than_a_few_bits(spark,
     rows = sorted(fingerprint_neighbours(spark, str(tmp_path)).collect())
     assert max(apart(a.fingerprint, b.fingerprint) for a, b in zip(rows, rows[20:])) > 4
     assert [(row.n_near, row.first_near_id) for row in rows] == [(1, n % 20) for n in range(40)]
+
+
+def test_strangers_in_a_bucket_are_dropped_before_the_tiles(spark):
+    values = [0, 0b111, (1 << 40) - 1, ((1 << 40) - 1) << 30]
+    prints = table(spark, [(f"{value:0{BITS // 4}x}",) for value in values], "fingerprint string")
+    placed = prints.selectExpr(_entry(), "5L AS bucket", "array(1L) AS path")
+    kept = _Tables(12, 2, 8).with_partners(placed).selectExpr("entry.w0 + entry.w1", "count")
+    assert_same_rows(kept, [(0, 2), (0b111, 2)])
