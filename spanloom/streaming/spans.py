@@ -82,8 +82,9 @@ class OverlapResolution(StreamJob):
             touched = join_skewed(earlier, hits.select(*group).distinct(), group, "left_semi")
             spans = _least_verdicts(touched.unionByName(hits, allowMissingColumns=True))
             spans = stage(spans.withColumnRenamed("relevant", "stored_verdict"), "touched-spans")
+            spans = spans.withColumn("relevant", F.coalesce("stored_verdict", F.lit(1)))
             settled = settle_overlaps(SpanGroups.split(spans, group), F.col("span_id"))
-            table.upsert(settled.where("NOT relevant <=> stored_verdict"), batch_no)
+            table.upsert(settled.where("NOT relevant <=> stored_verdict"), batch_no, folded=True)
 
     def result(self) -> DataFrame:
         return self._table.read().select("span_id", KEY, "theme", "relevant")
