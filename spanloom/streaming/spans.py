@@ -14,7 +14,7 @@ from spanloom.columns import END, KEY, OVERLAP_COLUMNS, SPAN_SCHEMA, START
 from spanloom.models.interfaces import Annotator
 from spanloom.operators.groups import SpanGroups
 from spanloom.operators.hits import flag_hits, keep_hits
-from spanloom.operators.overlaps import settle_overlaps
+from spanloom.operators.overlaps import settle_again
 from spanloom.operators.scoring import Steps, score_comments
 from spanloom.runtime.scratch import stage, transient_scratch
 from spanloom.runtime.skew import join_skewed
@@ -83,7 +83,7 @@ class OverlapResolution(StreamJob):
             spans = _least_verdicts(touched.unionByName(hits, allowMissingColumns=True))
             spans = stage(spans.withColumnRenamed("relevant", "stored_verdict"), "touched-spans")
             spans = spans.withColumn("relevant", F.coalesce("stored_verdict", F.lit(1)))
-            settled = settle_overlaps(SpanGroups.split(spans, group), F.col("span_id"))
+            settled = settle_again(SpanGroups.split(spans, group), F.col("span_id"))
             table.upsert(settled.where("NOT relevant <=> stored_verdict"), batch_no, folded=True)
 
     def result(self) -> DataFrame:
