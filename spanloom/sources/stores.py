@@ -165,6 +165,12 @@ class LayeredTable(NumberedFolders):
     def read(self) -> DataFrame:
         return self._fold(self.unfolded(self.next_number()))
 
+    def current(self) -> DataFrame:
+        """Like `read`, but a lone layer, which has one row per entry already, is not folded."""
+        before = self.next_number()
+        rows = self.unfolded(before)
+        return rows if len(self._layers(before)) == 1 else self._fold(rows)
+
     def around(self, keys: DataFrame, before: int) -> DataFrame:
         """Return the unfolded rows before batch `before` that have one of `keys`, and few others.
 

@@ -87,7 +87,7 @@ class OverlapResolution(StreamJob):
             table.upsert(settled.where("NOT relevant <=> stored_verdict"), batch_no, folded=True)
 
     def result(self) -> DataFrame:
-        return self._table.read().select("span_id", KEY, "theme", "relevant")
+        return self._table.current().select("span_id", KEY, "theme", "relevant")
 
 
 class DailyMetrics(StreamJob):

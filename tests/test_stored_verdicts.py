@@ -23,3 +23,12 @@ def test_a_batch_compares_only_pairs_that_can_change_a_verdict(spark, tmp_path,
     job.write_batch(table(spark, [(3, 7, "staff", "kind", 8, 12)], HITS), 1)
     assert duels == [1, 1]
     assert_same_rows(job.result().select("span_id", "relevant"), [(1, 1), (2, 0), (3, 0)])
+
+
+def test_the_verdicts_of_a_lone_layer_are_read_without_a_shuffle(spark, tmp_path, capsys):
+    job = OverlapResolution(spark, str(tmp_path))
+    hits = [(1, 7, "staff", "very kind", 0, 9), (2, 7, "staff", "kind", 5, 9)]
+    job.write_batch(table(spark, [*hits, (3, 8, "staff", "kind", 0, 4)] * 2, HITS), 0)
+    job.result().explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert_same_rows(job.result().select("span_id", "relevant"), [(1, 1), (2, 0), (3, 1)])
